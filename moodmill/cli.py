@@ -1,0 +1,348 @@
+"""The command line: one subcommand per job. Results are printed as JSON, and failure exits non-zero."""
+
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from moodmill import schemas
+from moodmill.functions.draws import DEFAULT_SEED
+from moodmill.jobs import answers, backfill, ingest, maintenance, reporting, training
+from moodmill.jobs.end_to_end import run_end_to_end
+from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel
+from moodmill.operators.comments import TRAIN_FRACTION
+from moodmill.operators.features import Featurizer
+from moodmill.operators.filters import DayRange
+from moodmill.operators.listing import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Listing
+from moodmill.operators.words import CLOUD_SIZE
+from moodmill.plans.catalog import all_queries
+from moodmill.session import build_session
+from moodmill.sources.inputs import read_stop_words
+from moodmill.sources.models import load_model
+from moodmill.sources.store import PredictionStore, read_predictions
+from moodmill.streaming import dashboards, monitors
+from moodmill.streaming.feeds import read_feed
+from moodmill.streaming.ingest import start_csv_ingest
+from moodmill.streaming.learning import start_learning
+from moodmill.streaming.runner import DEFAULT_INTERVAL, StreamRun
+from moodmill.streaming.scoring import start_scoring
+
+Handler = Callable[[SparkSession, Namespace], object]
+
+
+def _path(purpose: str) -> dict:
+    return {"required": True, "metavar": "PATH", "help": purpose}
+
+
+def _switch(purpose: str) -> dict:
+    return {"action": "store_true", "help": purpose}
+
+
+_ARGUMENTS = {
+    "--raw": _path("CSV files of labelled comments"),
+    "--bronze": _path("the bronze table"),
+    "--models": _path("the folder of model versions"),
+    "--metrics": _path("the table of training runs"),
+    "--store": _path("the predictions table"),
+    "--input": _path("Parquet files to read"),
+    "--output": _path("where to write"),
+    "--data": _path("a data folder with the input tables"),
+    "--source": _path("a folder that files arrive in, or socket://host:port"),
+    "--checkpoint": _path("where the stream keeps its progress"),
+    "--format": {"choices": ("parquet", "json", "text"), "default": "parquet", "help": "the arriving files' format"},
+    "--interval": {"default": DEFAULT_INTERVAL, "help": "time between micro-batches (default: %(default)s)"},
+    "--catch-up": _switch("take in what has arrived, then stop"),
+    "--max-bytes": {"metavar": "N", "help": "the most input per micro-batch"},
+    "--once-per-id": _switch("store a line once even if the feed repeats it"),
+    "--single-line": _switch("no field holds a line break, so large files can be split among tasks"),
+    "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--now": {"type": datetime.fromisoformat, "help": "the end of the ingestion times' span (default: now)"},
+    "--days-back": {"type": int, "default": ingest.DAYS_BACK, "help": "the length of that span"},
+    "--strict": _switch("fail on an unknown label"),
+    "--version": {"default": DEFAULT_VERSION, "help": "the model version (default: %(default)s)"},
+    "--withdrawn": {"required": True, "metavar": "VERSION", "help": "the version whose documents are rescored"},
+    "--stop-words": {"metavar": "PATH", "help": "a stop-word table (default: Spark's English and Spanish lists)"},
+    "--fold-accents": _switch("keep the base letter of accented letters"),
+    "--smoothing": {"type": float, "default": 1.0},
+    "--train-fraction": {"type": float, "default": TRAIN_FRACTION},
+    "--from": {"dest": "first_day", "metavar": "YYYY-MM-DD", "help": "the first UTC day"},
+    "--to": {"dest": "last_day", "metavar": "YYYY-MM-DD", "help": "the last UTC day, included"},
+    "--sentiment": {"help": "list only this predicted class"},
+    "--limit": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": f"the page size, at most {MAX_PAGE_SIZE}"},
+    "--cursor": {"help": "the next_cursor of the page before"},
+    "--words": {"type": int, "default": CLOUD_SIZE, "help": "how many words (default: %(default)s)"},
+    "predicted_class": {},
+    "text": {"nargs": "+"},
+    "monitor": {"choices": ("health", "viral")},
+    "panel": {"choices": ("stats", "closed-days", "words", "latest")},
+    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+}
+
+_MODEL = ("--models", "--version")
+_TEXT_RULES = ("--stop-words", "--fold-accents")
+_DAYS = ("--from", "--to")
+_RUN = ("--checkpoint", "--interval", "--catch-up")
+_FEED = ("--source", "--format", "--max-bytes")
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, arguments
+        return handler
+
+    return register
+
+
+def _model(spark: SparkSession, args: Namespace) -> SentimentModel:
+    return load_model(spark, args.models, args.version)
+
+
+def _featurizer(spark: SparkSession, args: Namespace) -> Featurizer:
+    return Featurizer(read_stop_words(spark, args.stop_words), folds_accents=args.fold_accents)
+
+
+def _days(args: Namespace) -> DayRange:
+    return DayRange.parse(args.first_day, args.last_day)
+
+
+def _run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, None if args.catch_up else args.interval)
+
+
+def _feed(spark: SparkSession, args: Namespace, schema: str = schemas.COMMENT_STREAM) -> DataFrame:
+    limits = {"maxBytesPerTrigger": args.max_bytes} if args.max_bytes else {}
+    return read_feed(spark, args.source, args.format, schema, **limits)
+
+
+@_command("ingest", "--raw", "--bronze", "--seed", "--now", "--days-back", "--single-line")
+def _ingest(spark, args):
+    """Replace bronze by the comments of CSV files."""
+    settings = {"now": args.now, "days_back": args.days_back, "multi_line": not args.single_line}
+    return {"comments": ingest.ingest_csv(spark, args.raw, args.bronze, args.seed, **settings)}
+
+
+@_command("watch", "--raw", "--bronze", "--single-line", *_RUN)
+def _watch(spark, args):
+    """Append CSV files to bronze as they arrive."""
+    start_csv_ingest(spark, args.raw, args.bronze, _run(args), multi_line=not args.single_line).awaitTermination()
+
+
+@_command("import-bronze", "--input", "--bronze")
+def _import_bronze(spark, args):
+    """Start a bronze table from plain Parquet comments."""
+    return {"comments": ingest.import_bronze(spark, args.input, args.bronze)}
+
+
+@_command("merge", "--input", "--bronze")
+def _merge(spark, args):
+    """Upsert a delivery of dated comments into bronze."""
+    merged = ingest.merge_delivery(spark.read.schema(schemas.DATED_COMMENTS).parquet(args.input), args.bronze)
+    return dict(merged.groupBy("outcome").count().collect())
+
+
+@_command("validate", "--bronze", "--output", "--strict")
+def _validate(spark, args):
+    """Separate usable comments from those without a known label or a text."""
+    checked = ingest.validate_bronze(spark, args.bronze, args.output, strict=args.strict)
+    return checked.selectExpr("count_if(accepted) AS accepted", "count_if(NOT accepted) AS rejected").first().asDict()
+
+
+@_command("features", "--bronze", "--output", *_TEXT_RULES)
+def _features(spark, args):
+    """Build the silver table of tokens and TF-IDF features."""
+    return {"comments": training.build_silver(spark, args.bronze, args.output, _featurizer(spark, args)).count()}
+
+
+@_command("train", "--bronze", "--metrics", *_MODEL, *_TEXT_RULES, "--smoothing", "--train-fraction", "--seed")
+def _train(spark, args):
+    """Train, evaluate and save a model version."""
+    settings = {name: getattr(args, name) for name in ("version", "smoothing", "train_fraction", "seed")}
+    featurizer = _featurizer(spark, args)
+    runs = training.train_and_evaluate(spark, args.bronze, args.models, args.metrics, featurizer, **settings)
+    return runs.orderBy("trained_at", ascending=False).first().asDict()
+
+
+@_command("learn", *_FEED, *_MODEL, *_TEXT_RULES, *_RUN)
+def _learn(spark, args):
+    """Keep a model version current as labelled comments arrive."""
+    comments = _feed(spark, args, schemas.BRONZE_COMMENTS)
+    start_learning(comments, _featurizer(spark, args), args.models, args.version, _run(args)).awaitTermination()
+
+
+@_command("predict", *_MODEL, "text")
+def _predict(spark, args):
+    """Score the given texts, storing nothing."""
+    return answers.predict(spark, _model(spark, args), args.text)
+
+
+@_command("backfill", "--bronze", "--store", *_MODEL)
+def _backfill(spark, args):
+    """Replace the store by the scores of all of bronze."""
+    return {"scored": backfill.backfill_all(spark, args.bronze, _model(spark, args), args.store)}
+
+
+@_command("backfill-days", "--bronze", "--store", *_MODEL, *_DAYS)
+def _backfill_days(spark, args):
+    """Replace the store's documents from a first to a last day."""
+    return {"scored": backfill.backfill_days(spark, args.bronze, _model(spark, args), args.store, _days(args))}
+
+
+@_command("backfill-missing", "--bronze", "--store", *_MODEL)
+def _backfill_missing(spark, args):
+    """Add the bronze comments that have no prediction yet."""
+    return {"scored": backfill.backfill_unscored(spark, args.bronze, _model(spark, args), args.store).count()}
+
+
+@_command("rescore", "--store", "--withdrawn", *_MODEL)
+def _rescore(spark, args):
+    """Score the documents of a withdrawn model version again."""
+    return {"scored": backfill.rescore_version(spark, args.store, args.withdrawn, _model(spark, args))}
+
+
+@_command("stream", *_FEED, "--store", *_MODEL, *_RUN, "--once-per-id")
+def _stream(spark, args):
+    """Classify the live feed into the store."""
+    feed, model = _feed(spark, args), _model(spark, args)
+    start_scoring(feed, model, args.store, _run(args), once_per_id=args.once_per_id).awaitTermination()
+
+
+@_command("monitor", "monitor", *_FEED, "--output", *_RUN)
+def _monitor(spark, args):
+    """Keep a table of the feed's hourly health, or of its viral comments."""
+    kind = {"health": monitors.IntakeHealth, "viral": monitors.ViralBursts}[args.monitor]
+    kind(spark, args.output).start(_feed(spark, args), _run(args)).awaitTermination()
+
+
+@_command("alerts", *_FEED, *_MODEL, "--output", *_RUN)
+def _alerts(spark, args):
+    """Keep a table of the hours in which the feed was mostly negative."""
+    alerts = monitors.NegativeAlerts(spark, args.output)
+    alerts.start(_feed(spark, args), _run(args), _model(spark, args)).awaitTermination()
+
+
+@_command("follow", "panel", "--store", "--output", "--stop-words", *_RUN)
+def _follow(spark, args):
+    """Keep a dashboard table current from the predictions that are streamed into the store."""
+    panels = {
+        "stats": dashboards.RunningStats,
+        "closed-days": dashboards.ClosedDays,
+        "latest": dashboards.LatestPredictions,
+        "words": lambda *place: dashboards.LiveWordCloud(*place, read_stop_words(spark, args.stop_words)),
+    }
+    documents = PredictionStore(spark, args.store).follow()
+    panels[args.panel](spark, args.output).start(documents, _run(args)).awaitTermination()
+
+
+@_command("import-predictions", "--input", "--store")
+def _import_predictions(spark, args):
+    """Start a store from plain Parquet documents."""
+    return {"documents": maintenance.import_predictions(spark, args.input, args.store)}
+
+
+@_command("append", "--input", "--store")
+def _append(spark, args):
+    """Append micro-batches of JSON documents, each document once."""
+    batches = spark.read.schema(schemas.PREDICTION_BATCHES).parquet(args.input)
+    return {"added": maintenance.append_batches(batches, args.store)}
+
+
+@_command("deduplicate", "--store")
+def _deduplicate(spark, args):
+    """Remove the copies that retried writes left in the store."""
+    return {"documents": maintenance.drop_copies(spark, args.store).count()}
+
+
+@_command("compact", "--store")
+def _compact(spark, args):
+    """Merge the small files of each day."""
+    return {"moved": maintenance.compact(spark, args.store)}
+
+
+@_command("list", "--store", "--sentiment", *_DAYS, "--limit", "--cursor")
+def _list(spark, args):
+    """Print a page of stored predictions, latest stored first."""
+    return answers.list_page(spark, args.store, Listing(args.sentiment, _days(args), args.limit, args.cursor))
+
+
+@_command("stats", "--store", *_DAYS)
+def _stats(spark, args):
+    """Print the class distribution and the daily trend."""
+    return answers.statistics(spark, args.store, _days(args))
+
+
+@_command("top-words", "predicted_class", "--store", "--words")
+def _top_words(spark, args):
+    """Print the most used words of a class."""
+    return answers.class_words(spark, args.store, args.predicted_class, args.words)
+
+
+@_command("recount", "--store", "--output")
+def _recount(spark, args):
+    """Write the table of daily class counts from the whole store."""
+    reporting.DailyCounts(spark, args.output).recount(read_predictions(spark, args.store))
+
+
+@_command("merge-counts", "--input", "--output")
+def _merge_counts(spark, args):
+    """Add micro-batches of JSON documents to the table of daily class counts."""
+    batches = spark.read.schema(schemas.PREDICTION_BATCHES).parquet(args.input)
+    reporting.DailyCounts(spark, args.output).merge(batches)
+
+
+@_command("export", "--store", "--output")
+def _export(spark, args):
+    """Export the store as JSON lines, and print the folder that holds them."""
+    return {"folders": reporting.export_json(spark, args.store, args.output).folders()}
+
+
+@_command("dashboard", "--store", "--output")
+def _dashboard(spark, args):
+    """Write the dashboard's data sets, and print their folders."""
+    return {"folders": reporting.refresh_dashboard(spark, args.store, args.output).folders()}
+
+
+@_command("end-to-end", "--raw", *_FEED, "--output", *_TEXT_RULES)
+def _end_to_end(spark, args):
+    """Ingest, train and score the feed, then print the counts per day and class."""
+    counts = run_end_to_end(spark, args.raw, _feed(spark, args), args.output, _featurizer(spark, args))
+    return [row.asDict() for row in counts.orderBy("day", "prediction").collect()]
+
+
+@_command("query", "query", "--data", "--output")
+def _query(spark, args):
+    """Run a ready-made query on a data folder, and write its result to a new Parquet folder."""
+    all_queries()[args.query](spark, args.data).write.parquet(args.output)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="moodmill", description="Sentiment classification and analytics on Spark.")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in the active Spark session, or in a new one, and return the exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("moodmill").setLevel(logging.INFO)
+    try:
+        result = args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (ValueError, OSError, RuntimeError, PySparkException) as error:
+        print(f"moodmill {args.command}: {error}", file=sys.stderr)
+        return 1
+    if result is not None:
+        print(json.dumps(result, ensure_ascii=False, default=str))
+    return 0

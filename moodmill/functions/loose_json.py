@@ -13,9 +13,9 @@ _NUMBER = r"\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*"
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is one complete JSON object with nothing after it. Never null."""
-    # Spark's JSON readers stop after the first value; as an array's only element, all the text must parse.
-    n_values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(matches_whole(text, r'(?s)\s*+\{\s*+(".*)?\}\s*+') & (n_values == 1), F.lit(False))
+    # Spark stops reading after the first value. Put before a second array element, all the text must parse.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<unused:string>>", _STRICT_SYNTAX)
+    return F.coalesce(matches_whole(text, r"(?s)\s*+\{.*\}\s*+") & (F.size(pair) == 2), F.lit(False))
 
 
 def json_members(text: Column | str, names: Iterable[str]) -> Column:

@@ -11,7 +11,13 @@ HEADER = "texto,etiqueta"
 # Spark's reader forgives broken quoting, and shows a record's raw text only if its number of fields is not
 # the schema's. The surplus column makes that so for every acceptable record, whose quoting is then checked.
 _SCHEMA = "texto string, etiqueta string, surplus string, raw string"
-_OPTIONS = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "raw", "recursiveFileLookup": True}
+_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "raw",
+    "recursiveFileLookup": True,
+}
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 
 

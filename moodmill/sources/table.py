@@ -12,6 +12,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from moodmill.sources.files import Folder
 
 _MANIFESTS = "_manifests"
 _WRITE_PREFIX = "write-"
+_BATCH_PREFIX = f"{_WRITE_PREFIX}batch-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,6 +42,12 @@ class State:
     folders: list[str]
 
 
+@dataclass(frozen=True)
+class _Written:
+    folders: list[str]
+    n_rows: int
+
+
 def _partition_of(folder: str) -> str | None:
     value = folder.partition("=")[2]
     return None if value == _NULL_PARTITION else value
@@ -122,11 +130,17 @@ class Table:
 
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> int:
         """Add rows and return how many. A micro-batch that the table already has adds none."""
-        return self._commit(rows, self._current_folders(partitions=()), batch)
+        if not self.exists():
+            self._check_own_folder()
+        written = self._write_batch(rows, batch) if batch else self._write(rows)
+        return written.n_rows if self._publish(written.folders, set(), batch) else 0
 
     def replace(self, rows: DataFrame, *, partitions: Iterable | None = None) -> int:
         """Put rows in the place of the whole table, or of the given partitions, and return how many."""
-        return self._commit(rows, self._current_folders(partitions), None)
+        old_folders = self._current_folders(partitions)
+        written = self._write(rows)
+        self._publish(written.folders, set(old_folders), None)
+        return written.n_rows
 
     def swap(
         self, old: State, rows: DataFrame, *, batch: Batch | None = None, expected_rows: int | None = None
@@ -136,7 +150,19 @@ class Table:
         Rows that another job has appended since are kept. If ``expected_rows`` is given, the new files are
         read back, and take over only if they hold that many.
         """
-        return self._commit(rows, old.folders, batch, expected_rows)
+        written = self._write(rows)
+        if expected_rows is not None and (found := self._scan(written.folders).count()) != expected_rows:
+            raise RuntimeError(f"{self._root.path} is unchanged: wrote {found} rows, not {expected_rows}")
+        return written.n_rows if self._publish(written.folders, set(old.folders), batch) else 0
+
+    def follow(self, **options: str) -> DataFrame:
+        """A stream of the rows that micro-batches append; backfills and rewrites are no part of it.
+
+        A row comes twice only if its writer died while Spark was moving that batch's files into place.
+        """
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        stored = StructType([column for column in self.schema if column.name != self._partition_by])
+        return reader.load(self._root / f"{_BATCH_PREFIX}*", self._format, stored)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and order rows as they should lie in the files."""
@@ -146,9 +172,12 @@ class Table:
         published = self._root.names(_MANIFESTS)
         if published:
             return _Manifest(**json.loads(self._root.read_text(f"{_MANIFESTS}/{published[-1]}")))
+        self._check_own_folder()
+        return _Manifest()
+
+    def _check_own_folder(self) -> None:
         if any(not name.startswith(_WRITE_PREFIX) for name in self._root.names()):
             raise FileExistsError(f"{self._root.path} holds other files; a table needs a folder of its own")
-        return _Manifest()
 
     def _current_folders(self, partitions: Iterable | None) -> list[str]:
         folders = self._manifest().folders
@@ -166,41 +195,47 @@ class Table:
             reader = reader.options(basePath=self._root.path, ignoreInvalidPartitionPaths=True)
         return reader.load([self._root / name for name in folders])
 
-    def _commit(
-        self, rows: DataFrame, old_folders: list[str], batch: Batch | None, expected_rows: int | None = None
-    ) -> int:
-        new_folders, n_rows = self._write(rows)
-        if expected_rows is not None and (found := self._scan(new_folders).count()) != expected_rows:
-            raise RuntimeError(f"{self._root.path} is unchanged: wrote {found} rows, not {expected_rows}")
-        return n_rows if self._publish(new_folders, set(old_folders), batch) else 0
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, name: str | None = None) -> _Written:
         """Write rows to a new folder; columns of the schema that they lack are null."""
-        name = f"{_WRITE_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        name = name or f"{_WRITE_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
         given = set(rows.columns)
         columns = [
             f"CAST({column.name if column.name in given else 'NULL'} AS {column.dataType.simpleString()})"
             f" AS {column.name}"
             for column in self.schema
         ]
-        written = Observation()
-        counted = self._arrange(rows.selectExpr(*columns)).observe(written, F.expr("count(*) AS n_rows"))
-        counted.write.save(
-            self._root / name, self._format, partitionBy=self._partition_by, ignoreNullFields=False
-        )
-        n_rows = written.get["n_rows"]
+        tally = Observation()
+        counted = self._arrange(rows.selectExpr(*columns)).observe(tally, F.expr("count(*) AS n_rows"))
+        counted.write.save(self._root / name, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
+        n_rows = tally.get["n_rows"]
         if not n_rows:
             self._root.discard(name)
-            return [], 0
-        folders = [f"{name}/{part}" for part in self._root.names(name)] if self._partition_by else [name]
+            return _Written([], 0)
+        folders = self._folders_of(name)
         self._made.update(folders)
-        return folders, n_rows
+        return _Written(folders, n_rows)
+
+    def _write_batch(self, rows: DataFrame, batch: Batch) -> _Written:
+        """Write a micro-batch, or reuse the files of an earlier attempt that got as far as finishing them."""
+        for attempt in count():
+            name = f"{_BATCH_PREFIX}{batch.stream_id}-{batch.number}-{attempt}"
+            if not self._root.exists(name):
+                return self._write(rows, name)
+            if self._root.exists(f"{name}/_SUCCESS"):
+                # A stateful query saves its state only when all of the batch has been computed.
+                rows.write.format("noop").mode("append").save()
+                folders = self._folders_of(name)
+                return _Written(folders, self._scan(folders).count())
+
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{part}" for part in self._root.names(write)] if self._partition_by else [write]
 
     def _publish(self, added: list[str], dropped: set[str], batch: Batch | None) -> bool:
         """Swap folders in the newest manifest, trying again if another job publishes first."""
-        self._root.create(_MANIFESTS)
         while True:
             current = self._manifest()
+            if not current.version:
+                self._root.create(_MANIFESTS)
             if batch and batch.number <= current.last_batches.get(batch.stream_id, -1):
                 self._retire(added)
                 return False

@@ -33,7 +33,9 @@ class StreamRun:
 
         def handle_numbered(batch_rows: DataFrame, number: int) -> None:
             stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            handle(batch_rows, Batch(stream_id or self.checkpoint, number))
+            if stream_id is None:
+                raise RuntimeError("streams need PySpark's pinned thread mode, which is its default")
+            handle(batch_rows, Batch(stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_numbered).trigger(**trigger)
