@@ -1,8 +1,16 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from moodmill.operators.classifier import fit_model
+from moodmill.operators.comments import labelled_comments
+from moodmill.operators.features import Featurizer
+from moodmill.schemas import BRONZE_COMMENTS, INPUT_TABLES
 from moodmill.session import build_session
+from moodmill.sources.inputs import input_path
+from tests.odd_rows import ODD_ROWS
+from tests.support import TRAINING_COMMENTS, arrow_table, frame, records
 
 # Tests hold little data, so a small young generation and small memory pages keep the JVM quick.
 TEST_SETTINGS = {
@@ -26,6 +34,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The data folder that whole queries run on; TEST_DATA_SET picks another one than the default."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
+def data_dir(spark, tmp_path_factory):
+    """A copy of a sample data folder with odd rows added. TEST_DATA_SET picks a larger sample."""
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.001"))
+    folder = str(tmp_path_factory.mktemp("data"))
+    for name, schema in INPUT_TABLES.items():
+        rows = records(pq.read_table(input_path(sample, name))) + ODD_ROWS[name]
+        pq.write_table(arrow_table(schema, rows), input_path(folder, name))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def tables(data_dir):
+    """The rows of each table in the data folder, as dicts."""
+    return {name: records(pq.read_table(input_path(data_dir, name))) for name in INPUT_TABLES}
+
+
+@pytest.fixture(scope="session")
+def model(spark):
+    """A model of the few comments in ``TRAINING_COMMENTS``."""
+    return fit_model(labelled_comments(frame(spark, BRONZE_COMMENTS, TRAINING_COMMENTS)), Featurizer(("the",)))
+
+
+@pytest.fixture
+def path(tmp_path):
+    """Makes paths, as text, in the test's own folder."""
+    return lambda name: str(tmp_path / name)

@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
+import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +15,17 @@ from pyspark.sql.types import StructType
 from moodmill.schemas import INPUT_TABLES
 from moodmill.sources.inputs import input_path
 
+TRAINING_COMMENTS = [
+    (0, "Great service", "positivo", "2026-04-01T00:00:00"),
+    (1, "great app, lovely design", "positivo", "2026-04-01T23:59:59.999999"),
+    (2, "Lovely!", "POSITIVO", "2026-04-02T00:00:00"),
+    (3, "Awful service", "negativo", "2026-04-02T12:00:00"),
+    (4, "the app is awful and slow", "negativo", "2026-04-04T12:00:00"),
+    (5, "The parcel came on Monday", "neutral", "yesterday"),
+    (6, None, "neutral", "2026-04-01T12:00:00"),
+    (7, "slow", None, None),
+]
+
 
 def at(text):
     """A UTC time, in the zone-less form that ``records`` returns."""
@@ -29,6 +43,24 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_parquet(folder, schema, rows):
+    """Add one file of rows to a folder, and return the folder."""
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), f"{folder}/{len(os.listdir(folder))}.parquet")
+    return folder
+
+
+def write_csv(folder, name, lines, line_end="\n"):
+    """Add a comment file with its header to a folder."""
+    os.makedirs(folder, exist_ok=True)
+    Path(folder, name).write_bytes("".join(line + line_end for line in ["texto,etiqueta", *lines]).encode())
+
+
+def document(number, **fields):
+    """A stored prediction whose storage id is the given number; fields not given are null."""
+    return {"storage_id": f"{number:024x}", **fields}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
