@@ -6,7 +6,6 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.loose_json import is_json_object
 from moodmill.jobs.quarantine import quarantine_new
 from moodmill.operators.records import first_copies, parse_documents
 from moodmill.sources.scratch import materialize
@@ -22,12 +21,11 @@ def import_predictions(spark: SparkSession, source_path: str, store_path: str) -
     return PredictionStore(spark, store_path).replace(read_predictions(spark, source_path))
 
 
-def undelivered_documents(batches: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The typed records of those JSON documents whose ``batch_id`` and ``row_no`` are not yet delivered."""
-    # Batch ids rise over time, so Parquet statistics skip nearly all of the earlier deliveries.
+def undelivered(batches: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each row of some micro-batches once, unless its ``batch_id`` and ``row_no`` were delivered before."""
+    # Batch ids rise over time, so this keeps nearly all earlier deliveries out of the join.
     recent = delivered.where(F.col("batch_id") >= batches.agg(F.min("batch_id")).scalar())
-    arrived = batches.where(is_json_object("doc_json")).distinct()
-    return parse_documents(arrived.join(recent, BATCH_KEY, "left_anti"))
+    return batches.distinct().join(recent, BATCH_KEY, "left_anti")
 
 
 def append_batches(batches: DataFrame, store_path: str) -> int:
@@ -36,9 +34,10 @@ def append_batches(batches: DataFrame, store_path: str) -> int:
     Documents that are no JSON object are quarantined. Returns the number of documents added.
     """
     store = PredictionStore(batches.sparkSession, store_path)
-    unreadable = batches.where(~is_json_object("doc_json"))
-    n_rejected = quarantine_new(unreadable, store_path, "batches")
-    n_added = store.append(undelivered_documents(batches, store.read()))
+    parsed = materialize(parse_documents(undelivered(batches, store.read())))
+    rejected = parsed.where("malformed").select(*BATCH_KEY, "doc_json")
+    n_rejected = quarantine_new(rejected, store_path, "batches")
+    n_added = store.append(parsed.where("NOT malformed"))
     logger.info("Appended %d documents and quarantined %d", n_added, n_rejected)
     return n_added
 

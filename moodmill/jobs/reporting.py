@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.jobs.maintenance import BATCH_KEY, undelivered_documents
+from moodmill.jobs.maintenance import BATCH_KEY, undelivered
 from moodmill.operators.partitioning import spread
-from moodmill.operators.records import as_listed
+from moodmill.operators.records import as_listed, parse_documents
 from moodmill.operators.stats import daily_class_counts, dashboard_panels
 from moodmill.sources.scratch import materialize
 from moodmill.sources.store import read_predictions
@@ -56,8 +56,8 @@ class DailyCounts:
     def merge(self, batches: DataFrame) -> None:
         """Add the documents of micro-batches that are not counted yet, however old their day."""
         counts = self._table.state(["counts"])
-        new = undelivered_documents(batches, self._table.read(["keys"]))
-        new = materialize(new.select(*BATCH_KEY, "prediction", "ingested_at"))
+        parsed = parse_documents(undelivered(batches, self._table.read(["keys"])))
+        new = materialize(parsed.select(*BATCH_KEY, "prediction", "ingested_at", "malformed")).where("NOT malformed")
         added = daily_class_counts(new).withColumn("n_added", F.col("n_docs"))
         merged = (
             added.unionByName(counts.rows.select(*self._COLUMNS))

@@ -89,15 +89,17 @@ def score_request_bodies(requests: DataFrame, model: SentimentModel) -> DataFram
 
 
 def parse_documents(batches: DataFrame) -> DataFrame:
-    """Typed records, with ``batch_id`` and ``row_no``, from rows whose ``doc_json`` is a JSON object."""
-    members = batches.select("batch_id", "row_no", json_members("doc_json", RECORD_FIELDS).alias("members"))
+    """Replace each ``doc_json`` by a typed record, unless it is ``malformed``: no JSON object, and kept."""
+    read = {"malformed": ~is_json_object("doc_json"), "members": json_members("doc_json", RECORD_FIELDS)}
+    members = batches.withColumns(read).select("*", "members.*").drop("members")
     typed = {
         "comment_id": as_whole_number(F.col("comment_id")),
         "confidence": as_number(F.col("confidence")),
         "probabilities": as_number_map("probabilities"),
         "ingested_at": parse_time("ingested_at"),
+        "doc_json": F.expr("if(malformed, doc_json, NULL)"),
     }
-    return with_defaults(members.select("batch_id", "row_no", "members.*").withColumns(typed))
+    return with_defaults(members.withColumns(typed))
 
 
 def as_listed(documents: DataFrame) -> DataFrame:
@@ -113,7 +115,9 @@ def first_copies(documents: DataFrame) -> DataFrame:
     """
     other_columns = [name for name in documents.columns if name not in (*RECORD_FIELDS, "storage_id")]
     first = F.min(F.struct("storage_id", *other_columns)).alias("first")
-    groups = documents.groupBy(*RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))
+    # The grouping sorts, and a hash as its first key settles nearly every comparison without reading the texts.
+    sort_key = F.xxhash64("comment_id", "text_original", "confidence", "ingested_at")
+    groups = documents.groupBy(sort_key, *RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))
     return groups.selectExpr("first.*", *RECORD_FIELDS, "n_copies")
 
 

@@ -22,9 +22,12 @@ class PredictionStore(Table):
         schema = f"{schemas.PREDICTIONS}, batch_id long, row_no long, day date"
         super().__init__(spark, path, schema, partition_by="day")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
-        by_day = rows.withColumn("day", utc_day("ingested_at")).hint("rebalance", "day")
+    def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
+        by_day = rows.withColumn("day", utc_day("ingested_at"))
+        # A micro-batch spans few days and is written where it was scored. A bulk load would leave a file for
+        # every task and day; rebalancing gives a quiet day one file and splits a busy day among many tasks.
+        if not is_micro_batch:
+            by_day = by_day.hint("rebalance", "day")
         ordered = by_day.sortWithinPartitions("day", "storage_id", "batch_id", "row_no", "comment_id")
         return ordered.withColumn("storage_id", F.coalesce("storage_id", fresh_storage_id(time.time())))
 

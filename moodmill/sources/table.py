@@ -164,7 +164,7 @@ class Table:
         stored = StructType([column for column in self.schema if column.name != self._partition_by])
         return reader.load(self._root / f"{_BATCH_PREFIX}*", self._format, stored)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
         """Distribute and order rows as they should lie in the files."""
         return rows
 
@@ -205,7 +205,8 @@ class Table:
             for column in self.schema
         ]
         tally = Observation()
-        counted = self._arrange(rows.selectExpr(*columns)).observe(tally, F.expr("count(*) AS n_rows"))
+        arranged = self._arrange(rows.selectExpr(*columns), name.startswith(_BATCH_PREFIX))
+        counted = arranged.observe(tally, F.expr("count(*) AS n_rows"))
         counted.write.save(self._root / name, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
         n_rows = tally.get["n_rows"]
         if not n_rows:
