@@ -12,7 +12,6 @@ from moodmill.operators.filters import DayRange
 from moodmill.operators.partitioning import spread
 from moodmill.operators.records import bronze_as_comments, score_comments
 from moodmill.sources.bronze import read_bronze
-from moodmill.sources.scratch import materialize
 from moodmill.sources.store import PredictionStore, existing_store
 
 logger = logging.getLogger(__name__)
@@ -53,13 +52,12 @@ def backfill_unscored(
 ) -> DataFrame:
     """Add a record for each bronze comment whose id and text no document has, and return those records."""
     store = existing_store(spark, store_path)
-    key = ["comment_id", "text_original"]
+    before, key = store.state(), ["comment_id", "text_original"]
     # Streamed documents share a few ids and texts; taking each pair once leaves the join no hot key.
-    scored_before = store.read().select(*key).distinct()
+    scored_before = before.rows.select(*key).distinct()
     unscored = bronze_as_comments(read_bronze(spark, bronze_path)).join(scored_before, key, "left_anti")
-    records = materialize(score_comments(unscored, model))
-    logger.info("Backfilled %d comments that had no prediction", store.append(records))
-    return records
+    logger.info("Backfilled %d comments that had no prediction", store.append(score_comments(unscored, model)))
+    return store.added_since(before)
 
 
 def rescore_version(spark: SparkSession, store_path: str, withdrawn: str, model: SentimentModel) -> int:

@@ -1,6 +1,8 @@
 """Jobs that build and correct the bronze table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,13 +18,14 @@ from moodmill.operators.partitioning import spread
 from moodmill.schemas import BRONZE_COMMENTS
 from moodmill.sources.bronze import bronze_table, read_bronze
 from moodmill.sources.csv_files import file_name, read_comment_files
-from moodmill.sources.scratch import materialize
+from moodmill.sources.scratch import materialize, materialized
 from moodmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 DAYS_BACK = 90
 
+_CSV_FIELDS = ("texto", "etiqueta AS sentimiento")
 _CHECKED_SCHEMA = (
     f"{BRONZE_COMMENTS}, label string, label_ok boolean, text_ok boolean, fecha string, "
     "reasons array<string>, accepted boolean"
@@ -36,29 +39,27 @@ class SortedRecords:
     accepted: DataFrame
     malformed: DataFrame
 
-    @classmethod
-    def of(cls, records: DataFrame) -> "SortedRecords":
-        """Sort out the rows of ``read_comment_files``, parsing the files once and shuffling no record."""
-        place = F.monotonically_increasing_id()
-        sound_first = records.withColumn("place", place).sortWithinPartitions(F.isnotnull("malformed"), "place")
-        staged = materialize(sound_first.withColumn("place", place))
-        sound = staged.where("malformed IS NULL")
-        numbered = number_runs(sound, ["path", "split_start"], "place", file_name())
-        return cls(
-            numbered.selectExpr(
-                "position", "series AS file_name", "position_in_series + 1 AS seq", "texto", "etiqueta"
-            ),
-            staged.where("malformed IS NOT NULL").select(
-                file_name().alias("file_name"), F.expr("malformed AS record_text")
-            ),
-        )
-
     def as_bronze(self, first_id: int, ingested_at: Column) -> DataFrame:
         """The accepted records as bronze rows; ``ingested_at`` may depend on ``id``."""
-        identified = self.accepted.selectExpr("*", f"position + {first_id} AS id", "etiqueta AS sentimiento")
+        identified = self.accepted.selectExpr("*", f"position + {first_id} AS id")
         return identified.withColumn("ingested_at", iso_text(ingested_at))
 
 
+@contextmanager
+def sort_out(records: DataFrame) -> Iterator[SortedRecords]:
+    """Sort out the rows of ``read_comment_files``, parsing the files once and shuffling no record."""
+    # Numbered again once the malformed records are behind them, a task's sound records leave no gaps.
+    place = F.monotonically_increasing_id()
+    sound_first = records.withColumn("place", place).sortWithinPartitions(F.isnotnull("malformed"), "place")
+    with materialized(sound_first.withColumn("place", place)) as staged:
+        numbered = number_runs(staged.where("malformed IS NULL"), ["path", "split_start"], "place", file_name())
+        malformed = staged.where("malformed IS NOT NULL").withColumn("file_name", file_name())
+        yield SortedRecords(
+            numbered.selectExpr("position", "series AS file_name", "position_in_series + 1 AS seq", *_CSV_FIELDS),
+            malformed.selectExpr("file_name", "malformed AS record_text"),
+        )
+
+
 def ingest_csv(
     spark: SparkSession,
     raw_path: str,
@@ -74,10 +75,10 @@ def ingest_csv(
     Ids run from 0 in the order of file names and records. The files carry no times, so each comment gets
     one drawn from the ``days_back`` days up to ``now``, which is the same for the same seed and id.
     """
-    records = SortedRecords.of(read_comment_files(spark, raw_path, multi_line=multi_line))
-    n_malformed = quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed)
     drawn_time = random_time("id", now or datetime.now(timezone.utc), days_back, seed)
-    n_comments = bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time))
+    with sort_out(read_comment_files(spark, raw_path, multi_line=multi_line)) as records:
+        n_malformed = quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed)
+        n_comments = bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time))
     logger.info("Ingested %d comments and quarantined %d records", n_comments, n_malformed)
     return n_comments
 

@@ -45,16 +45,16 @@ def index_labels(labelled: DataFrame) -> DataFrame:
 
 
 def with_random_split(
-    comments: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED
+    comments: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED, key: Column | str = "id"
 ) -> DataFrame:
-    """Add ``split``, 'train' or 'test', drawn from each comment's id.
+    """Add ``split``, 'train' or 'test', drawn from each comment's key.
 
     Every class is sampled at the same rate. The holdout is the complement of a predicate, so taking it
     needs no join, and comments with equal text stay separate rows.
     """
     if not 0 < train_fraction <= 1:
         raise ValueError(f"the training fraction must be above 0 and at most 1, got {train_fraction}")
-    trains = random_fraction("id", "split", seed) < train_fraction
+    trains = random_fraction(key, "split", seed) < train_fraction
     return comments.withColumn("split", F.when(trains, "train").otherwise("test"))
 
 

@@ -29,6 +29,23 @@ def compare_featurizers(labelled: DataFrame, featurizer: Featurizer) -> DataFram
     return accuracy_and_f1(reduce(DataFrame.union, outcomes), ["variant"])
 
 
+def compare_by_novelty(labelled: DataFrame, featurizer: Featurizer) -> DataFrame:
+    """Holdout metrics for the test comments whose tokens also form a training comment, and for the rest.
+
+    Stock phrases fall on both sides of a split by row, so the overall metrics partly measure memory. Those
+    of the comments that are ``is_novel`` say how the model does on text that it has never seen.
+    """
+    featurized = featurizer.transform(labelled, "texto")
+    wording = F.unhex(F.sha2(F.to_json("tokens"), 256)).alias("wording")
+    train, test = fixed_holdout(materialize(featurized.select("id", "label", "tf", wording)))
+    model = SentimentModel(featurizer, TrainingCounts.of(train, featurizer.n_buckets))
+    # Both sides are reduced to their distinct wordings first, so that a stock phrase is no hot key.
+    outcomes = model.classify(test).groupBy("wording", "label", "prediction").count()
+    trained_on = train.select("wording").distinct().withColumn("is_novel", F.lit(False))
+    marked = outcomes.join(trained_on, "wording", "left").fillna(True, "is_novel")
+    return accuracy_and_f1(marked, ["is_novel"], "count")
+
+
 def compare_with_regression(
     labelled: DataFrame, featurizer: Featurizer, penalty: float = 30.0, max_iterations: int = 20
 ) -> DataFrame:

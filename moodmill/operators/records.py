@@ -1,6 +1,6 @@
 """Making, reading and checking prediction records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import LABELS
@@ -45,20 +45,20 @@ def bronze_as_comments(bronze: DataFrame) -> DataFrame:
     )
 
 
+def line_time(lines: DataFrame) -> Column:
+    """A feed line's own time if it has a readable one, else that of its arrival, else the present moment."""
+    own_time = [parse_time("ingested_at")] if "ingested_at" in lines.columns else []
+    return F.coalesce(*own_time, "received_at" if "received_at" in lines.columns else F.current_timestamp())
+
+
 def lines_as_comments(lines: DataFrame) -> DataFrame:
     """Lines of a feed as the scorer takes them. Only ``value`` is required.
 
-    A line's time is its own if readable, else that of its arrival, else the present moment. Lines without
-    a ``line_id`` get ids that are unique within the given rows, which must then not be a stream.
+    Lines without a ``line_id`` get ids that are unique within the given rows, which must then not be a stream.
     """
-    given = lines.columns
-    times = [parse_time("ingested_at")] if "ingested_at" in given else []
-    times.append(F.col("received_at") if "received_at" in given else F.current_timestamp())
-    comment_id = F.col("line_id") if "line_id" in given else F.monotonically_increasing_id()
+    comment_id = F.col("line_id") if "line_id" in lines.columns else F.monotonically_increasing_id()
     return lines.select(
-        comment_id.alias("comment_id"),
-        F.expr("value AS text_original"),
-        F.coalesce(*times).alias("ingested_at"),
+        comment_id.alias("comment_id"), F.expr("value AS text_original"), line_time(lines).alias("ingested_at")
     )
 
 

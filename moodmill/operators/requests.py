@@ -50,15 +50,16 @@ def answer_stats(requests: DataFrame, documents: DataFrame) -> DataFrame:
     counts = materialize(
         daily_class_counts(documents).withColumn("day_no", _day_number(F.col("day").try_cast("date"), _NO_DAY))
     )
-    counted_days = counts.agg(F.collect_set("day_no")).scalar()
+    ranges = asked.where("is_valid AND first_day <= last_day").select(*_RANGE).distinct()
+    # A short range names its own days. An open or very long one takes them from the days that have counts.
+    days = """if(CAST(last_day AS long) - first_day < size(counted_days),
+                 sequence(first_day, last_day),
+                 filter(counted_days, day -> day BETWEEN first_day AND last_day))"""
     covered_days = (
-        asked.where("is_valid")
-        .select(*_RANGE)
-        .distinct()
-        .withColumn("day_no", F.explode(counted_days))
-        .where("day_no BETWEEN first_day AND last_day")
+        ranges.withColumn("counted_days", counts.agg(F.collect_set("day_no")).scalar())
+        .selectExpr(*_RANGE, "xxhash64(first_day, last_day) AS range_hash", f"explode({days}) AS day_no")
     )
-    sections = stats_sections(covered_days.join(counts, "day_no"), by=_RANGE)
+    sections = stats_sections(lookup_join(covered_days, counts, ["day_no"], "range_hash"), by=_RANGE)
     answers = sections.groupBy(*_RANGE).agg(F.expr("collect_list(struct(section, item, n_docs)) AS answer"))
     rejection = "array(struct('invalid' AS section, '' AS item, 0L AS n_docs))"
     answered = lookup_join(spread(asked), materialize(answers), _RANGE, "request_id", "left")

@@ -112,6 +112,20 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.agg(F.count("*").alias("n_docs"), F.avg("confidence").alias("mean_confidence"))
 
 
+def stream_feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path as two chained streams: one scores the feed into the store, one counts what it stores."""
+    work = scratch_folder(spark, "live")
+    model, store_path = common.saved_model(spark, data_dir, work), work / "predictions"
+    stats = RunningStats(spark, work / "stats")
+
+    def score_then_count(feed: DataFrame, run: StreamRun) -> StreamingQuery:
+        start_scoring(feed, model, store_path, run).awaitTermination()
+        return stats.start(PredictionStore(spark, store_path).follow(), StreamRun.catch_up(work / "following"))
+
+    _play(common.feed_lines(spark, data_dir), work, score_then_count)
+    return stats.read()
+
+
 def csv_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system from nothing: ingest, train, score the feed, and count by day and class."""
     work = scratch_folder(spark, "end-to-end")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.jobs.training import build_silver, train_and_evaluate, train_with_class_report
 from moodmill.operators.classifier import fit_model
 from moodmill.operators.comments import with_random_split
-from moodmill.operators.comparisons import compare_featurizers, compare_with_regression
+from moodmill.operators.comparisons import compare_by_novelty, compare_featurizers, compare_with_regression
 from moodmill.operators.experiments import backtest_by_week, cross_validate
 from moodmill.operators.explanations import explain_texts
 from moodmill.operators.features import TrainingCounts
@@ -63,6 +63,11 @@ def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_with_class_report(spark, common.bronze_path(data_dir), models_path, featurizer)
 
 
+def holdout_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics apart for comments that repeat a training text and for those that are new."""
+    return compare_by_novelty(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each comment, the token that most favours its class over the runner-up."""
     comments = spread(common.bronze(spark, data_dir))

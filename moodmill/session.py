@@ -4,16 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # State keyed by line id or by word outgrows an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression would slow the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

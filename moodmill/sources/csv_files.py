@@ -19,6 +19,8 @@ _OPTIONS = {
     "recursiveFileLookup": True,
 }
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+# A field after which the reader is surely outside quotes, even if it has stray ones.
+_CLOSED_FIELD = r'(?:(?:"[^"]*+")++[^",\n]*+|(?!")[^,\n]*+)'
 
 
 def file_name() -> Column:
@@ -66,12 +68,12 @@ def restore_comment_files(
     """Write archived records (``file_name``, ``record_no``, ``record_text``) back out as CSV files.
 
     Each file becomes a folder of parts that all start with the header, so that no task writes or reads a
-    large file alone. A record with broken quoting gets a part of its own, where it cannot swallow the
+    large file alone. A record that leaves a quote open gets a part of its own, where it cannot swallow the
     records after it. ``group_by`` names a column by whose values the files are put in subfolders.
     """
     part_start = F.expr(f"lpad(record_no - pmod(record_no, {records_per_part}), 19, '0')")
-    is_balanced = matches_whole("record_text", rf"{_FIELD}(?:,{_FIELD})*+\r?")
-    part = F.when(is_balanced, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))
+    is_closed = matches_whole("record_text", f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
+    part = F.when(is_closed, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))
     folders = [*filter(None, [group_by]), "file_name", "part"]
     is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("record_no")) == 1
     lacks_header = is_first & (F.col("record_no") != 0)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +31,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, root / name)
 
 
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a scan of shared Parquet files.
 
     This cuts lineage and fixes values that depend on partitioning. Unlike a cache it survives the loss of
     executors, and later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage") / "rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession, "stage") / "rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files last only for the block, as a stream that runs for months needs."""
+    root, name = Folder(rows.sparkSession, _scratch_root(rows.sparkSession)), f"stage-{uuid.uuid4().hex}"
+    try:
+        yield _write_and_scan(rows, root / name)
+    finally:
+        root.discard(name)

@@ -128,6 +128,10 @@ class Table:
         folders = self._current_folders(partitions)
         return State(self._scan(folders), folders)
 
+    def added_since(self, earlier: State) -> DataFrame:
+        """The rows that the table has gained since a state of all of it."""
+        return self._scan(sorted(set(self._manifest().folders).difference(earlier.folders)))
+
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> int:
         """Add rows and return how many. A micro-batch that the table already has adds none."""
         if not self.exists():

@@ -60,9 +60,12 @@ class LiveWordCloud:
     """Each class's most used content words, and the running count of every word.
 
     Counts only grow, so the next cloud lies within the last one plus the words that a micro-batch touched.
-    A trigger therefore costs as much as its own words, not as much as the vocabulary.
+    A trigger therefore costs as much as its own words, not as much as the vocabulary. Their new totals are
+    appended to a log, from which outdated totals are cleared now and then.
     """
 
+    BATCHES_PER_COMPACTION = 100
+
     def __init__(
         self, spark: SparkSession, path: str, stop_words: Sequence[str] = (), size: int = CLOUD_SIZE
     ) -> None:
@@ -73,7 +76,7 @@ class LiveWordCloud:
 
     def start(self, documents: DataFrame, run: StreamRun) -> StreamingQuery:
         totals = count_uses(content_words(documents, self._stop_words), "word")
-        return run.start(totals, self._take_in, "update")
+        return run.start(totals, self._take_in, "update", large_state=True)
 
     def read(self) -> DataFrame:
         return self._cloud.read()
@@ -90,6 +93,9 @@ class LiveWordCloud:
             self._cloud.replace(most_used(candidates, self._size))
         finally:
             changed.unpersist()
+        if (batch.number + 1) % self.BATCHES_PER_COMPACTION == 0:
+            logged = self._totals.state()
+            self._totals.swap(logged, self._newest(logged.rows))
 
     @staticmethod
     def _newest(totals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.jobs.ingest import SortedRecords
+from moodmill.jobs.ingest import sort_out
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.sources.bronze import bronze_table
 from moodmill.sources.csv_files import read_comment_files
@@ -48,10 +48,10 @@ def start_csv_ingest(
     ids = _IdCounter(bronze)
 
     def append_files(arrived: DataFrame, batch: Batch) -> None:
-        records = SortedRecords.of(arrived)
-        quarantine_for(records.malformed, bronze_path, "csv").append(records.malformed, batch=batch)
-        comments = records.as_bronze(ids.next_id(), F.lit(datetime.now(timezone.utc)))
-        n_added = bronze.append(comments, batch=batch)
+        with sort_out(arrived) as records:
+            quarantine_for(records.malformed, bronze_path, "csv").append(records.malformed, batch=batch)
+            comments = records.as_bronze(ids.next_id(), F.lit(datetime.now(timezone.utc)))
+            n_added = bronze.append(comments, batch=batch)
         ids.note_append(n_added)
         logger.info("Batch %d: ingested %d comments", batch.number, n_added)
 

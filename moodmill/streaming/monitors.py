@@ -1,6 +1,10 @@
 """Tables that watch the live feed: its health, surges of complaints, and comments going viral.
 
 Each class has ``start``, which keeps its table current, and ``read``, which any job may call at any time.
+
+All count a repeated line once. Without a ``horizon`` they remember every line id, which is exact for any
+order of arrival. With one, they forget and drop lines that first arrived longer ago. That bounds the state,
+and is still exact for a feed in order of arrival, where only a repeated line can be so old.
 """
 
 from datetime import timedelta
@@ -12,24 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.text import clean_text
 from moodmill.functions.times import parse_time
 from moodmill.operators.classifier import SentimentModel
-from moodmill.operators.records import lines_as_comments, score_comments
+from moodmill.operators.records import line_time
 from moodmill.sources.table import Batch, Table
 from moodmill.streaming.runner import StreamRun
 
 TEN_MINUTES = timedelta(minutes=10)
 
 
+def _micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
+
 def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(microseconds=1)} microseconds"
+    return f"{_micros(duration)} microseconds"
 
 
 def _first_deliveries(lines: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """Each line of a stream once.
-
-    Without a horizon every id is remembered, which is exact for any order of arrival. With one, ids that
-    first arrived longer ago are forgotten and lines that old are dropped. That bounds the state, and is
-    still exact for a feed in order of arrival, where only a repeated line can be so old.
-    """
     if horizon is None:
         return lines.dropDuplicates(["line_id"])
     return lines.withWatermark("received_at", _interval(horizon)).dropDuplicates(["line_id", "received_at"])
@@ -38,27 +40,29 @@ def _first_deliveries(lines: DataFrame, horizon: timedelta | None) -> DataFrame:
 class IntakeHealth:
     """Per hour of arrival: deliveries, distinct lines, and lines without text, without time, or late."""
 
-    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES, horizon: timedelta | None = None
+    ) -> None:
         counts = "n_rows long, n_lines long, n_no_text long, n_no_time long, n_late long"
         self._table = Table(spark, path, f"hour_start timestamp, {counts}")
         self._late_after = late_after
+        self._horizon = horizon
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         faults = {
             "n_no_text": "coalesce(text_clean, '') = ''",
             "n_no_time": "written_at IS NULL",
-            "n_late": f"unix_micros(received_at) - unix_micros(written_at) > "
-            f"{self._late_after // timedelta(microseconds=1)}",
+            "n_late": f"unix_micros(received_at) - unix_micros(written_at) > {_micros(self._late_after)}",
         }
         parsed = lines.withColumns({"text_clean": clean_text("value"), "written_at": parse_time("ingested_at")})
         flagged = parsed.selectExpr(
             "line_id", "received_at", "true AS n_lines", *(f"{test} AS {n}" for n, test in faults.items())
         )
         deliveries = lines.selectExpr("received_at", "true AS n_rows")
-        events = _first_deliveries(flagged, None).unionByName(deliveries, allowMissingColumns=True)
+        events = _first_deliveries(flagged, self._horizon).unionByName(deliveries, allowMissingColumns=True)
         counts = [F.count_if(name).alias(name) for name in ("n_rows", "n_lines", *faults)]
         hours = events.groupBy(F.window("received_at", "1 hour")).agg(*counts)
-        return run.mirror(hours.withColumn("hour_start", F.col("window.start")), self._table)
+        return run.mirror(hours.withColumn("hour_start", F.col("window.start")), self._table, large_state=True)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -71,21 +75,23 @@ class NegativeAlerts:
     can revise or withdraw an alert.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_lines: int = 10) -> None:
+    def __init__(self, spark: SparkSession, path: str, min_lines: int = 10, horizon: timedelta | None = None) -> None:
         self._table = Table(spark, path, "window_start timestamp, n_lines long, n_negativo long")
         self._min_lines = min_lines
+        self._horizon = horizon
 
     def start(self, lines: DataFrame, run: StreamRun, model: SentimentModel) -> StreamingQuery:
         # Scoring comes first, so that only an id, a time and a flag are shuffled for each line.
-        verdicts = score_comments(lines_as_comments(lines), model).selectExpr(
-            "comment_id AS line_id", "ingested_at", "prediction = 'negativo' AS is_negative"
+        timed = lines.where("value IS NOT NULL").withColumn("ingested_at", line_time(lines))
+        verdicts = model.score(timed, "value").selectExpr(
+            "line_id", "received_at", "ingested_at", "prediction = 'negativo' AS is_negative"
         )
         quarters = (
-            _first_deliveries(verdicts, None)
+            _first_deliveries(verdicts, self._horizon)
             .groupBy(F.window("ingested_at", "15 minutes").alias("quarter"))
             .agg(F.count("*").alias("n_lines"), F.count_if("is_negative").alias("n_negativo"))
         )
-        return run.mirror(quarters, self._table, self._alerts)
+        return run.mirror(quarters, self._table, self._alerts, large_state=True)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -115,12 +121,11 @@ class ViralBursts:
         schema = "text_clean string, first_at timestamp, last_at timestamp, n_lines long, status string"
         self._table = Table(spark, path, schema, partition_by="status")
         self._gap = gap
-        self._gap_micros = gap // timedelta(microseconds=1)
         self._is_viral = f"n_lines >= {min_lines}"
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         cleaned = lines.select("line_id", "received_at", clean_text("value").alias("text_clean"))
-        return run.start(_first_deliveries(cleaned, self._gap), self._take_in)
+        return run.start(_first_deliveries(cleaned, self._gap), self._take_in, large_state=True)
 
     def read(self) -> DataFrame:
         return self._table.read().where(self._is_viral).select(*self._BURST)
@@ -138,7 +143,7 @@ class ViralBursts:
         bursts = self._merge(fragments.union(still_open.rows.select(*self._BURST)))
         # The next line may be up to one gap older than the newest before this batch, and bridge another.
         newest = still_open.rows.agg(F.max("last_at")).scalar()
-        is_over = F.unix_micros(newest) - F.unix_micros("last_at") > 2 * self._gap_micros
+        is_over = F.unix_micros(newest) - F.unix_micros("last_at") > 2 * _micros(self._gap)
         judged = bursts.withColumn("status", F.when(is_over, "over").otherwise("open"))
         self._table.swap(still_open, judged.where(f"status = 'open' OR {self._is_viral}"), batch=batch)
 
@@ -147,7 +152,7 @@ class ViralBursts:
         in_order = "PARTITION BY text_clean ORDER BY first_at, last_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
         pause = f"unix_micros(first_at) - unix_micros(max(last_at) OVER ({in_order} 1 PRECEDING))"
         return (
-            fragments.selectExpr("*", f"{pause} > {self._gap_micros} AS starts_burst")
+            fragments.selectExpr("*", f"{pause} > {_micros(self._gap)} AS starts_burst")
             .selectExpr("*", f"count_if(starts_burst) OVER ({in_order} CURRENT ROW) AS burst")
             .groupBy("text_clean", "burst")
             .agg(F.min("first_at"), F.max("last_at"), F.sum("n_lines"))

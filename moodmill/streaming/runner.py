@@ -1,9 +1,10 @@
 """Starting a streaming query whose micro-batches are written to tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.sources.table import Batch, Table
@@ -13,6 +14,29 @@ DEFAULT_INTERVAL = "5 seconds"
 # Spark sets this property on the thread that runs a query's micro-batches.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_OFF_HEAP_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession, large_state: bool) -> Iterator[None]:
+    """Fill in state settings that the session leaves open, for as long as a query takes to copy them."""
+    defaults = dict(_OFF_HEAP_STATE) if large_state else {}
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition commits its own state on every trigger; one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -27,9 +51,17 @@ class StreamRun:
         return cls(checkpoint, interval=None)
 
     def start(
-        self, rows: DataFrame, handle: Callable[[DataFrame, Batch], object], output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, Batch], object],
+        output_mode: str = "append",
+        *,
+        large_state: bool = False,
     ) -> StreamingQuery:
-        """Call ``handle`` with every micro-batch. After a failure it may get the last one again."""
+        """Call ``handle`` with every micro-batch. After a failure it may get the last one again.
+
+        ``large_state`` says that the query's state can outgrow an executor's heap, and puts it in RocksDB.
+        """
 
         def handle_numbered(batch_rows: DataFrame, number: int) -> None:
             stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
@@ -39,10 +71,16 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_numbered).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with _state_defaults(rows.sparkSession, large_state):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def mirror(
-        self, aggregate: DataFrame, table: Table, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        aggregate: DataFrame,
+        table: Table,
+        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        large_state: bool = False,
     ) -> StreamingQuery:
         """After each micro-batch, replace a table by a small running aggregate, as ``present`` shapes it."""
-        return self.start(aggregate, lambda rows, _: table.replace(present(rows)), "complete")
+        return self.start(aggregate, lambda rows, _: table.replace(present(rows)), "complete", large_state=large_state)

@@ -19,8 +19,10 @@ def quarantined_records(spark, bronze_path):
 
 
 def random_record(draw):
-    """A made-up record of one to three fields, full of characters that CSV treats specially."""
+    """A made-up record of one to three fields, full of special characters and sometimes badly quoted."""
     fields = ["".join(draw.choices('ab ,"\n\r\\#\té\0', k=draw.randrange(6))) for _ in range(draw.randint(1, 3))]
+    if draw.random() < 0.2:
+        return "".join(draw.choices('a ,"', k=draw.randrange(8)))
     quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
     needs_quotes = [draw.random() < 0.5 or any(char in field for char in ',"\n\r') for field in fields]
     return ",".join(pair[choice] for pair, choice in zip(zip(fields, quoted), needs_quotes))

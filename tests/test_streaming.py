@@ -19,7 +19,7 @@ from moodmill.sources.table import Table
 from moodmill.streaming.dashboards import ClosedDays, LatestPredictions, LiveWordCloud, RunningStats
 from moodmill.streaming.feeds import read_feed
 from moodmill.streaming.ingest import start_csv_ingest
-from moodmill.streaming.monitors import NegativeAlerts, ViralBursts
+from moodmill.streaming.monitors import IntakeHealth, NegativeAlerts, ViralBursts
 from moodmill.streaming.runner import StreamRun
 from moodmill.streaming.scoring import start_scoring
 from tests.support import TRAINING_COMMENTS, at, column, document, frame, tuples, write_csv, write_parquet
@@ -160,6 +160,7 @@ def test_a_day_is_published_once_when_its_allowance_runs_out(spark, path, send):
 
 def test_a_word_that_overtakes_the_cloud_brings_its_earlier_uses(spark, path, send):
     cloud = LiveWordCloud(spark, path("words"), size=1)
+    cloud.BATCHES_PER_COMPACTION = 2
     with crash("after"):
         send(cloud.start, [document(0, prediction="neutral", text_clean="early early early late")], PREDICTIONS)
     send(cloud.start, [document(1, prediction="neutral", text_clean="late late late")], PREDICTIONS)
@@ -175,6 +176,21 @@ def test_the_latest_lists_survive_a_replayed_batch(spark, path, send):
     assert [(pos, int(key, 16)) for pos, key in sorted(tuples(latest.read(), "pos", "storage_id"))] == [(1, 9), (2, 5)]
 
 
+def test_a_horizon_forgets_old_ids_yet_counts_a_repeated_line_once(spark, path, send):
+    health, queries = IntakeHealth(spark, path("health"), horizon=timedelta(hours=1)), []
+
+    def start(feed, run):
+        queries.append(health.start(feed, run))
+        return queries[-1]
+
+    send(start, [line(1), line(2), line(3, minutes=600)])
+    send(start, [line(1), line(3, minutes=600)])
+    assert tuples(health.read().orderBy("hour_start"), "n_rows", "n_lines") == [(3, 2), (2, 1)]
+    [remembered] = [state for state in queries[-1].lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert remembered.numRowsTotal == 1 and "rocksdbGetCount" in remembered.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_late_lines_withdraw_an_alert_but_repeated_ones_do_not_restore_it(spark, path, send, model):
     alerts = NegativeAlerts(spark, path("alerts"), min_lines=2)
     complaints = [line(1, "awful"), line(2, "awful")]
