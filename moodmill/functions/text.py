@@ -1,5 +1,6 @@
 """Cleaning and splitting comment text."""
 
+import string
 import unicodedata
 from collections.abc import Iterable
 from functools import cache
@@ -7,12 +8,13 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java's \w and \s are ASCII only, so accented letters, emoji and no-break spaces count as noise.
-_NOISE = r"[^\w\s]+"
-# A single space is left unmatched, which spares most texts from being rebuilt.
-_IRREGULAR_SPACE = r"\s\s+|[\t-\r]"
-# The look-behind keeps a long inner run of white space from being scanned once per character.
-_OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
+# Everything but ASCII letters, digits, _ and white space is noise: accented letters, emoji, no-break spaces.
+# Java tests a class that lists its members with one lookup, which is faster than [^\w\s].
+_NOISE = rf"[^{string.ascii_letters}{string.digits}_ \t\n\x0b\f\r]+"
+# Any white space but a single space, which is left unmatched so that most texts need not be rebuilt.
+_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
+# Unicode's white space. Python also counts four ASCII separator controls, which Unicode does not.
+_UNICODE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
 _MENTION = r"[@#]\w+"
 
 
@@ -23,7 +25,7 @@ def clean_text(text: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Remove Unicode white space, no-break spaces included, from both ends."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_UNICODE_SPACE))
 
 
 def clean_ad_hoc_text(text: Column | str) -> Column:

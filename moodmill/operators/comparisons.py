@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.labels import LABELS
 from moodmill.operators.classifier import SentimentModel, fit_model
 from moodmill.operators.comments import fixed_holdout
 from moodmill.operators.evaluation import accuracy_and_f1
@@ -58,6 +59,10 @@ def compare_with_regression(
     train, test = fixed_holdout(features)
     bayes = SentimentModel(featurizer, TrainingCounts.of(train, featurizer.n_buckets))
     idf, train_rows, labels = bayes.counts.idf, bayes.counts.total_rows, F.lit(list(bayes.labels))
+    # All classes are declared even if one has no rows: a two-class model holds on to its session, and then
+    # cannot always be sent to executors.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
+    label_idx = (F.array_position(labels, F.col("label")) - 1.0).alias("label_idx", metadata=nominal)
     regression = LogisticRegression(
         family="multinomial",
         labelCol="label_idx",
@@ -65,7 +70,7 @@ def compare_with_regression(
         standardization=False,
         maxIter=max_iterations,
         tol=1e-4,
-    ).fit(with_tfidf(train, idf).withColumn("label_idx", F.array_position(labels, F.col("label")) - 1))
+    ).fit(with_tfidf(train, idf).select("features", label_idx))
 
     by_bayes = bayes.classify(test).selectExpr("'nb' AS model", "label", "prediction")
     by_regression = regression.transform(with_tfidf(test, idf)).select(

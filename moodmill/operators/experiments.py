@@ -82,9 +82,9 @@ def _evaluate_parts(
     training_sum: Callable[[str], str],
     smoothings: Sequence[float],
 ) -> DataFrame:
-    """Metrics per ``part`` and smoothing, for the parts that have anything to train on."""
+    """Metrics per ``part`` and smoothing, for the parts that have anything to train on; null is no part."""
     features = materialize(featurizer.transform(labelled, "texto").select("id", "part", "label", "tf"))
-    terms = explode_terms(spread(features), "id", "part", "label")
+    terms = explode_terms(spread(features.where("part IS NOT NULL")), "id", "part", "label")
     training_counts = _counts_per_part(terms, featurizer.n_buckets).selectExpr(
         "part", "bucket", *(f"{training_sum(count)} AS {count}" for count in _COUNTS)
     )
@@ -119,6 +119,6 @@ def cross_validate(
 
 def backtest_by_week(labelled: DataFrame, featurizer: Featurizer, smoothing: float = 1.0) -> DataFrame:
     """Metrics of each UTC week but the first, on a model trained on all earlier weeks."""
-    dated = labelled.withColumn("part", utc_week(parse_time("ingested_at"))).where("part IS NOT NULL")
+    dated = labelled.withColumn("part", utc_week(parse_time("ingested_at")))
     results = _evaluate_parts(dated, featurizer, _sum_of_earlier_parts, [smoothing])
     return results.selectExpr("part AS week_start", "train_rows", "test_rows", "accuracy", "f1_score")

@@ -28,7 +28,8 @@ def explain_texts(rows: DataFrame, model: SentimentModel, key: str, text: str) -
     token_weights = (model.log_likelihood * model.counts.idf).T
     columns = {"bucket": range(len(token_weights)), "weights": list(token_weights)}
     weights = small_frame(rows.sparkSession, columns, "bucket int, weights array<double>")
-    weighted = with_bucket(tokens, model.featurizer.n_buckets).join(F.broadcast(weights), "bucket")
+    # Every bucket matches, but an inner join would add a null check that hashes each token a second time.
+    weighted = with_bucket(tokens, model.featurizer.n_buckets).join(F.broadcast(weights), "bucket", "left")
 
     # All later steps work within one text, so they share this one shuffle.
     occurrences = weighted.selectExpr(

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED, random_bits
+from moodmill.functions.draws import DEFAULT_SEED, random_fraction
 from moodmill.functions.labels import has_known_class
 from moodmill.functions.storage_ids import STORAGE_ID_PATTERN
 from moodmill.operators.filters import ALL_DAYS, DayRange
@@ -89,14 +89,26 @@ def page_index(documents: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Data
 
 
 def sample_per_class(documents: DataFrame, size: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable uniform sample of each class's documents with text, weighted to stand for the class."""
-    candidates = documents.where(has_known_class() & F.isnotnull("text_original"))
-    tickets = candidates.select(
-        "prediction", "storage_id", "text_original", random_bits("storage_id", "review", seed).alias("ticket")
+    """A repeatable uniform sample of each class's documents with text, weighted to stand for the class.
+
+    Every document draws a ticket and the lowest tickets win. Counting tickets by their power of two first
+    gives a cut-off that enough of them are sure to meet, so that only about twice the sample is ranked.
+    """
+    tickets = (
+        documents.where(has_known_class() & F.isnotnull("text_original"))
+        .withColumn("ticket", random_fraction("storage_id", "review", seed))
+        .selectExpr("prediction", "storage_id", "text_original", "ticket", "floor(log2(ticket + 1e-18)) AS power")
+    )
+    # At most one row per class.
+    cut_offs = (
+        tickets.groupBy("prediction", "power")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY prediction ORDER BY power) - count AS n_lower")
+        .groupBy("prediction")
+        .agg(F.expr(f"max(power) FILTER (WHERE n_lower < {size}) AS cut_off"), F.expr("sum(count) AS n_class"))
     )
-    drawn = top_per_group(tickets, ["prediction"], ["ticket", "storage_id"], size, "draw")
-    sizes = candidates.groupBy("prediction").agg(F.count("*").alias("n_class"))
-    return drawn.join(F.broadcast(sizes), "prediction").selectExpr(
+    finalists = tickets.join(F.broadcast(cut_offs), "prediction").where("power <= cut_off")
+    return top_per_group(finalists, ["prediction"], ["ticket", "storage_id"], size, "draw").selectExpr(
         "prediction",
         "row_number() OVER (PARTITION BY prediction ORDER BY storage_id) AS pos",
         "storage_id",

@@ -1,7 +1,7 @@
 """Approximate reports from mergeable sketches, whose memory does not grow with the data.
 
-Sketches are merged in two steps, first within lanes of tasks, so that no task has to merge one sketch from
-every split of a large table.
+The large sketches, of words and of distinct values, are merged in two steps, first within lanes of tasks, so
+that no task has to merge one from every split of a large table.
 """
 
 from collections.abc import Sequence

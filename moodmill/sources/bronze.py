@@ -15,7 +15,4 @@ def bronze_table(spark: SparkSession, path: str) -> Table:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The comments of a bronze table, or of plain Parquet files with its columns."""
-    table = bronze_table(spark, path)
-    if table.exists():
-        return table.read().select(*BRONZE_COLUMNS)
-    return spark.read.schema(schemas.BRONZE_COMMENTS).parquet(path)
+    return bronze_table(spark, path).read_or_plain(schemas.BRONZE_COMMENTS).select(*BRONZE_COLUMNS)

@@ -76,8 +76,7 @@ def restore_comment_files(
     part = F.when(is_closed, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))
     folders = [*filter(None, [group_by]), "file_name", "part"]
     is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("record_no")) == 1
-    lacks_header = is_first & (F.col("record_no") != 0)
-    line = F.concat(F.when(lacks_header, HEADER + "\n").otherwise(""), "record_text")
+    line = F.concat_ws("\n", F.when(is_first, HEADER), F.expr("if(record_no = 0, NULL, record_text)"))
     (
         records.withColumn("part", part)
         .withColumn("value", line)

@@ -42,5 +42,4 @@ def existing_store(spark: SparkSession, path: str) -> PredictionStore:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store, or of plain Parquet files with a document's nine columns."""
-    store = PredictionStore(spark, path)
-    return store.read() if store.exists() else spark.read.schema(schemas.PREDICTIONS).parquet(path)
+    return PredictionStore(spark, path).read_or_plain(schemas.PREDICTIONS)

@@ -123,6 +123,14 @@ class Table:
         """The current rows, or those with the given partition values; none before the first write."""
         return self.state(partitions).rows
 
+    def read_or_plain(self, plain_schema: str) -> DataFrame:
+        """The current rows or, if the path is no such table, the plain files there. A missing path fails."""
+        if self.exists():
+            return self.read()
+        if any(name.startswith(_WRITE_PREFIX) for name in self._root.names()):
+            raise FileNotFoundError(f"no write to {self._root.path} has finished")
+        return self.spark.read.load(self._root.path, self._format, plain_schema)
+
     def state(self, partitions: Iterable | None = None) -> State:
         """Like ``read``, for a job that goes on to ``swap`` these rows for changed ones."""
         folders = self._current_folders(partitions)

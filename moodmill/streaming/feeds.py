@@ -70,8 +70,8 @@ class Replay:
 
     def stage_in_order(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Like ``stage``, but no row is delivered after one that follows it in the given order."""
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_ranges = max(n_partitions, self._n_instalments)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_ranges = max(rows.rdd.getNumPartitions(), cores, self._n_instalments)
         # The row number lets a range end among equal keys, however many there are.
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
         ranges = numbered.repartitionByRange(n_ranges, *order, "_row").drop("_row")

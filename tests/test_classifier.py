@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from moodmill.jobs.training import train_and_evaluate
 from moodmill.operators.classifier import fit_model
 from moodmill.operators.comments import labelled_comments
+from moodmill.operators.comparisons import compare_with_regression
 from moodmill.operators.evaluation import accuracy_and_f1, class_report
 from moodmill.operators.explanations import explain_texts
 from moodmill.operators.features import N_BUCKETS, Featurizer, with_bucket
@@ -80,6 +81,13 @@ def test_a_model_of_one_class_has_no_runner_up(spark):
     assert tuples(explained) == [(1, "neutral", None, None, None)]
 
 
+def test_regression_copes_with_a_missing_class_in_a_session_that_has_written_tables(spark, path, model):
+    save_model(spark, model, path("models"))
+    rows = [(n, *(("great", "positivo"), ("awful", "negativo"))[n % 2]) for n in range(20)]
+    compared = compare_with_regression(frame(spark, "id long, texto string, label string", rows), Featurizer())
+    assert tuples(compared) == [(16, 4, 1.0, 1.0, 1.0, 1.0)]
+
+
 def test_training_on_nothing_fails_clearly(spark):
     with pytest.raises(ValueError, match="no labelled comments"):
         fit_model(labelled_comments(frame(spark, BRONZE_COMMENTS, TRAINING_COMMENTS[6:])), Featurizer())

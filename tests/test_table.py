@@ -64,9 +64,11 @@ def test_each_stream_adds_each_of_its_batches_once(table, rows):
     assert numbers(table.read()) == [0, 2, 3]
 
 
-def test_a_half_written_batch_is_written_again(spark, path, rows):
+def test_a_half_written_batch_is_never_read_but_written_again(spark, path, rows):
     write_parquet(path("table/write-batch-feed-0-0"), "n long", [(7,)])
     table = Table(spark, path("table"), "n long")
+    with pytest.raises(FileNotFoundError):
+        table.read_or_plain("n long")
     assert table.append(rows((7, "a"), (8, "a")), batch=Batch("feed", 0)) == 2
     assert numbers(table.read()) == [7, 8]
 
