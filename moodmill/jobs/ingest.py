@@ -18,6 +18,7 @@ from moodmill.operators.partitioning import spread
 from moodmill.schemas import BRONZE_COMMENTS
 from moodmill.sources.bronze import bronze_table, read_bronze
 from moodmill.sources.csv_files import file_name, read_comment_files
+from moodmill.sources.csv_splitting import read_comment_files_in_parallel
 from moodmill.sources.scratch import materialize, materialized
 from moodmill.sources.table import Table
 
@@ -74,9 +75,14 @@ def ingest_csv(
 
     Ids run from 0 in the order of file names and records. The files carry no times, so each comment gets
     one drawn from the ``days_back`` days up to ``now``, which is the same for the same seed and id.
+    ``multi_line=False`` promises one record per line, which spares very large files from being copied in parts.
     """
     drawn_time = random_time("id", now or datetime.now(timezone.utc), days_back, seed)
-    with sort_out(read_comment_files(spark, raw_path, multi_line=multi_line)) as records:
+    if multi_line:
+        files = read_comment_files_in_parallel(spark, raw_path)
+    else:
+        files = read_comment_files(spark, raw_path, multi_line=False)
+    with sort_out(files) as records:
         n_malformed = quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed)
         n_comments = bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time))
     logger.info("Ingested %d comments and quarantined %d records", n_comments, n_malformed)

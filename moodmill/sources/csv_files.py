@@ -1,5 +1,7 @@
 """CSV files of labelled comments, read strictly by RFC 4180."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +36,22 @@ def file_name() -> Column:
     return F.when(folder != "", unescape(unescape(folder))).otherwise(unescape(own_name))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return matches_whole(line, f'(?:{_CLOSED_FIELD},)*+"(?:[^"]*+"")*+[^"]*+')
+
+
 def read_comment_files(
     spark: SparkSession, path: str, *, streaming: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """The non-empty records of the CSV files under a path, in file order within each task.
 
-    Columns: ``path`` and ``split_start``, which name the piece of a file that one task read; ``texto`` and
-    ``etiqueta``, null if empty or missing; and ``malformed``, the raw text of a record with more than two
-    fields or broken quoting, null for a sound one.
+    Columns: ``path`` and ``split_start``, which name the piece of a file that one task read; ``file_size``;
+    ``texto`` and ``etiqueta``, null if empty or missing; and ``malformed``, the raw text of a record with more
+    than two fields or broken quoting, null for a sound one.
 
-    A file whose quoted fields may hold line breaks cannot be split among tasks. Pass ``multi_line=False``
-    for very large files that have one record per line.
+    Files are split among tasks only with ``multi_line=False``, which promises one record per line. For other
+    very large files see ``csv_splitting``.
     """
     reader = spark.readStream if streaming else spark.read
     parsed = reader.schema(_SCHEMA).options(multiLine=multi_line, **_OPTIONS).csv(path)
@@ -56,32 +63,37 @@ def read_comment_files(
     return parsed.select(
         F.expr("_metadata.file_path AS path"),
         F.expr("_metadata.file_block_start AS split_start"),
+        F.expr("_metadata.file_size AS file_size"),
         F.expr("nullif(texto, '') AS texto"),
         F.expr("nullif(etiqueta, '') AS etiqueta"),
         F.when(is_sound, None).otherwise(F.coalesce("raw", three_fields)).alias("malformed"),
     )
 
 
+def write_parts(lines: DataFrame, path: str, order: Sequence[str], group_by: Sequence[str] = ()) -> None:
+    """Write one file for each ``file_name`` and ``part``: its ``header``, then each ``value`` in order."""
+    folders = [*group_by, "file_name", "part"]
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy(*order)) == 1
+    (
+        lines.withColumn("value", F.concat_ws("\n", F.when(is_first, F.col("header")), "value"))
+        .sortWithinPartitions(*folders, *order)
+        .select(*folders, "value")
+        .write.partitionBy(*folders)
+        .text(path)
+    )
+
+
 def restore_comment_files(
-    records: DataFrame, path: str, *, group_by: str | None = None, records_per_part: int = 50_000
+    records: DataFrame, path: str, *, group_by: Sequence[str] = (), records_per_part: int = 50_000
 ) -> None:
     """Write archived records (``file_name``, ``record_no``, ``record_text``) back out as CSV files.
 
     Each file becomes a folder of parts that all start with the header, so that no task writes or reads a
     large file alone. A record that leaves a quote open gets a part of its own, where it cannot swallow the
-    records after it. ``group_by`` names a column by whose values the files are put in subfolders.
+    records after it. ``group_by`` names columns by whose values the files are put in subfolders.
     """
     part_start = F.expr(f"lpad(record_no - pmod(record_no, {records_per_part}), 19, '0')")
     is_closed = matches_whole("record_text", f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
     part = F.when(is_closed, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))
-    folders = [*filter(None, [group_by]), "file_name", "part"]
-    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("record_no")) == 1
-    line = F.concat_ws("\n", F.when(is_first, HEADER), F.expr("if(record_no = 0, NULL, record_text)"))
-    (
-        records.withColumn("part", part)
-        .withColumn("value", line)
-        .sortWithinPartitions(*folders, "record_no")
-        .select(*folders, "value")
-        .write.partitionBy(*folders)
-        .text(path)
-    )
+    columns = {"part": part, "header": F.lit(HEADER), "value": F.expr("if(record_no = 0, NULL, record_text)")}
+    write_parts(records.withColumns(columns), path, ["record_no"], group_by)

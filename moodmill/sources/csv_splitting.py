@@ -1,0 +1,83 @@
+"""Cutting very large CSV files into parts, so that many tasks can read them.
+
+Spark reads a file whose fields may hold line breaks in one task, because a task that starts in the middle
+cannot tell whether it is inside quotes. Here each split of the file's lines is summarised by what it does to
+that state. A window over the summaries then says how every split starts, and so where its first record does.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodmill.operators.partitioning import lookup_join
+from moodmill.sources.csv_files import HEADER, file_name, leaves_quote_open, read_comment_files, write_parts
+from moodmill.sources.scratch import materialized, scratch_folder
+
+MAX_WHOLE_FILE_BYTES = 2**30
+
+_SPLIT = ["path", "split_start"]
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """A line keeps the state, toggles it, or resets it; all that counts is the last reset and what follows."""
+    ends_open = {
+        "from_outside": leaves_quote_open(F.col("value")),
+        "from_inside": leaves_quote_open(F.concat(F.lit('"'), "value")),
+    }
+    splits = lines.withColumns(ends_open).groupBy(*_SPLIT).agg(
+        F.expr("max(struct(place, from_outside)) FILTER (WHERE from_outside = from_inside) AS last_reset"),
+        F.expr("collect_list(place) FILTER (WHERE from_outside AND NOT from_inside) AS toggles"),
+        F.expr("min(place) FILTER (WHERE NOT from_inside) AS first_close"),
+        F.expr(r"min_by(endswith(value, '\r'), place) AS has_return"),
+    )
+    later_toggles = "size(filter(toggles, place -> last_reset IS NULL OR place > last_reset.place))"
+    return splits.selectExpr(
+        *_SPLIT,
+        "first_close",
+        "has_return",
+        "last_reset IS NOT NULL AS resets",
+        f"if(last_reset.from_outside, 1, 0) + {later_toggles} AS n_toggles",
+    )
+
+
+def _locate_cuts(splits: DataFrame) -> DataFrame:
+    """Whether each split ``starts_inside`` a record, and the ``earlier_part`` in which that record began."""
+    in_file = "PARTITION BY path ORDER BY split_start"
+    ends_inside = "sum(n_toggles) OVER (PARTITION BY path, n_resets ORDER BY split_start) % 2 = 1"
+    own_part = "if(starts_inside AND first_close IS NULL, NULL, split_start)"
+    return (
+        splits.selectExpr("*", f"count_if(resets) OVER ({in_file}) AS n_resets")
+        .selectExpr("*", f"{ends_inside} AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, false) OVER ({in_file}) AS starts_inside")
+        .selectExpr(
+            *_SPLIT,
+            "starts_inside",
+            "first_close",
+            f"max({own_part}) OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_part",
+            f"first(has_return) OVER ({in_file}) AS has_return",
+        )
+    )
+
+
+def _write_in_parts(lines: DataFrame, path: str) -> None:
+    with materialized(lines) as numbered, materialized(_locate_cuts(_summarize_splits(numbered))) as cuts:
+        part_start = "if(starts_inside AND coalesce(place <= first_close, true), earlier_part, split_start)"
+        placed = lookup_join(numbered, cuts.withColumn("file_name", file_name()), _SPLIT, "place").selectExpr(
+            "*",
+            f"md5(path) || lpad({part_start}, 19, '0') AS part",
+            # The first part has the file's own header. The others get one with the same line end.
+            rf"if({part_start} = 0, NULL, '{HEADER}' || if(has_return, '\r', '')) AS header",
+        )
+        write_parts(placed, path, ["split_start", "place"])
+
+
+def read_comment_files_in_parallel(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_comment_files``, but very large files are first copied to scratch space in parts."""
+    is_large = f"file_size > {MAX_WHOLE_FILE_BYTES}"
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.{is_large}")
+    records = read_comment_files(spark, path)
+    if lines.isEmpty():
+        return records
+    parts = scratch_folder(spark, "csv") / "parts"
+    origin = ["_metadata.file_path AS path", "_metadata.file_block_start AS split_start"]
+    _write_in_parts(lines.selectExpr(*origin, "monotonically_increasing_id() AS place", "value"), parts)
+    return records.where(f"NOT {is_large}").union(read_comment_files(spark, parts))

@@ -25,6 +25,11 @@ class Folder:
     def _locate(self, name: str):
         return self._new_path(self / name)
 
+    def _entry(self, name: str):
+        if not set(name.split("/")).isdisjoint({"", ".", ".."}):
+            raise ValueError(f"{name!r} names nothing inside {self.path}")
+        return self._locate(name)
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -69,8 +74,8 @@ class Folder:
 
     def discard(self, own_name: str) -> None:
         """Delete an entry that the caller itself named and created in this run."""
-        self._fs.delete(self._locate(own_name), True)
+        self._fs.delete(self._entry(own_name), True)
 
     def discard_at_exit(self, own_name: str) -> None:
         """Like ``discard``, but only once the Spark application ends."""
-        self._fs.deleteOnExit(self._locate(own_name))
+        self._fs.deleteOnExit(self._entry(own_name))

@@ -111,9 +111,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders without current rows: those replaced, those of failed writes and any being written."""
-        used = {name.partition("/")[0] for name in self._manifest().folders}
-        written = (name for name in self._root.names() if name.startswith(_WRITE_PREFIX))
-        return [self._root / name for name in written if name not in used]
+        current = set(self._manifest().folders)
+        unused = []
+        for write in (name for name in self._root.names() if name.startswith(_WRITE_PREFIX)):
+            folders = self._folders_of(write)
+            unused += [write] if current.isdisjoint(folders) else [name for name in folders if name not in current]
+        return [self._root / name for name in unused]
 
     def partitions(self) -> list[str | None]:
         """The partition value of each current folder, as text; one that several writes share repeats."""

@@ -5,6 +5,7 @@ import pytest
 
 from moodmill.jobs.ingest import import_bronze, ingest_csv, merge_delivery, validate_bronze
 from moodmill.schemas import BRONZE_COMMENTS, CSV_RECORDS, DATED_COMMENTS
+from moodmill.sources import csv_splitting
 from moodmill.sources.bronze import bronze_table, read_bronze
 from moodmill.sources.csv_files import restore_comment_files
 from moodmill.sources.table import Table
@@ -42,6 +43,26 @@ def test_records_survive_being_restored_in_parts_and_ingested(spark, path):
     assert len(quarantined_records(spark, path("bronze"))) == sum(fields is None for _, fields in read)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_cut_into_parts_reads_as_it_does_whole(spark, path, monkeypatch, line_end):
+    draw = random.Random(4)
+    sound = [text for text in (random_record(draw) for _ in range(500)) if text and brute_force.read_record(text)]
+    lines = [*sound, *['five" screen,neutral', "a,b,c", ""] * 10, '"' + "longer than a split\n" * 30 + '",neutral']
+    draw.shuffle(lines)
+    write_csv(path("raw"), "large.csv", [*lines, *["no quotes,neutral"] * 30, '"cut off'], line_end)
+    write_csv(path("raw"), "small.csv", ["last,neutral"])
+    ingest_csv(spark, path("raw"), path("whole"), now=NOW)
+
+    monkeypatch.setattr(csv_splitting, "MAX_WHOLE_FILE_BYTES", 1000)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    assert len(set(column(csv_splitting.read_comment_files_in_parallel(splitting, path("raw")), "path"))) > 30
+    ingest_csv(splitting, path("raw"), path("parts"), now=NOW)
+    whole, parts = (sorted(tuples(bronze_table(spark, path(name)).read())) for name in ("whole", "parts"))
+    assert parts == whole and len(whole) == len(sound) + 32
+    assert quarantined_records(spark, path("parts")) == quarantined_records(spark, path("whole"))
+
+
 def test_malformed_records_are_quarantined_with_their_file(spark, path):
     # The broken records are made up for the test.
     broken = ['"a"b,neutral', "one,two,three", "1,2,3,4", 'five" screen,neutral', 'fine,"cut off']

@@ -37,7 +37,7 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(table,
     before = table.read()
     table.replace(rows((5, "a")), partitions=["a", "b", None])
     assert numbers(table.read()) == [4, 5] and numbers(table.read(["a"])) == [5]
-    assert numbers(before) == [1, 2, 3, 4]
+    assert numbers(before) == [1, 2, 3, 4] and len(table.unused_folders()) == 3
 
 
 def test_a_failed_write_changes_nothing(spark, table, rows):
