@@ -25,6 +25,7 @@ from moodmill.session import build_session
 from moodmill.sources.inputs import read_stop_words
 from moodmill.sources.models import load_model
 from moodmill.sources.store import PredictionStore, read_predictions
+from moodmill.sources.table import Table
 from moodmill.streaming import dashboards, monitors
 from moodmill.streaming.feeds import read_feed
 from moodmill.streaming.ingest import start_csv_ingest
@@ -77,6 +78,7 @@ _ARGUMENTS = {
     "--cursor": {"help": "the next_cursor of the page before"},
     "--words": {"type": int, "default": CLOUD_SIZE, "help": "how many words (default: %(default)s)"},
     "predicted_class": {},
+    "table": {"help": "the path of any table that a job wrote"},
     "text": {"nargs": "+"},
     "monitor": {"choices": ("health", "viral")},
     "panel": {"choices": ("stats", "closed-days", "words", "latest")},
@@ -265,6 +267,13 @@ def _compact(spark, args):
     return {"moved": maintenance.compact(spark, args.store)}
 
 
+@_command("folders", "table")
+def _folders(spark, args):
+    """Print the folders with a table's current rows, and those that a retention job may remove."""
+    table = Table(spark, args.table, "struct<>")
+    return {"current": table.folders(), "unused": table.unused_folders()}
+
+
 @_command("list", "--store", "--sentiment", *_DAYS, "--limit", "--cursor")
 def _list(spark, args):
     """Print a page of stored predictions, latest stored first."""

@@ -1,7 +1,6 @@
 """Jobs that load, deduplicate and compact the predictions table."""
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +54,14 @@ def drop_copies(spark: SparkSession, store_path: str, source_path: str | None =
 
 
 def compact(spark: SparkSession, store_path: str) -> int:
-    """Merge the files of every day that several writes have added to; return the documents moved.
+    """Merge the files of every day that appends have scattered; return the documents moved.
 
     Days that are already in one piece are left alone, so the cost follows what arrived since the last
     compaction. The new files take over only once their rows have been counted, and a stream may go on
     appending meanwhile.
     """
     store = existing_store(spark, store_path)
-    scattered_days = [day for day, n_writes in Counter(store.partitions()).items() if n_writes > 1]
+    scattered_days = store.scattered_partitions()
     if not scattered_days:
         return 0
     state = store.state(scattered_days)

@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame
 from moodmill.sources.table import Table
 
 
+class _Quarantine(Table):
+    def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
+        # Rejects are thinly spread, so that every task would otherwise leave a tiny file.
+        return rows.hint("rebalance")
+
+
 def quarantine_for(rejected: DataFrame, table_path: str, source: str) -> Table:
     """Where the rows of a source that were kept out of a table go: a folder beside that table."""
-    return Table.like(rejected, f"{table_path.rstrip('/')}_quarantine/{source}")
+    return _Quarantine.like(rejected, f"{table_path.rstrip('/')}_quarantine/{source}")
 
 
 def quarantine_new(rejected: DataFrame, table_path: str, source: str) -> int:

@@ -1,5 +1,8 @@
 """Queries that maintain, check and export the predictions table. They write to copies, never the input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +33,13 @@ def drop_retried_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8) -> DataFrame:
-    """Load the store append by append in its order of storage, compact it, and summarise each day."""
+    """Load the store in separate appends, one per stretch of storage ids, compact it, and summarise each day."""
     work = scratch_folder(spark, "compact")
     store, replay = PredictionStore(spark, work / "predictions"), Replay(work, n_appends)
     replay.stage_in_order(common.documents(spark, data_dir), ["storage_id"])
-    for instalment in replay:
-        store.append(spark.read.schema(PREDICTIONS).parquet(f"{replay.inbox}/{instalment}"))
+    instalments = [spark.read.schema(PREDICTIONS).parquet(f"{replay.inbox}/{number}") for number in replay]
+    with ThreadPoolExecutor(n_appends) as writers:
+        list(writers.map(inheritable_thread_target(spark)(store.append), instalments))
     if store.exists():
         compact(spark, work / "predictions")
     days = store.read().groupBy("day").agg(

@@ -142,7 +142,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     import_bronze(spark, common.bronze_path(data_dir), work / "bronze")
     replay, records = Replay(work), read_input(spark, data_dir, "csv_records")
     scheduled = records.withColumn(INSTALMENT, replay.instalment_of("file_name"))
-    restore_comment_files(scheduled, replay.staging, group_by=INSTALMENT)
+    restore_comment_files(scheduled, replay.staging, group_by=[INSTALMENT])
     for _ in replay:
         run = StreamRun.catch_up(work / "checkpoint")
         start_csv_ingest(spark, replay.inbox, work / "bronze", run).awaitTermination()

@@ -10,6 +10,9 @@ from moodmill.functions.times import matches_whole
 # The header of a comment file: the comment's text, then its hand label.
 HEADER = "texto,etiqueta"
 
+MIN_PART_RECORDS = 5_000
+MAX_PART_RECORDS = 1_000_000
+
 # Spark's reader forgives broken quoting, and shows a record's raw text only if its number of fields is not
 # the schema's. The surplus column makes that so for every acceptable record, whose quoting is then checked.
 _SCHEMA = "texto string, etiqueta string, surplus string, raw string"
@@ -84,7 +87,7 @@ def write_parts(lines: DataFrame, path: str, order: Sequence[str], group_by: Seq
 
 
 def restore_comment_files(
-    records: DataFrame, path: str, *, group_by: Sequence[str] = (), records_per_part: int = 50_000
+    records: DataFrame, path: str, *, group_by: Sequence[str] = (), records_per_part: int | None = None
 ) -> None:
     """Write archived records (``file_name``, ``record_no``, ``record_text``) back out as CSV files.
 
@@ -92,6 +95,9 @@ def restore_comment_files(
     large file alone. A record that leaves a quote open gets a part of its own, where it cannot swallow the
     records after it. ``group_by`` names columns by whose values the files are put in subfolders.
     """
+    if records_per_part is None:
+        share_of_a_core = records.count() // records.sparkSession.sparkContext.defaultParallelism
+        records_per_part = min(max(share_of_a_core // 2, MIN_PART_RECORDS), MAX_PART_RECORDS)
     part_start = F.expr(f"lpad(record_no - pmod(record_no, {records_per_part}), 19, '0')")
     is_closed = matches_whole("record_text", f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
     part = F.when(is_closed, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))

@@ -1,9 +1,13 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename overwrite, so threads of one application take turns to check and rename.
+_RENAME_LOCK = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take names relative to it."""
@@ -50,7 +54,8 @@ class Folder:
 
     def move(self, source: str, target: str) -> bool:
         """Rename an entry; False if the target is taken."""
-        return not self.exists(target) and self._fs.rename(self._locate(source), self._locate(target))
+        with _RENAME_LOCK:
+            return not self.exists(target) and self._fs.rename(self._locate(source), self._locate(target))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))

@@ -9,7 +9,7 @@ a DataFrame keeps reading the state that it was made from.
 import json
 import time
 import uuid
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from itertools import count
@@ -91,11 +91,11 @@ class Table:
         self._made: set[str] = set()
         self._retired: deque[tuple[float, str]] = deque()
 
-    @staticmethod
-    def like(rows: DataFrame, path: str, **options) -> "Table":
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, **options) -> "Table":
         """The table at ``path`` for rows with the columns of the given ones."""
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        return Table(rows.sparkSession, path, schema, **options)
+        return cls(rows.sparkSession, path, schema, **options)
 
     def exists(self) -> bool:
         """Whether any write has taken effect."""
@@ -112,15 +112,16 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders without current rows: those replaced, those of failed writes and any being written."""
         current = set(self._manifest().folders)
-        unused = []
-        for write in (name for name in self._root.names() if name.startswith(_WRITE_PREFIX)):
-            folders = self._folders_of(write)
-            unused += [write] if current.isdisjoint(folders) else [name for name in folders if name not in current]
-        return [self._root / name for name in unused]
-
-    def partitions(self) -> list[str | None]:
-        """The partition value of each current folder, as text; one that several writes share repeats."""
-        return [_partition_of(name) for name in self._manifest().folders]
+        in_use = {name.partition("/")[0] for name in current}
+        whole = [name for name in self._root.names() if name.startswith(_WRITE_PREFIX) and name not in in_use]
+        partitions = {f"{write}/{part}" for write in in_use - current for part in self._root.names(write)}
+        return [self._root / name for name in whole + sorted(partitions - current)]
+
+    def scattered_partitions(self) -> set[str | None]:
+        """The partition values, as text, whose files come from several writes or from a micro-batch's tasks."""
+        folders = self._manifest().folders
+        shared = {value for value, n_writes in Counter(map(_partition_of, folders)).items() if n_writes > 1}
+        return shared | {_partition_of(name) for name in folders if name.startswith(_BATCH_PREFIX)}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, or those with the given partition values; none before the first write."""

@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 
 from moodmill.cli import main
-from tests.support import write_csv
+from moodmill.schemas import BRONZE_COMMENTS, COMMENT_STREAM, DATED_COMMENTS, PREDICTION_BATCHES, PREDICTIONS
+from moodmill.streaming.dashboards import LiveWordCloud
+from moodmill.streaming.monitors import NegativeAlerts, ViralBursts
+from tests.support import TRAINING_COMMENTS, at, document, write_csv, write_parquet
 
 
 @pytest.fixture
@@ -36,6 +39,51 @@ def test_from_csv_files_to_answers(run, path):
     assert [answer["prediction"] for answer in run("predict --models @models GREAT parcel")] == ["positivo", "neutral"]
 
 
+def test_commands_that_maintain_bronze(run, path):
+    write_parquet(path("plain"), BRONZE_COMMENTS, TRAINING_COMMENTS)
+    write_parquet(path("dated"), DATED_COMMENTS, [(7, "slow", "negativo", "2026-05-01")])
+    write_csv(path("raw"), "a.csv", ["A parcel,neutral"])
+    assert run("import-bronze --input @plain --bronze @bronze") == {"comments": 8}
+    run("watch --raw @raw --bronze @bronze --checkpoint @progress --catch-up")
+    assert run("merge --input @dated --bronze @bronze") == {"unchanged": 8, "updated": 1}
+    assert run("validate --bronze @bronze --output @checked --strict") == {"accepted": 8, "rejected": 1}
+    assert run("features --bronze @bronze --output @silver --fold-accents") == {"comments": 8}
+
+
+def test_commands_that_maintain_the_store(run, path):
+    write_parquet(path("bronze"), BRONZE_COMMENTS, TRAINING_COMMENTS)
+    write_parquet(path("plain"), PREDICTIONS, [document(n, text_original="x", model_version="v0") for n in (1, 2)])
+    write_parquet(path("batches"), PREDICTION_BATCHES, [(0, 0, "{}")])
+    scoring = "--store @store --models @models"
+    run("learn --source @bronze --models @models --checkpoint @progress --catch-up --max-bytes 1000000")
+    assert run("import-predictions --input @plain --store @store") == {"documents": 2}
+    assert run("deduplicate --store @store") == {"documents": 1}
+    assert run(f"rescore --withdrawn v0 {scoring}") == {"scored": 1}
+    assert run(f"backfill-days --bronze @bronze --from 2026-04-01 --to 2026-04-01 {scoring}") == {"scored": 2}
+    assert run(f"backfill-missing --bronze @bronze {scoring}") == {"scored": 5}
+    run("recount --store @store --output @counts")
+    run("merge-counts --input @batches --output @counts")
+    assert run("append --input @batches --store @store") == {"added": 1}
+    assert run("compact --store @store") == {"moved": 4}
+    folders = run("folders @store")
+    assert len(folders["current"]) == 4 and folders["unused"]
+    assert not any(current.startswith(tuple(folders["unused"])) for current in folders["current"])
+    assert len(run("export --store @store --output @export")["folders"]) == 1
+    assert len(run("dashboard --store @store --output @dashboard")["folders"]) == 3
+
+
+def test_commands_that_watch_streams(spark, run, path):
+    write_csv(path("raw"), "a.csv", ["great,positivo", "awful,negativo"])
+    write_parquet(path("feed"), COMMENT_STREAM, [(n, "awful", None, at("2026-05-01")) for n in range(10)])
+    counts = run("end-to-end --raw @raw --source @feed --output @work")
+    assert counts == [{"day": "2026-05-01", "prediction": "negativo", "n_docs": 10}]
+    run("monitor viral --source @feed --output @viral --checkpoint @first --catch-up")
+    run("alerts --source @feed --models @work/models --output @alerts --checkpoint @second --catch-up")
+    run("follow words --store @work/predictions --output @words --checkpoint @third --catch-up")
+    readers = {"viral": ViralBursts, "alerts": NegativeAlerts, "words": LiveWordCloud}
+    assert [reader(spark, path(name)).read().count() for name, reader in readers.items()] == [1, 4, 1]
+
+
 @pytest.mark.parametrize(
     ("command_line", "complaint"),
     [

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,6 +84,12 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(t
     assert numbers(table.read()) == [2, 10]
 
 
+def test_concurrent_appends_all_take_effect(table, rows):
+    with ThreadPoolExecutor(12) as writers:
+        assert list(writers.map(table.append, [rows((n, "a")) for n in range(24)])) == [1] * 24
+    assert numbers(table.read()) == list(range(24))
+
+
 def test_only_what_the_same_run_wrote_is_ever_deleted(spark, path, rows):
     earlier_run = Table(spark, path("table"), SCHEMA)
     earlier_run.replace(rows((1, "a")))
