@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,10 @@ from moodmill.operators.listing import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Listing
 from moodmill.operators.words import CLOUD_SIZE
 from moodmill.plans.catalog import all_queries
 from moodmill.session import build_session
+from moodmill.sources.connectors import Connector
 from moodmill.sources.inputs import read_stop_words
-from moodmill.sources.models import load_model
+from moodmill.sources.models import load_model, save_model
+from moodmill.sources.pipelines import export_pipeline, import_pipeline
 from moodmill.sources.store import PredictionStore, read_predictions
 from moodmill.sources.table import Table
 from moodmill.streaming import dashboards, monitors
@@ -44,13 +46,27 @@ def _switch(purpose: str) -> dict:
     return {"action": "store_true", "help": purpose}
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _ARGUMENTS = {
     "--raw": _path("CSV files of labelled comments"),
     "--bronze": _path("the bronze table"),
     "--models": _path("the folder of model versions"),
     "--metrics": _path("the table of training runs"),
     "--store": _path("the predictions table"),
-    "--input": _path("Parquet files to read"),
+    "--pipeline": _path("a saved MLlib pipeline"),
+    "--input": {"dest": "location", "metavar": "PATH", "help": "the files to read"},
+    "--target": {"dest": "location", "metavar": "PATH", "help": "the folder to add files to"},
+    "--using": {"default": "parquet", "metavar": "FORMAT", "help": "a Spark data source (default: %(default)s)"},
+    "--option": {"type": _option, "action": "append", "metavar": "NAME=VALUE", "help": "an option of that source"},
+    "--id-column": {"default": "storage_id", "help": "the column with the storage ids (default: %(default)s)"},
     "--output": _path("where to write"),
     "--data": _path("a data folder with the input tables"),
     "--source": _path("a folder that files arrive in, or socket://host:port"),
@@ -59,6 +75,7 @@ _ARGUMENTS = {
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between micro-batches (default: %(default)s)"},
     "--catch-up": _switch("take in what has arrived, then stop"),
     "--max-bytes": {"metavar": "N", "help": "the most input per micro-batch"},
+    "--horizon": {"type": _hours, "metavar": "HOURS", "help": "how long line ids are remembered (default: for ever)"},
     "--once-per-id": _switch("store a line once even if the feed repeats it"),
     "--single-line": _switch("no field holds a line break, so large files can be split among tasks"),
     "--seed": {"type": int, "default": DEFAULT_SEED},
@@ -80,7 +97,6 @@ _ARGUMENTS = {
     "predicted_class": {},
     "table": {"help": "the path of any table that a job wrote"},
     "text": {"nargs": "+"},
-    "monitor": {"choices": ("health", "viral")},
     "panel": {"choices": ("stats", "closed-days", "words", "latest")},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -90,6 +106,7 @@ _TEXT_RULES = ("--stop-words", "--fold-accents")
 _DAYS = ("--from", "--to")
 _RUN = ("--checkpoint", "--interval", "--catch-up")
 _FEED = ("--source", "--format", "--max-bytes")
+_INPUT = ("--input", "--using", "--option")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -118,6 +135,10 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, None if args.catch_up else args.interval)
 
 
+def _connector(args: Namespace) -> Connector:
+    return Connector(args.location, args.using, dict(args.option or ()))
+
+
 def _feed(spark: SparkSession, args: Namespace, schema: str = schemas.COMMENT_STREAM) -> DataFrame:
     limits = {"maxBytesPerTrigger": args.max_bytes} if args.max_bytes else {}
     return read_feed(spark, args.source, args.format, schema, **limits)
@@ -136,16 +157,16 @@ def _watch(spark, args):
     start_csv_ingest(spark, args.raw, args.bronze, _run(args), multi_line=not args.single_line).awaitTermination()
 
 
-@_command("import-bronze", "--input", "--bronze")
+@_command("import-bronze", *_INPUT, "--bronze")
 def _import_bronze(spark, args):
-    """Start a bronze table from plain Parquet comments."""
-    return {"comments": ingest.import_bronze(spark, args.input, args.bronze)}
+    """Start a bronze table from comments in other files or in a database."""
+    return {"comments": ingest.import_bronze(_connector(args).read(spark, schemas.BRONZE_COMMENTS), args.bronze)}
 
 
-@_command("merge", "--input", "--bronze")
+@_command("merge", *_INPUT, "--bronze")
 def _merge(spark, args):
     """Upsert a delivery of dated comments into bronze."""
-    merged = ingest.merge_delivery(spark.read.schema(schemas.DATED_COMMENTS).parquet(args.input), args.bronze)
+    merged = ingest.merge_delivery(_connector(args).read(spark, schemas.DATED_COMMENTS), args.bronze)
     return dict(merged.groupBy("outcome").count().collect())
 
 
@@ -178,6 +199,20 @@ def _learn(spark, args):
     start_learning(comments, _featurizer(spark, args), args.models, args.version, _run(args)).awaitTermination()
 
 
+@_command("import-model", "--pipeline", *_MODEL)
+def _import_model(spark, args):
+    """Save a fitted MLlib pipeline as a model version."""
+    model = import_pipeline(args.pipeline, args.version)
+    save_model(spark, model, args.models)
+    return {"labels": model.labels, "train_rows": model.counts.total_rows}
+
+
+@_command("export-model", "--pipeline", *_MODEL)
+def _export_model(spark, args):
+    """Write a model version as an MLlib pipeline, for use without this library."""
+    export_pipeline(_model(spark, args), args.pipeline)
+
+
 @_command("predict", *_MODEL, "text")
 def _predict(spark, args):
     """Score the given texts, storing nothing."""
@@ -215,17 +250,23 @@ def _stream(spark, args):
     start_scoring(feed, model, args.store, _run(args), once_per_id=args.once_per_id).awaitTermination()
 
 
-@_command("monitor", "monitor", *_FEED, "--output", *_RUN)
-def _monitor(spark, args):
-    """Keep a table of the feed's hourly health, or of its viral comments."""
-    kind = {"health": monitors.IntakeHealth, "viral": monitors.ViralBursts}[args.monitor]
-    kind(spark, args.output).start(_feed(spark, args), _run(args)).awaitTermination()
+@_command("health", *_FEED, "--output", "--horizon", *_RUN)
+def _health(spark, args):
+    """Keep a table of the feed's hourly volume and faults."""
+    health = monitors.IntakeHealth(spark, args.output, horizon=args.horizon)
+    health.start(_feed(spark, args), _run(args)).awaitTermination()
+
 
+@_command("viral", *_FEED, "--output", *_RUN)
+def _viral(spark, args):
+    """Keep a table of the bursts in which one text keeps arriving."""
+    monitors.ViralBursts(spark, args.output).start(_feed(spark, args), _run(args)).awaitTermination()
 
-@_command("alerts", *_FEED, *_MODEL, "--output", *_RUN)
+
+@_command("alerts", *_FEED, *_MODEL, "--output", "--horizon", *_RUN)
 def _alerts(spark, args):
     """Keep a table of the hours in which the feed was mostly negative."""
-    alerts = monitors.NegativeAlerts(spark, args.output)
+    alerts = monitors.NegativeAlerts(spark, args.output, horizon=args.horizon)
     alerts.start(_feed(spark, args), _run(args), _model(spark, args)).awaitTermination()
 
 
@@ -242,16 +283,18 @@ def _follow(spark, args):
     panels[args.panel](spark, args.output).start(documents, _run(args)).awaitTermination()
 
 
-@_command("import-predictions", "--input", "--store")
+@_command("import-predictions", *_INPUT, "--id-column", "--store")
 def _import_predictions(spark, args):
-    """Start a store from plain Parquet documents."""
-    return {"documents": maintenance.import_predictions(spark, args.input, args.store)}
+    """Start a store from documents in other files or in a database."""
+    documents = _connector(args).read(spark, f"`{args.id_column}` string, {schemas.RECORD}")
+    identified = documents.withColumnRenamed(args.id_column, "storage_id")
+    return {"documents": maintenance.import_predictions(identified, args.store)}
 
 
-@_command("append", "--input", "--store")
+@_command("append", *_INPUT, "--store")
 def _append(spark, args):
     """Append micro-batches of JSON documents, each document once."""
-    batches = spark.read.schema(schemas.PREDICTION_BATCHES).parquet(args.input)
+    batches = _connector(args).read(spark, schemas.PREDICTION_BATCHES)
     return {"added": maintenance.append_batches(batches, args.store)}
 
 
@@ -298,10 +341,10 @@ def _recount(spark, args):
     reporting.DailyCounts(spark, args.output).recount(read_predictions(spark, args.store))
 
 
-@_command("merge-counts", "--input", "--output")
+@_command("merge-counts", *_INPUT, "--output")
 def _merge_counts(spark, args):
     """Add micro-batches of JSON documents to the table of daily class counts."""
-    batches = spark.read.schema(schemas.PREDICTION_BATCHES).parquet(args.input)
+    batches = _connector(args).read(spark, schemas.PREDICTION_BATCHES)
     reporting.DailyCounts(spark, args.output).merge(batches)
 
 
@@ -311,6 +354,12 @@ def _export(spark, args):
     return {"folders": reporting.export_json(spark, args.store, args.output).folders()}
 
 
+@_command("publish", "--store", *_DAYS, "--target", "--using", "--option", "--id-column")
+def _publish(spark, args):
+    """Append the documents of some days to other files or to a database."""
+    reporting.publish(spark, args.store, _connector(args), _days(args), args.id_column)
+
+
 @_command("dashboard", "--store", "--output")
 def _dashboard(spark, args):
     """Write the dashboard's data sets, and print their folders."""

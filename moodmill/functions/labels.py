@@ -20,11 +20,16 @@ def has_known_class() -> Column:
     return F.col("prediction").isin(*LABELS)
 
 
-def count_per_class(column: str, prefix: str = "n_") -> list[Column]:
-    """One aggregate per class, named prefix plus class, counting the rows whose column holds it."""
-    return [F.expr(f"count_if({column} = '{label}') AS {prefix}{label}") for label in LABELS]
+def count_per_class() -> list[Column]:
+    """One aggregate per class, named ``n_<class>``, that counts the rows with that ``prediction``."""
+    return [F.count_if(F.col("prediction") == label).alias(f"n_{label}") for label in LABELS]
+
+
+def all_classes() -> Column:
+    """The sum of the columns that ``count_per_class`` gives."""
+    return sum(F.col(f"n_{label}") for label in LABELS)
 
 
 def class_probabilities() -> list[Column]:
     """The ``probabilities`` map as one ``p_<class>`` column per class, null where it has no entry."""
-    return [F.expr(f"probabilities['{label}'] AS p_{label}") for label in LABELS]
+    return [F.col("probabilities")[label].alias(f"p_{label}") for label in LABELS]

@@ -50,6 +50,13 @@ def fold_accents(text: Column | str) -> Column:
     return F.translate(text, *_accented_letters())
 
 
+def clean_text_sql(column: str, folds_accents: bool = False) -> str:
+    """``clean_text`` of a column as Spark SQL, for models that are applied without this library."""
+    accented, plain = _accented_letters()
+    text = f"translate({column}, '{accented}', '{plain}')" if folds_accents else column
+    return f"regexp_replace(regexp_replace(lower({text}), r'{_NOISE}', ''), r'{_IRREGULAR_SPACE}', ' ')"
+
+
 def split_tokens(cleaned: Column) -> Column:
     """Split at spaces and drop trailing empty tokens, as MLlib's ``Tokenizer`` does.
 

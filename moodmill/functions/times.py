@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -34,6 +35,11 @@ def parse_day(text: Column | str) -> Column:
     return F.regexp_extract(text, rf"\A{DAY_PATTERN}\z", 0).try_cast("date")
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The start of a timestamp's UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.storage_ids import backfill_storage_id
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.filters import DayRange
 from moodmill.operators.partitioning import spread
-from moodmill.operators.records import bronze_as_comments, score_comments
+from moodmill.operators.records import COMMENT_KEY, bronze_as_comments, score_comments
 from moodmill.sources.bronze import read_bronze
 from moodmill.sources.store import PredictionStore, existing_store
 
@@ -28,8 +29,11 @@ def backfill_all(spark: SparkSession, bronze_path: str, model: SentimentModel, s
     """
     bronze = read_bronze(spark, bronze_path)
     no_text = bronze.where("texto IS NULL")
-    n_skipped = quarantine_for(no_text, store_path, "bronze").replace(no_text)
-    n_scored = PredictionStore(spark, store_path).replace(_backfilled(bronze_as_comments(bronze), model))
+    n_scored, n_skipped = concurrently(
+        spark,
+        lambda: PredictionStore(spark, store_path).replace(_backfilled(bronze_as_comments(bronze), model)),
+        lambda: quarantine_for(no_text, store_path, "bronze").replace(no_text),
+    )
     logger.info("Backfilled %d comments and quarantined %d without text", n_scored, n_skipped)
     return n_scored
 
@@ -52,10 +56,10 @@ def backfill_unscored(
 ) -> DataFrame:
     """Add a record for each bronze comment whose id and text no document has, and return those records."""
     store = existing_store(spark, store_path)
-    before, key = store.state(), ["comment_id", "text_original"]
+    before = store.state()
     # Streamed documents share a few ids and texts; taking each pair once leaves the join no hot key.
-    scored_before = before.rows.select(*key).distinct()
-    unscored = bronze_as_comments(read_bronze(spark, bronze_path)).join(scored_before, key, "left_anti")
+    scored_before = before.rows.select(*COMMENT_KEY).distinct()
+    unscored = bronze_as_comments(read_bronze(spark, bronze_path)).join(scored_before, COMMENT_KEY, "left_anti")
     logger.info("Backfilled %d comments that had no prediction", store.append(score_comments(unscored, model)))
     return store.added_since(before)
 

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.draws import DEFAULT_SEED, random_time
 from moodmill.functions.times import iso_text
 from moodmill.jobs.quarantine import quarantine_for, quarantine_new
@@ -83,15 +84,18 @@ def ingest_csv(
     else:
         files = read_comment_files(spark, raw_path, multi_line=False)
     with sort_out(files) as records:
-        n_malformed = quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed)
-        n_comments = bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time))
+        n_comments, n_malformed = concurrently(
+            spark,
+            lambda: bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time)),
+            lambda: quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed),
+        )
     logger.info("Ingested %d comments and quarantined %d records", n_comments, n_malformed)
     return n_comments
 
 
-def import_bronze(spark: SparkSession, source_path: str, bronze_path: str) -> int:
-    """Replace bronze by a copy of plain Parquet comments, which later jobs can then add to."""
-    return bronze_table(spark, bronze_path).replace(read_bronze(spark, source_path))
+def import_bronze(comments: DataFrame, bronze_path: str) -> int:
+    """Replace bronze by comments from elsewhere, which later jobs can then add to."""
+    return bronze_table(comments.sparkSession, bronze_path).replace(comments)
 
 
 def merge_delivery(delivery: DataFrame, bronze_path: str) -> DataFrame:
@@ -101,12 +105,14 @@ def merge_delivery(delivery: DataFrame, bronze_path: str) -> DataFrame:
     """
     bronze = bronze_table(delivery.sparkSession, bronze_path)
     checked = with_delivery_problem(delivery)
-    n_rejected = quarantine_new(checked.where("problem IS NOT NULL"), bronze_path, "dated")
     stored = bronze.state()
-    merged = materialize(upsert_delivery(stored.rows, checked.where("problem IS NULL")))
-    n_comments = bronze.swap(stored, merged)
+    n_comments, n_rejected = concurrently(
+        delivery.sparkSession,
+        lambda: bronze.swap(stored, upsert_delivery(stored.rows, checked.where("problem IS NULL"))),
+        lambda: quarantine_new(checked.where("problem IS NOT NULL"), bronze_path, "dated"),
+    )
     logger.info("Bronze now has %d comments; quarantined %d new rows", n_comments, n_rejected)
-    return merged
+    return bronze.read()
 
 
 def validate_bronze(

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.jobs.quarantine import quarantine_new
 from moodmill.operators.records import first_copies, parse_documents
 from moodmill.sources.scratch import materialize
@@ -15,9 +16,9 @@ logger = logging.getLogger(__name__)
 BATCH_KEY = ["batch_id", "row_no"]
 
 
-def import_predictions(spark: SparkSession, source_path: str, store_path: str) -> int:
-    """Replace the store by a copy of plain Parquet documents, keeping their storage ids."""
-    return PredictionStore(spark, store_path).replace(read_predictions(spark, source_path))
+def import_predictions(documents: DataFrame, store_path: str) -> int:
+    """Replace the store by documents from elsewhere, keeping their storage ids."""
+    return PredictionStore(documents.sparkSession, store_path).replace(documents)
 
 
 def undelivered(batches: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -35,8 +36,11 @@ def append_batches(batches: DataFrame, store_path: str) -> int:
     store = PredictionStore(batches.sparkSession, store_path)
     parsed = materialize(parse_documents(undelivered(batches, store.read())))
     rejected = parsed.where("malformed").select(*BATCH_KEY, "doc_json")
-    n_rejected = quarantine_new(rejected, store_path, "batches")
-    n_added = store.append(parsed.where("NOT malformed"))
+    n_added, n_rejected = concurrently(
+        batches.sparkSession,
+        lambda: store.append(parsed.where("NOT malformed")),
+        lambda: quarantine_new(rejected, store_path, "batches"),
+    )
     logger.info("Appended %d documents and quarantined %d", n_added, n_rejected)
     return n_added
 

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.jobs.maintenance import BATCH_KEY, undelivered
+from moodmill.operators.filters import ALL_DAYS, DayRange
 from moodmill.operators.partitioning import spread
 from moodmill.operators.records import as_listed, parse_documents
 from moodmill.operators.stats import daily_class_counts, dashboard_panels
+from moodmill.schemas import RECORD_FIELDS
+from moodmill.sources.connectors import Connector
 from moodmill.sources.scratch import materialize
 from moodmill.sources.store import read_predictions
 from moodmill.sources.table import Table
@@ -20,6 +23,17 @@ def export_json(spark: SparkSession, store_path: str, export_path: str) -> Table
     return export
 
 
+def publish(
+    spark: SparkSession, store_path: str, target: Connector, days: DayRange = ALL_DAYS, id_column: str = "storage_id"
+) -> None:
+    """Append the documents of some days, as stored, to another system.
+
+    Publishing a day again repeats its documents, unless the target takes ``id_column`` as its key.
+    """
+    documents = days.select(read_predictions(spark, store_path))
+    target.append(documents.select(F.col("storage_id").alias(id_column), *RECORD_FIELDS))
+
+
 def refresh_dashboard(spark: SparkSession, store_path: str, dashboard_path: str) -> Table:
     """Replace the dashboard's three data sets together, one folder each, from one state of the store."""
     panels = dashboard_panels(read_predictions(spark, store_path))

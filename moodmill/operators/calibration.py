@@ -5,11 +5,11 @@ The correction is temperature scaling (Guo et al., "On Calibration of Modern Neu
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import LABELS
-from moodmill.operators.evaluation import judged_documents
+from moodmill.operators.versions import judged_documents
 from moodmill.sources.inputs import small_frame
 from moodmill.sources.scratch import materialize
 
@@ -56,29 +56,37 @@ class _Probe:
 
 
 def _log_odds_against_label(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """For judged documents, ``odds_<i>``: the log of each class's probability over the true label's."""
-    values = {label: f"probabilities['{label}']" for label in LABELS}
-    usable = documents.where(
-        " AND ".join(["model_version IS NOT NULL", *(f"{sql} BETWEEN 0 AND 1" for sql in values.values())])
-    )
-    logs = [F.expr(f"ln(greatest({sql}, {MIN_PROBABILITY})) AS {label}") for label, sql in values.items()]
-    of_label = "CASE label " + " ".join(f"WHEN '{label}' THEN {label}" for label in LABELS) + " END"
-    odds = [f"{label} - {of_label} AS odds_{index}" for index, label in enumerate(LABELS)]
-    judged = judged_documents(usable, bronze, "model_version", *logs)
-    return judged.selectExpr("model_version", "n_docs", *odds)
+    """For judged documents, a column per class: the log of its probability over the true label's."""
+    usable = documents.where("model_version IS NOT NULL")
+    logs = []
+    for label in LABELS:
+        probability = F.col("probabilities")[label]
+        usable = usable.where(probability.between(0, 1))
+        logs.append(F.log(F.greatest(probability, F.lit(MIN_PROBABILITY))).alias(label))
+    of_true_label = F.coalesce(*(F.when(F.col("label") == label, F.col(label)) for label in LABELS))
+    odds = [(F.col(label) - of_true_label).alias(label) for label in LABELS]
+    return judged_documents(usable, bronze, "model_version", *logs).select("model_version", "n_docs", *odds)
+
+
+def _probe_aggregates() -> list[Column]:
+    """The fields of a ``_Probe`` that follow ``sharpness``, as aggregates over rows of log odds.
+
+    A document's loss has as its slope the mean of its log odds under the corrected probabilities, and as its
+    curvature their variance.
+    """
+    log_odds, n_docs = [F.col(label) for label in LABELS], F.col("n_docs")
+    corrected = [F.exp(F.col("sharpness") * value) for value in log_odds]
+    total = sum(corrected)
+    mean = sum(share * value for share, value in zip(corrected, log_odds)) / total
+    mean_square = sum(share * value * value for share, value in zip(corrected, log_odds)) / total
+    per_document = (F.log(total), mean, mean_square - mean * mean)
+    return [*(F.sum(n_docs * value) / F.sum(n_docs) for value in per_document), F.sum(n_docs)]
 
 
-def _probe(trials: DataFrame) -> list[tuple[str, _Probe]]:
+def _probe(trials: DataFrame, aggregates: list[Column]) -> list[tuple[str, _Probe]]:
     """Measure rows of log odds at their ``sharpness``, for all versions in one pass."""
-
-    def moment(power: int) -> str:
-        return " + ".join(f"exp(sharpness * odds_{i})" + f" * odds_{i}" * power for i in range(len(LABELS)))
-
-    moments = trials.selectExpr("*", *(f"{moment(power)} AS m{power}" for power in range(3)))
-    per_document = ("ln(m0)", "m1 / m0", "m2 / m0 - pow(m1 / m0, 2)")
-    means = [F.expr(f"sum(n_docs * ({value})) / sum(n_docs)") for value in per_document]
     most_rows = MAX_VERSIONS * len(_FIRST_TEMPERATURES)
-    rows = moments.groupBy("model_version", "sharpness").agg(*means, F.sum("n_docs")).take(most_rows + 1)
+    rows = trials.groupBy("model_version", "sharpness").agg(*aggregates).take(most_rows + 1)
     if len(rows) > most_rows:
         raise ValueError(f"cannot calibrate more than {MAX_VERSIONS} model versions at once")
     return [(version, _Probe(*numbers)) for version, *numbers in rows]
@@ -109,10 +117,11 @@ def fit_temperatures(documents: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     odds = materialize(_log_odds_against_label(documents, bronze))
+    aggregates = _probe_aggregates()
     probes: dict[str, list[_Probe]] = {}
     trials = odds.withColumn("sharpness", F.explode(F.lit([1 / value for value in _FIRST_TEMPERATURES])))
     while True:
-        for version, probe in _probe(trials):
+        for version, probe in _probe(trials, aggregates):
             probes.setdefault(version, []).append(probe)
         wanted = [(version, trial) for version, known in probes.items() for trial in _next_trials(known)]
         if not wanted:

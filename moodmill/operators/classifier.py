@@ -53,7 +53,7 @@ class SentimentModel:
         return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
     @cached_property
-    def _scorer(self) -> NaiveBayesModel:
+    def naive_bayes(self) -> NaiveBayesModel:
         """MLlib's model, fitted on one row per class: its mean features, weighted by its size."""
         counts = self.counts
         columns = {
@@ -73,25 +73,23 @@ class SentimentModel:
 
     def with_log_scores(self, featurized: DataFrame) -> DataFrame:
         """Add ``log_scores`` to rows with ``tf``: an array of log joint probabilities in label order."""
-        scored = self._scorer.transform(with_tfidf(featurized, self.counts.idf))
+        scored = self.naive_bayes.transform(with_tfidf(featurized, self.counts.idf))
         return scored.withColumn("log_scores", F.unwrap_udt("log_scores")["values"]).drop("features")
 
     def classify(self, featurized: DataFrame) -> DataFrame:
         """Add ``prediction``, ``confidence``, ``probabilities`` and ``model_version`` to rows with ``tf``."""
-        classes = range(len(self.labels))
-        labels = F.lit(list(self.labels))
-        odds = ", ".join(f"exp(log_scores[{index}] - array_max(log_scores))" for index in classes)
-        total = " + ".join(f"_odds[{index}]" for index in classes)
-        shares = ", ".join(f"_odds[{index}] / ({total})" for index in classes)
-        best = F.expr("CAST(array_position(log_scores, array_max(log_scores)) AS int)")
+        labels, scores = F.lit(list(self.labels)), F.col("log_scores")
+        best = F.array_max(scores)
+        # Each class's odds against the best one, which cannot overflow however long the text is.
+        odds = [F.exp(scores[index] - best) for index in range(len(self.labels))]
+        total = sum(odds)
         outputs = {
-            "prediction": F.element_at(labels, best),
-            "confidence": F.expr(f"1 / ({total})"),
-            "probabilities": F.map_from_arrays(labels, F.expr(f"array({shares})")),
+            "prediction": F.element_at(labels, F.array_position(scores, best).cast("int")),
+            "confidence": 1 / total,
+            "probabilities": F.map_from_arrays(labels, F.array(*(share / total for share in odds))),
             "model_version": F.lit(self.version),
         }
-        scored = self.with_log_scores(featurized).withColumn("_odds", F.expr(f"array({odds})"))
-        return scored.withColumns(outputs).drop("log_scores", "_odds")
+        return self.with_log_scores(featurized).withColumns(outputs).drop("log_scores")
 
     def score(self, rows: DataFrame, text: Column | str, *, ad_hoc: bool = False) -> DataFrame:
         """Classify a text that is never null, adding ``text_clean`` and the columns of ``classify``."""

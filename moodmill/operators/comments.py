@@ -81,16 +81,16 @@ def upsert_delivery(bronze: DataFrame, delivery: DataFrame) -> DataFrame:
     Of several rows for one id the latest day wins, then the greatest text and label, so that the result
     does not depend on their order. An existing comment keeps its time; a new one gets its day's midnight.
     """
-    winners = delivery.groupBy("id").agg(F.expr("max(struct(fecha, texto, sentimiento)) AS sent"))
-    joined = bronze.withColumn("is_stored", F.lit(True)).join(winners, "id", "full")
-    outcome = """
-        CASE WHEN is_stored IS NULL THEN 'inserted'
-             WHEN sent IS NULL OR (sent.texto <=> texto AND sent.sentimiento <=> sentimiento) THEN 'unchanged'
-             ELSE 'updated' END"""
-    merged = {
-        "texto": "if(sent IS NULL, texto, sent.texto)",
-        "sentimiento": "if(sent IS NULL, sentimiento, sent.sentimiento)",
-        "ingested_at": "if(is_stored, ingested_at, sent.fecha || 'T00:00:00')",
-        "outcome": outcome,
-    }
-    return joined.withColumns({name: F.expr(sql) for name, sql in merged.items()}).drop("sent", "is_stored")
+    winners = delivery.groupBy("id").agg(F.max(F.struct("fecha", "texto", "sentimiento")).alias("sent"))
+    differs = F.expr("sent IS NOT NULL AND NOT (sent.texto <=> texto AND sent.sentimiento <=> sentimiento)")
+    changes = {name: F.when(differs, F.col("sent")[name]).otherwise(F.col(name)) for name in ("texto", "sentimiento")}
+    # Unlike one full join, these two let Spark broadcast a small delivery and shuffle only the ids of bronze.
+    corrected = (
+        bronze.join(winners, "id", "left")
+        .withColumns({**changes, "outcome": F.when(differs, "updated").otherwise("unchanged")})
+        .drop("sent")
+    )
+    inserted = winners.join(bronze, "id", "left_anti").selectExpr(
+        "id", "sent.texto", "sent.sentimiento", "sent.fecha || 'T00:00:00' AS ingested_at", "'inserted' AS outcome"
+    )
+    return corrected.unionByName(inserted, allowMissingColumns=True)

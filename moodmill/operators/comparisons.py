@@ -1,12 +1,13 @@
 """Comparing the classifier with its alternatives on the fixed holdout."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.labels import LABELS
 from moodmill.operators.classifier import SentimentModel, fit_model
 from moodmill.operators.comments import fixed_holdout
@@ -23,10 +24,11 @@ def compare_featurizers(labelled: DataFrame, featurizer: Featurizer) -> DataFram
         "keep_stop_words": replace(featurizer, stop_words=()),
     }
     train, test = fixed_holdout(labelled)
-    outcomes = [
-        fit_model(train, variant).score(test, "texto").withColumn("variant", F.lit(name))
-        for name, variant in variants.items()
-    ]
+
+    def try_out(name: str) -> DataFrame:
+        return fit_model(train, variants[name]).score(test, "texto").withColumn("variant", F.lit(name))
+
+    outcomes = concurrently(labelled.sparkSession, *(partial(try_out, name) for name in variants))
     return accuracy_and_f1(reduce(DataFrame.union, outcomes), ["variant"])
 
 

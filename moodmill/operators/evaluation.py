@@ -1,4 +1,4 @@
-"""Measuring predictions against hand labels."""
+"""Metrics of rows that have a true ``label`` and a ``prediction``."""
 
 from collections.abc import Sequence
 
@@ -6,106 +6,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import LABELS
-from moodmill.functions.times import parse_time
-from moodmill.operators.comments import labelled_comments
 
-F1_TARGET = 0.6
 
+def _ratio(numerator: Column, denominator: Column) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
-def _rows_where(condition: str, copies: str) -> str:
-    return f"coalesce(sum({copies}) FILTER (WHERE {condition}), 0)"
 
+def _rows_where(condition: str, copies: str = "1") -> Column:
+    return F.expr(f"coalesce(sum({copies}) FILTER (WHERE {condition}), 0)")
 
-def _class_totals(label: str, copies: str) -> tuple[str, str, str]:
-    """SQL aggregates for a class: its true rows, the rows predicted as it, and the rows that are both."""
-    is_true, is_predicted = f"label = '{label}'", f"prediction = '{label}'"
-    conditions = (is_true, is_predicted, f"{is_true} AND {is_predicted}")
-    return tuple(_rows_where(condition, copies) for condition in conditions)
 
+class _ClassTally:
+    """Aggregates for one class: its ``true`` rows, those ``predicted`` as it, those that are both, and its F1."""
 
-def _ratio(numerator: str, denominator: str) -> str:
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    def __init__(self, label: str, copies: str = "1") -> None:
+        self.true = _rows_where(f"label = '{label}'", copies)
+        self.predicted = _rows_where(f"prediction = '{label}'", copies)
+        self.right = _rows_where(f"label = '{label}' AND prediction = label", copies)
+        self.f1 = _ratio(2 * self.right, self.true + self.predicted)
 
 
 def accuracy_and_f1(outcomes: DataFrame, by: Sequence[str] = (), copies: str = "1") -> DataFrame:
-    """``test_rows``, ``accuracy`` and ``f1_score`` of rows with a ``label`` and a ``prediction``.
+    """``test_rows``, ``accuracy`` and ``f1_score`` for each group, from a single aggregation.
 
     F1 is weighted by each class's share of the true labels. A prediction that is no class is simply wrong.
     ``copies`` names a column that says how many equal rows each row stands for.
     """
-    totals = [_class_totals(label, copies) for label in LABELS]
-    weighted_f1 = " + ".join(
-        f"{true} * {_ratio(f'2 * {right}', f'{true} + {predicted}')}" for true, predicted, right in totals
-    )
+    classes = [_ClassTally(label, copies) for label in LABELS]
     n_rows = _rows_where("true", copies)
     return outcomes.groupBy(*by).agg(
-        F.expr(f"{n_rows} AS test_rows"),
-        F.expr(f"try_divide({_rows_where('label = prediction', copies)}, {n_rows}) AS accuracy"),
-        F.expr(f"try_divide({weighted_f1}, {n_rows}) AS f1_score"),
+        n_rows.alias("test_rows"),
+        F.try_divide(_rows_where("prediction = label", copies), n_rows).alias("accuracy"),
+        F.try_divide(sum(tally.true * tally.f1 for tally in classes), n_rows).alias("f1_score"),
     )
 
 
 def class_report(outcomes: DataFrame) -> DataFrame:
     """For every class, its row of the confusion matrix, precision, recall and F1; undefined ratios are 0."""
 
-    def report_row(label: str) -> str:
-        true, predicted, right = _class_totals(label, "1")
-        cells = [f"count_if(label = '{label}' AND prediction = '{other}') AS as_{other}" for other in LABELS]
-        return f"""struct(
-            '{label}' AS label, {true} AS n_test, {", ".join(cells)},
-            {_ratio(right, predicted)} AS class_precision,
-            {_ratio(right, true)} AS class_recall,
-            {_ratio(f"2 * {right}", f"{true} + {predicted}")} AS class_f1)"""
+    def report_row(label: str) -> Column:
+        tally = _ClassTally(label)
+        return F.struct(
+            F.lit(label).alias("label"),
+            tally.true.alias("n_test"),
+            *(_rows_where(f"label = '{label}' AND prediction = '{other}'").alias(f"as_{other}") for other in LABELS),
+            _ratio(tally.right, tally.predicted).alias("class_precision"),
+            _ratio(tally.right, tally.true).alias("class_recall"),
+            tally.f1.alias("class_f1"),
+        )
 
-    report = outcomes.agg(F.expr(f"array({', '.join(map(report_row, LABELS))}) AS classes"))
-    return report.selectExpr("inline(classes)")
+    return outcomes.agg(F.array(*map(report_row, LABELS)).alias("classes")).select(F.inline("classes"))
 
 
-def judged_documents(documents: DataFrame, bronze: DataFrame, *columns: Column | str) -> DataFrame:
-    """The chosen columns of stored documents whose comment has a hand ``label``, counted in ``n_docs``.
+def roc_auc(scored: DataFrame, by: Sequence[str], copies: str = "1") -> DataFrame:
+    """The exact area under the ROC curve of rows with a ``score`` and the truth ``is_member``, for each group.
 
-    A document belongs to a bronze comment only if id and text both match, because streamed documents reuse
-    small ids. Equal documents are counted before the join, so that a viral comment is no hot key.
+    ``auc`` is the share of the pairs of one of the ``n_members`` and one of the ``n_others`` in which the member
+    scores higher, ties counting half. No pair is formed and no group is sorted in one task: wins are counted
+    by running totals within ranges of scores, and then between the ranges.
     """
-    key = ["comment_id", "text_original"]
-    counted = documents.dropna(subset=key).groupBy(*key, *columns).agg(F.count("*").alias("n_docs"))
-    labels = labelled_comments(bronze).selectExpr("id AS comment_id", "texto AS text_original", "label")
-    return counted.join(labels, key).drop(*key)
-
-
-def _judged_by_version(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    columns = ["model_version", "prediction"]
-    return judged_documents(documents.fillna("", columns), bronze, *columns)
-
-
-def accuracy_by_version(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Accuracy and weighted F1 of what each model version stored, over its ``n_judged`` documents."""
-    measured = accuracy_and_f1(_judged_by_version(documents, bronze), ["model_version"], "n_docs")
-    return measured.withColumnRenamed("test_rows", "n_judged")
-
-
-def confusion_by_version(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The non-empty cells of each version's confusion matrix, each with its share of its true label."""
-    cells = _judged_by_version(documents, bronze).groupBy("model_version", "label", "prediction")
-    label_total = F.sum("n_docs").over(Window.partitionBy("model_version", "label"))
-    return cells.agg(F.sum("n_docs").alias("n_docs")).withColumn("label_share", F.col("n_docs") / label_total)
-
-
-def model_cards(training_runs: DataFrame, documents: DataFrame, f1_target: float = F1_TARGET) -> DataFrame:
-    """Each version's latest training metrics beside its use in the store; either may be missing."""
-    run = F.struct(parse_time("trained_at").alias("trained_at"), "f1_score", "accuracy")
-    latest_runs = training_runs.groupBy("model_version").agg(F.max(run).alias("run"))
-    usage = documents.groupBy("model_version").agg(
-        F.expr("count(*) AS n_docs"),
-        F.expr("avg(confidence) FILTER (WHERE confidence BETWEEN 0 AND 1) AS mean_confidence"),
-        F.expr("max(ingested_at) AS last_at"),
-    )
-    versions = latest_runs.join(usage, "model_version", "full").where("model_version IS NOT NULL")
-    return versions.selectExpr(
-        "model_version",
-        "run.*",
-        f"run.f1_score >= {float(f1_target)}D AS meets_target",
-        "coalesce(n_docs, 0) AS n_docs",
-        "mean_confidence",
-        "last_at",
+    scores = scored.groupBy(*by, "score").agg(
+        _rows_where("is_member", copies).alias("n_members"), _rows_where("NOT is_member", copies).alias("n_others")
     )
+    ranged = scores.repartitionByRange(*by, "score").withColumn("range", F.spark_partition_id())
+    members, others = F.col("n_members").cast("double"), F.col("n_others")
+    totals = [F.sum(name).alias(name) for name in ("n_members", "n_others", "wins")]
+
+    beaten_within = F.sum(others).over(Window.partitionBy(*by, "range").orderBy("score")) - others / 2
+    ranges = ranged.withColumn("wins", members * beaten_within).groupBy(*by, "range").agg(*totals)
+    beaten_below = F.sum(others).over(Window.partitionBy(*by).orderBy("range")) - others
+    groups = ranges.withColumn("wins", F.col("wins") + members * beaten_below).groupBy(*by).agg(*totals)
+    return groups.withColumn("auc", F.try_divide("wins", members * others)).drop("wins")

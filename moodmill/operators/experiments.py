@@ -7,7 +7,7 @@ then form one table, and one join with it scores every comment under every smoot
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import LABELS
@@ -20,85 +20,82 @@ from moodmill.sources.scratch import materialize
 
 SMOOTHINGS = (0.1, 0.5, 1.0, 2.0, 5.0)
 
+# What is counted for each part and bucket: the rows that use it, and each class's tokens in it.
 _COUNTS = ("n_rows", *LABELS)
+_KEY = ["part", "bucket"]
 
 
-def _sum_of_other_parts(count: str) -> str:
-    return f"sum({count}) OVER (PARTITION BY bucket) - {count}"
+def _sum_of_other_parts(count: str) -> Column:
+    return F.sum(count).over(Window.partitionBy("bucket")) - F.col(count)
 
 
-def _sum_of_earlier_parts(count: str) -> str:
-    return f"sum({count}) OVER (PARTITION BY bucket ORDER BY part ROWS UNBOUNDED PRECEDING) - {count}"
+def _sum_of_earlier_parts(count: str) -> Column:
+    return F.sum(count).over(Window.partitionBy("bucket").orderBy("part")) - F.col(count)
 
 
 def _counts_per_part(terms: DataFrame, n_buckets: int) -> DataFrame:
-    """For each part and every bucket, used or not: the rows using it, and each class's tokens in it."""
-    per_class = [F.expr(f"sum(if(label = '{label}', tf, 0)) AS {label}") for label in LABELS]
-    used = terms.groupBy("part", "bucket").agg(F.count("*").alias("n_rows"), *per_class)
+    """The counts of every bucket, used or not, since a part's model needs a row for each that others use."""
+    per_class = [F.expr(f"sum(if(label = '{label}', tf, 0))").alias(label) for label in LABELS]
+    used = terms.groupBy(*_KEY).agg(F.count("*").alias("n_rows"), *per_class)
     # Each part has exactly one row for ROW_BUCKET, which here adds a row of zeros for every other bucket.
-    slots = f"if(bucket = {ROW_BUCKET}, sequence({ROW_BUCKET}, {n_buckets - 1}), array(bucket))"
-    padded = used.selectExpr("*", f"explode({slots}) AS slot").selectExpr(
-        "part", "slot AS bucket", *(f"if(slot = bucket, {count}, 0) AS {count}" for count in _COUNTS)
-    )
-    by_bucket = padded.repartition("bucket").groupBy("part", "bucket")
-    return by_bucket.agg(*(F.sum(count).alias(count) for count in _COUNTS))
+    every_bucket = F.sequence(F.lit(ROW_BUCKET), F.lit(n_buckets - 1))
+    slots = F.when(F.col("bucket") == ROW_BUCKET, every_bucket).otherwise(F.array("bucket"))
+    padded = used.withColumn("slot", F.explode(slots)).repartition("slot")
+    own_counts = [F.expr(f"sum(if(slot = bucket, {count}, 0))").alias(count) for count in _COUNTS]
+    return padded.groupBy("part", "slot").agg(*own_counts).withColumnRenamed("slot", "bucket")
 
 
 def _weights(training_counts: DataFrame, n_buckets: int, smoothings: Sequence[float]) -> DataFrame:
-    """What one token in a bucket adds to each class's score, per part and smoothing.
+    """What one token in a bucket adds to a class's score, as a column ``<class>_<index of the smoothing>``.
 
-    ``ROW_BUCKET``, which every comment uses once, carries the priors and the class sizes.
+    ``ROW_BUCKET``, which every comment uses once, carries the priors and, as ``n_<class>``, the class sizes.
     """
-    is_prior = f"bucket = {ROW_BUCKET}"
-    with_idf = training_counts.selectExpr(
-        "*", "ln((max(n_rows) OVER (PARTITION BY part) + 1) / (n_rows + 1)) AS idf"
-    )
-    with_totals = with_idf.selectExpr(
-        "*", *(f"sum(idf * {label}) OVER (PARTITION BY part) AS total_{label}" for label in LABELS)
-    )
-    weights = [
-        f"""if({is_prior}, ln({label} + {smoothing}D),
-               idf * ln((idf * {label} + {smoothing}D) / (total_{label} + {smoothing}D * {n_buckets})))
-            AS {label}_{index}"""
-        for index, smoothing in enumerate(smoothings)
+    model, idf, is_prior = Window.partitionBy("part"), F.col("idf"), F.col("bucket") == ROW_BUCKET
+    with_idf = training_counts.withColumn("idf", F.log((F.max("n_rows").over(model) + 1) / (F.col("n_rows") + 1)))
+    totals = {f"total_{label}": F.sum(idf * F.col(label)).over(model) for label in LABELS}
+
+    columns = []
+    for label in LABELS:
+        count, total = F.col(label), F.col(f"total_{label}")
+        tfidf = idf * count
+        columns.append(F.when(is_prior, count).otherwise(0).alias(f"n_{label}"))
+        for index, smoothing in enumerate(smoothings):
+            likelihood = (tfidf + smoothing) / (total + smoothing * n_buckets)
+            weight = F.when(is_prior, F.log(count + smoothing)).otherwise(idf * F.log(likelihood))
+            columns.append(weight.alias(f"{label}_{index}"))
+    # A part's comments look up only the buckets that they use.
+    return with_idf.withColumns(totals).where("is_used").select(*_KEY, *columns)
+
+
+def _verdict(smoothing: float, index: int) -> Column:
+    """The best trained class under one smoothing; ties go to the commoner, then the alphabetically first."""
+    candidates = [
+        F.expr(f"struct(n_{label} = 0 AS is_untrained, -{label}_{index}, -n_{label}, '{label}' AS name)")
         for label in LABELS
     ]
-    sizes = [f"if({is_prior}, {label}, 0) AS n_{label}" for label in LABELS]
-    return with_totals.selectExpr("part", "bucket", *sizes, *weights)
-
-
-def _likeliest(smoothing_index: int) -> str:
-    """SQL for the best trained class, with ties going to the commoner and then the alphabetically first."""
-    candidates = ", ".join(
-        f"struct(n_{label} = 0, -{label}_{smoothing_index}, -n_{label}, '{label}' AS name)"
-        for label in LABELS
-    )
-    return f"least({candidates}).name"
+    return F.struct(F.lit(float(smoothing)).alias("smoothing"), F.least(*candidates)["name"].alias("prediction"))
 
 
 def _evaluate_parts(
     labelled: DataFrame,
     featurizer: Featurizer,
-    training_sum: Callable[[str], str],
+    training_sum: Callable[[str], Column],
     smoothings: Sequence[float],
 ) -> DataFrame:
     """Metrics per ``part`` and smoothing, for the parts that have anything to train on; null is no part."""
     features = materialize(featurizer.transform(labelled, "texto").select("id", "part", "label", "tf"))
     terms = explode_terms(spread(features.where("part IS NOT NULL")), "id", "part", "label")
-    training_counts = _counts_per_part(terms, featurizer.n_buckets).selectExpr(
-        "part", "bucket", *(f"{training_sum(count)} AS {count}" for count in _COUNTS)
+    training_counts = _counts_per_part(terms, featurizer.n_buckets).select(
+        *_KEY, F.expr("n_rows > 0 AS is_used"), *(training_sum(count).alias(count) for count in _COUNTS)
     )
     weights = materialize(_weights(training_counts, featurizer.n_buckets, smoothings))
-    key = ["part", "bucket"]
-    sums = [F.expr(f"sum(tf * {name}) AS {name}") for name in weights.columns if name not in key]
-    scores = lookup_join(terms, weights, key, "id").groupBy("id", "part", "label").agg(*sums)
-    choices = ", ".join(
-        f"struct({smoothing}D AS smoothing, {_likeliest(index)} AS prediction)"
-        for index, smoothing in enumerate(smoothings)
-    )
-    train_rows = " + ".join(f"n_{label}" for label in LABELS)
-    outcomes = scores.selectExpr("part", "label", f"{train_rows} AS train_rows", f"inline(array({choices}))")
-    return accuracy_and_f1(outcomes.where("train_rows > 0"), ["part", "smoothing", "train_rows"])
+
+    sums = [F.expr(f"sum(tf * {name}) AS {name}") for name in weights.columns if name not in _KEY]
+    scores = lookup_join(terms, weights, _KEY, "id").groupBy("id", "part", "label").agg(*sums)
+    verdicts = F.array(*(_verdict(smoothing, index) for index, smoothing in enumerate(smoothings)))
+    train_rows = sum(F.col(f"n_{label}") for label in LABELS).alias("train_rows")
+    outcomes = scores.select("part", "label", train_rows, F.inline(verdicts)).where("train_rows > 0")
+    return accuracy_and_f1(outcomes, ["part", "smoothing", "train_rows"])
 
 
 def cross_validate(
@@ -109,12 +106,15 @@ def cross_validate(
 ) -> DataFrame:
     """Metrics per smoothing and fold; ``is_best`` marks the smallest smoothing with the best mean F1."""
     folded = labelled.withColumn("part", fold(n_folds))
-    results = _evaluate_parts(folded, featurizer, _sum_of_other_parts, smoothings)
+    results = _evaluate_parts(folded, featurizer, _sum_of_other_parts, smoothings).withColumnRenamed("part", "fold")
     # Folds are added in a fixed order, so that smoothings with the same scores tie exactly.
-    all_folds = "ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    averaged = results.selectExpr("*", f"avg(f1_score) OVER (PARTITION BY smoothing {all_folds}) AS mean_f1")
-    is_best = "smoothing = first(smoothing) OVER (ORDER BY mean_f1 DESC, smoothing) AS is_best"
-    return averaged.selectExpr("smoothing", "part AS fold", "test_rows", "accuracy", "f1_score", is_best)
+    folds = Window.partitionBy("smoothing").orderBy("fold").rowsBetween(-n_folds, n_folds)
+    best = F.first("smoothing").over(Window.orderBy(F.desc("mean_f1"), "smoothing"))
+    return (
+        results.withColumn("mean_f1", F.avg("f1_score").over(folds))
+        .withColumn("is_best", F.col("smoothing") == best)
+        .select("smoothing", "fold", "test_rows", "accuracy", "f1_score", "is_best")
+    )
 
 
 def backtest_by_week(labelled: DataFrame, featurizer: Featurizer, smoothing: float = 1.0) -> DataFrame:

@@ -1,53 +1,52 @@
 """Why a text got its class."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.features import with_bucket
+from moodmill.operators.partitioning import top_per_group
 from moodmill.sources.inputs import small_frame
 
 EVIDENCE_TOLERANCE = 1e-9
 
 
-def explain_texts(rows: DataFrame, model: SentimentModel, key: str, text: str) -> DataFrame:
-    """For each unique ``key`` with a text: its two likeliest classes and the token that most separates them.
-
-    A token's ``evidence`` is what all its occurrences add to the log odds of ``prediction`` against
-    ``runner_up``. Of tokens with practically equal evidence the alphabetically first is ``top_token``.
-    """
-    classes = range(len(model.labels))
-    labels = F.lit(list(model.labels))
+def _tokens_with_rivals(rows: DataFrame, model: SentimentModel, key: str, text: str) -> DataFrame:
+    """Every ``token`` of each text, or a null one, with the indexes of the text's ``best`` and ``second`` class."""
     scored = model.with_log_scores(model.featurizer.transform(rows.dropna(subset=text), text))
-    ranking = ", ".join(f"struct(-log_scores[{index}] AS cost, {index} AS class)" for index in classes)
-    tokens = scored.selectExpr(key, "tokens", f"sort_array(array({ranking})).class AS ranked").selectExpr(
-        key, "ranked[0] AS best", "get(ranked, 1) AS second", "explode_outer(tokens) AS token"
-    )
+    costs = [F.expr(f"struct(-log_scores[{index}] AS cost, {index} AS class)") for index in range(len(model.labels))]
+    ranked = scored.select(key, "tokens", F.sort_array(F.array(*costs))["class"].alias("ranking"))
+    return ranked.selectExpr(key, "ranking[0] AS best", "get(ranking, 1) AS second", "explode_outer(tokens) AS token")
 
+
+def _with_margin(tokens: DataFrame, model: SentimentModel) -> DataFrame:
+    """Add ``margin``: what one occurrence of the token adds to the log odds of the best class against the second."""
     # One row per bucket, so the size of this broadcast is set by the model's width.
     token_weights = (model.log_likelihood * model.counts.idf).T
     columns = {"bucket": range(len(token_weights)), "weights": list(token_weights)}
-    weights = small_frame(rows.sparkSession, columns, "bucket int, weights array<double>")
+    weights = small_frame(tokens.sparkSession, columns, "bucket int, weights array<double>")
     # Every bucket matches, but an inner join would add a null check that hashes each token a second time.
     weighted = with_bucket(tokens, model.featurizer.n_buckets).join(F.broadcast(weights), "bucket", "left")
+    return weighted.selectExpr(*tokens.columns, "if(token IS NULL, NULL, weights[best] - weights[second]) AS margin")
+
 
+def explain_texts(rows: DataFrame, model: SentimentModel, key: str, text: str) -> DataFrame:
+    """For each unique ``key`` with a text: its two likeliest classes and the token that most separates them.
+
+    A token's ``evidence`` is what all its occurrences add to the log odds of ``prediction`` against
+    ``runner_up``. Of tokens with practically equal evidence the alphabetically first is ``top_token``.
+    """
     # All later steps work within one text, so they share this one shuffle.
-    occurrences = weighted.selectExpr(
-        key, "best", "second", "token", "if(token IS NULL, NULL, weights[best] - weights[second]) AS margin"
-    ).repartition(key)
-    evidence = (
-        occurrences.groupBy(key, "best", "second", "token")
-        .agg(F.expr("count(*) * max(margin) AS evidence"))
-        .selectExpr("*", f"max(evidence) OVER (PARTITION BY {key}) - evidence AS shortfall")
-        .where(f"shortfall IS NULL OR shortfall <= {EVIDENCE_TOLERANCE}")
-    )
-    strongest = evidence.groupBy(key, "best", "second").agg(
-        F.expr("min(struct(token, evidence)) FILTER (WHERE evidence IS NOT NULL) AS top")
-    )
+    occurrences = _with_margin(_tokens_with_rivals(rows, model, key, text), model).repartition(key)
+    evidence = occurrences.groupBy(key, "best", "second", "token").agg(F.expr("count(*) * max(margin) AS evidence"))
+    shortfall = F.max("evidence").over(Window.partitionBy(key)) - F.col("evidence")
+    finalists = evidence.withColumn("shortfall", shortfall).where(F.zeroifnull("shortfall") <= EVIDENCE_TOLERANCE)
+    strongest = top_per_group(finalists, [key], ["token"], 1, "place")
+    labels = F.lit(list(model.labels))
     return strongest.select(
         key,
         F.get(labels, "best").alias("prediction"),
         F.get(labels, "second").alias("runner_up"),
-        F.expr("top.token AS top_token"),
-        "top.evidence",
+        F.when(F.isnotnull("evidence"), F.col("token")).alias("top_token"),
+        "evidence",
     )

@@ -35,10 +35,14 @@ def with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
     return hashed.withColumn("bucket", F.unwrap_udt("_hashed")["indices"][0]).drop("_alone", "_hashed")
 
 
+def idf_weighting(idf: np.ndarray) -> ElementwiseProduct:
+    """The transformer behind ``with_tfidf``."""
+    return ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="features")
+
+
 def with_tfidf(rows: DataFrame, idf: np.ndarray) -> DataFrame:
     """Add ``features``: the vector ``tf`` with each bucket multiplied by its inverse document frequency."""
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="features")
-    return weighting.transform(rows)
+    return idf_weighting(idf).transform(rows)
 
 
 @dataclass(frozen=True)
@@ -97,32 +101,29 @@ def count_terms(featurized: DataFrame, by: Sequence[str], copies: str = "1") ->
 class TrainingCounts:
     """All that TF-IDF and naive Bayes need to know of their training rows.
 
-    The arrays have one row per label and one column per bucket. Counts of separate sets of rows add up,
-    which lets a model learn from new rows without reading the old ones again.
+    ``n_rows`` counts rows per label, ``term_counts`` tokens per label and bucket, and ``doc_freq`` the rows that
+    use each bucket. Counts of separate sets of rows add up, which lets a model learn from new rows without
+    reading the old ones again.
     """
 
     labels: tuple[str, ...]
     n_rows: np.ndarray
     term_counts: np.ndarray
-    doc_counts: np.ndarray
-
-    @classmethod
-    def in_model_order(
-        cls, labels: Sequence[str], n_rows: np.ndarray, term_counts: np.ndarray, doc_counts: np.ndarray
-    ) -> "TrainingCounts":
-        """Order the classes by falling frequency, then alphabetically. A tied score goes to the first."""
-        order = sorted(range(len(labels)), key=lambda index: (-n_rows[index], labels[index]))
-        ordered_labels = tuple(labels[index] for index in order)
-        return cls(ordered_labels, n_rows[order], term_counts[order], doc_counts[order])
+    doc_freq: np.ndarray
 
     @classmethod
     def from_cells(cls, cells: pd.DataFrame, n_buckets: int) -> "TrainingCounts":
-        """Add up collected rows of ``count_terms`` by their ``label`` and bucket."""
-        label_index, labels = pd.factorize(cells["label"])
+        """Add up collected rows of ``count_terms`` by their ``label`` and bucket.
+
+        Labels are ordered by falling frequency, then alphabetically. A tied score goes to the first.
+        """
+        label_index, labels = pd.factorize(cells["label"], sort=True)
         terms, rows = np.zeros((2, len(labels), n_buckets + 1), dtype=np.int64)
         np.add.at(terms, (label_index, cells["bucket"].to_numpy()), cells["n_terms"].to_numpy())
         np.add.at(rows, (label_index, cells["bucket"].to_numpy()), cells["n_rows"].to_numpy())
-        return cls.in_model_order(labels, rows[:, ROW_BUCKET], terms[:, :n_buckets], rows[:, :n_buckets])
+        n_rows, doc_freq = rows[:, ROW_BUCKET], rows[:, :n_buckets].sum(axis=0)
+        order = np.argsort(-n_rows, kind="stable")
+        return cls(tuple(labels[order]), n_rows[order], terms[order, :n_buckets], doc_freq)
 
     @classmethod
     def of(cls, featurized: DataFrame, n_buckets: int) -> "TrainingCounts":
@@ -137,11 +138,6 @@ class TrainingCounts:
     def total_rows(self) -> int:
         return int(self.n_rows.sum())
 
-    @property
-    def doc_freq(self) -> np.ndarray:
-        """For each bucket, the training rows that use it."""
-        return self.doc_counts.sum(axis=0)
-
     @property
     def idf(self) -> np.ndarray:
         """Smoothed inverse document frequency, which is greatest for a bucket that no row uses."""

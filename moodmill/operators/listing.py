@@ -1,9 +1,9 @@
 """Listing stored predictions, latest stored first, in pages joined by a cursor."""
 
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED, random_fraction
@@ -34,58 +34,39 @@ class Listing:
         if self.cursor and not re.fullmatch(STORAGE_ID_PATTERN, self.cursor):
             raise ValueError(f"the cursor {self.cursor!r} is not 24 hex digits")
 
-    def _matches(self, documents: DataFrame) -> DataFrame:
+    def pages(self, documents: DataFrame, n_pages: int) -> DataFrame:
+        """This page and those that its cursor leads on to, numbered by ``page_no``, from a single scan."""
         matches = self.days.select(documents)
         if self.sentiment:
             matches = matches.where(F.col("prediction") == self.sentiment)
         if self.cursor:
             matches = matches.where(F.col("storage_id") < self.cursor.lower())
-        return matches.orderBy(F.desc("storage_id")).limit(min(self.limit, MAX_PAGE_SIZE))
-
-    def page(self, documents: DataFrame) -> DataFrame:
-        """The page's documents with defaults filled in, their ``pos`` from 1, and the ``next_cursor``."""
-        items = self._matches(documents).selectExpr("storage_id", *RECORD_FIELDS)
-        return with_defaults(items).selectExpr(
-            "row_number() OVER (ORDER BY storage_id DESC) AS pos",
-            "*",
-            "min(storage_id) OVER () AS next_cursor",
+        size, latest_first = min(self.limit, MAX_PAGE_SIZE), F.desc("storage_id")
+        items = matches.orderBy(latest_first).limit(n_pages * size)
+        placed = items.withColumn("place", F.row_number().over(Window.orderBy(latest_first)) - 1).selectExpr(
+            f"CAST(place DIV {size} + 1 AS int) AS page_no", f"place % {size} + 1 AS pos", "storage_id", *RECORD_FIELDS
         )
+        return with_defaults(placed).withColumn("next_cursor", F.min("storage_id").over(Window.partitionBy("page_no")))
 
-    def following(self, documents: DataFrame) -> "Listing | None":
-        """The listing of the next page, or None if this page is empty."""
-        next_cursor = self._matches(documents).agg(F.min("storage_id")).first()[0]
-        return None if next_cursor is None else replace(self, cursor=next_cursor)
+    def page(self, documents: DataFrame) -> DataFrame:
+        """The page's documents in order, with defaults filled in, their ``pos`` from 1, and the ``next_cursor``."""
+        return self.pages(documents, 1).drop("page_no").sortWithinPartitions("pos")
 
 
 def page_index(documents: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The pages of the unfiltered listing with their cursors, so that they can be fetched in parallel."""
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"a page holds 1 to {MAX_PAGE_SIZE} documents, got {page_size}")
-    ids, n_docs = with_position(documents.select("storage_id"), [F.desc("storage_id")])
-    # A page is described by at most three ids: its first, its last, and the last of the page before.
-    roles = f"""inline(array(
-        struct(page AS page, if(offset = 0, 'first', NULL) AS role),
-        struct(page AS page, if(offset = {page_size - 1} OR is_final, 'last', NULL) AS role),
-        struct(page + 1 AS page, if(offset = {page_size - 1} AND NOT is_final, 'cursor', NULL) AS role)))"""
-    placed = ids.selectExpr(
-        "storage_id",
-        f"position DIV {page_size} AS page",
-        f"position - page * {page_size} AS offset",
-        f"position = {n_docs - 1} AS is_final",
-    )
-    edges = placed.selectExpr("storage_id", roles).where("role IS NOT NULL")
-    return (
-        edges.groupBy("page")
-        .pivot("role", ["cursor", "first", "last"])
-        .agg(F.max("storage_id"))
-        .selectExpr(
-            "page + 1 AS page_no",
-            "`cursor` AS page_cursor",
-            f"CAST(least({page_size}, {n_docs} - page * {page_size}) AS int) AS n_docs",
-            "`first` AS first_id",
-            "`last` AS next_cursor",
-        )
+    ids, _ = with_position(documents.select("storage_id"), [F.desc("storage_id")])
+    paged = ids.withColumn("page_no", F.expr(f"position DIV {page_size} + 1"))
+    pages = paged.groupBy("page_no").agg(
+        F.count("*").cast("int").alias("n_docs"),
+        F.max("storage_id").alias("first_id"),
+        F.min("storage_id").alias("next_cursor"),
     )
+    ends_page = (F.col("position") + 1) % page_size == 0
+    cursors = paged.where(ends_page).selectExpr("page_no + 1 AS page_no", "storage_id AS page_cursor")
+    return pages.join(cursors, "page_no", "left").select("page_no", "page_cursor", "n_docs", "first_id", "next_cursor")
 
 
 def sample_per_class(documents: DataFrame, size: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -99,20 +80,22 @@ def sample_per_class(documents: DataFrame, size: int = 100, seed: int = DEFAULT_
         .withColumn("ticket", random_fraction("storage_id", "review", seed))
         .selectExpr("prediction", "storage_id", "text_original", "ticket", "floor(log2(ticket + 1e-18)) AS power")
     )
+    of_class = Window.partitionBy("prediction")
+    is_needed = F.sum("count").over(of_class.orderBy("power")) - F.col("count") < size
     # At most one row per class.
     cut_offs = (
         tickets.groupBy("prediction", "power")
         .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY prediction ORDER BY power) - count AS n_lower")
+        .withColumn("is_needed", is_needed)
         .groupBy("prediction")
-        .agg(F.expr(f"max(power) FILTER (WHERE n_lower < {size}) AS cut_off"), F.expr("sum(count) AS n_class"))
+        .agg(F.expr("max(power) FILTER (WHERE is_needed) AS cut_off"), F.expr("sum(count) AS n_class"))
     )
     finalists = tickets.join(F.broadcast(cut_offs), "prediction").where("power <= cut_off")
-    return top_per_group(finalists, ["prediction"], ["ticket", "storage_id"], size, "draw").selectExpr(
+    return top_per_group(finalists, ["prediction"], ["ticket", "storage_id"], size, "draw").select(
         "prediction",
-        "row_number() OVER (PARTITION BY prediction ORDER BY storage_id) AS pos",
+        F.row_number().over(of_class.orderBy("storage_id")).alias("pos"),
         "storage_id",
         "text_original",
         "n_class",
-        f"n_class / least(n_class, {size}) AS weight",
+        (F.col("n_class") / F.least("n_class", F.lit(size))).alias("weight"),
     )

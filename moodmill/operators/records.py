@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import LABELS
 from moodmill.functions.loose_json import (
     as_number,
     as_number_map,
@@ -27,7 +26,8 @@ _DEFAULTS = {
     "model_version": "''",
 }
 
-AUDIT_TOLERANCE = 0.001
+# A document belongs to a bronze comment only if both of these match, since streamed documents reuse small ids.
+COMMENT_KEY = ["comment_id", "text_original"]
 
 
 def with_defaults(documents: DataFrame) -> DataFrame:
@@ -75,10 +75,8 @@ def score_texts(rows: DataFrame, model: SentimentModel, text: str = "text") -> D
     """
     status = F.when(strip_space(text) != "", "ok").otherwise("text required")
     scored = model.score(rows.withColumn("status", status), F.coalesce(text, F.lit("")), ad_hoc=True)
-    scores = [
-        F.expr(f"if(status = 'ok', {name}, NULL) AS {name}")
-        for name in ("prediction", "confidence", "probabilities")
-    ]
+    has_text = F.col("status") == "ok"
+    scores = [F.when(has_text, F.col(name)).alias(name) for name in ("prediction", "confidence", "probabilities")]
     return scored.select(*rows.columns, "status", *scores)
 
 
@@ -119,22 +117,3 @@ def first_copies(documents: DataFrame) -> DataFrame:
     sort_key = F.xxhash64("comment_id", "text_original", "confidence", "ingested_at")
     groups = documents.groupBy(sort_key, *RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))
     return groups.selectExpr("first.*", *RECORD_FIELDS, "n_copies")
-
-
-def find_problems(documents: DataFrame) -> DataFrame:
-    """One row of ``storage_id`` and ``problem`` for each rule of the record that a document breaks."""
-    values = [f"probabilities['{label}']" for label in LABELS]
-    total, largest = f"({' + '.join(values)})", f"greatest({', '.join(values)})"
-    is_complete, is_known = f"{total} IS NOT NULL", f"prediction IN {LABELS}"
-    violations = {
-        "missing_field": " OR ".join(f"{name} IS NULL" for name in RECORD_FIELDS),
-        "unknown_class": f"NOT {is_known}",
-        "confidence_range": "confidence NOT BETWEEN 0 AND 1",
-        "incomplete_probabilities": f"probabilities IS NOT NULL AND {total} IS NULL",
-        "probability_sum": f"abs({total} - 1) > {AUDIT_TOLERANCE}",
-        "confidence_not_largest": f"{is_complete} AND abs(confidence - {largest}) > {AUDIT_TOLERANCE}",
-        "prediction_not_likeliest": f"{is_complete} AND {is_known} AND probabilities[prediction] < {largest}",
-    }
-    found = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in violations.items())
-    checks = documents.selectExpr("storage_id", f"explode(array({found})) AS problem")
-    return checks.where("problem IS NOT NULL")

@@ -6,19 +6,18 @@ calendar bounds, never over documents.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import LABELS, count_per_class, has_known_class
+from moodmill.functions.labels import LABELS, all_classes, count_per_class, has_known_class
 from moodmill.functions.times import day_text, utc_day, utc_week
 from moodmill.operators.filters import ALL_DAYS, DayRange
 from moodmill.operators.listing import Listing
 
 SPIKE_Z = 3.0
+BASELINE_DAYS = 7
 N_LATEST = 50
 
-_ALL_CLASSES = " + ".join(f"n_{label}" for label in LABELS)
-
 
 def daily_class_counts(documents: DataFrame) -> DataFrame:
     """``n_docs`` per ``day`` (as text) and ``prediction``, with '' for a missing one. Takes streams too."""
@@ -41,13 +40,14 @@ def range_stats(documents: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
 
 def dashboard_panels(documents: DataFrame, n_latest: int = N_LATEST) -> DataFrame:
     """The entries of the panels 'distribution', 'trend' and 'latest', each numbered by ``pos``."""
-    order = "ORDER BY if(section = 'distribution', n_docs, 0) DESC, item"
-    counted = stats_sections(daily_class_counts(documents)).selectExpr(
-        "section AS panel",
-        f"row_number() OVER (PARTITION BY section {order}) AS pos",
+    panel = Window.partitionBy("section")
+    class_size = F.when(F.col("section") == "distribution", F.col("n_docs"))
+    counted = stats_sections(daily_class_counts(documents)).select(
+        F.col("section").alias("panel"),
+        F.row_number().over(panel.orderBy(class_size.desc(), "item")).alias("pos"),
         "item",
         "n_docs",
-        "n_docs / sum(n_docs) OVER (PARTITION BY section) AS share",
+        (F.col("n_docs") / F.sum("n_docs").over(panel)).alias("share"),
     )
     latest = Listing(limit=n_latest).page(documents)
     shown = ["'latest' AS panel", "pos", "storage_id AS item", "text_original", "prediction", "confidence"]
@@ -56,53 +56,51 @@ def dashboard_panels(documents: DataFrame, n_latest: int = N_LATEST) -> DataFram
 
 def _classes_per_period(documents: DataFrame, period: Column) -> DataFrame:
     classified = documents.where(has_known_class() & F.isnotnull("ingested_at"))
-    counts = classified.groupBy(period).agg(*count_per_class("prediction"))
-    return counts.withColumn("n_docs", F.expr(_ALL_CLASSES))
+    return classified.groupBy(period).agg(*count_per_class()).withColumn("n_docs", all_classes())
 
 
-def _pooled_ratio(numerator: str, frame: str) -> str:
-    days = f"OVER (ORDER BY unix_date(day) RANGE BETWEEN {frame})"
-    return f"try_divide(sum({numerator}) {days}, sum(n_docs) {days})"
+def _pooled_share(count: Column | str, from_days_ago: int, to_days_ago: int) -> Column:
+    days = Window.orderBy(F.unix_date("day")).rangeBetween(-from_days_ago, -to_days_ago)
+    return F.try_divide(F.sum(count).over(days), F.sum("n_docs").over(days))
 
 
 def sentiment_trend(documents: DataFrame) -> DataFrame:
     """Daily class counts without gaps, and net sentiment by the day and pooled over seven days."""
     counts = _classes_per_period(documents, utc_day("ingested_at").alias("counted_day"))
-    # Each counted day also stands for the empty days up to the next one.
-    stretches = counts.selectExpr("*", "lead(counted_day) OVER (ORDER BY counted_day) - 1 AS last_day")
-    days = stretches.selectExpr("*", "explode(sequence(counted_day, coalesce(last_day, counted_day))) AS day")
     sizes = [f"n_{label}" for label in LABELS]
-    filled = days.selectExpr("day", *(f"if(day = counted_day, {n}, 0) AS {n}" for n in (*sizes, "n_docs")))
-    balance = "n_positivo - n_negativo"
-    return filled.selectExpr(
-        "day",
-        *sizes,
-        f"try_divide({balance}, n_docs) AS net",
-        f"{_pooled_ratio(balance, '6 PRECEDING AND CURRENT ROW')} AS net_7d",
+    # Each counted day also stands for the empty days up to the next one.
+    last_day = F.coalesce(F.lead("counted_day").over(Window.orderBy("counted_day")) - 1, "counted_day")
+    days = (
+        counts.withColumn("last_day", last_day)
+        .withColumn("day", F.explode(F.sequence("counted_day", "last_day")))
+        .withColumns({size: F.expr(f"if(day = counted_day, {size}, 0)") for size in (*sizes, "n_docs")})
+    )
+    balance = F.col("n_positivo") - F.col("n_negativo")
+    return days.select(
+        "day", *sizes, F.try_divide(balance, "n_docs").alias("net"), _pooled_share(balance, 6, 0).alias("net_7d")
     )
 
 
 def negative_spikes(documents: DataFrame, spike_z: float = SPIKE_Z) -> DataFrame:
     """Each day's negative share as a z-score against the share pooled over the seven days before."""
-    baseline = _pooled_ratio("n_negativo", "7 PRECEDING AND 1 PRECEDING")
-    z = "try_divide(n_negativo / n_docs - baseline, sqrt(baseline * (1 - baseline) / n_docs))"
+    z = F.expr("try_divide(n_negativo / n_docs - baseline, sqrt(baseline * (1 - baseline) / n_docs))")
     return (
         _classes_per_period(documents, utc_day("ingested_at").alias("day"))
-        .selectExpr("day", "n_docs", "n_negativo", f"{baseline} AS baseline")
-        .selectExpr("*", f"{z} AS z")
-        .selectExpr("*", f"coalesce(z > {float(spike_z)}D, false) AS is_spike")
+        .select("day", "n_docs", "n_negativo", _pooled_share("n_negativo", BASELINE_DAYS, 1).alias("baseline"))
+        .withColumns({"z": z, "is_spike": F.coalesce(z > spike_z, F.lit(False))})
     )
 
 
 def weekly_drift(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each week's class shares, and their total variation distance from those of the training labels."""
-    mix = ", ".join(f"avg(if(label = '{label}', 1D, 0D)) AS {label}" for label in LABELS)
-    training_mix = labelled.selectExpr(f"struct({mix})").scalar()
+    label_shares = [F.avg((F.col("label") == label).cast("double")).alias(label) for label in LABELS]
+    training_mix = labelled.select(F.struct(*label_shares)).scalar()
+    shares = {label: F.col(f"n_{label}") / F.col("n_docs") for label in LABELS}
+    drift = sum(F.abs(share - F.col("training_mix")[label]) for label, share in shares.items()) / 2
     weeks = _classes_per_period(documents, utc_week("ingested_at").alias("week_start"))
-    distance = " + ".join(f"abs(n_{label} / n_docs - training_mix.{label})" for label in LABELS)
-    return weeks.withColumn("training_mix", training_mix).selectExpr(
+    return weeks.withColumn("training_mix", training_mix).select(
         "week_start",
         "n_docs",
-        *(f"n_{label} / n_docs AS share_{label}" for label in LABELS),
-        f"({distance}) / 2 AS drift",
+        *(share.alias(f"share_{label}") for label, share in shares.items()),
+        drift.alias("drift"),
     )

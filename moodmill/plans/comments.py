@@ -29,7 +29,7 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str, now: datetime = ING
 def merge_dated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the dated delivery into a copy of bronze, and say what became of each comment."""
     copy = scratch_folder(spark, "merge") / "bronze"
-    import_bronze(spark, common.bronze_path(data_dir), copy)
+    import_bronze(common.bronze(spark, data_dir), copy)
     merged = merge_delivery(read_input(spark, data_dir, "dated_comments"), copy)
     return merged.select(*BRONZE_COLUMNS, "outcome").withColumn("ingested_at", parse_time("ingested_at"))
 

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.operators.calibration import confidence_bands, fit_temperatures
 from moodmill.operators.comments import labelled_comments
-from moodmill.operators.evaluation import accuracy_by_version, confusion_by_version, model_cards
 from moodmill.operators.listing import sample_per_class
 from moodmill.operators.sketches import confidence_quantiles
 from moodmill.operators.stats import weekly_drift
+from moodmill.operators.versions import (
+    accuracy_by_version,
+    agreement_by_upgrade,
+    auc_by_version,
+    confusion_by_version,
+    model_cards,
+)
 from moodmill.plans.common import bronze, documents
 from moodmill.sources.inputs import read_input
 
@@ -22,6 +28,16 @@ def stored_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_by_version(documents(spark, data_dir), bronze(spark, data_dir))
 
 
+def stored_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model version's probabilities separate each class from the rest, as the exact ROC area."""
+    return auc_by_version(documents(spark, data_dir), bronze(spark, data_dir))
+
+
+def version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many texts changed class from one model version to the next, labelled or not."""
+    return agreement_by_upgrade(documents(spark, data_dir))
+
+
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored confidence beside the real hit rate, per model version and band."""
     return confidence_bands(documents(spark, data_dir), bronze(spark, data_dir))

@@ -2,9 +2,12 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.times import day_text
 from moodmill.jobs.backfill import backfill_all, backfill_days, backfill_unscored, rescore_version
 from moodmill.jobs.maintenance import import_predictions
@@ -15,6 +18,7 @@ from moodmill.operators.records import score_request_bodies
 from moodmill.plans import common
 from moodmill.schemas import RECORD_FIELDS
 from moodmill.sources.inputs import read_input
+from moodmill.sources.pipelines import export_pipeline
 from moodmill.sources.scratch import scratch_folder
 from moodmill.sources.store import read_predictions
 
@@ -23,8 +27,12 @@ BACKFILL_WEEK = DayRange(date(2026, 4, 1), date(2026, 4, 7))
 
 def _model_and_store_copy(spark: SparkSession, data_dir: str) -> tuple[SentimentModel, str]:
     work = scratch_folder(spark, "backfill")
-    import_predictions(spark, common.predictions_path(data_dir), work / "predictions")
-    return common.saved_model(spark, data_dir, work), work / "predictions"
+    model, _ = concurrently(
+        spark,
+        lambda: common.saved_model(spark, data_dir, work),
+        lambda: import_predictions(common.documents(spark, data_dir), work / "predictions"),
+    )
+    return model, work / "predictions"
 
 
 def predicted_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,15 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.flat(answers, "request_id", "status", "prediction", "confidence", "probabilities")
 
 
+def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the model as an MLlib pipeline, and score bronze with it as another application would."""
+    path = scratch_folder(spark, "export-model") / "pipeline"
+    export_pipeline(common.fitted_model(spark, data_dir), path)
+    comments = common.bronze(spark, data_dir).where("texto IS NOT NULL").selectExpr("id", "texto AS text")
+    scored = PipelineModel.load(path).transform(spread(comments))
+    return scored.select("id", "prediction", F.array_max(vector_to_array("probability")).alias("confidence"))
+
+
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the predictions table by the scores of all of bronze, and read it back."""
     work = scratch_folder(spark, "backfill")

@@ -19,10 +19,7 @@ COMPLAINTS = Listing("negativo", REPORT_DAYS)
 
 def list_predictions(spark: SparkSession, data_dir: str, listing: Listing = COMPLAINTS) -> DataFrame:
     """The first page of a listing, and the page that its cursor leads to."""
-    documents = common.documents(spark, data_dir)
-    pages = listing.page(documents).selectExpr("1 AS page_no", "*")
-    if following := listing.following(documents):
-        pages = pages.union(following.page(documents).selectExpr("2 AS page_no", "*"))
+    pages = listing.pages(common.documents(spark, data_dir), 2)
     return common.flat(pages, *pages.columns)
 
 

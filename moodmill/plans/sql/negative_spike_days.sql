@@ -1,19 +1,5 @@
 WITH
 -- include documents
-counts AS (
-    SELECT day, count(*) AS n_docs, count(*) FILTER (prediction = 'negativo') AS n_negativo
-    FROM classified
-    WHERE day IS NOT NULL
-    GROUP BY day
-),
-compared AS (
-    SELECT *,
-           (SELECT sum(n_negativo) / sum(n_docs)
-            FROM counts AS earlier
-            WHERE earlier.day BETWEEN counts.day - 7 AND counts.day - 1) AS baseline
-    FROM counts
-)
-SELECT *,
-       (n_negativo / n_docs - baseline) / nullif(sqrt(baseline * (1 - baseline) / n_docs), 0) AS z,
-       coalesce(z > 3, false) AS is_spike
-FROM compared
+-- include spikes
+days AS (SELECT day, n_docs, n_negativo, baseline, z, is_spike FROM spikes)
+SELECT * FROM days

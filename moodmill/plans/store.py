@@ -1,15 +1,15 @@
 """Queries that maintain, check and export the predictions table. They write to copies, never the input."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.times import day_text
 from moodmill.jobs.maintenance import BATCH_KEY, append_batches, compact, drop_copies
 from moodmill.jobs.reporting import DailyCounts, export_json
-from moodmill.operators.records import find_problems
+from moodmill.operators.audits import coverage_by_day, find_problems
 from moodmill.plans import common
 from moodmill.schemas import PREDICTIONS, RECORD_FIELDS
 from moodmill.sources.inputs import read_input
@@ -38,8 +38,7 @@ def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8)
     store, replay = PredictionStore(spark, work / "predictions"), Replay(work, n_appends)
     replay.stage_in_order(common.documents(spark, data_dir), ["storage_id"])
     instalments = [spark.read.schema(PREDICTIONS).parquet(f"{replay.inbox}/{number}") for number in replay]
-    with ThreadPoolExecutor(n_appends) as writers:
-        list(writers.map(inheritable_thread_target(spark)(store.append), instalments))
+    concurrently(spark, *(partial(store.append, instalment) for instalment in instalments))
     if store.exists():
         compact(spark, work / "predictions")
     days = store.read().groupBy("day").agg(
@@ -56,6 +55,11 @@ def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_problems(common.documents(spark, data_dir))
 
 
+def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many bronze comments have no stored prediction yet, and how many have several."""
+    return coverage_by_day(common.bronze(spark, data_dir), common.documents(spark, data_dir))
+
+
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the store by day and class, then merge the waiting micro-batches into those counts."""
     counts = DailyCounts(spark, scratch_folder(spark, "counts") / "daily")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.times import parse_time, utc_day
 from moodmill.jobs.backfill import backfill_all
 from moodmill.jobs.end_to_end import run_end_to_end
@@ -35,47 +36,45 @@ from moodmill.streaming.scoring import start_scoring
 
 
 def _play(
-    rows: DataFrame,
-    work: Folder,
-    start: Callable[[DataFrame, StreamRun], StreamingQuery],
-    *,
-    order: str | None = None,
-    file_format: str = "parquet",
+    rows: DataFrame, work: Folder, start: Callable[[DataFrame, StreamRun], StreamingQuery], order: str | None = None
 ) -> None:
     replay = Replay(work)
-    stream = replay.stage_in_order(rows, [order]) if order else replay.stage(rows, file_format=file_format)
+    stream = replay.stage_in_order(rows, [order]) if order else replay.stage(rows)
     for _ in replay:
-        start(stream, StreamRun.catch_up(work / "checkpoint")).awaitTermination()
+        start(stream, replay.run).awaitTermination()
 
 
 def _stored(spark: SparkSession, work: Folder) -> DataFrame:
     return PredictionStore(spark, work / "predictions").read()
 
 
+def _score_feed(lines: DataFrame, data_dir: str, file_format: str = "parquet", once_per_id: bool = False) -> DataFrame:
+    spark = lines.sparkSession
+    work = scratch_folder(spark, "score")
+    replay, store_path = Replay(work), work / "predictions"
+    model, feed = concurrently(
+        spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines, file_format=file_format)
+    )
+    for _ in replay:
+        start_scoring(feed, model, store_path, replay.run, once_per_id=once_per_id).awaitTermination()
+    return _stored(spark, work)
+
+
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the feed as it arrives, append it to a predictions table, and read that back."""
-    work = scratch_folder(spark, "score")
-    model, lines = common.saved_model(spark, data_dir, work), common.feed_lines(spark, data_dir)
-    _play(lines, work, lambda feed, run: start_scoring(feed, model, work / "predictions", run))
-    return common.flat(_stored(spark, work), *RECORD_FIELDS)
+    return common.flat(_score_feed(common.feed_lines(spark, data_dir), data_dir), *RECORD_FIELDS)
 
 
 def stream_score_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the feed as bare lines of text, which get generated keys and the time of scoring."""
-    work = scratch_folder(spark, "score-lines")
-    model, lines = common.saved_model(spark, data_dir, work), common.feed_lines(spark, data_dir)
-    texts, store_path = lines.select("value").dropna(), work / "predictions"
-    _play(texts, work, lambda feed, run: start_scoring(feed, model, store_path, run), file_format="text")
-    return _stored(spark, work).select("batch_id", "comment_id", "text_original", "prediction", "confidence")
+    stored = _score_feed(common.feed_lines(spark, data_dir).select("value").dropna(), data_dir, file_format="text")
+    return stored.select("batch_id", "comment_id", "text_original", "prediction", "confidence")
 
 
 def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify a feed that repeats some lines, storing each line exactly once."""
-    work = scratch_folder(spark, "score-once")
-    model, lines = common.saved_model(spark, data_dir, work), common.feed_lines(spark, data_dir)
-    store_path = work / "predictions"
-    _play(lines, work, lambda feed, run: start_scoring(feed, model, store_path, run, once_per_id=True))
-    return _stored(spark, work).select("comment_id", "prediction", "confidence", "ingested_at")
+    stored = _score_feed(common.feed_lines(spark, data_dir), data_dir, once_per_id=True)
+    return stored.select("comment_id", "prediction", "confidence", "ingested_at")
 
 
 def stream_model_rollover(
@@ -88,25 +87,30 @@ def stream_model_rollover(
     work = scratch_folder(spark, "rollover")
     comments, featurizer = common.labelled(spark, data_dir), common.featurizer(spark, data_dir)
     known_early = comments.where(utc_day(parse_time("ingested_at")) < first_trained_on)
-    versions = ("v1.0.0", "v1.1.0")
-    for version, training in zip(versions, (known_early, comments)):
-        save_model(spark, fit_model(training, featurizer, version), work / "models")
-
-    replay = Replay(work)
-    feed = replay.stage(common.feed_lines(spark, data_dir), (utc_day("received_at") >= switched_on).cast("int"))
+    replay, versions = Replay(work), ("v1.0.0", "v1.1.0")
+    feed, *_ = concurrently(
+        spark,
+        lambda: replay.stage(common.feed_lines(spark, data_dir), (utc_day("received_at") >= switched_on).cast("int")),
+        lambda: save_model(spark, fit_model(known_early, featurizer, versions[0]), work / "models"),
+        lambda: save_model(spark, fit_model(comments, featurizer, versions[1]), work / "models"),
+    )
     for instalment in replay:
         model = load_model(spark, work / "models", versions[instalment])
-        run = StreamRun.catch_up(work / "checkpoint")
-        start_scoring(feed, model, work / "predictions", run).awaitTermination()
+        start_scoring(feed, model, work / "predictions", replay.run).awaitTermination()
     return _stored(spark, work).selectExpr("comment_id AS line_id", "model_version", "prediction", "confidence")
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill one predictions table by a backfill, extend it by the feed, and count it by origin and class."""
     work = scratch_folder(spark, "backfill-stream")
-    model, lines = common.saved_model(spark, data_dir, work), common.feed_lines(spark, data_dir)
-    backfill_all(spark, common.bronze_path(data_dir), model, work / "predictions")
-    _play(lines, work, lambda feed, run: start_scoring(feed, model, work / "predictions", run))
+    model, replay, store_path = common.saved_model(spark, data_dir, work), Replay(work), work / "predictions"
+    _, feed = concurrently(
+        spark,
+        lambda: backfill_all(spark, common.bronze_path(data_dir), model, store_path),
+        lambda: replay.stage(common.feed_lines(spark, data_dir)),
+    )
+    for _ in replay:
+        start_scoring(feed, model, store_path, replay.run).awaitTermination()
     origin = F.expr("if(batch_id IS NULL, 'backfill', 'stream') AS origin")
     groups = _stored(spark, work).groupBy(origin, "prediction")
     return groups.agg(F.count("*").alias("n_docs"), F.avg("confidence").alias("mean_confidence"))
@@ -114,38 +118,42 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path as two chained streams: one scores the feed into the store, one counts what it stores."""
-    work = scratch_folder(spark, "live")
-    model, store_path = common.saved_model(spark, data_dir, work), work / "predictions"
-    stats = RunningStats(spark, work / "stats")
-
-    def score_then_count(feed: DataFrame, run: StreamRun) -> StreamingQuery:
-        start_scoring(feed, model, store_path, run).awaitTermination()
-        return stats.start(PredictionStore(spark, store_path).follow(), StreamRun.catch_up(work / "following"))
-
-    _play(common.feed_lines(spark, data_dir), work, score_then_count)
+    work, lines = scratch_folder(spark, "live"), common.feed_lines(spark, data_dir)
+    stats, replay, store_path = RunningStats(spark, work / "stats"), Replay(work), work / "predictions"
+    model, feed = concurrently(spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines))
+    following = StreamRun.catch_up(work / "following")
+    for _ in replay:
+        start_scoring(feed, model, store_path, replay.run).awaitTermination()
+        stats.start(PredictionStore(spark, store_path).follow(), following).awaitTermination()
     return stats.read()
 
 
 def csv_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system from nothing: ingest, train, score the feed, and count by day and class."""
     work = scratch_folder(spark, "end-to-end")
-    restore_comment_files(read_input(spark, data_dir, "csv_records"), work / "raw")
     replay = Replay(work, n_instalments=1)
-    feed = replay.stage(common.feed_lines(spark, data_dir))
+    _, feed, featurizer = concurrently(
+        spark,
+        lambda: restore_comment_files(read_input(spark, data_dir, "csv_records"), work / "raw"),
+        lambda: replay.stage(common.feed_lines(spark, data_dir)),
+        lambda: common.featurizer(spark, data_dir),
+    )
     replay.deliver(0)
-    return run_end_to_end(spark, work / "raw", feed, work / "system", common.featurizer(spark, data_dir))
+    return run_end_to_end(spark, work / "raw", feed, work / "system", featurizer)
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append CSV files to a copy of bronze as they arrive, and list the comments that were added."""
     work = scratch_folder(spark, "watch")
-    import_bronze(spark, common.bronze_path(data_dir), work / "bronze")
     replay, records = Replay(work), read_input(spark, data_dir, "csv_records")
     scheduled = records.withColumn(INSTALMENT, replay.instalment_of("file_name"))
-    restore_comment_files(scheduled, replay.staging, group_by=[INSTALMENT])
+    concurrently(
+        spark,
+        lambda: import_bronze(common.bronze(spark, data_dir), work / "bronze"),
+        lambda: restore_comment_files(scheduled, replay.staging, group_by=[INSTALMENT]),
+    )
     for _ in replay:
-        run = StreamRun.catch_up(work / "checkpoint")
-        start_csv_ingest(spark, replay.inbox, work / "bronze", run).awaitTermination()
+        start_csv_ingest(spark, replay.inbox, work / "bronze", replay.run).awaitTermination()
     added = bronze_table(spark, work / "bronze").read().where("file_name IS NOT NULL")
     return added.select("file_name", "seq", "id", "texto", "sentimiento")
 
@@ -201,9 +209,11 @@ def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the feed and keep an alert for every sliding hour in which most lines are negative."""
-    work = scratch_folder(spark, "alerts")
-    alerts, model = NegativeAlerts(spark, work / "alerts"), common.saved_model(spark, data_dir, work)
-    _play(common.feed_lines(spark, data_dir), work, lambda feed, run: alerts.start(feed, run, model))
+    work, lines = scratch_folder(spark, "alerts"), common.feed_lines(spark, data_dir)
+    alerts, replay = NegativeAlerts(spark, work / "alerts"), Replay(work)
+    model, feed = concurrently(spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines))
+    for _ in replay:
+        alerts.start(feed, replay.run, model).awaitTermination()
     return alerts.read()
 
 

@@ -23,7 +23,9 @@ RECORD_FIELDS = {
     "model_version": "string",
 }
 
-PREDICTIONS = "storage_id string, " + ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
+RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
+
+PREDICTIONS = f"storage_id string, {RECORD}"
 
 PREDICTION_BATCHES = "batch_id long, row_no long, doc_json string"
 

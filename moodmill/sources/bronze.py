@@ -9,8 +9,8 @@ BRONZE_COLUMNS = ("id", "texto", "sentimiento", "ingested_at")
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
-    """Bronze for writing. Comments from CSV also record their file and their place in it."""
-    return Table(spark, path, f"{schemas.BRONZE_COMMENTS}, file_name string, seq long")
+    """Bronze for writing. It also records a comment's CSV file and place in it, and the last merge's outcome."""
+    return Table(spark, path, f"{schemas.BRONZE_COMMENTS}, file_name string, seq long, outcome string")
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ cannot tell whether it is inside quotes. Here each split of the file's lines is
 that state. A window over the summaries then says how every split starts, and so where its first record does.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.operators.partitioning import lookup_join
@@ -29,55 +29,54 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
         F.expr("min(place) FILTER (WHERE NOT from_inside) AS first_close"),
         F.expr(r"min_by(endswith(value, '\r'), place) AS has_return"),
     )
-    later_toggles = "size(filter(toggles, place -> last_reset IS NULL OR place > last_reset.place))"
-    return splits.selectExpr(
-        *_SPLIT,
-        "first_close",
-        "has_return",
-        "last_reset IS NOT NULL AS resets",
-        f"if(last_reset.from_outside, 1, 0) + {later_toggles} AS n_toggles",
+    later_toggles = F.expr("size(filter(toggles, place -> last_reset IS NULL OR place > last_reset.place))")
+    n_toggles = F.when(F.col("last_reset.from_outside"), 1).otherwise(0) + later_toggles
+    return splits.select(
+        *_SPLIT, "first_close", "has_return", F.isnotnull("last_reset").alias("resets"), n_toggles.alias("n_toggles")
     )
 
 
 def _locate_cuts(splits: DataFrame) -> DataFrame:
     """Whether each split ``starts_inside`` a record, and the ``earlier_part`` in which that record began."""
-    in_file = "PARTITION BY path ORDER BY split_start"
-    ends_inside = "sum(n_toggles) OVER (PARTITION BY path, n_resets ORDER BY split_start) % 2 = 1"
-    own_part = "if(starts_inside AND first_close IS NULL, NULL, split_start)"
+    in_file = Window.partitionBy("path").orderBy("split_start")
+    since_reset = Window.partitionBy("path", "n_resets").orderBy("split_start")
+    own_part = F.expr("if(starts_inside AND first_close IS NULL, NULL, split_start)")
     return (
-        splits.selectExpr("*", f"count_if(resets) OVER ({in_file}) AS n_resets")
-        .selectExpr("*", f"{ends_inside} AS ends_inside")
-        .selectExpr("*", f"lag(ends_inside, 1, false) OVER ({in_file}) AS starts_inside")
-        .selectExpr(
+        splits.withColumn("n_resets", F.count_if("resets").over(in_file))
+        .withColumn("ends_inside", F.sum("n_toggles").over(since_reset) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .select(
             *_SPLIT,
             "starts_inside",
             "first_close",
-            f"max({own_part}) OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_part",
-            f"first(has_return) OVER ({in_file}) AS has_return",
+            F.max(own_part).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_part"),
+            F.first("has_return").over(in_file).alias("has_return"),
         )
     )
 
 
 def _write_in_parts(lines: DataFrame, path: str) -> None:
+    part_start = F.expr("if(starts_inside AND coalesce(place <= first_close, true), earlier_part, split_start)")
+    part = F.concat(F.md5("path"), F.lpad(part_start, 19, "0"))
+    # The first part has the file's own header. The others get one with the same line end.
+    header = F.when(part_start == 0, None).when(F.col("has_return"), HEADER + "\r").otherwise(HEADER)
     with materialized(lines) as numbered, materialized(_locate_cuts(_summarize_splits(numbered))) as cuts:
-        part_start = "if(starts_inside AND coalesce(place <= first_close, true), earlier_part, split_start)"
-        placed = lookup_join(numbered, cuts.withColumn("file_name", file_name()), _SPLIT, "place").selectExpr(
-            "*",
-            f"md5(path) || lpad({part_start}, 19, '0') AS part",
-            # The first part has the file's own header. The others get one with the same line end.
-            rf"if({part_start} = 0, NULL, '{HEADER}' || if(has_return, '\r', '')) AS header",
-        )
-        write_parts(placed, path, ["split_start", "place"])
+        placed = lookup_join(numbered, cuts.withColumn("file_name", file_name()), _SPLIT, "place")
+        write_parts(placed.withColumns({"part": part, "header": header}), path, ["split_start", "place"])
 
 
 def read_comment_files_in_parallel(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_comment_files``, but very large files are first copied to scratch space in parts."""
-    is_large = f"file_size > {MAX_WHOLE_FILE_BYTES}"
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"_metadata.{is_large}")
     records = read_comment_files(spark, path)
-    if lines.isEmpty():
+    if records.where(F.col("file_size") > MAX_WHOLE_FILE_BYTES).isEmpty():
         return records
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    of_large_files = lines.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        "value",
+    )
     parts = scratch_folder(spark, "csv") / "parts"
-    origin = ["_metadata.file_path AS path", "_metadata.file_block_start AS split_start"]
-    _write_in_parts(lines.selectExpr(*origin, "monotonically_increasing_id() AS place", "value"), parts)
-    return records.where(f"NOT {is_large}").union(read_comment_files(spark, parts))
+    _write_in_parts(of_large_files, parts)
+    return records.where(F.col("file_size") <= MAX_WHOLE_FILE_BYTES).union(read_comment_files(spark, parts))

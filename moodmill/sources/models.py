@@ -11,10 +11,10 @@ from moodmill.operators.features import Featurizer, TrainingCounts
 from moodmill.sources.inputs import small_frame
 from moodmill.sources.table import Table
 
-# One row per class. Counts are saved in place of weights, so that a model can be trained further.
+# A model is one row. Counts are saved in place of weights, so that it can be trained further.
 _MODEL_SCHEMA = (
-    "label string, n_rows long, term_counts array<long>, doc_counts array<long>, "
-    "model_version string, smoothing double, stop_words array<string>, folds_accents boolean"
+    "model_version string, smoothing double, stop_words array<string>, folds_accents boolean, "
+    "labels array<string>, n_rows array<long>, term_counts array<array<long>>, doc_freq array<long>"
 )
 
 
@@ -35,28 +35,24 @@ def has_model(spark: SparkSession, models_path: str, version: str) -> bool:
     return model_table(spark, models_path, version).exists()
 
 
-def model_rows(spark: SparkSession, model: SentimentModel) -> DataFrame:
-    """A model as the rows of its table."""
-    counts = model.counts
-    settings = {
+def model_row(spark: SparkSession, model: SentimentModel) -> DataFrame:
+    """A model as the row of its table."""
+    fields = {
         "model_version": model.version,
         "smoothing": model.smoothing,
-        "stop_words": list(model.featurizer.stop_words),
+        "stop_words": model.featurizer.stop_words,
         "folds_accents": model.featurizer.folds_accents,
+        "labels": model.labels,
+        "n_rows": model.counts.n_rows,
+        "term_counts": list(model.counts.term_counts),
+        "doc_freq": model.counts.doc_freq,
     }
-    columns = {
-        "label": counts.labels,
-        "n_rows": counts.n_rows,
-        "term_counts": list(counts.term_counts),
-        "doc_counts": list(counts.doc_counts),
-        **{name: [value] * len(counts.labels) for name, value in settings.items()},
-    }
-    return small_frame(spark, columns, _MODEL_SCHEMA).coalesce(1)
+    return small_frame(spark, {name: [value] for name, value in fields.items()}, _MODEL_SCHEMA)
 
 
 def save_model(spark: SparkSession, model: SentimentModel, models_path: str) -> None:
     """Save a model under its version, replacing that version and touching nothing else."""
-    model_table(spark, models_path, model.version).replace(model_rows(spark, model))
+    model_table(spark, models_path, model.version).replace(model_row(spark, model))
 
 
 def load_model(spark: SparkSession, models_path: str, version: str) -> SentimentModel:
@@ -64,12 +60,10 @@ def load_model(spark: SparkSession, models_path: str, version: str) -> Sentiment
     table = model_table(spark, models_path, version)
     if not table.exists():
         raise FileNotFoundError(f"model version {version} does not exist in {models_path}")
-    classes = table.read().toArrow().to_pydict()
-    counts = TrainingCounts.in_model_order(
-        classes["label"], *(np.array(classes[name]) for name in ("n_rows", "term_counts", "doc_counts"))
-    )
-    featurizer = Featurizer(tuple(classes["stop_words"][0]), counts.n_buckets, classes["folds_accents"][0])
-    return SentimentModel(featurizer, counts, classes["model_version"][0], classes["smoothing"][0])
+    [saved] = table.read().collect()
+    counts = TrainingCounts(tuple(saved.labels), *map(np.array, (saved.n_rows, saved.term_counts, saved.doc_freq)))
+    featurizer = Featurizer(tuple(saved.stop_words), counts.n_buckets, saved.folds_accents)
+    return SentimentModel(featurizer, counts, saved.model_version, saved.smoothing)
 
 
 def metrics_table(spark: SparkSession, path: str) -> Table:

@@ -26,11 +26,14 @@ class RunningStats:
         self._table = Table(spark, path, "section string, item string, n_docs long")
 
     def start(self, documents: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.mirror(daily_class_counts(documents), self._table, stats_sections)
+        return run.start(daily_class_counts(documents), self._take_in, "complete")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _take_in(self, counts: DataFrame, batch: Batch) -> None:
+        self._table.replace(stats_sections(counts))
+
 
 class ClosedDays:
     """Each day's class counts, published once and for good when the allowance for lateness has run out.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodmill import schemas
 from moodmill.operators.partitioning import spread
 from moodmill.sources.files import Folder
+from moodmill.streaming.runner import StreamRun
 
 INSTALMENT = "instalment"
 
@@ -44,6 +45,7 @@ class Replay:
         self._n_instalments = n_instalments
         self.staging = folder / "staging"
         self.inbox = folder / "inbox"
+        self.run = StreamRun.catch_up(folder / "checkpoint")
         folder.create("inbox")
 
     def __iter__(self) -> Iterator[int]:

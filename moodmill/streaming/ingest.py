@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodmill.concurrency import concurrently
 from moodmill.jobs.ingest import sort_out
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.sources.bronze import bronze_table
@@ -49,9 +50,13 @@ def start_csv_ingest(
 
     def append_files(arrived: DataFrame, batch: Batch) -> None:
         with sort_out(arrived) as records:
-            quarantine_for(records.malformed, bronze_path, "csv").append(records.malformed, batch=batch)
+            quarantine = quarantine_for(records.malformed, bronze_path, "csv")
             comments = records.as_bronze(ids.next_id(), F.lit(datetime.now(timezone.utc)))
-            n_added = bronze.append(comments, batch=batch)
+            n_added, _ = concurrently(
+                spark,
+                lambda: bronze.append(comments, batch=batch),
+                lambda: quarantine.append(records.malformed, batch=batch),
+            )
         ids.note_append(n_added)
         logger.info("Batch %d: ingested %d comments", batch.number, n_added)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.comments import labelled_comments
 from moodmill.operators.features import Featurizer, TrainingCounts, count_terms
-from moodmill.sources.models import model_rows, model_table
+from moodmill.sources.models import model_row, model_table
 from moodmill.sources.table import Batch
 from moodmill.streaming.runner import StreamRun
 
@@ -29,7 +29,7 @@ def start_learning(
     def save(cells: DataFrame, batch: Batch) -> None:
         counts = TrainingCounts.from_cells(cells.toArrow().to_pandas(), featurizer.n_buckets)
         if counts.labels:
-            saved.replace(model_rows(spark, SentimentModel(featurizer, counts, version)))
+            saved.replace(model_row(spark, SentimentModel(featurizer, counts, version)))
             logger.info("Batch %d: model %s knows %d comments", batch.number, version, counts.total_rows)
 
     running_counts = count_terms(featurizer.transform(labelled_comments(comments), "texto"), ["label"])

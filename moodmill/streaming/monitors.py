@@ -9,12 +9,12 @@ and is still exact for a feed in order of arrival, where only a repeated line ca
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.text import clean_text
-from moodmill.functions.times import parse_time
+from moodmill.functions.times import parse_time, utc_hour
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.records import line_time
 from moodmill.sources.table import Batch, Table
@@ -31,15 +31,31 @@ def _interval(duration: timedelta) -> str:
     return f"{_micros(duration)} microseconds"
 
 
-def _first_deliveries(lines: DataFrame, horizon: timedelta | None) -> DataFrame:
-    if horizon is None:
-        return lines.dropDuplicates(["line_id"])
-    return lines.withWatermark("received_at", _interval(horizon)).dropDuplicates(["line_id", "received_at"])
+def _further_apart(earlier: Column | str, later: Column | str, than: timedelta) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) > _micros(than)
+
+
+def _forgetting(lines: DataFrame, horizon: timedelta | None) -> DataFrame:
+    return lines if horizon is None else lines.withWatermark("received_at", _interval(horizon))
+
+
+def _track_deliveries(rows: DataFrame) -> DataFrame:
+    """In update mode, a micro-batch's distinct rows, with their ``n_deliveries`` so far and whether each ``is_new``.
+
+    Unlike ``dropDuplicates``, an aggregation reduces the copies of a row before they are shuffled, so a feed
+    that is stuck on one line overloads no task. A stream's current time is that of its micro-batch, and stays
+    the same when the batch is retried.
+    """
+    copies = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return copies.agg(F.count("*").alias("n_deliveries"), is_new.alias("is_new"))
 
 
 class IntakeHealth:
     """Per hour of arrival: deliveries, distinct lines, and lines without text, without time, or late."""
 
+    _LINE_COUNTS = {"n_lines": "is_line", "n_no_text": "lacks_text", "n_no_time": "lacks_time", "n_late": "is_late"}
+
     def __init__(
         self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES, horizon: timedelta | None = None
     ) -> None:
@@ -49,60 +65,74 @@ class IntakeHealth:
         self._horizon = horizon
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
-        faults = {
-            "n_no_text": "coalesce(text_clean, '') = ''",
-            "n_no_time": "written_at IS NULL",
-            "n_late": f"unix_micros(received_at) - unix_micros(written_at) > {_micros(self._late_after)}",
-        }
-        parsed = lines.withColumns({"text_clean": clean_text("value"), "written_at": parse_time("ingested_at")})
-        flagged = parsed.selectExpr(
-            "line_id", "received_at", "true AS n_lines", *(f"{test} AS {n}" for n, test in faults.items())
+        hour_start = utc_hour("received_at").alias("hour_start")
+        checked = lines.withColumn("written_at", parse_time("ingested_at")).select(
+            "line_id",
+            "received_at",
+            hour_start,
+            F.lit(True).alias("is_line"),
+            (F.isnull("value") | (clean_text("value") == "")).alias("lacks_text"),
+            F.isnull("written_at").alias("lacks_time"),
+            _further_apart("written_at", "received_at", self._late_after).alias("is_late"),
         )
-        deliveries = lines.selectExpr("received_at", "true AS n_rows")
-        events = _first_deliveries(flagged, self._horizon).unionByName(deliveries, allowMissingColumns=True)
-        counts = [F.count_if(name).alias(name) for name in ("n_rows", "n_lines", *faults)]
-        hours = events.groupBy(F.window("received_at", "1 hour")).agg(*counts)
-        return run.mirror(hours.withColumn("hour_start", F.col("window.start")), self._table, large_state=True)
+        # Each line also delivers a row that holds only its hour, whose deliveries are thus the hour's total.
+        events = _forgetting(checked, self._horizon).unionByName(lines.select(hour_start), allowMissingColumns=True)
+        return run.start(_track_deliveries(events), self._take_in, "update", large_state=True)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _take_in(self, events: DataFrame, batch: Batch) -> None:
+        changes = events.selectExpr(
+            "hour_start",
+            "if(is_line, 0, n_deliveries) AS n_rows",
+            *(f"if(is_new AND {flag}, 1L, 0L) AS {count}" for count, flag in self._LINE_COUNTS.items()),
+        )
+        known = self._table.state()
+        totals = [F.max("n_rows").alias("n_rows"), *(F.sum(count).alias(count) for count in self._LINE_COUNTS)]
+        self._table.swap(known, changes.unionByName(known.rows).groupBy("hour_start").agg(*totals), batch=batch)
+
 
 class NegativeAlerts:
     """The hours, starting every quarter, in which most of at least ``min_lines`` lines were negative.
 
-    Lines are counted per quarter hour and the alerts are derived anew from those counts, so a late line
-    can revise or withdraw an alert.
+    The other hours are counted too, in a partition of their own, so a late line can raise, revise or
+    withdraw an alert.
     """
 
+    _HOUR = ("window_start", "n_lines", "n_negativo")
+
     def __init__(self, spark: SparkSession, path: str, min_lines: int = 10, horizon: timedelta | None = None) -> None:
-        self._table = Table(spark, path, "window_start timestamp, n_lines long, n_negativo long")
+        schema = "window_start timestamp, n_lines long, n_negativo long, status string"
+        self._table = Table(spark, path, schema, partition_by="status")
         self._min_lines = min_lines
         self._horizon = horizon
 
     def start(self, lines: DataFrame, run: StreamRun, model: SentimentModel) -> StreamingQuery:
-        # Scoring comes first, so that only an id, a time and a flag are shuffled for each line.
+        # Scoring comes first, so that only an id, two times and a flag are shuffled for each line.
         timed = lines.where("value IS NOT NULL").withColumn("ingested_at", line_time(lines))
         verdicts = model.score(timed, "value").selectExpr(
             "line_id", "received_at", "ingested_at", "prediction = 'negativo' AS is_negative"
         )
-        quarters = (
-            _first_deliveries(verdicts, self._horizon)
-            .groupBy(F.window("ingested_at", "15 minutes").alias("quarter"))
-            .agg(F.count("*").alias("n_lines"), F.count_if("is_negative").alias("n_negativo"))
-        )
-        return run.mirror(quarters, self._table, self._alerts, large_state=True)
+        deliveries = _track_deliveries(_forgetting(verdicts, self._horizon))
+        return run.start(deliveries.where("is_new"), self._take_in, "update", large_state=True)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read(["alert"]).select(*self._HOUR)
 
-    def _alerts(self, quarters: DataFrame) -> DataFrame:
-        return (
-            quarters.groupBy(F.window(F.col("quarter.start"), "1 hour", "15 minutes"))
+    def _take_in(self, verdicts: DataFrame, batch: Batch) -> None:
+        added = verdicts.withColumn("hour", F.window("ingested_at", "1 hour", "15 minutes")).selectExpr(
+            "hour.start AS window_start", "1L AS n_lines", "CAST(is_negative AS long) AS n_negativo"
+        )
+        known = self._table.state()
+        is_alert = F.expr(f"n_lines >= {self._min_lines} AND 2 * n_negativo > n_lines")
+        hours = (
+            added.union(known.rows.select(*self._HOUR))
+            .groupBy("window_start")
             .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_negativo").alias("n_negativo"))
-            .where(f"n_lines >= {self._min_lines} AND 2 * n_negativo > n_lines")
-            .withColumn("window_start", F.col("window.start"))
+            .withColumn("status", F.when(is_alert, "alert").otherwise("quiet"))
         )
+        self._table.swap(known, hours, batch=batch)
 
 
 class ViralBursts:
@@ -121,11 +151,12 @@ class ViralBursts:
         schema = "text_clean string, first_at timestamp, last_at timestamp, n_lines long, status string"
         self._table = Table(spark, path, schema, partition_by="status")
         self._gap = gap
-        self._is_viral = f"n_lines >= {min_lines}"
+        self._is_viral = F.col("n_lines") >= min_lines
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         cleaned = lines.select("line_id", "received_at", clean_text("value").alias("text_clean"))
-        return run.start(_first_deliveries(cleaned, self._gap), self._take_in, large_state=True)
+        deliveries = _track_deliveries(_forgetting(cleaned, self._gap))
+        return run.start(deliveries.where("is_new"), self._take_in, "update", large_state=True)
 
     def read(self) -> DataFrame:
         return self._table.read().where(self._is_viral).select(*self._BURST)
@@ -143,17 +174,18 @@ class ViralBursts:
         bursts = self._merge(fragments.union(still_open.rows.select(*self._BURST)))
         # The next line may be up to one gap older than the newest before this batch, and bridge another.
         newest = still_open.rows.agg(F.max("last_at")).scalar()
-        is_over = F.unix_micros(newest) - F.unix_micros("last_at") > 2 * _micros(self._gap)
-        judged = bursts.withColumn("status", F.when(is_over, "over").otherwise("open"))
-        self._table.swap(still_open, judged.where(f"status = 'open' OR {self._is_viral}"), batch=batch)
+        status = F.when(_further_apart("last_at", newest, 2 * self._gap), "over").otherwise("open")
+        kept = bursts.withColumn("status", status).where((F.col("status") == "open") | self._is_viral)
+        self._table.swap(still_open, kept, batch=batch)
 
     def _merge(self, fragments: DataFrame) -> DataFrame:
         """Join the fragments of each text that overlap or lie at most one gap apart."""
-        in_order = "PARTITION BY text_clean ORDER BY first_at, last_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        pause = f"unix_micros(first_at) - unix_micros(max(last_at) OVER ({in_order} 1 PRECEDING))"
+        in_order = Window.partitionBy("text_clean").orderBy("first_at", "last_at")
+        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        burst = F.count_if("starts_burst").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return (
-            fragments.selectExpr("*", f"{pause} > {_micros(self._gap)} AS starts_burst")
-            .selectExpr("*", f"count_if(starts_burst) OVER ({in_order} CURRENT ROW) AS burst")
+            fragments.withColumn("starts_burst", _further_apart(reached, "first_at", self._gap))
+            .withColumn("burst", burst)
             .groupBy("text_clean", "burst")
             .agg(F.min("first_at"), F.max("last_at"), F.sum("n_lines"))
             .drop("burst")

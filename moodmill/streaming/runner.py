@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.sources.table import Batch, Table
+from moodmill.sources.table import Batch
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -22,9 +22,12 @@ _OFF_HEAP_STATE = {
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession, large_state: bool) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, output_mode: str, large_state: bool) -> Iterator[None]:
     """Fill in state settings that the session leaves open, for as long as a query takes to copy them."""
     defaults = dict(_OFF_HEAP_STATE) if large_state else {}
+    if output_mode == "update":
+        # No result waits for the watermark, so old state can be dropped along with the next input.
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if spark.sparkContext.master.startswith("local"):
         # Every partition commits its own state on every trigger; one machine gains nothing from 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -71,16 +74,5 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_numbered).trigger(**trigger)
-        with _state_defaults(rows.sparkSession, large_state):
+        with _state_defaults(rows.sparkSession, output_mode, large_state):
             return writer.option("checkpointLocation", self.checkpoint).start()
-
-    def mirror(
-        self,
-        aggregate: DataFrame,
-        table: Table,
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        *,
-        large_state: bool = False,
-    ) -> StreamingQuery:
-        """After each micro-batch, replace a table by a small running aggregate, as ``present`` shapes it."""
-        return self.start(aggregate, lambda rows, _: table.replace(present(rows)), "complete", large_state=large_state)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.times import utc_day
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.operators.classifier import SentimentModel
@@ -44,16 +45,24 @@ def start_scoring(
     store = PredictionStore(lines.sparkSession, store_path)
     quarantine = quarantine_for(lines, store_path, "lines")
 
-    def store_batch(arrived: DataFrame, batch: Batch) -> None:
-        n_lines, n_texts = arrived.selectExpr("count(*)", "count(value)").first()
-        if n_texts < n_lines:
-            quarantine.append(arrived.where("value IS NULL"), batch=batch)
-        if not n_texts:
+    def set_aside(without_text: DataFrame, batch: Batch) -> None:
+        if not without_text.isEmpty():
+            quarantine.append(without_text, batch=batch)
+
+    def score(with_text: DataFrame, batch: Batch) -> None:
+        if with_text.isEmpty():
             return
-        comments = lines_as_comments(arrived)
+        comments = lines_as_comments(with_text)
         if once_per_id:
             comments = _not_yet_stored(comments, store)
         records = score_comments(comments, model).withColumn("batch_id", F.lit(batch.number))
         logger.info("Batch %d: stored %d predictions", batch.number, store.append(records, batch=batch))
 
-    return run.start(lines, store_batch)
+    def take_in(arrived: DataFrame, batch: Batch) -> None:
+        concurrently(
+            arrived.sparkSession,
+            lambda: score(arrived.where("value IS NOT NULL"), batch),
+            lambda: set_aside(arrived.where("value IS NULL"), batch),
+        )
+
+    return run.start(lines, take_in)

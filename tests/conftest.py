@@ -12,11 +12,12 @@ from moodmill.sources.inputs import input_path
 from tests.odd_rows import ODD_ROWS
 from tests.support import TRAINING_COMMENTS, arrow_table, frame, records
 
-# Tests hold little data, so a small young generation and small memory pages keep the JVM quick.
+# Tests hold little data, so the quick compiler, a small young generation and small memory pages suit them.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",

@@ -5,9 +5,10 @@ import pytest
 
 from moodmill.cli import main
 from moodmill.schemas import BRONZE_COMMENTS, COMMENT_STREAM, DATED_COMMENTS, PREDICTION_BATCHES, PREDICTIONS
+from moodmill.sources.bronze import read_bronze
 from moodmill.streaming.dashboards import LiveWordCloud
-from moodmill.streaming.monitors import NegativeAlerts, ViralBursts
-from tests.support import TRAINING_COMMENTS, at, document, write_csv, write_parquet
+from moodmill.streaming.monitors import IntakeHealth, NegativeAlerts, ViralBursts
+from tests.support import TRAINING_COMMENTS, at, document, tuples, write_csv, write_parquet
 
 
 @pytest.fixture
@@ -72,16 +73,35 @@ def test_commands_that_maintain_the_store(run, path):
     assert len(run("dashboard --store @store --output @dashboard")["folders"]) == 3
 
 
+def test_documents_travel_to_another_format_and_back(run, path):
+    times = [at("2026-04-01T23:59:59.999999"), at("2026-04-02")]
+    stored = [document(n, ingested_at=time, probabilities={"neutral": 1.0}) for n, time in enumerate(times)]
+    write_parquet(path("plain"), PREDICTIONS, stored)
+    for data_format in ("orc", "json"):
+        settings = f"--using {data_format} --id-column _id --option compression=none"
+        run(f"publish --store @plain --to 2026-04-01 --target @{data_format} {settings}")
+        assert run(f"import-predictions --input @{data_format} --store @store {settings}") == {"documents": 1}
+        assert run("list --store @store") == run("list --store @plain --to 2026-04-01")
+
+
+def test_a_dated_delivery_may_be_a_csv_file(spark, run, path):
+    Path(path("dated.csv")).write_text('id,texto,sentimiento,fecha\n4,"muy ""bien"",\ngracias",positivo,2026-05-01\n')
+    assert run("merge --input @dated.csv --using csv --bronze @bronze") == {"inserted": 1}
+    [comment] = tuples(read_bronze(spark, path("bronze")))
+    assert comment == (4, 'muy "bien",\ngracias', "positivo", "2026-05-01T00:00:00")
+
+
 def test_commands_that_watch_streams(spark, run, path):
     write_csv(path("raw"), "a.csv", ["great,positivo", "awful,negativo"])
     write_parquet(path("feed"), COMMENT_STREAM, [(n, "awful", None, at("2026-05-01")) for n in range(10)])
     counts = run("end-to-end --raw @raw --source @feed --output @work")
     assert counts == [{"day": "2026-05-01", "prediction": "negativo", "n_docs": 10}]
-    run("monitor viral --source @feed --output @viral --checkpoint @first --catch-up")
+    run("viral --source @feed --output @viral --checkpoint @first --catch-up")
     run("alerts --source @feed --models @work/models --output @alerts --checkpoint @second --catch-up")
     run("follow words --store @work/predictions --output @words --checkpoint @third --catch-up")
-    readers = {"viral": ViralBursts, "alerts": NegativeAlerts, "words": LiveWordCloud}
-    assert [reader(spark, path(name)).read().count() for name, reader in readers.items()] == [1, 4, 1]
+    run("health --source @feed --output @health --horizon 24 --checkpoint @fourth --catch-up")
+    readers = {"viral": ViralBursts, "alerts": NegativeAlerts, "words": LiveWordCloud, "health": IntakeHealth}
+    assert [reader(spark, path(name)).read().count() for name, reader in readers.items()] == [1, 4, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -89,6 +109,8 @@ def test_commands_that_watch_streams(spark, run, path):
     [
         ("train --bronze @none --models @models --metrics @metrics", "PATH_NOT_FOUND"),
         ("backfill --bronze @none --models @models --store @store", "version v1.0.0 does not exist"),
+        ("import-bronze --bronze @bronze", "a path, or options"),
+        ("export-model --models @none --pipeline @pipeline", "version v1.0.0 does not exist"),
         ("compact --store @none", "no predictions table"),
         ("list --store @none --limit 0", "at least 1"),
         ("stats --store @none --from yesterday", "YYYY-MM-DD"),

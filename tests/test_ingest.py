@@ -93,7 +93,7 @@ def test_ids_and_times_do_not_depend_on_how_files_are_split(spark, path):
 
 
 def test_merging_a_delivery_twice_changes_nothing(spark, path):
-    import_bronze(spark, write_parquet(path("plain"), BRONZE_COMMENTS, TRAINING_COMMENTS[:2]), path("bronze"))
+    import_bronze(frame(spark, BRONZE_COMMENTS, TRAINING_COMMENTS[:2]), path("bronze"))
     sent = [(1, "meh", None, "2026-05-01"), (9, "new", "neutral", "2026-05-02"), (None, "lost", None, "2026-05-02")]
     delivery = frame(spark, DATED_COMMENTS, sent)
     first = sorted(tuples(merge_delivery(delivery, path("bronze")), "id", "outcome"))

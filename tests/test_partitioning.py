@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.operators import numbering, partitioning
+from moodmill.operators.evaluation import roc_auc
 from moodmill.operators.numbering import number_runs, with_position
 from moodmill.operators.partitioning import lookup_join, spread, top_per_group
 from tests.support import assert_same_rows, column, tuples
@@ -64,3 +65,13 @@ def test_runs_are_numbered_in_order_however_many_there_are(shuffling_spark, monk
     rows = shuffling_spark.range(500).selectExpr("id", "id DIV 7 AS run", "id - 1000 * (id DIV 7) AS place")
     numbered = number_runs(rows, ["run"], "place", F.expr("run DIV 10"))
     assert sorted(tuples(numbered, "id", "position", "position_in_series")) == [(n, n, n % 70) for n in range(500)]
+
+
+def test_the_roc_area_over_many_ranges_equals_a_count_of_all_pairs(shuffling_spark):
+    score = "if(id % 3 = 0, 0.5D, pmod(hash(id), 97) / 97) AS score"
+    rows = shuffling_spark.range(600).selectExpr(score, "pmod(hash(id, 1), 10) < 10 * score AS is_member")
+    members, others = (column(rows.where(test), "score") for test in ("is_member", "NOT is_member"))
+    wins = sum((member > other) + (member == other) / 2 for member in members for other in others)
+    expected = (len(members), len(others), wins / (len(members) * len(others)))
+    assert_same_rows(tuples(roc_auc(rows, [])), [expected])
+    assert sorted(tuples(roc_auc(rows, ["is_member"]), "is_member", "auc")) == [(False, None), (True, None)]

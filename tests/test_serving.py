@@ -36,6 +36,14 @@ def test_following_the_cursor_ends_with_a_short_page_and_then_an_empty_one(spark
     assert pages == [[15, 12], [10], []]
 
 
+def test_pages_fetched_together_equal_those_fetched_by_cursor(spark):
+    documents = frame(spark, PREDICTIONS, STORED)
+    first = tuples(Listing(limit=4).page(documents))
+    second = tuples(Listing(limit=4, cursor=first[0][-1]).page(documents))
+    expected = [(1, *row) for row in first] + [(2, *row) for row in second]
+    assert_same_rows(tuples(Listing(limit=4).pages(documents, 3)), expected)
+
+
 def test_a_page_holds_a_thousand_documents_at_most(spark):
     documents = frame(spark, PREDICTIONS, map(document, range(1001)))
     assert Listing(limit=5000).page(documents).count() == 1000

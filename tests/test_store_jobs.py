@@ -9,8 +9,8 @@ import pytest
 from moodmill.jobs.backfill import backfill_all, backfill_days, backfill_unscored, rescore_version
 from moodmill.jobs.maintenance import append_batches, compact, drop_copies
 from moodmill.jobs.reporting import DailyCounts, export_json
+from moodmill.operators.audits import find_problems
 from moodmill.operators.filters import DayRange
-from moodmill.operators.records import find_problems
 from moodmill.schemas import BRONZE_COMMENTS, PREDICTION_BATCHES, PREDICTIONS, RECORD_FIELDS
 from moodmill.sources.store import PredictionStore
 from moodmill.sources.table import Table

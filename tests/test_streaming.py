@@ -186,11 +186,30 @@ def test_a_horizon_forgets_old_ids_yet_counts_a_repeated_line_once(spark, path,
     send(start, [line(1), line(2), line(3, minutes=600)])
     send(start, [line(1), line(3, minutes=600)])
     assert tuples(health.read().orderBy("hour_start"), "n_rows", "n_lines") == [(3, 2), (2, 1)]
-    [remembered] = [state for state in queries[-1].lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert remembered.numRowsTotal == 1 and "rocksdbGetCount" in remembered.customMetrics
+    [state] = queries[-1].lastProgress.stateOperators
+    n_lines_remembered = state.numRowsTotal - health.read().count()
+    assert n_lines_remembered == 1 and "rocksdbGetCount" in state.customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_a_crashed_monitor_counts_each_line_and_delivery_once(spark, path, send, when):
+    health = IntakeHealth(spark, path("health"))
+    send(health.start, [line(1)])
+    with crash(when):
+        send(health.start, [line(1), line(2, None)])
+    send(health.start, [line(2, None), line(3)])
+    assert tuples(health.read(), "n_rows", "n_lines", "n_no_text") == [(5, 3, 1)]
+
+
+def test_a_feed_stuck_on_one_line_is_reduced_before_it_reaches_the_state(spark, path):
+    health, inbox = IntakeHealth(spark, path("health")), write_parquet(path("inbox"), COMMENT_STREAM, [line(1)] * 5000)
+    query = health.start(read_feed(spark, inbox), StreamRun.catch_up(path("checkpoint")))
+    query.awaitTermination()
+    assert tuples(health.read(), "n_rows", "n_lines") == [(5000, 1)]
+    assert query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 50
+
+
 def test_late_lines_withdraw_an_alert_but_repeated_ones_do_not_restore_it(spark, path, send, model):
     alerts = NegativeAlerts(spark, path("alerts"), min_lines=2)
     complaints = [line(1, "awful"), line(2, "awful")]
