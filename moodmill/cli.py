@@ -1,11 +1,13 @@
 """The command line: one subcommand per job. Results are printed as JSON, and failure exits non-zero."""
 
+import inspect
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from textwrap import indent
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +100,7 @@ _ARGUMENTS = {
     "table": {"help": "the path of any table that a job wrote"},
     "text": {"nargs": "+"},
     "panel": {"choices": ("stats", "closed-days", "words", "latest")},
-    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of those described below"},
 }
 
 _MODEL = ("--models", "--version")
@@ -379,15 +381,23 @@ def _query(spark, args):
     all_queries()[args.query](spark, args.data).write.parquet(args.output)
 
 
+def describe_queries() -> str:
+    """Every ready-made query with what it returns."""
+    entries = (f"{name}\n{indent(inspect.getdoc(query), '    ')}" for name, query in all_queries().items())
+    return "\n\n".join(entries)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="moodmill", description="Sentiment classification and analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        texts = {"help": handler.__doc__, "description": handler.__doc__}
+        command = commands.add_parser(name, formatter_class=RawDescriptionHelpFormatter, **texts)
         command.set_defaults(handler=handler)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.choices["query"].epilog = describe_queries()
     return parser
 
 

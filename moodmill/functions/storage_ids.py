@@ -1,5 +1,7 @@
 """Storage ids: 24 lower-case hex digits that identify a document and order listings."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ def _hex(number: Column | str, digits: int) -> Column:
 def fresh_storage_id(stored_at: float) -> Column:
     """An id for each row of one write at the given Unix time; later writes get greater ids.
 
-    Ten digits hold the time in 256ths of a second and the rest the row's place in its task. Apply it after
-    the last shuffle, where a retried task replaces all of its earlier output.
+    Ten digits hold the time in 256ths of a second. The rest count the rows from a random start, which keeps
+    simultaneous writes apart. Apply it after the last shuffle, where a retried task replaces all of its
+    earlier output.
     """
-    return F.concat(F.lit(f"{int(stored_at * 256):010x}"), _hex(F.monotonically_increasing_id(), 14))
+    row_number = F.monotonically_increasing_id() + secrets.randbits(55)
+    return F.concat(F.lit(f"{int(stored_at * 256):010x}"), _hex(row_number, 14))
 
 
 def backfill_storage_id() -> Column:

@@ -17,6 +17,8 @@ from moodmill.sources.store import PredictionStore, existing_store
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_SCORING_TASK = 1_000_000
+
 
 def _backfilled(comments: DataFrame, model: SentimentModel) -> DataFrame:
     return score_comments(spread(comments), model).withColumn("storage_id", backfill_storage_id())
@@ -72,9 +74,12 @@ def rescore_version(spark: SparkSession, store_path: str, withdrawn: str, model:
     store = existing_store(spark, store_path)
     is_stale = F.col("model_version").eqNullSafe(withdrawn) & F.isnotnull("text_original")
     stale_per_day = dict(store.read().where(is_stale).groupBy("day").count().collect())
-    if stale_per_day:
+    n_stale = sum(stale_per_day.values())
+    if n_stale:
         affected = store.state(stale_per_day)
-        rescored = model.score(affected.rows.where(is_stale), "text_original")
+        # A version's documents lie in the few files of its time, so they are dealt out evenly for scoring.
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_stale // ROWS_PER_SCORING_TASK)
+        rescored = model.score(affected.rows.where(is_stale).repartition(n_tasks, "storage_id"), "text_original")
         store.swap(affected, affected.rows.where(~is_stale).unionByName(rescored))
-    logger.info("Rescored %d documents on %d days", sum(stale_per_day.values()), len(stale_per_day))
-    return sum(stale_per_day.values())
+    logger.info("Rescored %d documents on %d days", n_stale, len(stale_per_day))
+    return n_stale

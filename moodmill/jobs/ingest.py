@@ -20,7 +20,7 @@ from moodmill.schemas import BRONZE_COMMENTS
 from moodmill.sources.bronze import bronze_table, read_bronze
 from moodmill.sources.csv_files import file_name, read_comment_files
 from moodmill.sources.csv_splitting import read_comment_files_in_parallel
-from moodmill.sources.scratch import materialize, materialized
+from moodmill.sources.scratch import materialized
 from moodmill.sources.table import Table
 
 logger = logging.getLogger(__name__)

@@ -5,11 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.functions.labels import hand_label
 from moodmill.functions.times import iso_text
+from moodmill.jobs.quarantine import quarantine_for
 from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel, fit_model
-from moodmill.operators.comments import TRAIN_FRACTION, fixed_holdout, labelled_comments, with_random_split
+from moodmill.operators.comments import (
+    TRAIN_FRACTION,
+    fixed_holdout,
+    labelled_comments,
+    unusable_comments,
+    with_random_split,
+)
 from moodmill.operators.evaluation import accuracy_and_f1, class_report
 from moodmill.operators.features import Featurizer, TrainingCounts, with_tfidf
 from moodmill.operators.partitioning import spread
@@ -44,19 +52,31 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Fit a model on a random part of bronze, save it, and record its results on the rest.
 
-    Every comment is tokenized once, for training or for testing. Returns the history of training runs.
+    Every comment is tokenized once, for training or for testing. Those without a text or a valid label are
+    quarantined beside the model. Returns the history of training runs.
     """
-    comments = with_random_split(read_labelled(spark, bronze_path), train_fraction, seed)
-    model = fit_model(comments.where("split = 'train'"), featurizer, version, smoothing)
-    save_model(spark, model, models_path)
+    bronze = read_bronze(spark, bronze_path)
+    comments = with_random_split(spread(labelled_comments(bronze)), train_fraction, seed)
+    unusable = unusable_comments(bronze)
+    quarantine = quarantine_for(unusable, f"{version_folder(models_path, version)}/model", "bronze")
+    model, n_unusable = concurrently(
+        spark,
+        lambda: fit_model(comments.where("split = 'train'"), featurizer, version, smoothing),
+        lambda: quarantine.replace(unusable),
+    )
+    holdout, _ = concurrently(
+        spark,
+        lambda: model.score(comments.where("split = 'test'"), "texto"),
+        lambda: save_model(spark, model, models_path),
+    )
     run = {
         "model_version": F.lit(version),
         "trained_at": iso_text(F.current_timestamp()),
         "train_rows": F.lit(model.counts.total_rows),
     }
     history = metrics_table(spark, metrics_path)
-    history.append(accuracy_and_f1(model.score(comments.where("split = 'test'"), "texto")).withColumns(run))
-    logger.info("Trained model %s on %d comments", version, model.counts.total_rows)
+    history.append(accuracy_and_f1(holdout).withColumns(run))
+    logger.info("Trained model %s on %d comments and set %d aside", version, model.counts.total_rows, n_unusable)
     return history.read()
 
 

@@ -20,6 +20,11 @@ def labelled_comments(bronze: DataFrame, labels: Sequence[str] = LABELS) -> Data
     return labelled.where("texto IS NOT NULL AND label IS NOT NULL")
 
 
+def unusable_comments(bronze: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """The comments that ``labelled_comments`` leaves out, as they came."""
+    return bronze.where(F.isnull("texto") | hand_label("sentimiento", labels).isNull())
+
+
 def check_comments(bronze: DataFrame) -> DataFrame:
     """Add ``label``, the verdicts ``label_ok``, ``text_ok`` and ``accepted``, and the day as ``fecha``."""
     derived = {

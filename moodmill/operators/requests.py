@@ -1,6 +1,6 @@
 """Answering whole tables of listing and statistics requests, without pairing requests with documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.storage_ids import STORAGE_ID_PATTERN
@@ -34,7 +34,7 @@ def _with_day_range(requests: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "is_valid": F.expr(are_readable),
-            "first_day": _day_number(first, F.expr(f"if(to_date = '', {_NO_DAY}, {_NO_DAY + 1})")),
+            "first_day": _day_number(first, F.when(F.col("to_date") == "", _NO_DAY).otherwise(_NO_DAY + 1)),
             "last_day": _day_number(last, _LAST_DAY),
         }
     )
@@ -77,7 +77,7 @@ def _parse_listings(requests: DataFrame) -> DataFrame:
         & matches_whole("page_limit", "0*+[1-9][0-9]*+")
     )
     # A limit too great to cast is null, which least() skips.
-    page_size = F.expr(f"least(try_cast(page_limit AS int), {MAX_PAGE_SIZE})")
+    page_size = F.least(F.col("page_limit").try_cast("int"), F.lit(MAX_PAGE_SIZE))
     parsed = {"is_valid": is_valid, "page_cursor": F.lower("page_cursor"), "page_size": page_size}
     return asked.withColumns(parsed).select("request_id", "is_valid", *_SEARCH)
 
@@ -125,21 +125,35 @@ def _summarize(documents: DataFrame, length: int, leaf_size: int, fan_out: int)
 
 def _descend(frontier: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
     """Replace each search's ``parent`` blocks by just enough of their children to fill its page."""
-    children = lookup_join(frontier, blocks, ["sentiment", "parent"], "start").where(
-        f"(block + 1) * {width} > start AND days[0].day <= last_day AND element_at(days, -1).day >= first_day"
-    )
-    in_range = "if(cell.day BETWEEN first_day AND last_day, cell.n_docs, 0)"
-    counted = children.selectExpr(
-        *_SEARCH, "start", "block", f"aggregate(days, 0L, (total, cell) -> total + {in_range}) AS n_matches"
+    block_start, start = F.col("block") * width, F.col("start")
+    spans_overlap = F.expr("days[0].day <= last_day AND element_at(days, -1).day >= first_day")
+    n_matches = F.expr("aggregate(days, 0L, (n, c) -> n + if(c.day BETWEEN first_day AND last_day, c.n_docs, 0))")
+    children = (
+        lookup_join(frontier, blocks, ["sentiment", "parent"], "start")
+        .where((block_start + width > start) & spans_overlap)
+        .select(*_SEARCH, "start", "block", n_matches.alias("n_matches"))
     )
     # The matches of the block that a search starts in may lie before its start, so they are not relied on.
-    relied_on = f"if(block * {width} > start, n_matches, 0)"
-    earlier = "PARTITION BY start ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        counted.selectExpr("*", f"coalesce(sum({relied_on}) OVER ({earlier}), 0) AS n_before")
-        .where("n_matches > 0 AND n_before < page_size")
-        .selectExpr(*_SEARCH, "start", "block AS parent")
+    relied_on = F.when(block_start > start, F.col("n_matches")).otherwise(0)
+    n_before = F.sum(relied_on).over(Window.partitionBy("start").orderBy("block")) - relied_on
+    needed = children.withColumn("n_before", n_before).where("n_matches > 0 AND n_before < page_size")
+    return needed.selectExpr(*_SEARCH, "start", "block AS parent")
+
+
+def _find_pages(searches: DataFrame, documents: DataFrame, leaf_size: int, fan_out: int) -> DataFrame:
+    """The searches that match anything, each with its ``page``: an array of storage ids in listing order."""
+    started, listed, length = _line_up(searches, documents)
+    frontier = spread(started).withColumn("parent", F.lit(0).cast("long"))
+    for width, blocks in reversed(_summarize(listed, length, leaf_size, fan_out).items()):
+        frontier = spread(materialize(_descend(frontier, blocks, width)))
+
+    leaves = listed.withColumn("parent", F.expr(f"position DIV {leaf_size}"))
+    matches = lookup_join(frontier, leaves, ["parent"], "start").where(
+        "position > start AND day BETWEEN first_day AND last_day AND sentiment IN ('', prediction)"
     )
+    # The descent has left each search at most two leaves' worth of matches more than its page holds.
+    page = F.expr("slice(sort_array(collect_list(storage_id), false), 1, page_size) AS page")
+    return matches.groupBy(*_SEARCH).agg(page)
 
 
 def answer_listings(
@@ -152,17 +166,8 @@ def answer_listings(
     of logarithmically many levels. Only the documents of the last blocks are compared with it.
     """
     asked = _parse_listings(requests)
-    searches, listed, length = _line_up(asked.where("is_valid").select(*_SEARCH).distinct(), documents)
-    frontier = spread(searches).withColumn("parent", F.lit(0).cast("long"))
-    for width, blocks in reversed(_summarize(listed, length, leaf_size, fan_out).items()):
-        frontier = spread(materialize(_descend(frontier, blocks, width)))
-
-    leaves = listed.withColumn("parent", F.expr(f"position DIV {leaf_size}"))
-    matches = lookup_join(frontier, leaves, ["parent"], "start").where(
-        "position > start AND day BETWEEN first_day AND last_day AND sentiment IN ('', prediction)"
-    )
-    page = F.expr("slice(sort_array(collect_list(storage_id), false), 1, page_size) AS page")
-    pages = materialize(matches.groupBy(*_SEARCH).agg(page).withColumn("is_valid", F.lit(True)))
+    searches = asked.where("is_valid").select(*_SEARCH).distinct()
+    pages = materialize(_find_pages(searches, documents, leaf_size, fan_out).withColumn("is_valid", F.lit(True)))
     answered = lookup_join(spread(asked), pages, ["is_valid", *_SEARCH], "request_id", "left").selectExpr(
         "request_id",
         "CASE WHEN NOT is_valid THEN 'invalid' WHEN page IS NULL THEN 'empty' ELSE 'ok' END AS status",
@@ -170,6 +175,4 @@ def answer_listings(
         "page",
     )
     items = answered.selectExpr("*", "posexplode_outer(page) AS (offset, storage_id)")
-    return items.selectExpr(
-        "request_id", "coalesce(offset + 1, 0) AS pos", "status", "storage_id", "next_cursor"
-    )
+    return items.selectExpr("request_id", "coalesce(offset + 1, 0) AS pos", "status", "storage_id", "next_cursor")

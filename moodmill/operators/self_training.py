@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.features import ROW_BUCKET, Featurizer, TrainingCounts, count_terms
 from moodmill.operators.partitioning import spread
@@ -25,9 +26,12 @@ def self_train(
     are counted once and each distinct ``value`` is tokenized once; after that, one pass per model both
     scores the lines and counts them for the next model.
     """
-    labelled_cells = count_terms(featurizer.transform(labelled, "texto"), ["label"]).toArrow().to_pandas()
     texts = lines.where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("copies"))
-    features = spread(materialize(featurizer.transform(texts, "value").select("copies", "tf")))
+    labelled_cells, features = concurrently(
+        lines.sparkSession,
+        lambda: count_terms(featurizer.transform(labelled, "texto"), ["label"]).toArrow().to_pandas(),
+        lambda: spread(materialize(featurizer.transform(texts, "value").select("copies", "tf"))),
+    )
 
     training_cells, tallies = labelled_cells, []
     for round_no in range(n_refits + 1):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.concurrency import concurrently
 from moodmill.functions.times import utc_day
 from moodmill.operators.features import Featurizer, with_bucket
 from moodmill.operators.partitioning import lookup_join
@@ -42,15 +43,17 @@ def unseen_tokens_per_day(lines: DataFrame, words: DataFrame, featurizer: Featur
 
     A line is blind if it has no known token, so that the model has nothing to judge it by.
     """
-    tokenized = featurizer.tokenize(lines.where("value IS NOT NULL"), "value")
-    tokens = materialize(
-        tokenized.select("line_id", utc_day("received_at").alias("day"), "tokens")
-    ).selectExpr("line_id", "day", "explode_outer(tokens) AS token")
-    # Only the feed's new words are looked up. They are far fewer than the vocabulary, and often broadcast.
-    new_words = materialize(tokens.select("token").dropna().distinct().join(words, "token", "left_anti"))
-    marked = lookup_join(tokens, new_words.withColumn("is_new", F.lit(True)), ["token"], "line_id", "left")
-    per_line = marked.groupBy("day", "line_id").agg(
-        F.count("token").alias("n_tokens"), F.count("is_new").alias("n_unseen")
+    dated = lines.where("value IS NOT NULL").withColumn("day", utc_day("received_at"))
+    tokenized, known = concurrently(
+        lines.sparkSession,
+        lambda: materialize(featurizer.tokenize(dated, "value").select("line_id", "day", "tokens")),
+        lambda: materialize(words.selectExpr("token", "true AS is_known")),
+    )
+    tokens = tokenized.selectExpr("line_id", "day", "explode_outer(tokens) AS token")
+    per_line = (
+        lookup_join(tokens, known, ["token"], "line_id", "left")
+        .groupBy("day", "line_id")
+        .agg(F.expr("count(token) AS n_tokens"), F.expr("count(token) - count(is_known) AS n_unseen"))
     )
     volumes = per_line.groupBy("day").agg(
         F.expr("count(*) AS n_lines"),
@@ -58,8 +61,8 @@ def unseen_tokens_per_day(lines: DataFrame, words: DataFrame, featurizer: Featur
         F.expr("sum(n_unseen) AS n_unseen"),
         F.expr("count_if(n_tokens = n_unseen) AS n_blind_lines"),
     )
-    daily_words = tokens.select("day", "token").distinct()
-    varieties = daily_words.join(new_words, "token").groupBy("day").agg(F.count("*").alias("n_new_words"))
+    new_words = tokens.select("day", "token").dropna().distinct().join(known, "token", "left_anti")
+    varieties = new_words.groupBy("day").agg(F.count("*").alias("n_new_words"))
     return volumes.join(varieties, "day", "left").selectExpr(
         "day",
         "n_lines",

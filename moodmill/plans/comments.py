@@ -19,7 +19,11 @@ INGESTED_UNTIL = datetime(2026, 5, 8, 12, tzinfo=timezone.utc)
 
 
 def ingest_csv_to_bronze(spark: SparkSession, data_dir: str, now: datetime = INGESTED_UNTIL) -> DataFrame:
-    """Restore the archived CSV files and load them into bronze, with dense ids and repeatable times."""
+    """Restore the archived CSV files and load them into bronze, with dense ids and repeatable times.
+
+    Returns bronze. Ids follow file names and then the order within a file. Blank records are skipped; those
+    with a third field or bad quoting go to quarantine.
+    """
     work = scratch_folder(spark, "ingest")
     restore_comment_files(read_input(spark, data_dir, "csv_records"), work / "raw")
     ingest_csv(spark, work / "raw", work / "bronze", now=now)
@@ -27,7 +31,11 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str, now: datetime = ING
 
 
 def merge_dated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the dated delivery into a copy of bronze, and say what became of each comment."""
+    """Upsert the dated delivery into a copy of bronze, and say what became of each comment.
+
+    Returns all of bronze with an ``outcome``: 'inserted', 'updated' or 'unchanged'. If an id was sent several
+    times its latest day wins. Rows without an id or a real day go to quarantine.
+    """
     copy = scratch_folder(spark, "merge") / "bronze"
     import_bronze(common.bronze(spark, data_dir), copy)
     merged = merge_delivery(read_input(spark, data_dir, "dated_comments"), copy)
@@ -35,13 +43,20 @@ def merge_dated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each comment for a known label and a text that survives cleaning."""
+    """Check each comment for a known label and a text that survives cleaning.
+
+    One row per comment, which is ``accepted`` if both hold. ``fecha`` is its UTC day and plays no part in that.
+    """
     checked = validate_bronze(spark, common.bronze_path(data_dir), scratch_folder(spark, "check") / "comments")
     return checked.select("id", "label", "label_ok", "text_ok", "accepted", "fecha")
 
 
 def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment under the training rule, the ad hoc rule, and the training rule with accents folded."""
+    """Each comment under the training rule, the ad hoc rule, and the training rule with accents folded.
+
+    The three side by side show where a request is read differently from a training text, and which letters the
+    training rule throws away.
+    """
     return spread(common.bronze(spark, data_dir)).select(
         "id",
         clean_text("texto").alias("text_clean"),
@@ -51,7 +66,11 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's number of tokens, and the tokens that remain without stop words."""
+    """Each comment's number of tokens, and the tokens that remain without stop words.
+
+    This is what the model sees of a text. ``tokens_kept`` joins them with '|'. A leading space leaves an empty
+    token, which is a feature like any other.
+    """
     comments = spread(common.bronze(spark, data_dir).where("texto IS NOT NULL"))
     tokenized = common.featurizer(spark, data_dir).tokenize(comments, "texto")
     return tokenized.selectExpr(
@@ -60,10 +79,16 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classes in the model's order, with their sizes among the labelled comments."""
+    """The classes in the model's order, with their sizes among the labelled comments.
+
+    The commonest class has ``label_idx`` 0, and wins when two classes score the same.
+    """
     return index_labels(labelled_comments(common.bronze(spark, data_dir)))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each labelled comment in the training set or the holdout, repeatably."""
+    """Put each labelled comment in the training set or the holdout, repeatably.
+
+    A comment trains with a chance of 80%, drawn from its id alone, so it keeps its side as bronze grows.
+    """
     return with_random_split(labelled_comments(common.bronze(spark, data_dir))).select("id", "label", "split")

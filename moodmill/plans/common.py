@@ -13,22 +13,27 @@ from moodmill.sources.models import load_model
 
 
 def bronze_path(data_dir: str) -> str:
+    """The bronze comments' place, for jobs that take a path."""
     return input_path(data_dir, "bronze_comments")
 
 
 def predictions_path(data_dir: str) -> str:
+    """The stored predictions' place, for jobs that take a path."""
     return input_path(data_dir, "predictions")
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All comments ingested so far."""
     return read_input(spark, data_dir, "bronze_comments")
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze comments with a text and a valid hand ``label``."""
     return read_labelled(spark, bronze_path(data_dir))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions."""
     return read_input(spark, data_dir, "predictions")
 
 
@@ -38,14 +43,17 @@ def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded lines of the live feed, repeated deliveries included."""
     return read_input(spark, data_dir, "comment_stream")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """The data folder's stop words of all languages."""
     return read_stop_words(spark, input_path(data_dir, "stop_words"))
 
 
 def featurizer(spark: SparkSession, data_dir: str) -> Featurizer:
+    """The standard text settings with those stop words."""
     return Featurizer(stop_words(spark, data_dir))
 
 

@@ -19,50 +19,85 @@ from moodmill.sources.inputs import read_input
 
 
 def stored_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's accuracy and weighted F1 against the hand labels."""
+    """Each model version's accuracy and weighted F1 against the hand labels.
+
+    Only documents whose id and text are those of a labelled bronze comment can be judged.
+    """
     return accuracy_by_version(documents(spark, data_dir), bronze(spark, data_dir))
 
 
 def stored_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which classes each model version confused."""
+    """Which classes each model version confused.
+
+    One row per version, hand ``label`` and stored ``prediction``. The shares of one label add up to 1.
+    """
     return confusion_by_version(documents(spark, data_dir), bronze(spark, data_dir))
 
 
 def stored_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each model version's probabilities separate each class from the rest, as the exact ROC area."""
+    """How well each model version's probabilities separate each class from the rest, as the exact ROC area.
+
+    One row per version and ``label``, over the documents with a hand label. An ``auc`` of 0.5 is chance, and 1
+    is perfect.
+    """
     return auc_by_version(documents(spark, data_dir), bronze(spark, data_dir))
 
 
 def version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many texts changed class from one model version to the next, labelled or not."""
+    """How many texts changed class from one model version to the next, labelled or not.
+
+    One row per pair of versions. A low ``agreement`` warns that a trend may show an upgrade, not a change of
+    mood.
+    """
     return agreement_by_upgrade(documents(spark, data_dir))
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored confidence beside the real hit rate, per model version and band."""
+    """Stored confidence beside the real hit rate, per model version and band.
+
+    Bands are tenths of confidence. Where ``hit_rate`` lies below ``mean_confidence``, a version was too sure of
+    itself.
+    """
     return confidence_bands(documents(spark, data_dir), bronze(spark, data_dir))
 
 
 def fit_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one number that best corrects each model version's probabilities."""
+    """The one number that best corrects each model version's probabilities.
+
+    Raising probabilities to the power of one over ``temperature``, and rescaling them, gives the least log loss
+    on the hand labels. It changes no prediction. A value above 1 means overconfidence.
+    """
     return fit_temperatures(documents(spark, data_dir), bronze(spark, data_dir))
 
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sure each model version was of each class, as approximate quantiles."""
+    """How sure each model version was of each class, as approximate quantiles.
+
+    Confidences outside 0 to 1 are left out. ``n_docs`` is exact.
+    """
     return confidence_quantiles(documents(spark, data_dir))
 
 
 def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's training metrics and use, and whether it met the F1 target."""
+    """Each model version's training metrics and use, and whether it met the F1 target.
+
+    The latest training run of a version counts. Versions that were never used, or have no record, are listed
+    too.
+    """
     return model_cards(read_input(spark, data_dir, "training_runs"), documents(spark, data_dir))
 
 
 def class_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, how far the mix of predicted classes lies from the mix of training labels."""
+    """Week by week, how far the mix of predicted classes lies from the mix of training labels.
+
+    ``drift`` is the share of a week's documents that would have to change class for the two mixes to agree.
+    """
     return weekly_drift(documents(spark, data_dir), labelled_comments(bronze(spark, data_dir)))
 
 
 def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 100 predictions per class, for checking by hand."""
+    """A repeatable sample of 100 predictions per class, for checking by hand.
+
+    ``weight`` is how many documents each one stands for, so that findings can be scaled up to the store.
+    """
     return sample_per_class(documents(spark, data_dir))

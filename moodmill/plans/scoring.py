@@ -36,21 +36,32 @@ def _model_and_store_copy(spark: SparkSession, data_dir: str) -> tuple[Sentiment
 
 
 def predicted_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model, classify every bronze comment with text, and count the comments in each class."""
+    """Fit the model, classify every bronze comment with text, and count the comments in each class.
+
+    This is the shortest way through the whole classifier, and writes nothing.
+    """
     comments = spread(common.bronze(spark, data_dir).where("texto IS NOT NULL"))
     classes = common.fitted_model(spark, data_dir).score(comments, "texto").groupBy("prediction")
     return classes.agg(F.count("*").alias("n_comments"), F.avg("confidence").alias("mean_confidence"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each ad hoc request with a class, its confidence and all probabilities, storing nothing."""
+    """Answer each ad hoc request with a class, its confidence and all probabilities, storing nothing.
+
+    A request whose body is no JSON object, or whose ``text`` is missing or blank, has the ``status`` 'text
+    required' and no scores.
+    """
     model = common.saved_model(spark, data_dir, scratch_folder(spark, "requests"))
     answers = score_request_bodies(spread(read_input(spark, data_dir, "predict_requests")), model)
     return common.flat(answers, "request_id", "status", "prediction", "confidence", "probabilities")
 
 
 def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the model as an MLlib pipeline, and score bronze with it as another application would."""
+    """Export the model as an MLlib pipeline, and score bronze with it as another application would.
+
+    One row per comment with text. The scores equal those of a backfill, which shows that the export is
+    complete.
+    """
     path = scratch_folder(spark, "export-model") / "pipeline"
     export_pipeline(common.fitted_model(spark, data_dir), path)
     comments = common.bronze(spark, data_dir).where("texto IS NOT NULL").selectExpr("id", "texto AS text")
@@ -59,7 +70,10 @@ def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the predictions table by the scores of all of bronze, and read it back."""
+    """Replace the predictions table by the scores of all of bronze, and read it back.
+
+    One record per comment with text, labelled or not, under its bronze id and time. The rest go to quarantine.
+    """
     work = scratch_folder(spark, "backfill")
     model = common.saved_model(spark, data_dir, work)
     backfill_all(spark, common.bronze_path(data_dir), model, work / "predictions")
@@ -67,14 +81,20 @@ def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and store the bronze comments that have no prediction yet, and list them."""
+    """Score and store the bronze comments that have no prediction yet, and list them.
+
+    A comment counts as scored if some document has both its id and its exact text. No document is changed.
+    """
     model, store_path = _model_and_store_copy(spark, data_dir)
     added = backfill_unscored(spark, common.bronze_path(data_dir), model, store_path)
     return added.select("comment_id", "prediction", "confidence", "ingested_at", "model_version")
 
 
 def backfill_date_range(spark: SparkSession, data_dir: str, days: DayRange = BACKFILL_WEEK) -> DataFrame:
-    """Replace some days of the store by fresh scores, and count the whole store by day, version and class."""
+    """Replace some days of the store by fresh scores, and count the whole store by day, version and class.
+
+    Every document of those days goes, streamed ones too. In the counts, '' stands for a missing value.
+    """
     model, store_path = _model_and_store_copy(spark, data_dir)
     backfill_days(spark, common.bronze_path(data_dir), model, store_path, days)
     stored = read_predictions(spark, store_path).fillna("", ["model_version", "prediction"])
@@ -83,7 +103,11 @@ def backfill_date_range(spark: SparkSession, data_dir: str, days: DayRange = BAC
 
 
 def rescore_model_version(spark: SparkSession, data_dir: str, withdrawn: str = "v0.8.0") -> DataFrame:
-    """Rescore the documents of a withdrawn model version in place, and list the whole store."""
+    """Rescore the documents of a withdrawn model version in place, and list the whole store.
+
+    Ids and times stay, so cursors that clients hold remain valid. Documents without text cannot be rescored and
+    keep their version.
+    """
     model, store_path = _model_and_store_copy(spark, data_dir)
     rescore_version(spark, store_path, withdrawn, model)
     return read_predictions(spark, store_path).select(
@@ -92,7 +116,10 @@ def rescore_model_version(spark: SparkSession, data_dir: str, withdrawn: str = "
 
 
 def candidate_model_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored predictions of each version a newly trained model would change, and into what."""
+    """How many stored predictions of each version a newly trained model would change, and into what.
+
+    This previews a backfill without writing anything. Missing versions and classes are shown as ''.
+    """
     stored = common.spread_documents(spark, data_dir).where("text_original IS NOT NULL").selectExpr(
         "text_original", "coalesce(model_version, '') AS old_version", "coalesce(prediction, '') AS old_class"
     )

@@ -18,43 +18,73 @@ COMPLAINTS = Listing("negativo", REPORT_DAYS)
 
 
 def list_predictions(spark: SparkSession, data_dir: str, listing: Listing = COMPLAINTS) -> DataFrame:
-    """The first page of a listing, and the page that its cursor leads to."""
+    """The first page of a listing, and the page that its cursor leads to.
+
+    Documents are ordered by when they were stored, not by their own time. By default the listing is that of the
+    complaints of March and April 2026, 100 to a page.
+    """
     pages = listing.pages(common.documents(spark, data_dir), 2)
     return common.flat(pages, *pages.columns)
 
 
 def page_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole store cut into pages, with the cursor that fetches each."""
+    """The whole store cut into pages, with the cursor that fetches each.
+
+    One row per page of 100. With these cursors a reporting tool can fetch all pages at once, instead of one
+    after the other.
+    """
     return page_index(common.documents(spark, data_dir))
 
 
 def prediction_stats(spark: SparkSession, data_dir: str, days: DayRange = REPORT_DAYS) -> DataFrame:
-    """The stored predictions of a date range, counted per class and per day."""
+    """The stored predictions of a date range, counted per class and per day.
+
+    ``section`` is 'distribution', whose ``item`` is a class as stored, or 'trend', whose ``item`` is a UTC day.
+    Both end days are included.
+    """
     return range_stats(common.documents(spark, data_dir), days)
 
 
 def answer_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every listing request, each with its own class, date range, limit and cursor."""
+    """Answer every listing request, each with its own class, date range, limit and cursor.
+
+    One row per request and listed document. A request that lists nothing gets a single row, whose ``status``
+    says whether it was 'empty' or 'invalid'.
+    """
     return answer_listings(read_input(spark, data_dir, "query_requests"), common.documents(spark, data_dir))
 
 
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every statistics request with the distribution and trend of its date range."""
+    """Answer every statistics request with the distribution and trend of its date range.
+
+    The rows are those of ``prediction_stats``, per request. An unreadable date gives a single 'invalid' row,
+    and a range without documents none.
+    """
     return answer_stats(read_input(spark, data_dir, "query_requests"), common.documents(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard's distribution, trend and latest predictions, and read them back."""
+    """Write the dashboard's distribution, trend and latest predictions, and read them back.
+
+    All three panels come from one state of the store and are replaced together, so they never disagree.
+    """
     dashboard_path = scratch_folder(spark, "dashboard") / "panels"
     dashboard = refresh_dashboard(spark, common.predictions_path(data_dir), dashboard_path)
     return dashboard.read().select(*dashboard.schema.names)
 
 
 def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily class counts and net sentiment, with a seven-day value and no missing days."""
+    """Daily class counts and net sentiment, with a seven-day value and no missing days.
+
+    Net sentiment runs from -1, if all comments are negative, to 1, if all are positive.
+    """
     return sentiment_trend(common.documents(spark, data_dir))
 
 
 def negative_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days whose share of negative comments jumps above that of the week before."""
+    """Flag the days whose share of negative comments jumps above that of the week before.
+
+    One row per day with documents. ``is_spike`` needs a jump of over three standard errors, so that chance on a
+    quiet day raises no flag.
+    """
     return negative_spikes(common.documents(spark, data_dir))

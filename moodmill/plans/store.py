@@ -19,21 +19,32 @@ from moodmill.streaming.feeds import Replay
 
 
 def append_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting micro-batches to a new store, each document once, and read it back."""
+    """Append the waiting micro-batches to a new store, each document once, and read it back.
+
+    A document is known by its batch and row, so a retried batch adds nothing. Missing fields get defaults and
+    numbers may come as text. Whatever is no JSON object goes to quarantine.
+    """
     store_path = scratch_folder(spark, "append") / "predictions"
     append_batches(read_input(spark, data_dir, "prediction_batches"), store_path)
     return common.flat(PredictionStore(spark, store_path).read(), *BATCH_KEY, *RECORD_FIELDS)
 
 
 def drop_retried_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the store without the copies that retries left, and list each kept document's copies."""
+    """Write the store without the copies that retries left, and list each kept document's copies.
+
+    Copies differ in nothing but their storage id. The first stored stays, and ``n_copies`` includes it.
+    """
     store_path = scratch_folder(spark, "deduplicate") / "predictions"
     kept = drop_copies(spark, store_path, common.predictions_path(data_dir))
     return kept.select("storage_id", "comment_id", "prediction", "ingested_at", "n_copies")
 
 
 def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8) -> DataFrame:
-    """Load the store in separate appends, one per stretch of storage ids, compact it, and summarise each day."""
+    """Load the store in separate appends, one per stretch of storage ids, compact it, and summarise each day.
+
+    The summary, read from the new files, can be checked against the old ones. Documents without a time have the
+    day ''.
+    """
     work = scratch_folder(spark, "compact")
     store, replay = PredictionStore(spark, work / "predictions"), Replay(work, n_appends)
     replay.stage_in_order(common.documents(spark, data_dir), ["storage_id"])
@@ -51,17 +62,28 @@ def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8)
 
 
 def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule of the prediction record that a stored document breaks."""
+    """Each rule of the prediction record that a stored document breaks.
+
+    One row per document and ``problem``: a missing field, an unknown class, a confidence out of range, or
+    probabilities that are incomplete or contradict themselves, the confidence or the class.
+    """
     return find_problems(common.documents(spark, data_dir))
 
 
 def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how many bronze comments have no stored prediction yet, and how many have several."""
+    """Day by day, how many bronze comments have no stored prediction yet, and how many have several.
+
+    Run before a backfill it shows which days need one, and run after it, that none was missed.
+    """
     return coverage_by_day(common.bronze(spark, data_dir), common.documents(spark, data_dir))
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the store by day and class, then merge the waiting micro-batches into those counts."""
+    """Count the store by day and class, then merge the waiting micro-batches into those counts.
+
+    The merge does not read the store again, yet equals a recount. ``n_added`` is the part of ``n_docs`` that it
+    added.
+    """
     counts = DailyCounts(spark, scratch_folder(spark, "counts") / "daily")
     counts.recount(common.documents(spark, data_dir))
     counts.merge(read_input(spark, data_dir, "prediction_batches"))
@@ -69,7 +91,10 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_predictions_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the store as JSON lines in the listing's shape, and read the export back."""
+    """Export the store as JSON lines in the listing's shape, and read the export back.
+
+    Every object has all nine members, with defaults for missing fields. Times are zone-less UTC text.
+    """
     export = export_json(spark, common.predictions_path(data_dir), scratch_folder(spark, "export") / "json")
     columns = ["id", *RECORD_FIELDS]
     columns.insert(columns.index("probabilities"), "n_probabilities")

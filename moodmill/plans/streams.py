@@ -61,18 +61,28 @@ def _score_feed(lines: DataFrame, data_dir: str, file_format: str = "parquet", o
 
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the feed as it arrives, append it to a predictions table, and read that back."""
+    """Classify the feed as it arrives, append it to a predictions table, and read that back.
+
+    A line delivered twice is stored twice, and one without text goes to quarantine. A line without a readable
+    time of its own takes that of its arrival.
+    """
     return common.flat(_score_feed(common.feed_lines(spark, data_dir), data_dir), *RECORD_FIELDS)
 
 
 def stream_score_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the feed as bare lines of text, which get generated keys and the time of scoring."""
+    """Classify the feed as bare lines of text, which get generated keys and the time of scoring.
+
+    ``batch_id`` and ``comment_id`` together identify a record. Empty lines are scored too.
+    """
     stored = _score_feed(common.feed_lines(spark, data_dir).select("value").dropna(), data_dir, file_format="text")
     return stored.select("batch_id", "comment_id", "text_original", "prediction", "confidence")
 
 
 def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify a feed that repeats some lines, storing each line exactly once."""
+    """Classify a feed that repeats some lines, storing each line exactly once.
+
+    Lines are recognised by their id, after any delay and across restarts. Equal texts under other ids all stay.
+    """
     stored = _score_feed(common.feed_lines(spark, data_dir), data_dir, once_per_id=True)
     return stored.select("comment_id", "prediction", "confidence", "ingested_at")
 
@@ -83,7 +93,11 @@ def stream_model_rollover(
     first_trained_on: date = date(2026, 5, 1),
     switched_on: date = date(2026, 5, 5),
 ) -> DataFrame:
-    """Score the feed with an early model, then restart on the same checkpoint with a retrained one."""
+    """Score the feed with an early model, then restart on the same checkpoint with a retrained one.
+
+    The first model knows the comments from before ``first_trained_on``, and scores the lines that arrive before
+    ``switched_on``. Each record names the version that scored it.
+    """
     work = scratch_folder(spark, "rollover")
     comments, featurizer = common.labelled(spark, data_dir), common.featurizer(spark, data_dir)
     known_early = comments.where(utc_day(parse_time("ingested_at")) < first_trained_on)
@@ -101,7 +115,10 @@ def stream_model_rollover(
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill one predictions table by a backfill, extend it by the feed, and count it by origin and class."""
+    """Fill one predictions table by a backfill, extend it by the feed, and count it by origin and class.
+
+    Both use one saved model. Streamed records get greater storage ids, and so are listed first.
+    """
     work = scratch_folder(spark, "backfill-stream")
     model, replay, store_path = common.saved_model(spark, data_dir, work), Replay(work), work / "predictions"
     _, feed = concurrently(
@@ -117,7 +134,10 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live path as two chained streams: one scores the feed into the store, one counts what it stores."""
+    """The live path as two chained streams: one scores the feed into the store, one counts what it stores.
+
+    Returns the sections of ``prediction_stats`` over everything that was scored.
+    """
     work, lines = scratch_folder(spark, "live"), common.feed_lines(spark, data_dir)
     stats, replay, store_path = RunningStats(spark, work / "stats"), Replay(work), work / "predictions"
     model, feed = concurrently(spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines))
@@ -129,7 +149,10 @@ def stream_feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system from nothing: ingest, train, score the feed, and count by day and class."""
+    """Run the whole system from nothing: ingest, train, score the feed, and count by day and class.
+
+    It doubles as a smoke test, failing if nothing was stored or a stored class is unknown.
+    """
     work = scratch_folder(spark, "end-to-end")
     replay = Replay(work, n_instalments=1)
     _, feed, featurizer = concurrently(
@@ -143,7 +166,11 @@ def csv_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append CSV files to a copy of bronze as they arrive, and list the comments that were added."""
+    """Append CSV files to a copy of bronze as they arrive, and list the comments that were added.
+
+    Their ids continue those of bronze without a gap. ``seq`` is a comment's place among the sound records of
+    its file.
+    """
     work = scratch_folder(spark, "watch")
     replay, records = Replay(work), read_input(spark, data_dir, "csv_records")
     scheduled = records.withColumn(INSTALMENT, replay.instalment_of("file_name"))
@@ -159,7 +186,10 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from bronze as a stream, and list the saved model's weights for the buckets each class uses."""
+    """Learn from bronze as a stream, and list the saved model's weights for the buckets each class uses.
+
+    No comment is read twice, yet the weights are those of ``model_weights``, however the stream was divided.
+    """
     work, featurizer = scratch_folder(spark, "learn"), common.featurizer(spark, data_dir)
     comments, models_path = common.bronze(spark, data_dir), work / "models"
     _play(comments, work, lambda feed, run: start_learning(feed, featurizer, models_path, DEFAULT_VERSION, run))
@@ -168,7 +198,10 @@ def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the class distribution and daily trend current as predictions are stored."""
+    """Keep the class distribution and daily trend current as predictions are stored.
+
+    Returns the sections of ``prediction_stats`` over the whole store. No document is too late to count.
+    """
     work = scratch_folder(spark, "stats")
     stats = RunningStats(spark, work / "stats")
     _play(common.documents(spark, data_dir).select("prediction", "ingested_at"), work, stats.start)
@@ -176,7 +209,11 @@ def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each day's class counts once, ten minutes after the day's end."""
+    """Publish each day's class counts once, ten minutes after the day's end.
+
+    A published row never changes, so a report can rely on it. The price is that later documents of that day are
+    left out, and that the newest day has no rows yet.
+    """
     work = scratch_folder(spark, "closed-days")
     days, documents = ClosedDays(spark, work / "days"), common.documents(spark, data_dir)
     _play(documents.select("storage_id", "prediction", "ingested_at"), work, days.start, order="storage_id")
@@ -184,7 +221,11 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a word cloud per class current as predictions are stored."""
+    """Keep a word cloud per class current as predictions are stored.
+
+    It has the words and counts of ``top_content_words``. Every word is counted from the start, so one that
+    rises into the cloud brings its earlier uses.
+    """
     work = scratch_folder(spark, "cloud")
     cloud = LiveWordCloud(spark, work / "words", common.stop_words(spark, data_dir))
     _play(common.documents(spark, data_dir).select("prediction", "text_clean"), work, cloud.start)
@@ -192,7 +233,11 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the lists of the latest 50 predictions current, overall and for each class."""
+    """Keep the lists of the latest 50 predictions current, overall and for each class.
+
+    Latest means the greatest storage id, in whatever order the documents arrive. The overall list is named
+    'all'.
+    """
     work = scratch_folder(spark, "latest")
     latest = LatestPredictions(spark, work / "lists")
     _play(common.documents(spark, data_dir).drop("text_clean", "probabilities"), work, latest.start)
@@ -200,7 +245,11 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed hour by hour: volume, repeats, unusable texts, missing times and late lines."""
+    """Watch the feed hour by hour: volume, repeats, unusable texts, missing times and late lines.
+
+    ``n_rows`` counts deliveries; the other columns count each line once. A line is late if it arrived more than
+    ten minutes after it was written.
+    """
     work = scratch_folder(spark, "health")
     health = IntakeHealth(spark, work / "hours")
     _play(common.feed_lines(spark, data_dir), work, health.start)
@@ -208,7 +257,11 @@ def stream_intake_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the feed and keep an alert for every sliding hour in which most lines are negative."""
+    """Classify the feed and keep an alert for every sliding hour in which most lines are negative.
+
+    Hours start every quarter and need ten lines. A line counts once, at the time it was written, however late
+    it comes.
+    """
     work, lines = scratch_folder(spark, "alerts"), common.feed_lines(spark, data_dir)
     alerts, replay = NegativeAlerts(spark, work / "alerts"), Replay(work)
     model, feed = concurrently(spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines))
@@ -218,7 +271,11 @@ def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_viral_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bursts in which the same text keeps arriving, those still going on included."""
+    """Find the bursts in which the same text keeps arriving, those still going on included.
+
+    A burst has at least five lines and ends with a pause of more than ten minutes. Texts are compared after
+    cleaning.
+    """
     work = scratch_folder(spark, "viral")
     bursts = ViralBursts(spark, work / "bursts")
     _play(common.feed_lines(spark, data_dir), work, bursts.start, order="received_at")

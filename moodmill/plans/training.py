@@ -19,7 +19,10 @@ from moodmill.sources.scratch import scratch_folder
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 80% of the labelled comments, save the model, and report its metrics on the rest."""
+    """Train on 80% of the labelled comments, save the model, and report its metrics on the rest.
+
+    One row, read from the JSON record of the run. ``f1_score`` weights each class by its share of the holdout.
+    """
     work, featurizer = scratch_folder(spark, "train"), common.featurizer(spark, data_dir)
     runs = train_and_evaluate(spark, common.bronze_path(data_dir), work / "models", work / "metrics", featurizer)
     sizes = ["train_rows + test_rows AS labelled_rows", "train_rows", "test_rows"]
@@ -27,7 +30,10 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document frequency and weight of every bucket, over the labelled comments."""
+    """The document frequency and weight of every bucket, over the labelled comments.
+
+    One row per bucket, unused ones included: a word never seen in training gets the greatest weight.
+    """
     featurizer = common.featurizer(spark, data_dir)
     featurized = featurizer.transform(common.labelled(spark, data_dir), "texto")
     counts = TrainingCounts.of(featurized, featurizer.n_buckets)
@@ -36,20 +42,31 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver table and list its features, one row per comment and bucket."""
+    """Build the silver table and list its features, one row per comment and bucket.
+
+    Unlabelled comments get features too. ``tf`` counts the comment's tokens in the bucket, and ``tfidf``
+    weights that count as a model of the labelled comments would.
+    """
     silver_path = scratch_folder(spark, "features") / "silver"
     silver = build_silver(spark, common.bronze_path(data_dir), silver_path, common.featurizer(spark, data_dir))
     return silver.selectExpr("id", "inline(features)")
 
 
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save and reload the model, and export its parameters."""
+    """Fit, save and reload the model, and export its parameters.
+
+    One row per class and bucket. A text's score for a class is ``log_prior`` plus ``idf`` times
+    ``log_likelihood`` for each of its tokens, so any tool that can hash them can apply the model.
+    """
     model = common.saved_model(spark, data_dir, scratch_folder(spark, "weights"))
     return model.parameters(spark).drop("n_terms")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled comment with its split, and each held-out one with its prediction."""
+    """Every labelled comment with its split, and each held-out one with its prediction.
+
+    The rows where ``prediction`` differs from ``label`` are the errors to study. Training rows are not scored.
+    """
     comments = with_random_split(common.labelled(spark, data_dir))
     train, test = comments.where("split = 'train'"), comments.where("split = 'test'")
     scored = fit_model(train, common.featurizer(spark, data_dir)).score(test, "texto")
@@ -58,56 +75,92 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix with precision, recall and F1 per class, on the fixed holdout."""
+    """The confusion matrix with precision, recall and F1 per class, on the fixed holdout.
+
+    One row per true class. Every fifth id is held out, so that reports of different experiments can be
+    compared.
+    """
     models_path, featurizer = scratch_folder(spark, "report") / "models", common.featurizer(spark, data_dir)
     return train_with_class_report(spark, common.bronze_path(data_dir), models_path, featurizer)
 
 
 def holdout_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout metrics apart for comments that repeat a training text and for those that are new."""
+    """Holdout metrics apart for comments that repeat a training text and for those that are new.
+
+    Stock phrases fall on both sides of the split and flatter the model. The row with ``is_novel`` shows what to
+    expect on fresh text.
+    """
     return compare_by_novelty(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each comment, the token that most favours its class over the runner-up."""
+    """For each comment, the token that most favours its class over the runner-up.
+
+    ``evidence`` is what that token adds to the log odds between the two. A comment without tokens has neither.
+    """
     comments = spread(common.bronze(spark, data_dir))
     return explain_texts(comments, common.fitted_model(spark, data_dir), "id", "texto")
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the training vocabulary collides at several hash widths."""
+    """How much of the training vocabulary collides at several hash widths.
+
+    One row per width in bits; the model uses 14. A high ``colliding_share``, the part of all token uses that
+    fall in a shared bucket, calls for a wider model.
+    """
     return count_collisions(vocabulary(common.labelled(spark, data_dir), common.featurizer(spark, data_dir)))
 
 
 def unseen_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how much of the live feed's vocabulary the training data never had."""
+    """Per day, how much of the live feed's vocabulary the training data never had.
+
+    A rising ``unseen_rate`` means that it is time to retrain. Lines count once, on their UTC day of arrival.
+    """
     featurizer = common.featurizer(spark, data_dir)
     lines = common.feed_lines(spark, data_dir).select("line_id", "value", "received_at").distinct()
     return unseen_tokens_per_day(lines, vocabulary(common.labelled(spark, data_dir), featurizer), featurizer)
 
 
 def compare_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes beside logistic regression, on the same features and the fixed holdout."""
+    """Naive Bayes beside logistic regression, on the same features and the fixed holdout.
+
+    One row, with the accuracy and weighted F1 of both, to show what a costlier classifier would gain.
+    """
     return compare_with_regression(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
 
 
 def compare_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What folding accents or keeping stop words would do to the holdout metrics."""
+    """What folding accents or keeping stop words would do to the holdout metrics.
+
+    One row per ``variant``, each trained anew. The standard rule loses accented letters, and with the stop
+    words it loses negations.
+    """
     return compare_featurizers(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
 
 
 def cross_validate_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validation of the classifier's smoothing."""
+    """Five-fold cross-validation of the classifier's smoothing.
+
+    One row per smoothing and fold. ``is_best`` marks the smoothing to train with: that with the best mean F1.
+    """
     return cross_validate(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's comments tested on a model that knows only the weeks before."""
+    """Each week's comments tested on a model that knows only the weeks before.
+
+    One row per UTC week after the first, showing how weekly retraining would have done. Comments without a
+    readable time take no part.
+    """
     return backtest_by_week(common.labelled(spark, data_dir), common.featurizer(spark, data_dir))
 
 
 def self_train_on_feed(spark: SparkSession, data_dir: str, version: str = "v1.1.0") -> DataFrame:
-    """Refit the model on its own confident predictions for the feed, and save the last as a new version."""
+    """Refit the model on its own confident predictions for the feed, and save the last as a new version.
+
+    One row per model and class, with the lines put in that class and those of them that reached a confidence of
+    0.9. Model 0 knows only the hand labels; three refits follow.
+    """
     lines = common.feed_lines(spark, data_dir).select("line_id", "value").distinct()
     comments, featurizer = common.labelled(spark, data_dir), common.featurizer(spark, data_dir)
     model, report = self_train(comments, lines, featurizer, version)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.times import matches_whole
+from moodmill.sources.files import EVERY_FILE
 
 # The header of a comment file: the comment's text, then its hand label.
 HEADER = "texto,etiqueta"
@@ -21,7 +22,7 @@ _OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "columnNameOfCorruptRecord": "raw",
-    "recursiveFileLookup": True,
+    **EVERY_FILE,
 }
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 # A field after which the reader is surely outside quotes, even if it has stray ones.

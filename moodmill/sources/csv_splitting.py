@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.partitioning import lookup_join
 from moodmill.sources.csv_files import HEADER, file_name, leaves_quote_open, read_comment_files, write_parts
+from moodmill.sources.files import EVERY_FILE
 from moodmill.sources.scratch import materialized, scratch_folder
 
 MAX_WHOLE_FILE_BYTES = 2**30
@@ -70,7 +71,7 @@ def read_comment_files_in_parallel(spark: SparkSession, path: str) -> DataFrame:
     records = read_comment_files(spark, path)
     if records.where(F.col("file_size") > MAX_WHOLE_FILE_BYTES).isEmpty():
         return records
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.options(**EVERY_FILE).text(path, lineSep="\n")
     of_large_files = lines.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",

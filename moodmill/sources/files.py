@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 # Some file systems let a rename overwrite, so threads of one application take turns to check and rename.
 _RENAME_LOCK = threading.Lock()
 
+# Reader options that take in every file under a folder. By default a stream would skip, without a warning,
+# a file that arrives with a modification time more than a week before the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take names relative to it."""

@@ -164,8 +164,11 @@ class Table:
         """Put rows in the place of a state that was read earlier, and return how many.
 
         Rows that another job has appended since are kept. If ``expected_rows`` is given, the new files are
-        read back, and take over only if they hold that many.
+        read back, and take over only if they hold that many. A table that micro-batches update in this way
+        belongs to one stream, since another would add the same input to it again.
         """
+        if batch and self._manifest().last_batches.keys() - {batch.stream_id}:
+            raise RuntimeError(f"{self._root.path} is kept by a stream with another checkpoint")
         written = self._write(rows)
         if expected_rows is not None and (found := self._scan(written.folders).count()) != expected_rows:
             raise RuntimeError(f"{self._root.path} is unchanged: wrote {found} rows, not {expected_rows}")
@@ -264,8 +267,8 @@ class Table:
                 current.last_batches | ({batch.stream_id: batch.number} if batch else {}),
             )
             if self._root.publish_text(updated.file_name, json.dumps(asdict(updated))):
-                self._made.add(updated.file_name)
                 self._retire([current.file_name, *dropped])
+                self._made = {updated.file_name, *self._made.intersection(updated.folders)}
                 return True
             if not self._root.exists(updated.file_name):
                 raise OSError(f"could not publish {self._root / updated.file_name}")

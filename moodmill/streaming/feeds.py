@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.operators.partitioning import spread
-from moodmill.sources.files import Folder
+from moodmill.sources.files import EVERY_FILE, Folder
 from moodmill.streaming.runner import StreamRun
 
 INSTALMENT = "instalment"
@@ -30,7 +30,7 @@ def read_feed(
     if address.scheme == "socket":
         return spark.readStream.load(format="socket", host=address.hostname, port=address.port, **options)
     declared = "value string" if file_format == "text" else schema
-    return spark.readStream.load(source, file_format, declared, recursiveFileLookup=True, **options)
+    return spark.readStream.load(source, file_format, declared, **{**EVERY_FILE, **options})
 
 
 class Replay:

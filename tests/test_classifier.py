@@ -21,6 +21,7 @@ from moodmill.plans import common
 from moodmill.schemas import BRONZE_COMMENTS
 from moodmill.sources.inputs import read_stop_words
 from moodmill.sources.models import load_model, save_model
+from moodmill.sources.table import Table
 from tests import brute_force
 from tests.support import TRAINING_COMMENTS, frame, records, tuples, write_parquet
 
@@ -107,13 +108,15 @@ def test_versions_are_saved_side_by_side_and_replaced_singly(spark, path, model)
         load_model(spark, path("models"), "../v2")
 
 
-def test_each_training_run_adds_a_json_record(spark, path):
+def test_each_training_run_adds_a_json_record_and_sets_unusable_comments_aside(spark, path):
     bronze_path = write_parquet(path("bronze"), BRONZE_COMMENTS, TRAINING_COMMENTS)
     for fraction in (0.5, 1.0):
         train_and_evaluate(spark, bronze_path, path("models"), path("metrics"), Featurizer(), train_fraction=fraction)
     runs = [json.loads(file.read_text()) for file in Path(path("metrics")).glob("write-*/*.json")]
     members = {"model_version", "f1_score", "accuracy", "trained_at", "train_rows", "test_rows"}
     assert [(set(run), run["train_rows"] + run["test_rows"]) for run in runs] == [(members, 6)] * 2
+    set_aside = Table(spark, path("models/v1.0.0/model_quarantine/bronze"), BRONZE_COMMENTS)
+    assert sorted(tuples(set_aside.read())) == TRAINING_COMMENTS[6:]
 
 
 def test_f1_is_weighted_by_true_labels(spark):

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from moodmill.cli import main
+from moodmill.plans.catalog import all_queries
 from moodmill.schemas import BRONZE_COMMENTS, COMMENT_STREAM, DATED_COMMENTS, PREDICTION_BATCHES, PREDICTIONS
 from moodmill.sources.bronze import read_bronze
 from moodmill.streaming.dashboards import LiveWordCloud
@@ -120,6 +121,12 @@ def test_failures_exit_non_zero_with_a_reason(run, command_line, complaint):
     assert complaint in run(command_line, exit_code=1)
 
 
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert all_queries().keys() <= set(capsys.readouterr().out.splitlines())
+
+
 def test_a_ready_made_query_is_written_as_parquet(spark, run, path, data_dir):
     run(f"query label_index --data {data_dir} --output @result")
     assert spark.read.parquet(path("result")).count() == 3

@@ -1,3 +1,4 @@
+import re
 import sys
 import unicodedata
 from datetime import date, timedelta
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.draws import random_fraction, random_time
 from moodmill.functions.labels import hand_label
 from moodmill.functions.loose_json import as_number, as_number_map, as_whole_number, is_json_object
+from moodmill.functions.storage_ids import fresh_storage_id
 from moodmill.functions.text import (
     clean_ad_hoc_text,
     clean_text,
@@ -132,3 +134,9 @@ def test_drawn_times_fill_their_span_with_whole_seconds(spark):
     times = column(spark.range(500).select(random_time("id", until, 90, 42).alias("time")), "time")
     assert until - timedelta(90) <= min(times) and max(times) <= until
     assert max(times) - min(times) >= timedelta(80) and not any(time.microsecond for time in times)
+
+
+def test_simultaneous_writes_get_different_ids_and_a_later_write_greater_ones(spark):
+    first, second, later = (column(spark.range(100), fresh_storage_id(1.8e9 + delay)) for delay in (0, 0, 0.01))
+    assert len({*first, *second}) == 200 and max(first + second) < min(later)
+    assert all(re.fullmatch("[0-9a-f]{24}", storage_id) for storage_id in first)

@@ -39,9 +39,16 @@ def test_the_vocabulary_cleans_each_text_once(spark, data_dir, model, plan_of):
 
 def test_a_page_is_a_top_k_with_all_filters_in_the_scan(spark, data_dir, plan_of):
     plan = plan_of(Listing("negativo", MARCH, cursor="f" * 24).page(common.documents(spark, data_dir)))
-    [pushed] = re.findall("PushedFilters: .*", plan)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
-    assert all(test in pushed for test in ("EqualTo(prediction", "LessThan(storage_id", "OrEqual(ingested_at"))
+    scans = re.findall("PushedFilters: .*", plan)
+    for test in ("EqualTo(prediction", "LessThan(storage_id", "OrEqual(ingested_at"):
+        assert [test in pushed for pushed in scans] == [True, True]
+
+
+def test_a_page_reads_texts_only_from_where_its_ids_begin(spark, data_dir, plan_of):
+    plan = plan_of(Listing().page(common.documents(spark, data_dir)))
+    [pushed] = re.findall("PushedFilters: (.*)\nReadSchema: .*text_original", plan)
+    assert "GreaterThanOrEqual(storage_id" in pushed
 
 
 def test_statistics_read_two_columns_of_only_their_days(spark, path, plan_of):

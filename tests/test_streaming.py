@@ -1,6 +1,7 @@
 """Streaming jobs across stops, restarts, and crashes on either side of a write."""
 
 import logging
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
@@ -130,6 +131,17 @@ def test_watching_resumes_without_reloading_a_file_or_reusing_an_id(spark, path,
     assert bronze == list(enumerate(["old", "first", "second", "third"], 40))
 
 
+def test_files_that_were_written_long_before_they_arrive_are_not_skipped(spark, path, scorer, store):
+    for number, modified_at in enumerate([NOON, NOON - timedelta(days=400)]):
+        write_csv(path("raw"), f"{number}.csv", ["a parcel,neutral"])
+        write_parquet(path("inbox"), COMMENT_STREAM, [line(number)])
+        for file in (f"raw/{number}.csv", f"inbox/{number}.parquet"):
+            os.utime(path(file), (modified_at.timestamp(),) * 2)
+        start_csv_ingest(spark, path("raw"), path("bronze"), StreamRun.catch_up(path("watching"))).awaitTermination()
+        scorer(read_feed(spark, path("inbox")), StreamRun.catch_up(path("scoring"))).awaitTermination()
+    assert (read_bronze(spark, path("bronze")).count(), store.read().count()) == (2, 2)
+
+
 def test_the_whole_system_can_be_run_again(spark, path):
     write_csv(path("raw"), "a.csv", ["great,positivo", "awful,negativo"])
     feed = read_feed(spark, write_parquet(path("inbox"), COMMENT_STREAM, [line(1), line(2), line(3, "awful")]))

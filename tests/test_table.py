@@ -65,6 +65,13 @@ def test_each_stream_adds_each_of_its_batches_once(table, rows):
     assert numbers(table.read()) == [0, 2, 3]
 
 
+def test_running_totals_cannot_be_continued_from_another_checkpoint(table, rows):
+    table.swap(table.state(), rows((1, "a")), batch=Batch("first", 0))
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.swap(table.state(), rows((2, "a")), batch=Batch("second", 0))
+    assert numbers(table.read()) == [1]
+
+
 def test_a_half_written_batch_is_never_read_but_written_again(spark, path, rows):
     write_parquet(path("table/write-batch-feed-0-0"), "n long", [(7,)])
     table = Table(spark, path("table"), "n long")
