@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
 from moodmill.functions.draws import DEFAULT_SEED
+from moodmill.functions.labels import LABELS
 from moodmill.jobs import answers, backfill, ingest, maintenance, reporting, training
 from moodmill.jobs.end_to_end import run_end_to_end
 from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel
 from moodmill.operators.comments import TRAIN_FRACTION
-from moodmill.operators.features import Featurizer
+from moodmill.operators.features import N_BUCKETS, Featurizer
 from moodmill.operators.filters import DayRange
 from moodmill.operators.listing import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Listing
 from moodmill.operators.words import CLOUD_SIZE
@@ -80,7 +81,7 @@ _ARGUMENTS = {
     "--horizon": {"type": _hours, "metavar": "HOURS", "help": "how long line ids are remembered (default: for ever)"},
     "--once-per-id": _switch("store a line once even if the feed repeats it"),
     "--single-line": _switch("no field holds a line break, so large files can be split among tasks"),
-    "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "fixes the random draws (default: %(default)s)"},
     "--now": {"type": datetime.fromisoformat, "help": "the end of the ingestion times' span (default: now)"},
     "--days-back": {"type": int, "default": ingest.DAYS_BACK, "help": "the length of that span"},
     "--strict": _switch("fail on an unknown label"),
@@ -88,23 +89,26 @@ _ARGUMENTS = {
     "--withdrawn": {"required": True, "metavar": "VERSION", "help": "the version whose documents are rescored"},
     "--stop-words": {"metavar": "PATH", "help": "a stop-word table (default: Spark's English and Spanish lists)"},
     "--fold-accents": _switch("keep the base letter of accented letters"),
-    "--smoothing": {"type": float, "default": 1.0},
-    "--train-fraction": {"type": float, "default": TRAIN_FRACTION},
+    "--buckets": {"type": int, "default": N_BUCKETS, "help": "how many hash buckets (default: %(default)s)"},
+    "--labels": {"nargs": "+", "type": str.lower, "default": LABELS, "help": "the classes to learn"},
+    "--smoothing": {"type": float, "default": 1.0, "help": "what is added to every count (default: %(default)s)"},
+    "--train-fraction": {"type": float, "default": TRAIN_FRACTION, "help": "the rest is held out for testing"},
     "--from": {"dest": "first_day", "metavar": "YYYY-MM-DD", "help": "the first UTC day"},
     "--to": {"dest": "last_day", "metavar": "YYYY-MM-DD", "help": "the last UTC day, included"},
     "--sentiment": {"help": "list only this predicted class"},
     "--limit": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": f"the page size, at most {MAX_PAGE_SIZE}"},
     "--cursor": {"help": "the next_cursor of the page before"},
     "--words": {"type": int, "default": CLOUD_SIZE, "help": "how many words (default: %(default)s)"},
-    "predicted_class": {},
+    "predicted_class": {"help": "the class whose words are counted"},
     "table": {"help": "the path of any table that a job wrote"},
-    "text": {"nargs": "+"},
-    "panel": {"choices": ("stats", "closed-days", "words", "latest")},
+    "text": {"nargs": "+", "help": "a text to score"},
+    "panel": {"choices": ("stats", "closed-days", "words", "latest"), "help": "the table to keep"},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of those described below"},
 }
 
 _MODEL = ("--models", "--version")
-_TEXT_RULES = ("--stop-words", "--fold-accents")
+_TEXT_RULES = ("--stop-words", "--fold-accents", "--buckets")
+_TRAINING = ("--labels", "--smoothing", "--train-fraction", "--seed")
 _DAYS = ("--from", "--to")
 _RUN = ("--checkpoint", "--interval", "--catch-up")
 _FEED = ("--source", "--format", "--max-bytes")
@@ -126,7 +130,7 @@ def _model(spark: SparkSession, args: Namespace) -> SentimentModel:
 
 
 def _featurizer(spark: SparkSession, args: Namespace) -> Featurizer:
-    return Featurizer(read_stop_words(spark, args.stop_words), folds_accents=args.fold_accents)
+    return Featurizer(read_stop_words(spark, args.stop_words), args.buckets, args.fold_accents)
 
 
 def _days(args: Namespace) -> DayRange:
@@ -185,10 +189,10 @@ def _features(spark, args):
     return {"comments": training.build_silver(spark, args.bronze, args.output, _featurizer(spark, args)).count()}
 
 
-@_command("train", "--bronze", "--metrics", *_MODEL, *_TEXT_RULES, "--smoothing", "--train-fraction", "--seed")
+@_command("train", "--bronze", "--metrics", *_MODEL, *_TEXT_RULES, *_TRAINING)
 def _train(spark, args):
     """Train, evaluate and save a model version."""
-    settings = {name: getattr(args, name) for name in ("version", "smoothing", "train_fraction", "seed")}
+    settings = {name: getattr(args, name) for name in ("version", "labels", "smoothing", "train_fraction", "seed")}
     featurizer = _featurizer(spark, args)
     runs = training.train_and_evaluate(spark, args.bronze, args.models, args.metrics, featurizer, **settings)
     return runs.orderBy("trained_at", ascending=False).first().asDict()

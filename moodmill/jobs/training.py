@@ -1,13 +1,14 @@
 """Jobs that turn bronze comments into features and saved models."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.concurrency import concurrently
 from moodmill.functions.draws import DEFAULT_SEED
-from moodmill.functions.labels import hand_label
+from moodmill.functions.labels import LABELS, hand_label
 from moodmill.functions.times import iso_text
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel, fit_model
@@ -49,6 +50,7 @@ def train_and_evaluate(
     smoothing: float = 1.0,
     train_fraction: float = TRAIN_FRACTION,
     seed: int = DEFAULT_SEED,
+    labels: Sequence[str] = LABELS,
 ) -> DataFrame:
     """Fit a model on a random part of bronze, save it, and record its results on the rest.
 
@@ -56,8 +58,8 @@ def train_and_evaluate(
     quarantined beside the model. Returns the history of training runs.
     """
     bronze = read_bronze(spark, bronze_path)
-    comments = with_random_split(spread(labelled_comments(bronze)), train_fraction, seed)
-    unusable = unusable_comments(bronze)
+    comments = with_random_split(spread(labelled_comments(bronze, labels)), train_fraction, seed)
+    unusable = unusable_comments(bronze, labels)
     quarantine = quarantine_for(unusable, f"{version_folder(models_path, version)}/model", "bronze")
     model, n_unusable = concurrently(
         spark,
@@ -75,7 +77,7 @@ def train_and_evaluate(
         "train_rows": F.lit(model.counts.total_rows),
     }
     history = metrics_table(spark, metrics_path)
-    history.append(accuracy_and_f1(holdout).withColumns(run))
+    history.append(accuracy_and_f1(holdout, labels=labels).withColumns(run))
     logger.info("Trained model %s on %d comments and set %d aside", version, model.counts.total_rows, n_unusable)
     return history.read()
 

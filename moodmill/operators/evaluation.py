@@ -12,31 +12,34 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def _rows_where(condition: str, copies: str = "1") -> Column:
-    return F.expr(f"coalesce(sum({copies}) FILTER (WHERE {condition}), 0)")
+def _rows_where(condition: Column, copies: str = "1") -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.expr(copies))))
 
 
 class _ClassTally:
     """Aggregates for one class: its ``true`` rows, those ``predicted`` as it, those that are both, and its F1."""
 
     def __init__(self, label: str, copies: str = "1") -> None:
-        self.true = _rows_where(f"label = '{label}'", copies)
-        self.predicted = _rows_where(f"prediction = '{label}'", copies)
-        self.right = _rows_where(f"label = '{label}' AND prediction = label", copies)
+        is_true, is_predicted = F.col("label") == label, F.col("prediction") == label
+        self.true = _rows_where(is_true, copies)
+        self.predicted = _rows_where(is_predicted, copies)
+        self.right = _rows_where(is_true & is_predicted, copies)
         self.f1 = _ratio(2 * self.right, self.true + self.predicted)
 
 
-def accuracy_and_f1(outcomes: DataFrame, by: Sequence[str] = (), copies: str = "1") -> DataFrame:
+def accuracy_and_f1(
+    outcomes: DataFrame, by: Sequence[str] = (), copies: str = "1", labels: Sequence[str] = LABELS
+) -> DataFrame:
     """``test_rows``, ``accuracy`` and ``f1_score`` for each group, from a single aggregation.
 
     F1 is weighted by each class's share of the true labels. A prediction that is no class is simply wrong.
     ``copies`` names a column that says how many equal rows each row stands for.
     """
-    classes = [_ClassTally(label, copies) for label in LABELS]
-    n_rows = _rows_where("true", copies)
+    classes = [_ClassTally(label, copies) for label in labels]
+    n_rows = _rows_where(F.lit(True), copies)
     return outcomes.groupBy(*by).agg(
         n_rows.alias("test_rows"),
-        F.try_divide(_rows_where("prediction = label", copies), n_rows).alias("accuracy"),
+        F.try_divide(_rows_where(F.expr("prediction = label"), copies), n_rows).alias("accuracy"),
         F.try_divide(sum(tally.true * tally.f1 for tally in classes), n_rows).alias("f1_score"),
     )
 
@@ -45,11 +48,11 @@ def class_report(outcomes: DataFrame) -> DataFrame:
     """For every class, its row of the confusion matrix, precision, recall and F1; undefined ratios are 0."""
 
     def report_row(label: str) -> Column:
-        tally = _ClassTally(label)
+        tally, is_true = _ClassTally(label), F.col("label") == label
         return F.struct(
             F.lit(label).alias("label"),
             tally.true.alias("n_test"),
-            *(_rows_where(f"label = '{label}' AND prediction = '{other}'").alias(f"as_{other}") for other in LABELS),
+            *(F.count_if(is_true & (F.col("prediction") == other)).alias(f"as_{other}") for other in LABELS),
             _ratio(tally.right, tally.predicted).alias("class_precision"),
             _ratio(tally.right, tally.true).alias("class_recall"),
             tally.f1.alias("class_f1"),
@@ -65,8 +68,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str], copies: str = "1") -> DataFram
     scores higher, ties counting half. No pair is formed and no group is sorted in one task: wins are counted
     by running totals within ranges of scores, and then between the ranges.
     """
+    is_member = F.col("is_member")
     scores = scored.groupBy(*by, "score").agg(
-        _rows_where("is_member", copies).alias("n_members"), _rows_where("NOT is_member", copies).alias("n_others")
+        _rows_where(is_member, copies).alias("n_members"), _rows_where(~is_member, copies).alias("n_others")
     )
     ranged = scores.repartitionByRange(*by, "score").withColumn("range", F.spark_partition_id())
     members, others = F.col("n_members").cast("double"), F.col("n_others")

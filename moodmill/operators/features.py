@@ -19,6 +19,8 @@ from moodmill.functions.text import (
 )
 
 N_BUCKETS = 2**14
+# Every task gets a copy of the model, which at this width takes 8 MB per class.
+MAX_BUCKETS = 2**20
 
 # A bucket that every row uses exactly once, so that the pass that counts terms also counts rows.
 ROW_BUCKET = -1
@@ -53,6 +55,10 @@ class Featurizer:
     n_buckets: int = N_BUCKETS
     folds_accents: bool = False
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.n_buckets <= MAX_BUCKETS:
+            raise ValueError(f"a model has 1 to {MAX_BUCKETS} buckets, got {self.n_buckets}")
+
     def tokenize(self, rows: DataFrame, text: Column | str, *, ad_hoc: bool = False) -> DataFrame:
         """Add ``text_clean``, ``all_tokens`` and ``tokens``, which lacks the stop words.
 

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loading the ICU case tables costs every executor seconds, and the text rule keeps only ASCII anyway.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # A few months of day folders are listed sooner than a job that lists them is scheduled.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams run the same few plans over and over; their generated code should stay compiled.

@@ -7,6 +7,7 @@ from moodmill.cli import main
 from moodmill.plans.catalog import all_queries
 from moodmill.schemas import BRONZE_COMMENTS, COMMENT_STREAM, DATED_COMMENTS, PREDICTION_BATCHES, PREDICTIONS
 from moodmill.sources.bronze import read_bronze
+from moodmill.sources.models import load_model
 from moodmill.streaming.dashboards import LiveWordCloud
 from moodmill.streaming.monitors import IntakeHealth, NegativeAlerts, ViralBursts
 from tests.support import TRAINING_COMMENTS, at, document, tuples, write_csv, write_parquet
@@ -41,6 +42,14 @@ def test_from_csv_files_to_answers(run, path):
     assert [answer["prediction"] for answer in run("predict --models @models GREAT parcel")] == ["positivo", "neutral"]
 
 
+def test_a_model_can_have_other_classes_and_another_width(spark, run, path):
+    comments = [(n, *(("late parcel", "Delivery"), ("wrong invoice", "billing"))[n % 2], None) for n in range(40)]
+    write_parquet(path("bronze"), BRONZE_COMMENTS, comments)
+    trained = run("train --bronze @bronze --models @models --metrics @metrics --labels delivery Billing --buckets 999")
+    assert trained["f1_score"] == 1 and load_model(spark, path("models"), "v1.0.0").featurizer.n_buckets == 999
+    assert run("predict --models @models invoice")[0]["prediction"] == "billing"
+
+
 def test_commands_that_maintain_bronze(run, path):
     write_parquet(path("plain"), BRONZE_COMMENTS, TRAINING_COMMENTS)
     write_parquet(path("dated"), DATED_COMMENTS, [(7, "slow", "negativo", "2026-05-01")])
@@ -112,6 +121,7 @@ def test_commands_that_watch_streams(spark, run, path):
         ("backfill --bronze @none --models @models --store @store", "version v1.0.0 does not exist"),
         ("import-bronze --bronze @bronze", "a path, or options"),
         ("export-model --models @none --pipeline @pipeline", "version v1.0.0 does not exist"),
+        ("features --bronze @none --output @silver --buckets 0", "buckets, got 0"),
         ("compact --store @none", "no predictions table"),
         ("list --store @none --limit 0", "at least 1"),
         ("stats --store @none --from yesterday", "YYYY-MM-DD"),
