@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from moodmill.functions.times import matches_whole
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "_end_of_document"
 _NUMBER = r"\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*"
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether the text is one complete JSON object with nothing after it. Never null."""
-    # Spark stops reading after the first value. Put before a second array element, all the text must parse.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<unused:string>>", _STRICT_SYNTAX)
-    return F.coalesce(matches_whole(text, r"(?s)\s*+\{.*\}\s*+") & (F.size(pair) == 2), F.lit(False))
+def json_object(text: Column | str, names: Iterable[str]) -> Column:
+    """A struct of the named members, or null unless the text is one complete JSON object and nothing else.
 
-
-def json_members(text: Column | str, names: Iterable[str]) -> Column:
-    """A struct of the named members as strings. Other values come as their JSON text, null as null."""
-    return F.from_json(text, ", ".join(f"{name} string" for name in names), _STRICT_SYNTAX)
+    The members are strings. Other values come as their JSON text, and null or missing ones as null.
+    """
+    schema = ", ".join(f"{name}: string" for name in (*names, _END_MARK))
+    # Spark ignores whatever follows a JSON value. To reach a mark behind the text, it has to parse all of it.
+    marked = F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": true}}]'))
+    parsed = F.from_json(marked, f"array<struct<{schema}>>", _STRICT_SYNTAX)
+    # Unlike a condition, a filter parses the text only once.
+    complete = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK].isNotNull())
+    return F.get(F.flatten(complete), 0)
 
 
 def as_number(text: Column) -> Column:

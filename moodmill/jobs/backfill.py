@@ -61,7 +61,8 @@ def backfill_unscored(
     before = store.state()
     # Streamed documents share a few ids and texts; taking each pair once leaves the join no hot key.
     scored_before = before.rows.select(*COMMENT_KEY).distinct()
-    unscored = bronze_as_comments(read_bronze(spark, bronze_path)).join(scored_before, COMMENT_KEY, "left_anti")
+    comments = spread(bronze_as_comments(read_bronze(spark, bronze_path)))
+    unscored = comments.join(scored_before, COMMENT_KEY, "left_anti")
     logger.info("Backfilled %d comments that had no prediction", store.append(score_comments(unscored, model)))
     return store.added_since(before)
 

@@ -66,11 +66,8 @@ def train_and_evaluate(
         lambda: fit_model(comments.where("split = 'train'"), featurizer, version, smoothing),
         lambda: quarantine.replace(unusable),
     )
-    holdout, _ = concurrently(
-        spark,
-        lambda: model.score(comments.where("split = 'test'"), "texto"),
-        lambda: save_model(spark, model, models_path),
-    )
+    save_model(spark, model, models_path)
+    holdout = model.score(comments.where("split = 'test'"), "texto")
     run = {
         "model_version": F.lit(version),
         "trained_at": iso_text(F.current_timestamp()),

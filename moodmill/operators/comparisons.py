@@ -79,10 +79,9 @@ def compare_with_regression(
         F.lit("lr"), "label", F.get(labels, F.col("prediction").cast("int"))
     )
     side_by_side = [
-        f"max({metric}) FILTER (WHERE model = '{model}') AS {model}_{name}"
+        F.max(F.when(F.col("model") == model, F.col(metric))).alias(f"{model}_{name}")
         for model in ("nb", "lr")
         for metric, name in (("accuracy", "accuracy"), ("f1_score", "f1"))
     ]
-    return accuracy_and_f1(by_bayes.union(by_regression), ["model"]).selectExpr(
-        f"{train_rows}L AS train_rows", "coalesce(max(test_rows), 0) AS test_rows", *side_by_side
-    )
+    sizes = [F.lit(train_rows).cast("long").alias("train_rows"), F.zeroifnull(F.max("test_rows")).alias("test_rows")]
+    return accuracy_and_f1(by_bayes.union(by_regression), ["model"]).select(*sizes, *side_by_side)

@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED, random_fraction
@@ -19,10 +19,6 @@ DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 
 
-def _latest_first() -> Column:
-    return F.desc("storage_id")
-
-
 @dataclass(frozen=True)
 class Listing:
     """One page to fetch. An empty class or cursor is no filter, and a limit over the maximum is lowered."""
@@ -45,14 +41,14 @@ class Listing:
         if self.cursor:
             matches = matches.where(F.col("storage_id") < self.cursor.lower())
         # The ids alone say where the listing ends. Texts are then read only from the row groups that reach there.
-        last_id = matches.orderBy(_latest_first()).limit(n).agg(F.min("storage_id")).scalar()
-        return matches.where(F.col("storage_id") >= last_id).orderBy(_latest_first()).limit(n)
+        last_id = matches.orderBy(F.desc("storage_id")).limit(n).agg(F.min("storage_id")).scalar()
+        return matches.where(F.col("storage_id") >= last_id).orderBy(F.desc("storage_id")).limit(n)
 
     def pages(self, documents: DataFrame, n_pages: int) -> DataFrame:
         """This page and those that its cursor leads on to, numbered by ``page_no``, for the price of one."""
         size = min(self.limit, MAX_PAGE_SIZE)
-        items = self._latest(documents, n_pages * size)
-        placed = items.withColumn("place", F.row_number().over(Window.orderBy(_latest_first())) - 1).selectExpr(
+        place = F.row_number().over(Window.orderBy(F.desc("storage_id"))) - 1
+        placed = self._latest(documents, n_pages * size).withColumn("place", place).selectExpr(
             f"CAST(place DIV {size} + 1 AS int) AS page_no", f"place % {size} + 1 AS pos", "storage_id", *RECORD_FIELDS
         )
         return with_defaults(placed).withColumn("next_cursor", F.min("storage_id").over(Window.partitionBy("page_no")))
@@ -66,7 +62,7 @@ def page_index(documents: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Data
     """The pages of the unfiltered listing with their cursors, so that they can be fetched in parallel."""
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"a page holds 1 to {MAX_PAGE_SIZE} documents, got {page_size}")
-    ids, _ = with_position(documents.select("storage_id"), [_latest_first()])
+    ids, _ = with_position(documents.select("storage_id"), [F.desc("storage_id")])
     paged = ids.withColumn("page_no", F.expr(f"position DIV {page_size} + 1"))
     pages = paged.groupBy("page_no").agg(
         F.count("*").cast("int").alias("n_docs"),

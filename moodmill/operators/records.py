@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.loose_json import (
-    as_number,
-    as_number_map,
-    as_whole_number,
-    is_json_object,
-    json_members,
-)
+from moodmill.functions.loose_json import as_number, as_number_map, as_whole_number, json_object
 from moodmill.functions.text import strip_space
 from moodmill.functions.times import iso_text, parse_time
 from moodmill.operators.classifier import SentimentModel
@@ -82,14 +76,15 @@ def score_texts(rows: DataFrame, model: SentimentModel, text: str = "text") -> D
 
 def score_request_bodies(requests: DataFrame, model: SentimentModel) -> DataFrame:
     """Score the member ``text`` of each request's JSON ``body``; an unreadable body has no text."""
-    text = F.when(is_json_object("body"), json_members("body", ["text"])["text"])
+    text = json_object("body", ["text"])["text"]
     return score_texts(requests.withColumn("text", text).drop("body"), model).drop("text")
 
 
 def parse_documents(batches: DataFrame) -> DataFrame:
     """Replace each ``doc_json`` by a typed record, unless it is ``malformed``: no JSON object, and kept."""
-    read = {"malformed": ~is_json_object("doc_json"), "members": json_members("doc_json", RECORD_FIELDS)}
-    members = batches.withColumns(read).select("*", "members.*").drop("members")
+    members = batches.withColumn("document", json_object("doc_json", RECORD_FIELDS)).selectExpr(
+        *batches.columns, "document IS NULL AS malformed", *(f"document.{name}" for name in RECORD_FIELDS)
+    )
     typed = {
         "comment_id": as_whole_number(F.col("comment_id")),
         "confidence": as_number(F.col("confidence")),

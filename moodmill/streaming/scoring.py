@@ -28,7 +28,7 @@ def _not_yet_stored(comments: DataFrame, store: PredictionStore) -> DataFrame:
     days, first_id, last_id = comments.agg(*extent).first()
     streamed = store.read(days).where("batch_id IS NOT NULL AND row_no IS NULL")
     stored_ids = streamed.where(F.col("comment_id").between(first_id, last_id)).select("comment_id")
-    return comments.distinct().join(stored_ids, "comment_id", "left_anti")
+    return comments.dropDuplicates(["comment_id"]).join(stored_ids, "comment_id", "left_anti")
 
 
 def start_scoring(

@@ -26,8 +26,11 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that is deliberately not in UTC, so that any reliance on its time zone shows."""
-    session = build_session("local[*]", {**TEST_SETTINGS, "spark.sql.session.timeZone": "America/New_York"})
+    """A session that is deliberately not in UTC, so that any reliance on its time zone shows.
+
+    Tasks get a second attempt, as on a cluster.
+    """
+    session = build_session("local[*,2]", {**TEST_SETTINGS, "spark.sql.session.timeZone": "America/New_York"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     yield session

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import random_fraction, random_time
 from moodmill.functions.labels import hand_label
-from moodmill.functions.loose_json import as_number, as_number_map, as_whole_number, is_json_object
+from moodmill.functions.loose_json import as_number, as_number_map, as_whole_number, json_object
 from moodmill.functions.storage_ids import fresh_storage_id
 from moodmill.functions.text import (
     clean_ad_hoc_text,
@@ -108,8 +108,10 @@ def test_times_survive_formatting(check):
 def test_only_one_whole_object_is_a_json_object(check):
     # The broken documents are made up for the test.
     broken = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": \'b\'}']
+    broken += ["7", '""', '"a"', "true", "[]", "{},{}]}"]
     sound = ["{}", ' {"a": {"b": [1, "}"]}}\n', '{"a": 1, "a": 2}']
-    check(is_json_object, dict.fromkeys(sound, True) | dict.fromkeys(broken, False))
+    expected = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
+    check(lambda text: json_object(text, ["a"]).isNotNull(), expected)
 
 
 def test_numbers_are_read_from_text_strictly(check):

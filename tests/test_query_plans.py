@@ -7,12 +7,13 @@ import pytest
 
 from moodmill.operators.filters import DayRange
 from moodmill.operators.listing import Listing
-from moodmill.operators.records import bronze_as_comments, score_comments
+from moodmill.operators.records import bronze_as_comments, parse_documents, score_comments, score_request_bodies
 from moodmill.operators.stats import range_stats
 from moodmill.operators.vocabulary import vocabulary
 from moodmill.operators.words import word_cloud
 from moodmill.plans import common
 from moodmill.schemas import PREDICTIONS
+from moodmill.sources.inputs import read_input
 from moodmill.sources.store import PredictionStore
 from tests.support import at, document, frame
 
@@ -37,6 +38,12 @@ def test_the_vocabulary_cleans_each_text_once(spark, data_dir, model, plan_of):
     assert plan_of(vocabulary(common.bronze(spark, data_dir), model.featurizer)).count("lower(") == 1
 
 
+def test_json_is_parsed_once(spark, data_dir, model, plan_of):
+    documents = parse_documents(read_input(spark, data_dir, "prediction_batches"))
+    answers = score_request_bodies(read_input(spark, data_dir, "predict_requests"), model)
+    assert [plan_of(rows).count("from_json(ArrayType") for rows in (documents, answers)] == [1, 1]
+
+
 def test_a_page_is_a_top_k_with_all_filters_in_the_scan(spark, data_dir, plan_of):
     plan = plan_of(Listing("negativo", MARCH, cursor="f" * 24).page(common.documents(spark, data_dir)))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
