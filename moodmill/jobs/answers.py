@@ -30,9 +30,11 @@ def statistics(spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS)
     }
 
 
-def class_words(spark: SparkSession, store_path: str, sentiment: str, n: int = CLOUD_SIZE) -> list[dict]:
+def class_words(
+    spark: SparkSession, store_path: str, sentiment: str, n: int = CLOUD_SIZE, days: DayRange = ALL_DAYS
+) -> list[dict]:
     """The ``n`` most used words of one predicted class with their counts, commonest first."""
-    cloud = word_cloud(read_predictions(spark, store_path), [sentiment], n)
+    cloud = word_cloud(days.select(read_predictions(spark, store_path)), [sentiment], n)
     return [{"word": row.word, "count": row.n_uses} for row in cloud.collect()]
 
 

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from moodmill.concurrency import concurrently
 from moodmill.jobs.quarantine import quarantine_new
+from moodmill.operators.filters import ALL_DAYS, DayRange
 from moodmill.operators.records import first_copies, parse_documents
 from moodmill.sources.scratch import materialize
-from moodmill.sources.store import PredictionStore, existing_store, read_predictions
+from moodmill.sources.store import PredictionStore, existing_store
 
 logger = logging.getLogger(__name__)
 
 BATCH_KEY = ["batch_id", "row_no"]
 
+# A day's folder of this size is read efficiently as it is, and is never compacted again.
+SETTLED_BYTES = 256 * 2**20
+
 
 def import_predictions(documents: DataFrame, store_path: str) -> int:
     """Replace the store by documents from elsewhere, keeping their storage ids."""
@@ -45,30 +49,35 @@ def append_batches(batches: DataFrame, store_path: str) -> int:
     return n_added
 
 
-def drop_copies(spark: SparkSession, store_path: str, source_path: str | None = None) -> DataFrame:
-    """Keep only the first stored of equal documents, and return those with their ``n_copies``.
+def import_without_copies(documents: DataFrame, store_path: str) -> DataFrame:
+    """Replace the store by the first stored of equal documents, and return those with their ``n_copies``."""
+    kept = materialize(first_copies(documents))
+    logger.info("Kept %d documents", import_predictions(kept, store_path))
+    return kept
+
 
-    The store is cleaned in place, or replaced by the cleaned documents of ``source_path`` if that is given.
+def drop_copies(spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Like ``import_without_copies``, but in place.
+
+    Copies share their time, so cleaning some days needs no other day's files.
     """
-    store = PredictionStore(spark, store_path) if source_path else existing_store(spark, store_path)
-    state = store.state()
-    kept = materialize(first_copies(read_predictions(spark, source_path) if source_path else state.rows))
+    store = existing_store(spark, store_path)
+    state = store.state(None if days == ALL_DAYS else days.days())
+    kept = materialize(first_copies(state.rows))
     logger.info("Kept %d documents", store.swap(state, kept))
     return kept
 
 
-def compact(spark: SparkSession, store_path: str) -> int:
-    """Merge the files of every day that appends have scattered; return the documents moved.
+def compact(spark: SparkSession, store_path: str, settled_bytes: int = SETTLED_BYTES) -> int:
+    """Merge the small files that appends have left in each day; return the documents moved.
 
-    Days that are already in one piece are left alone, so the cost follows what arrived since the last
-    compaction. The new files take over only once their rows have been counted, and a stream may go on
-    appending meanwhile.
+    Large folders are left alone, so a late document does not cause its whole day to be rewritten. The new
+    files take over only once their rows have been counted, and a stream may go on appending meanwhile.
     """
     store = existing_store(spark, store_path)
-    scattered_days = store.scattered_partitions()
-    if not scattered_days:
+    fragments = store.fragments(settled_bytes)
+    if not fragments.folders:
         return 0
-    state = store.state(scattered_days)
-    n_moved = store.swap(state, state.rows, expected_rows=state.rows.count())
-    logger.info("Compacted %d documents on %d days", n_moved, len(scattered_days))
+    n_moved = store.swap(fragments, fragments.rows, expected_rows=fragments.rows.count())
+    logger.info("Compacted %d documents from %d folders", n_moved, len(fragments.folders))
     return n_moved

@@ -110,5 +110,8 @@ def first_copies(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct("storage_id", *other_columns)).alias("first")
     # The grouping sorts, and a hash as its first key settles nearly every comparison without reading the texts.
     sort_key = F.xxhash64("comment_id", "text_original", "confidence", "ingested_at")
-    groups = documents.groupBy(sort_key, *RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))
-    return groups.selectExpr("first.*", *RECORD_FIELDS, "n_copies")
+    # Grouping by a map would turn its null values into arbitrary numbers, so its sorted entries stand in.
+    comparable = documents.withColumn("probabilities", F.sort_array(F.map_entries("probabilities")))
+    groups = comparable.groupBy(sort_key, *RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))
+    kept = groups.selectExpr("first.*", *RECORD_FIELDS, "n_copies")
+    return kept.withColumn("probabilities", F.map_from_entries("probabilities"))

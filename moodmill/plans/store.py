@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.concurrency import concurrently
 from moodmill.functions.times import day_text
-from moodmill.jobs.maintenance import BATCH_KEY, append_batches, compact, drop_copies
+from moodmill.jobs.maintenance import BATCH_KEY, append_batches, compact, import_without_copies
 from moodmill.jobs.reporting import DailyCounts, export_json
 from moodmill.operators.audits import coverage_by_day, find_problems
 from moodmill.plans import common
@@ -35,7 +35,7 @@ def drop_retried_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies differ in nothing but their storage id. The first stored stays, and ``n_copies`` includes it.
     """
     store_path = scratch_folder(spark, "deduplicate") / "predictions"
-    kept = drop_copies(spark, store_path, common.predictions_path(data_dir))
+    kept = import_without_copies(common.documents(spark, data_dir), store_path)
     return kept.select("storage_id", "comment_id", "prediction", "ingested_at", "n_copies")
 
 

@@ -53,6 +53,10 @@ class Folder:
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under an entry."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def create(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._locate(subfolder))
 

@@ -117,12 +117,6 @@ class Table:
         partitions = {f"{write}/{part}" for write in in_use - current for part in self._root.names(write)}
         return [self._root / name for name in whole + sorted(partitions - current)]
 
-    def scattered_partitions(self) -> set[str | None]:
-        """The partition values, as text, whose files come from several writes or from a micro-batch's tasks."""
-        folders = self._manifest().folders
-        shared = {value for value, n_writes in Counter(map(_partition_of, folders)).items() if n_writes > 1}
-        return shared | {_partition_of(name) for name in folders if name.startswith(_BATCH_PREFIX)}
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, or those with the given partition values; none before the first write."""
         return self.state(partitions).rows
@@ -140,6 +134,15 @@ class Table:
         folders = self._current_folders(partitions)
         return State(self._scan(folders), folders)
 
+    def fragments(self, settled_bytes: int) -> State:
+        """The rows in files that are worth merging: those of micro-batches, and of small folders in one partition."""
+        folders = self._manifest().folders
+        streamed = {name for name in folders if name.startswith(_BATCH_PREFIX)}
+        small = [name for name in folders if name in streamed or self._root.size(name) < settled_bytes]
+        per_partition = Counter(map(_partition_of, small))
+        chosen = [name for name in small if name in streamed or per_partition[_partition_of(name)] > 1]
+        return State(self._scan(chosen), chosen)
+
     def added_since(self, earlier: State) -> DataFrame:
         """The rows that the table has gained since a state of all of it."""
         return self._scan(sorted(set(self._manifest().folders).difference(earlier.folders)))

@@ -142,7 +142,8 @@ def _csv_records():
     records = ["texto,etiqueta", '"two\nlines, ""quoted""",positivo', "", " ", '""', ",", "no label", "a\\,neutral"]
     records += ['"cut off', "still read,NEGATIVO", 'mid"quote,neutral', '"a"b,neutral', "a,b,", "a,b,c,d"]
     records += ["texto,etiqueta", '"x","neu']
-    return [(name, n, record) for name in ("a b+%.csv", "_Z.csv") for n, record in enumerate(records)]
+    names = ("a b+%.csv", "_Z.csv", "reseñas 😡.csv", "may/10:30 [1]{a,b}*.csv")
+    return [(name, n, record) for name in names for n, record in enumerate(records)]
 
 
 def _dated():

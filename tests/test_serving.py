@@ -73,6 +73,7 @@ def test_statistics_include_both_end_days_in_order(spark, store_path):
 
 def test_tied_words_are_listed_alphabetically(spark, store_path):
     assert class_words(spark, store_path, "negativo", 2) == [{"word": "c", "count": 2}, {"word": "a", "count": 1}]
+    assert class_words(spark, store_path, "negativo", 1, MARCH) == [{"word": "a", "count": 1}]
 
 
 @pytest.mark.parametrize("page_size", [1, 3, 4])

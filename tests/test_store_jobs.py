@@ -96,6 +96,20 @@ def test_dropping_copies_keeps_the_first_with_all_its_columns(spark, path, store
     assert contents(store) == before
 
 
+def test_a_null_probability_is_no_copy_of_zero_and_stays_null(spark, path):
+    stored = [document(n, probabilities={"neutral": value}) for n, value in enumerate([None, 0.0, None])]
+    PredictionStore(spark, path("store")).append(frame(spark, PREDICTIONS, stored))
+    kept = drop_copies(spark, path("store")).orderBy("storage_id")
+    assert tuples(kept, "probabilities", "n_copies") == [({"neutral": None}, 2), ({"neutral": 0.0}, 1)]
+
+
+def test_dropping_the_copies_of_some_days_leaves_the_others_alone(spark, path, store):
+    store.append(frame(spark, PREDICTIONS, [{**row, "storage_id": None} for row in STORED]))
+    untouched = {folder for folder in store.folders() if "2026-04-01" not in folder}
+    assert column(drop_copies(spark, path("store"), DayRange(date(2026, 4, 1), date(2026, 4, 2))), "n_copies") == [2]
+    assert untouched < set(store.folders()) and len(contents(store)) == 2 * len(STORED) - 1
+
+
 def test_compaction_merges_scattered_days_and_survives_a_stop(spark, path, store, monkeypatch):
     for number in (10, 20):
         store.append(frame(spark, PREDICTIONS, [document(number), document(number + 1, ingested_at=at("2026-04-01"))]))
@@ -110,6 +124,16 @@ def test_compaction_merges_scattered_days_and_survives_a_stop(spark, path, store
     assert compact(spark, path("store")) == 0
 
 
+def test_late_documents_do_not_cause_a_large_day_to_be_rewritten(spark, path):
+    store = PredictionStore(spark, path("store"))
+    store.append(spark.range(20_000).toDF("comment_id"))
+    [large] = store.folders()
+    for number in (1, 2):
+        store.append(frame(spark, PREDICTIONS, [document(number)]))
+    assert compact(spark, path("store"), settled_bytes=50_000) == 2
+    assert large in store.folders() and len(store.folders()) == 2 and store.read().count() == 20_002
+
+
 def delivered(spark, *batch_ids):
     """Micro-batches of one sound document and one that is cut off, made up for the test."""
     sound = json.dumps({"prediction": "neutral", "ingested_at": "2026-04-01T10:00:00"})
