@@ -1,6 +1,7 @@
 WITH
 plain AS (SELECT id, texto AS text FROM bronze_comments),
-folded AS (SELECT id, strip_accents(texto) AS text FROM bronze_comments),
+-- strip_accents stops at a NUL character, which cleaning deletes anyway.
+folded AS (SELECT id, strip_accents(replace(texto, chr(0), '')) AS text FROM bronze_comments),
 -- include cleaned rows=plain
 -- include cleaned rows=folded
 stripped AS (

@@ -2,7 +2,8 @@ WITH
 -- include bronze
 train AS (SELECT * FROM labelled WHERE id % 5 != 0),
 test AS (SELECT * FROM labelled WHERE id % 5 = 0),
-folded AS (SELECT id, strip_accents(text) AS text FROM labelled),
+-- strip_accents stops at a NUL character, which cleaning deletes anyway.
+folded AS (SELECT id, strip_accents(replace(text, chr(0), '')) AS text FROM labelled),
 whole AS (SELECT id, text FROM labelled),
 no_words AS (SELECT * FROM stop_words WHERE false),
 -- include terms rows=labelled

@@ -17,7 +17,7 @@ TEXTS = [
     "Pésimo año",
     " good   ",
     "tab\tand\x0bvertical\x0c\r\nbreaks  ",
-    "İstanbul K ſ ß ǅ",
+    "İstan\0bul K ſ ß ǅ",
     'say "hi", back\\slash',
     "@Brand_1 #brand_1 @brand_1 a@b ##x @",
     "very very very bad bad",
