@@ -7,6 +7,7 @@ from moodmill.operators import numbering, partitioning
 from moodmill.operators.evaluation import roc_auc
 from moodmill.operators.numbering import number_runs, with_position
 from moodmill.operators.partitioning import lookup_join, spread, top_per_group
+from moodmill.sources.store import PredictionStore
 from tests.support import assert_same_rows, column, tuples
 
 
@@ -37,6 +38,15 @@ def test_a_small_lookup_is_broadcast(shuffling_spark, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+def test_a_busy_day_is_written_by_many_tasks_and_a_quiet_one_by_few(spark, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 20_000)
+    time = "timestamp_seconds(if(id % 1000 = 0, 86400, 0)) AS ingested_at"
+    store = PredictionStore(session, path("store"))
+    store.append(session.range(0, 80_000, 1, 8).selectExpr("id AS comment_id", time))
+    assert [len(store.read([day]).inputFiles()) for day in ("1970-01-01", "1970-01-02")] == [8, 1]
+
+
 def test_only_a_scan_with_few_partitions_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(0, 100, 1, cores)
