@@ -94,7 +94,9 @@ def text_statistics(text: Column, stop_words: Sequence[str] | None = None) -> Co
     """
     if stop_words is None:
         stop_words = [word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
-    spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
+    # Written as SQL, since ``Column.isin`` would cost several calls to the JVM for every word.
+    spellings = sorted({"", *stop_words, *map(str.capitalize, stop_words)})
+    is_stop_word = F.expr("word -> word IN (" + ", ".join(f"string(x'{w.encode().hex()}')" for w in spellings) + ")")
 
     def statistics(words: Column, lines: Column) -> Column:
         return F.struct(
@@ -103,7 +105,7 @@ def text_statistics(text: Column, stop_words: Sequence[str] | None = None) -> Co
             count_matches(text, SYMBOL).alias("n_symbols"),
             count_matches(text, r"\p{Lu}").alias("n_capitals"),
             count_matches(text, r"[^\p{L}\p{M}\s]").alias("n_other_chars"),
-            _count(words, lambda word: word.isin(spellings)).alias("n_stop_words"),
+            F.size(F.call_function("filter", words, is_stop_word)).cast("long").alias("n_stop_words"),
             _repeated_words(words).alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
