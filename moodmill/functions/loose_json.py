@@ -12,6 +12,11 @@ _END_MARK = "_end_of_document"
 _NUMBER = r"\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*"
 
 
+def _seal(text: Column | str) -> Column:
+    """A value that the text cannot forge, since it would have to contain its own digest."""
+    return F.md5(text)
+
+
 def json_object(text: Column | str, names: Iterable[str]) -> Column:
     """A struct of the named members, or null unless the text is one complete JSON object and nothing else.
 
@@ -19,10 +24,10 @@ def json_object(text: Column | str, names: Iterable[str]) -> Column:
     """
     schema = ", ".join(f"{name}: string" for name in (*names, _END_MARK))
     # Spark ignores whatever follows a JSON value. To reach a mark behind the text, it has to parse all of it.
-    marked = F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": true}}]'))
+    marked = F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": "'), _seal(text), F.lit('"}]'))
     parsed = F.from_json(marked, f"array<struct<{schema}>>", _STRICT_SYNTAX)
     # Unlike a condition, a filter parses the text only once.
-    complete = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK].isNotNull())
+    complete = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK] == _seal(text))
     return F.get(F.flatten(complete), 0)
 
 

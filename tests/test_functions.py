@@ -108,7 +108,7 @@ def test_times_survive_formatting(check):
 def test_only_one_whole_object_is_a_json_object(check):
     # The broken documents are made up for the test.
     broken = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": \'b\'}']
-    broken += ["7", '""', '"a"', "true", "[]", "{},{}]}"]
+    broken += ["7", '""', '"a"', "true", "[]", "{},{}]}", '{},{"_end_of_document":1}', '{},{"_end_of_document":1}]']
     sound = ["{}", ' {"a": {"b": [1, "}"]}}\n', '{"a": 1, "a": 2}']
     expected = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
     check(lambda text: json_object(text, ["a"]).isNotNull(), expected)
