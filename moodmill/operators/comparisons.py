@@ -11,6 +11,7 @@ from moodmill.concurrency import concurrently
 from moodmill.functions.labels import LABELS
 from moodmill.operators.classifier import SentimentModel, fit_model
 from moodmill.operators.comments import fixed_holdout
+from moodmill.operators.convergence import ITERATION_GUARD, report_iterations
 from moodmill.operators.evaluation import accuracy_and_f1
 from moodmill.operators.features import Featurizer, TrainingCounts, with_tfidf
 from moodmill.sources.scratch import materialize
@@ -49,9 +50,7 @@ def compare_by_novelty(labelled: DataFrame, featurizer: Featurizer) -> DataFrame
     return accuracy_and_f1(marked, ["is_novel"], "count")
 
 
-def compare_with_regression(
-    labelled: DataFrame, featurizer: Featurizer, penalty: float = 30.0, max_iterations: int = 20
-) -> DataFrame:
+def compare_with_regression(labelled: DataFrame, featurizer: Featurizer, penalty: float = 30.0) -> DataFrame:
     """One row with the holdout metrics of naive Bayes (``nb_``) and logistic regression (``lr_``).
 
     Both are fitted on the same rows and TF-IDF features. The L2 ``penalty`` is set against the total loss,
@@ -70,9 +69,10 @@ def compare_with_regression(
         labelCol="label_idx",
         regParam=penalty / train_rows,
         standardization=False,
-        maxIter=max_iterations,
+        maxIter=ITERATION_GUARD,
         tol=1e-4,
     ).fit(with_tfidf(train, idf).select("features", label_idx))
+    report_iterations("Logistic regression", regression.summary.totalIterations)
 
     by_bayes = bayes.classify(test).selectExpr("'nb' AS model", "label", "prediction")
     by_regression = regression.transform(with_tfidf(test, idf)).select(

@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, against brute-force Python and their error bounds."""
 
+import logging
 import math
 import re
 from bisect import bisect_left, bisect_right
@@ -121,13 +122,15 @@ def test_backtest_equals_weekly_fits(spark, data_dir, labelled, stop_words):
     assert_same_rows(tuples(training.weekly_backtest(spark, data_dir)), expected)
 
 
-def test_regression_keeps_up_with_naive_bayes(spark, data_dir, labelled, stop_words):
+def test_regression_keeps_up_with_naive_bayes(spark, data_dir, labelled, stop_words, caplog):
+    caplog.set_level(logging.INFO, "moodmill")
     sides = grouped(labelled, lambda row: row["id"] % 5 == 0)
     train, test = sides[False], sides[True]
     [row] = tuples(training.compare_logistic_regression(spark, data_dir))
     metrics = brute_force.Classifier(train, stop_words).evaluate(test)
     assert row[:4] == pytest.approx((len(train), len(test), *metrics))
     assert all(found >= wanted - 0.03 - 1 / math.sqrt(len(test)) for found, wanted in zip(row[4:], metrics))
+    assert any(message.startswith("Logistic regression converged") for message in caplog.messages)
 
 
 def test_bare_lines_are_all_scored_under_unique_keys(spark, data_dir, tables, labelled, stop_words):
@@ -222,9 +225,24 @@ def test_temperature_minimises_the_loss(spark, data_dir, tables, labelled):
         assert 0.5 <= temperature <= 20 and all(log_loss(rows, other) >= after - 1e-13 for other in neighbours)
 
 
-def test_every_complaint_gets_one_theme(spark, data_dir, classified):
+def test_complaints_fall_into_distinct_and_coherent_themes(spark, data_dir, classified, caplog):
+    caplog.set_level(logging.INFO, "moodmill")
     texts = {row["storage_id"]: row["text_clean"] for row in classified if row["prediction"] == "negativo"}
     themed = records(wording.complaint_topics(spark, data_dir))
     assert sorted(row["storage_id"] for row in themed) == sorted(texts)
     assert len({(texts[row["storage_id"]], row["theme"]) for row in themed}) == len(set(texts.values()))
     assert all(row["typical_words"] for row in themed if row["theme"] >= 0)
+    assert any(message.startswith("K-means converged") for message in caplog.messages)
+
+    members = defaultdict(list)
+    for row in themed:
+        if row["theme"] >= 0:
+            members[tuple(row["typical_words"].split(", "))].append(texts[row["storage_id"]].split(" "))
+    sizes, typical = list(map(len, members.values())), [word for words in members for word in words]
+    assert len(sizes) >= 15 and max(sizes) < 0.3 * len(themed) and sum(sizes) > 0.7 * len(themed)
+    assert len(set(typical)) == len(typical)
+    # With themes dealt at random, a theme's leading word would be as rare within it as among all complaints.
+    within = sum(words[0] in text for words, group in members.items() for text in group) / sum(sizes)
+    everywhere = [text for group in members.values() for text in group]
+    by_chance = sum(len(group) * (words[0] in text) for words, group in members.items() for text in everywhere)
+    assert within > 0.7 and within > 5 * by_chance / sum(sizes) ** 2
