@@ -1,6 +1,6 @@
 """The arguments that commands choose from, each declared once."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.functions.labels import LABELS
@@ -9,6 +9,8 @@ from moodmill.operators.classifier import DEFAULT_VERSION
 from moodmill.operators.comments import TRAIN_FRACTION
 from moodmill.operators.features import N_BUCKETS
 from moodmill.operators.listing import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
+from moodmill.operators.routing import REQUIRED_SHARE
+from moodmill.operators.versions import F1_TARGET
 from moodmill.operators.words import CLOUD_SIZE
 from moodmill.plans.catalog import all_queries
 from moodmill.streaming.runner import DEFAULT_INTERVAL
@@ -35,7 +37,7 @@ ARGUMENTS = {
     "--raw": _path("CSV files of labelled comments"),
     "--bronze": _path("the bronze table"),
     "--models": _path("the folder of model versions"),
-    "--metrics": _path("the table of training runs"),
+    "--metrics": _path("the JSON file for the run's metrics; for retrain, a folder with one for each version"),
     "--store": _path("the predictions table"),
     "--pipeline": _path("a saved MLlib pipeline"),
     "--input": {"dest": "location", "metavar": "PATH", "help": "the files to read"},
@@ -53,13 +55,18 @@ ARGUMENTS = {
     "--max-bytes": {"metavar": "N", "help": "the most input per micro-batch"},
     "--horizon": {"type": _hours, "metavar": "HOURS", "help": "how long line ids are remembered (default: for ever)"},
     "--once-per-id": _switch("store a line once even if the feed repeats it"),
-    "--single-line": _switch("no field holds a line break, so large files can be split among tasks"),
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "fixes the random draws (default: %(default)s)"},
     "--now": {"type": datetime.fromisoformat, "help": "the end of the ingestion times' span (default: now)"},
     "--days-back": {"type": int, "default": DAYS_BACK, "help": "the length of that span"},
     "--strict": _switch("fail on an unknown label"),
-    "--version": {"default": DEFAULT_VERSION, "help": "the model version (default: %(default)s)"},
-    "--withdrawn": {"required": True, "metavar": "VERSION", "help": "the version whose documents are rescored"},
+    "--version": {"help": f"the model version (default: the one in service, or {DEFAULT_VERSION} for a new one)"},
+    "--candidate": {"required": True, "metavar": "VERSION", "help": "the version to put in service"},
+    "--f1-target": {"type": float, "default": F1_TARGET, "help": "the least F1 to release (default: %(default)s)"},
+    "--share": {"type": float, "default": REQUIRED_SHARE, "help": "how often accepted predictions must be right"},
+    "--archive": _path("the table of archived predictions"),
+    "--with-archive": {"metavar": "PATH", "help": "an archive whose documents count too"},
+    "--before": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD", "help": "the first day kept"},
+    "--withdrawn": {"required": True, "metavar": "VERSION", "help": "the version that is no longer trusted"},
     "--stop-words": {"metavar": "PATH", "help": "a stop-word table (default: Spark's English and Spanish lists)"},
     "--fold-accents": _switch("keep the base letter of accented letters"),
     "--buckets": {"type": int, "default": N_BUCKETS, "help": "how many hash buckets (default: %(default)s)"},
@@ -73,7 +80,6 @@ ARGUMENTS = {
     "--cursor": {"help": "the next_cursor of the page before"},
     "--words": {"type": int, "default": CLOUD_SIZE, "help": "how many words (default: %(default)s)"},
     "predicted_class": {"help": "the class whose words are counted"},
-    "table": {"help": "the path of any table that a job wrote"},
     "text": {"nargs": "+", "help": "a text to score"},
     "panel": {"choices": ("stats", "closed-days", "words", "latest"), "help": "the table to keep"},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of those described below"},

@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
 from moodmill.cli.arguments import DAYS, FEED, INPUT, MODEL, RUN, TEXT_RULES, TRAINING
-from moodmill.jobs import answers, backfill, ingest, maintenance, reporting, training
+from moodmill.jobs import answers, archive, backfill, ingest, maintenance, reporting, training
 from moodmill.jobs.end_to_end import run_end_to_end
-from moodmill.operators.classifier import SentimentModel
+from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel
 from moodmill.operators.features import Featurizer
 from moodmill.operators.filters import DayRange
 from moodmill.operators.listing import Listing
 from moodmill.plans.catalog import all_queries
 from moodmill.sources.connectors import Connector
 from moodmill.sources.inputs import read_stop_words
-from moodmill.sources.models import load_model, save_model
+from moodmill.sources.models import load_model, release, save_model
 from moodmill.sources.pipelines import export_pipeline, import_pipeline
-from moodmill.sources.store import PredictionStore, read_predictions
-from moodmill.sources.table import Table
+from moodmill.sources.store import existing_store, read_predictions
 from moodmill.streaming import dashboards, monitors
 from moodmill.streaming.feeds import read_feed
+from moodmill.streaming.following import follow_store
 from moodmill.streaming.ingest import start_csv_ingest
 from moodmill.streaming.learning import start_learning
-from moodmill.streaming.runner import StreamRun
+from moodmill.streaming.runner import StreamRun, await_counting_late
 from moodmill.streaming.scoring import start_scoring
 
 Handler = Callable[[SparkSession, Namespace], object]
@@ -60,22 +60,29 @@ def _connector(args: Namespace) -> Connector:
     return Connector(args.location, args.using, dict(args.option or ()))
 
 
+def _new_version(args: Namespace) -> str:
+    return args.version or DEFAULT_VERSION
+
+
+def _limits(args: Namespace) -> dict[str, str]:
+    return {"maxBytesPerTrigger": args.max_bytes} if args.max_bytes else {}
+
+
 def _feed(spark: SparkSession, args: Namespace, schema: str = schemas.COMMENT_STREAM) -> DataFrame:
-    limits = {"maxBytesPerTrigger": args.max_bytes} if args.max_bytes else {}
-    return read_feed(spark, args.source, args.format, schema, **limits)
+    return read_feed(spark, args.source, args.format, schema, **_limits(args))
 
 
-@_command("ingest", "--raw", "--bronze", "--seed", "--now", "--days-back", "--single-line")
+@_command("ingest", "--raw", "--bronze", "--seed", "--now", "--days-back")
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Replace bronze by the comments of CSV files."""
-    settings = {"now": args.now, "days_back": args.days_back, "multi_line": not args.single_line}
+    settings = {"now": args.now, "days_back": args.days_back}
     return {"comments": ingest.ingest_csv(spark, args.raw, args.bronze, args.seed, **settings)}
 
 
-@_command("watch", "--raw", "--bronze", "--single-line", *RUN)
+@_command("watch", "--raw", "--bronze", "--max-bytes", *RUN)
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append CSV files to bronze as they arrive."""
-    start_csv_ingest(spark, args.raw, args.bronze, _run(args), multi_line=not args.single_line).awaitTermination()
+    start_csv_ingest(spark, args.raw, args.bronze, _run(args), **_limits(args)).awaitTermination()
 
 
 @_command("import-bronze", *INPUT, "--bronze")
@@ -107,23 +114,36 @@ def _features(spark: SparkSession, args: Namespace) -> dict:
 @_command("train", "--bronze", "--metrics", *MODEL, *TEXT_RULES, *TRAINING)
 def _train(spark: SparkSession, args: Namespace) -> dict:
     """Train, evaluate and save a model version."""
-    settings = {name: getattr(args, name) for name in ("version", "labels", "smoothing", "train_fraction", "seed")}
-    featurizer = _featurizer(spark, args)
-    runs = training.train_and_evaluate(spark, args.bronze, args.models, args.metrics, featurizer, **settings)
-    return runs.orderBy("trained_at", ascending=False).first().asDict()
+    settings = {name: getattr(args, name) for name in ("labels", "smoothing", "train_fraction", "seed")}
+    paths, featurizer = (args.bronze, args.models, args.metrics), _featurizer(spark, args)
+    record = training.train_and_evaluate(spark, *paths, featurizer, version=_new_version(args), **settings)
+    return record.first().asDict()
+
+
+@_command("retrain", "--bronze", "--metrics", "--models", "--candidate", "--f1-target")
+def _retrain(spark: SparkSession, args: Namespace) -> list[dict]:
+    """Train a candidate, and put it in service if it does at least as well as the current model."""
+    records = training.retrain(spark, args.bronze, args.models, args.metrics, args.candidate, args.f1_target)
+    return [record.asDict() for record in records.collect()]
+
+
+@_command("release", "--models", "--candidate")
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Put a saved version in service without a test, for example to go back to it."""
+    release(spark, args.models, args.candidate)
 
 
 @_command("learn", *FEED, *MODEL, *TEXT_RULES, *RUN)
 def _learn(spark: SparkSession, args: Namespace) -> None:
     """Keep a model version current as labelled comments arrive."""
     comments = _feed(spark, args, schemas.BRONZE_COMMENTS)
-    start_learning(comments, _featurizer(spark, args), args.models, args.version, _run(args)).awaitTermination()
+    start_learning(comments, _featurizer(spark, args), args.models, _new_version(args), _run(args)).awaitTermination()
 
 
 @_command("import-model", "--pipeline", *MODEL)
 def _import_model(spark: SparkSession, args: Namespace) -> dict:
     """Save a fitted MLlib pipeline as a model version."""
-    model = import_pipeline(args.pipeline, args.version)
+    model = import_pipeline(args.pipeline, _new_version(args))
     save_model(spark, model, args.models)
     return {"labels": model.labels, "train_rows": model.counts.total_rows}
 
@@ -179,9 +199,10 @@ def _health(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("viral", *FEED, "--output", *RUN)
-def _viral(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of the bursts in which one text keeps arriving."""
-    monitors.ViralBursts(spark, args.output).start(_feed(spark, args), _run(args)).awaitTermination()
+def _viral(spark: SparkSession, args: Namespace) -> dict:
+    """Keep a table of the bursts in which one text keeps arriving, and report the lines that came too late."""
+    query = monitors.ViralBursts(spark, args.output).start(_feed(spark, args), _run(args))
+    return {"too_late": await_counting_late(query)}
 
 
 @_command("alerts", *FEED, *MODEL, "--output", "--horizon", *RUN)
@@ -191,17 +212,18 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     alerts.start(_feed(spark, args), _run(args), _model(spark, args)).awaitTermination()
 
 
-@_command("follow", "panel", "--store", "--output", "--stop-words", *RUN)
+@_command("follow", "panel", "--store", "--output", "--stop-words", "--max-bytes", *RUN)
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a dashboard table current from the predictions that are streamed into the store."""
+    """Keep a dashboard table equal to the store, whichever jobs change that."""
     panels = {
         "stats": dashboards.RunningStats,
         "closed-days": dashboards.ClosedDays,
         "latest": dashboards.LatestPredictions,
         "words": lambda *place: dashboards.LiveWordCloud(*place, read_stop_words(spark, args.stop_words)),
     }
-    documents = PredictionStore(spark, args.store).follow()
-    panels[args.panel](spark, args.output).start(documents, _run(args)).awaitTermination()
+    if args.panel == "closed-days" and args.max_bytes:
+        raise ValueError("closed-days must see all stored days in one batch, or it would close them too early")
+    follow_store(existing_store(spark, args.store), panels[args.panel](spark, args.output), _run(args), **_limits(args))
 
 
 @_command("import-predictions", *INPUT, "--id-column", "--store")
@@ -231,11 +253,23 @@ def _compact(spark: SparkSession, args: Namespace) -> dict:
     return {"moved": maintenance.compact(spark, args.store)}
 
 
-@_command("folders", "table")
-def _folders(spark: SparkSession, args: Namespace) -> dict:
-    """Print the folders with a table's current rows, and those that a retention job may remove."""
-    table = Table(spark, args.table, "struct<>")
-    return {"current": table.folders(), "unused": table.unused_folders()}
+@_command("withdraw", "--store", "--withdrawn")
+def _withdraw(spark: SparkSession, args: Namespace) -> dict:
+    """Remove the documents of a model version from the store."""
+    return {"removed": maintenance.withdraw_version(spark, args.store, args.withdrawn)}
+
+
+@_command("archive", "--store", "--archive", "--before")
+def _archive(spark: SparkSession, args: Namespace) -> dict:
+    """Move the documents of old days to an archive."""
+    return {"archived": archive.archive_before(spark, args.store, args.archive, args.before)}
+
+
+@_command("review", "--store", "--bronze", "--output", "--share")
+def _review(spark: SparkSession, args: Namespace) -> dict:
+    """Queue the predictions that are not confident enough to be accepted unseen."""
+    routed = reporting.queue_for_review(spark, args.store, args.bronze, args.output, args.share)
+    return dict(routed.groupBy("route").count().collect())
 
 
 @_command("list", "--store", "--sentiment", *DAYS, "--limit", "--cursor")
@@ -244,10 +278,10 @@ def _list(spark: SparkSession, args: Namespace) -> dict:
     return answers.list_page(spark, args.store, Listing(args.sentiment, _days(args), args.limit, args.cursor))
 
 
-@_command("stats", "--store", *DAYS)
+@_command("stats", "--store", "--with-archive", *DAYS)
 def _stats(spark: SparkSession, args: Namespace) -> dict:
     """Print the class distribution and the daily trend."""
-    return answers.statistics(spark, args.store, _days(args))
+    return answers.statistics(spark, args.store, _days(args), args.with_archive)
 
 
 @_command("top-words", "predicted_class", "--store", "--words", *DAYS)
@@ -270,9 +304,9 @@ def _merge_counts(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("export", "--store", "--output")
-def _export(spark: SparkSession, args: Namespace) -> dict:
-    """Export the store as JSON lines, and print the folder that holds them."""
-    return {"folders": reporting.export_json(spark, args.store, args.output).folders()}
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export the store as JSON lines."""
+    reporting.export_json(spark, args.store, args.output)
 
 
 @_command("publish", "--store", *DAYS, "--target", "--using", "--option", "--id-column")
@@ -282,9 +316,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("dashboard", "--store", "--output")
-def _dashboard(spark: SparkSession, args: Namespace) -> dict:
-    """Write the dashboard's data sets, and print their folders."""
-    return {"folders": reporting.refresh_dashboard(spark, args.store, args.output).folders()}
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboard's data sets, one folder each."""
+    reporting.refresh_dashboard(spark, args.store, args.output)
 
 
 @_command("end-to-end", "--raw", *FEED, "--output", *TEXT_RULES)

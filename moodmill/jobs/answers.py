@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from moodmill.jobs.archive import Archive
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.filters import ALL_DAYS, DayRange
 from moodmill.operators.listing import Listing
 from moodmill.operators.records import as_listed, score_texts
-from moodmill.operators.stats import range_stats
+from moodmill.operators.stats import daily_class_counts, stats_sections
 from moodmill.operators.words import CLOUD_SIZE, word_cloud
 from moodmill.sources.inputs import small_frame
 from moodmill.sources.store import read_predictions
@@ -16,14 +17,22 @@ from moodmill.sources.store import read_predictions
 
 def list_page(spark: SparkSession, store_path: str, listing: Listing) -> dict:
     """``items``, latest stored first, and the ``next_cursor``, which is None only for an empty page."""
-    page = as_listed(listing.page(read_predictions(spark, store_path)))
+    page = as_listed(listing.page(read_predictions(spark, store_path, listing.days)))
     items = [item.asDict() for item in page.collect()]
     return {"items": items, "next_cursor": items[-1]["id"] if items else None}
 
 
-def statistics(spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS) -> dict:
-    """The ``distribution`` as a count per class, and the ``trend`` as dates and counts in ascending order."""
-    rows = range_stats(read_predictions(spark, store_path), days).collect()
+def statistics(
+    spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS, archive_path: str | None = None
+) -> dict:
+    """The ``distribution`` as a count per class, and the ``trend`` as dates and counts in ascending order.
+
+    With an archive, its daily counts are added to those of the store.
+    """
+    counts = daily_class_counts(read_predictions(spark, store_path, days))
+    if archive_path:
+        counts = counts.unionByName(Archive(spark, archive_path).counts(days))
+    rows = sorted(stats_sections(counts).collect())
     return {
         "distribution": {row.item: row.n_docs for row in rows if row.section == "distribution"},
         "trend": [{"date": row.item or None, "count": row.n_docs} for row in rows if row.section == "trend"],
@@ -34,7 +43,7 @@ def class_words(
     spark: SparkSession, store_path: str, sentiment: str, n: int = CLOUD_SIZE, days: DayRange = ALL_DAYS
 ) -> list[dict]:
     """The ``n`` most used words of one predicted class with their counts, commonest first."""
-    cloud = word_cloud(days.select(read_predictions(spark, store_path)), [sentiment], n)
+    cloud = word_cloud(read_predictions(spark, store_path, days), [sentiment], n)
     return [{"word": row.word, "count": row.n_uses} for row in cloud.collect()]
 
 

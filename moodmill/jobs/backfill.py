@@ -13,6 +13,7 @@ from moodmill.operators.filters import DayRange
 from moodmill.operators.partitioning import spread
 from moodmill.operators.records import COMMENT_KEY, bronze_as_comments, score_comments
 from moodmill.sources.bronze import read_bronze
+from moodmill.sources.scratch import materialize
 from moodmill.sources.store import PredictionStore, existing_store
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def backfill_all(spark: SparkSession, bronze_path: str, model: SentimentModel, s
     no_text = bronze.where("texto IS NULL")
     n_scored, n_skipped = concurrently(
         spark,
-        lambda: PredictionStore(spark, store_path).replace(_backfilled(bronze_as_comments(bronze), model)),
+        lambda: PredictionStore(spark, store_path).start_afresh(_backfilled(bronze_as_comments(bronze), model)),
         lambda: quarantine_for(no_text, store_path, "bronze").replace(no_text),
     )
     logger.info("Backfilled %d comments and quarantined %d without text", n_scored, n_skipped)
@@ -47,7 +48,7 @@ def backfill_days(
 
     The files of other days are neither read nor written. A day without comments ends up empty.
     """
-    comments = days.select(bronze_as_comments(read_bronze(spark, bronze_path)))
+    comments = days.select(bronze_as_comments(read_bronze(spark, bronze_path, around=days)))
     n_scored = existing_store(spark, store_path).replace(_backfilled(comments, model), partitions=days.days())
     logger.info("Backfilled %d comments from %s to %s", n_scored, days.first, days.last)
     return n_scored
@@ -58,13 +59,12 @@ def backfill_unscored(
 ) -> DataFrame:
     """Add a record for each bronze comment whose id and text no document has, and return those records."""
     store = existing_store(spark, store_path)
-    before = store.state()
     # Streamed documents share a few ids and texts; taking each pair once leaves the join no hot key.
-    scored_before = before.rows.select(*COMMENT_KEY).distinct()
+    scored_before = store.read_for_rewrite().select(*COMMENT_KEY).distinct()
     comments = spread(bronze_as_comments(read_bronze(spark, bronze_path)))
-    unscored = comments.join(scored_before, COMMENT_KEY, "left_anti")
-    logger.info("Backfilled %d comments that had no prediction", store.append(score_comments(unscored, model)))
-    return store.added_since(before)
+    scored = materialize(score_comments(comments.join(scored_before, COMMENT_KEY, "left_anti"), model))
+    logger.info("Backfilled %d comments that had no prediction", store.append(scored))
+    return scored
 
 
 def rescore_version(spark: SparkSession, store_path: str, withdrawn: str, model: SentimentModel) -> int:
@@ -74,13 +74,13 @@ def rescore_version(spark: SparkSession, store_path: str, withdrawn: str, model:
     """
     store = existing_store(spark, store_path)
     is_stale = F.col("model_version").eqNullSafe(withdrawn) & F.isnotnull("text_original")
-    stale_per_day = dict(store.read().where(is_stale).groupBy("day").count().collect())
+    stale_per_day = dict(store.read_for_rewrite().where(is_stale).groupBy("day").count().collect())
     n_stale = sum(stale_per_day.values())
     if n_stale:
-        affected = store.state(stale_per_day)
+        affected = store.read(stale_per_day)
         # A version's documents lie in the few files of its time, so they are dealt out evenly for scoring.
         n_tasks = max(spark.sparkContext.defaultParallelism, n_stale // ROWS_PER_SCORING_TASK)
-        rescored = model.score(affected.rows.where(is_stale).repartition(n_tasks, "storage_id"), "text_original")
-        store.swap(affected, affected.rows.where(~is_stale).unionByName(rescored))
+        rescored = model.score(affected.where(is_stale).repartition(n_tasks, "storage_id"), "text_original")
+        store.rewrite(affected, affected.where(~is_stale).unionByName(rescored))
     logger.info("Rescored %d documents on %d days", n_stale, len(stale_per_day))
     return n_stale

@@ -8,7 +8,7 @@ from moodmill.jobs.ingest import ingest_csv
 from moodmill.jobs.training import train_on_all
 from moodmill.operators.classifier import DEFAULT_VERSION
 from moodmill.operators.features import Featurizer
-from moodmill.sources.bronze import bronze_table
+from moodmill.sources.bronze import BronzeTable
 from moodmill.sources.models import has_model, load_model
 from moodmill.sources.store import PredictionStore
 from moodmill.streaming.runner import StreamRun
@@ -37,7 +37,7 @@ def run_end_to_end(
     bronze_path, models_path, store_path, checkpoint = (
         f"{work_path}/{name}" for name in ("bronze", "models", "predictions", "checkpoint")
     )
-    if not bronze_table(spark, bronze_path).exists():
+    if not BronzeTable(spark, bronze_path).exists():
         ingest_csv(spark, raw_path, bronze_path)
     if not has_model(spark, models_path, DEFAULT_VERSION):
         train_on_all(spark, bronze_path, models_path, featurizer)

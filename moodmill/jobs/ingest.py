@@ -1,65 +1,55 @@
 """Jobs that build and correct the bronze table."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.concurrency import concurrently
 from moodmill.functions.draws import DEFAULT_SEED, random_time
 from moodmill.functions.times import iso_text
 from moodmill.jobs.quarantine import quarantine_for, quarantine_new
-from moodmill.operators.comments import check_comments, upsert_delivery, with_delivery_problem
+from moodmill.operators.comments import check_comments, delivery_changes, with_delivery_problem
 from moodmill.operators.numbering import number_runs
 from moodmill.operators.partitioning import spread
 from moodmill.schemas import BRONZE_COMMENTS
-from moodmill.sources.bronze import bronze_table, read_bronze
-from moodmill.sources.csv_files import file_name, read_comment_files
-from moodmill.sources.csv_splitting import read_comment_files_in_parallel
-from moodmill.sources.scratch import materialized
-from moodmill.sources.table import Table
+from moodmill.sources.bronze import BronzeTable, read_bronze
+from moodmill.sources.csv_files import file_name, parsed_records, read_lines
+from moodmill.sources.scratch import materialize
+from moodmill.sources.table import Batch, Table
 
 logger = logging.getLogger(__name__)
 
 DAYS_BACK = 90
 
-_CSV_FIELDS = ("texto", "etiqueta AS sentimiento")
 _CHECKED_SCHEMA = (
     f"{BRONZE_COMMENTS}, label string, label_ok boolean, text_ok boolean, fecha string, "
     "reasons array<string>, accepted boolean"
 )
 
 
-@dataclass(frozen=True)
-class SortedRecords:
-    """The records of some CSV files: the sound ones numbered in file order, and the malformed ones."""
-
-    accepted: DataFrame
-    malformed: DataFrame
+def as_bronze(records: DataFrame, first_id: int, ingested_at: Column) -> DataFrame:
+    """The sound ``parsed_records``, numbered in file order without a shuffle; ``ingested_at`` may depend on ``id``."""
+    numbered = number_runs(records.where("malformed IS NULL"), ["path", "split_start"], "place", file_name())
+    comments = numbered.selectExpr(
+        f"position + {first_id} AS id", "texto", "sentimiento", "series AS file_name", "position_in_series + 1 AS seq"
+    )
+    return comments.withColumn("ingested_at", iso_text(ingested_at))
 
-    def as_bronze(self, first_id: int, ingested_at: Column) -> DataFrame:
-        """The accepted records as bronze rows; ``ingested_at`` may depend on ``id``."""
-        identified = self.accepted.selectExpr("*", f"position + {first_id} AS id")
-        return identified.withColumn("ingested_at", iso_text(ingested_at))
 
+def quarantine_malformed(records: DataFrame, bronze_path: str, batch: Batch | None = None) -> None:
+    """Replace the quarantine by the malformed ``parsed_records``, or add those of a micro-batch, and report them.
 
-@contextmanager
-def sort_out(records: DataFrame) -> Iterator[SortedRecords]:
-    """Sort out the rows of ``read_comment_files``, parsing the files once and shuffling no record."""
-    # Numbered again once the malformed records are behind them, a task's sound records leave no gaps.
-    place = F.monotonically_increasing_id()
-    sound_first = records.withColumn("place", place).sortWithinPartitions(F.isnotnull("malformed"), "place")
-    with materialized(sound_first.withColumn("place", place)) as staged:
-        numbered = number_runs(staged.where("malformed IS NULL"), ["path", "split_start"], "place", file_name())
-        malformed = staged.where("malformed IS NOT NULL").withColumn("file_name", file_name())
-        yield SortedRecords(
-            numbered.selectExpr("position", "series AS file_name", "position_in_series + 1 AS seq", *_CSV_FIELDS),
-            malformed.selectExpr("file_name", "malformed AS record_text"),
-        )
+    A quote that is never closed swallows the lines after it, so ``n_lines`` says how many each record holds.
+    """
+    malformed = records.where("malformed IS NOT NULL").select(
+        file_name().alias("file_name"), F.col("malformed").alias("record_text"), "n_lines"
+    )
+    quarantine, tally = quarantine_for(malformed, bronze_path, "csv"), Observation()
+    counted = malformed.observe(tally, F.sum("n_lines").alias("n_lines"))
+    if n_records := quarantine.append(counted, batch=batch) if batch else quarantine.replace(counted):
+        logger.warning("Quarantined %d malformed records of %d lines in all", n_records, tally.get["n_lines"])
 
 
 def ingest_csv(
@@ -70,49 +60,50 @@ def ingest_csv(
     *,
     now: datetime | None = None,
     days_back: int = DAYS_BACK,
-    multi_line: bool = True,
 ) -> int:
     """Replace bronze by the comments of CSV files, and return how many there are.
 
-    Ids run from 0 in the order of file names and records. The files carry no times, so each comment gets
-    one drawn from the ``days_back`` days up to ``now``, which is the same for the same seed and id.
-    ``multi_line=False`` promises one record per line, which spares very large files from being copied in parts.
+    Each file's columns are chosen by its header; if one lacks the text or the label, nothing is written. Ids run from 0
+    in the order of file names and records. Each comment gets a time drawn from the ``days_back`` days up to ``now``,
+    which is the same for the same seed and id.
     """
     drawn_time = random_time("id", now or datetime.now(timezone.utc), days_back, seed)
-    if multi_line:
-        files = read_comment_files_in_parallel(spark, raw_path)
-    else:
-        files = read_comment_files(spark, raw_path, multi_line=False)
-    with sort_out(files) as records:
-        n_comments, n_malformed = concurrently(
+    with parsed_records(read_lines(spark, raw_path)) as records:
+        n_comments, _ = concurrently(
             spark,
-            lambda: bronze_table(spark, bronze_path).replace(records.as_bronze(0, drawn_time)),
-            lambda: quarantine_for(records.malformed, bronze_path, "csv").replace(records.malformed),
+            lambda: BronzeTable(spark, bronze_path).replace(as_bronze(records, 0, drawn_time)),
+            lambda: quarantine_malformed(records, bronze_path),
         )
-    logger.info("Ingested %d comments and quarantined %d records", n_comments, n_malformed)
+    logger.info("Ingested %d comments", n_comments)
     return n_comments
 
 
 def import_bronze(comments: DataFrame, bronze_path: str) -> int:
     """Replace bronze by comments from elsewhere, which later jobs can then add to."""
-    return bronze_table(comments.sparkSession, bronze_path).replace(comments)
+    return BronzeTable(comments.sparkSession, bronze_path).replace(comments)
 
 
 def merge_delivery(delivery: DataFrame, bronze_path: str) -> DataFrame:
     """Upsert dated comments into bronze, and return all its rows with their ``outcome``.
 
-    Rows without an id or a readable day are quarantined. Merging a delivery again changes no value.
+    Only the files that hold an altered comment are rewritten. Rows without an id or a readable day are quarantined.
+    Merging a delivery again changes nothing.
     """
-    bronze = bronze_table(delivery.sparkSession, bronze_path)
+    bronze = BronzeTable(delivery.sparkSession, bronze_path)
+    bronze.refuse_foreign_files()
     checked = with_delivery_problem(delivery)
-    stored = bronze.state()
-    n_comments, n_rejected = concurrently(
+    located = bronze.read_for_rewrite().withColumn("file", F.input_file_name())
+    changes, n_rejected = concurrently(
         delivery.sparkSession,
-        lambda: bronze.swap(stored, upsert_delivery(stored.rows, checked.where("problem IS NULL"))),
+        lambda: materialize(delivery_changes(located, checked.where("problem IS NULL"))),
         lambda: quarantine_new(checked.where("problem IS NOT NULL"), bronze_path, "dated"),
     )
-    logger.info("Bronze now has %d comments; quarantined %d new rows", n_comments, n_rejected)
-    return bronze.read()
+    changes_per_file = dict(changes.groupBy("file").count().collect())
+    if changes_per_file:
+        affected = bronze.read_files(filter(None, changes_per_file))
+        bronze.rewrite(affected, affected.join(changes, "id", "left_anti").unionByName(changes.drop("file", "outcome")))
+    logger.info("Merged %d comments and quarantined %d new rows", sum(changes_per_file.values()), n_rejected)
+    return bronze.read().join(changes.select("id", "outcome"), "id", "left").fillna("unchanged", "outcome")
 
 
 def validate_bronze(

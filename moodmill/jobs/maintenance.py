@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.concurrency import concurrently
@@ -16,13 +16,13 @@ logger = logging.getLogger(__name__)
 
 BATCH_KEY = ["batch_id", "row_no"]
 
-# A day's folder of this size is read efficiently as it is, and is never compacted again.
-SETTLED_BYTES = 256 * 2**20
+# A file of this size is read efficiently as it is.
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 def import_predictions(documents: DataFrame, store_path: str) -> int:
     """Replace the store by documents from elsewhere, keeping their storage ids."""
-    return PredictionStore(documents.sparkSession, store_path).replace(documents)
+    return PredictionStore(documents.sparkSession, store_path).start_afresh(documents)
 
 
 def undelivered(batches: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def append_batches(batches: DataFrame, store_path: str) -> int:
     Documents that are no JSON object are quarantined. Returns the number of documents added.
     """
     store = PredictionStore(batches.sparkSession, store_path)
-    parsed = materialize(parse_documents(undelivered(batches, store.read())))
+    parsed = materialize(parse_documents(undelivered(batches, store.read_for_rewrite())))
     rejected = parsed.where("malformed").select(*BATCH_KEY, "doc_json")
     n_added, n_rejected = concurrently(
         batches.sparkSession,
@@ -62,22 +62,43 @@ def drop_copies(spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS)
     Copies share their time, so cleaning some days needs no other day's files.
     """
     store = existing_store(spark, store_path)
-    state = store.state(None if days == ALL_DAYS else days.days())
-    kept = materialize(first_copies(state.rows))
-    logger.info("Kept %d documents", store.swap(state, kept))
+    stored = store.read_for_rewrite(None if days == ALL_DAYS else days.days())
+    kept = materialize(first_copies(stored))
+    logger.info("Kept %d documents", store.rewrite(stored, kept))
     return kept
 
 
-def compact(spark: SparkSession, store_path: str, settled_bytes: int = SETTLED_BYTES) -> int:
-    """Merge the small files that appends have left in each day; return the documents moved.
+def withdraw_version(spark: SparkSession, store_path: str, version: str) -> int:
+    """Remove the documents of a model version, rewriting only the files that hold any, and return how many."""
+    store, is_withdrawn = existing_store(spark, store_path), F.col("model_version").eqNullSafe(version)
+    store.refuse_foreign_files()
+    located = store.read_for_rewrite().where(is_withdrawn).select(F.input_file_name().alias("file"))
+    per_file = dict(located.groupBy("file").count().collect())
+    if per_file:
+        affected = store.read_files(per_file)
+        store.rewrite(affected, affected.where(~is_withdrawn))
+    logger.info("Removed %d documents from %d files", sum(per_file.values()), len(per_file))
+    return sum(per_file.values())
 
-    Large folders are left alone, so a late document does not cause its whole day to be rewritten. The new
-    files take over only once their rows have been counted, and a stream may go on appending meanwhile.
+
+def _scattered_files(store: PredictionStore, small_bytes: int) -> list[str]:
+    """The small files that are not the only one of their day, from one listing and without opening any."""
+    listing = store.spark.read.load(store.path, "binaryFile", recursiveFileLookup=True)
+    small = listing.where(F.col("length") < small_bytes).select(F.col("_metadata.file_path").alias("file"))
+    in_day = Window.partitionBy(F.regexp_extract("file", "(.*)/", 1))
+    return [row.file for row in small.withColumn("n_small", F.count("*").over(in_day)).where("n_small > 1").collect()]
+
+
+def compact(spark: SparkSession, store_path: str, small_bytes: int = SMALL_FILE_BYTES) -> int:
+    """Merge the small files of each day, however large the day; return the documents moved.
+
+    A folder of Parquet files that is not yet divided by day is rewritten whole. The new files take over only once
+    their rows have been counted, and a stream may go on appending meanwhile.
     """
     store = existing_store(spark, store_path)
-    fragments = store.fragments(settled_bytes)
-    if not fragments.folders:
+    store.complete_rewrite()
+    scattered = store.read() if store.is_flat() else store.read_files(_scattered_files(store, small_bytes))
+    if not (n_documents := scattered.count()):
         return 0
-    n_moved = store.swap(fragments, fragments.rows, expected_rows=fragments.rows.count())
-    logger.info("Compacted %d documents from %d folders", n_moved, len(fragments.folders))
-    return n_moved
+    logger.info("Compacted %d documents", store.rewrite(scattered, scattered, expected_rows=n_documents))
+    return n_documents

@@ -7,8 +7,10 @@ from moodmill.jobs.maintenance import BATCH_KEY, undelivered
 from moodmill.operators.filters import ALL_DAYS, DayRange
 from moodmill.operators.partitioning import spread
 from moodmill.operators.records import as_listed, parse_documents
+from moodmill.operators.routing import REQUIRED_SHARE, confidence_thresholds, with_routes
 from moodmill.operators.stats import daily_class_counts, dashboard_panels
 from moodmill.schemas import RECORD_FIELDS
+from moodmill.sources.bronze import read_bronze
 from moodmill.sources.connectors import Connector
 from moodmill.sources.scratch import materialize
 from moodmill.sources.store import read_predictions
@@ -30,7 +32,7 @@ def publish(
 
     Publishing a day again repeats its documents, unless the target takes ``id_column`` as its key.
     """
-    documents = days.select(read_predictions(spark, store_path))
+    documents = read_predictions(spark, store_path, days)
     target.append(documents.select(F.col("storage_id").alias(id_column), *RECORD_FIELDS))
 
 
@@ -42,6 +44,20 @@ def refresh_dashboard(spark: SparkSession, store_path: str, dashboard_path: str)
     return dashboard
 
 
+def queue_for_review(
+    spark: SparkSession, store_path: str, bronze_path: str, output_path: str, required_share: float = REQUIRED_SHARE
+) -> DataFrame:
+    """Replace the ``thresholds`` and the ``queue`` of documents below them; return all documents with their route."""
+    documents = read_predictions(spark, store_path)
+    found = confidence_thresholds(documents, read_bronze(spark, bronze_path), required_share)
+    thresholds = Table.like(found, f"{output_path}/thresholds")
+    thresholds.replace(found)
+    routed = with_routes(documents, thresholds.read())
+    queue = routed.where("route = 'review'").drop("route")
+    Table.like(queue, f"{output_path}/queue").replace(queue)
+    return routed
+
+
 class DailyCounts:
     """Documents per day and class, kept current from new micro-batches without reading the store again.
 
@@ -69,16 +85,16 @@ class DailyCounts:
 
     def merge(self, batches: DataFrame) -> None:
         """Add the documents of micro-batches that are not counted yet, however old their day."""
-        counts = self._table.state(["counts"])
+        counts = self._table.read_for_rewrite(["counts"])
         parsed = parse_documents(undelivered(batches, self._table.read(["keys"])))
         new = materialize(parsed.select(*BATCH_KEY, "prediction", "ingested_at", "malformed")).where("NOT malformed")
         added = daily_class_counts(new).withColumn("n_added", F.col("n_docs"))
         merged = (
-            added.unionByName(counts.rows.select(*self._COLUMNS))
+            added.unionByName(counts.select(*self._COLUMNS))
             .groupBy("day", "prediction")
             .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_added").alias("n_added"))
         )
-        self._table.swap(counts, self._with_keys(merged.withColumn("content", F.lit("counts")), new))
+        self._table.replace(self._with_keys(merged.withColumn("content", F.lit("counts")), new), partitions=["counts"])
 
     @staticmethod
     def _with_keys(counts: DataFrame, documents: DataFrame) -> DataFrame:

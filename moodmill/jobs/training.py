@@ -22,8 +22,9 @@ from moodmill.operators.comments import (
 from moodmill.operators.evaluation import accuracy_and_f1, class_report
 from moodmill.operators.features import Featurizer, TrainingCounts, with_tfidf
 from moodmill.operators.partitioning import spread
+from moodmill.operators.versions import F1_TARGET
 from moodmill.sources.bronze import read_bronze
-from moodmill.sources.models import metrics_table, save_model, version_folder
+from moodmill.sources.models import load_model, release, save_model, training_history, version_folder, write_metrics
 from moodmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -39,6 +40,18 @@ def read_labelled(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spread(labelled_comments(read_bronze(spark, bronze_path)))
 
 
+def _record_metrics(model: SentimentModel, test: DataFrame, path: str, labels: Sequence[str] = LABELS) -> DataFrame:
+    record = accuracy_and_f1(model.score(test, "texto"), labels=labels).select(
+        F.lit(model.version).alias("model_version"),
+        "f1_score",
+        "accuracy",
+        iso_text(F.current_timestamp()).alias("trained_at"),
+        F.lit(model.counts.total_rows).alias("train_rows"),
+        "test_rows",
+    )
+    return write_metrics(record, path)
+
+
 def train_and_evaluate(
     spark: SparkSession,
     bronze_path: str,
@@ -55,7 +68,7 @@ def train_and_evaluate(
     """Fit a model on a random part of bronze, save it, and record its results on the rest.
 
     Every comment is tokenized once, for training or for testing. Those without a text or a valid label are
-    quarantined beside the model. Returns the history of training runs.
+    quarantined beside the model. Returns the record that the JSON file at ``metrics_path`` now holds.
     """
     bronze = read_bronze(spark, bronze_path)
     comments = with_random_split(spread(labelled_comments(bronze, labels)), train_fraction, seed)
@@ -67,16 +80,44 @@ def train_and_evaluate(
         lambda: quarantine.replace(unusable),
     )
     save_model(spark, model, models_path)
-    holdout = model.score(comments.where("split = 'test'"), "texto")
-    run = {
-        "model_version": F.lit(version),
-        "trained_at": iso_text(F.current_timestamp()),
-        "train_rows": F.lit(model.counts.total_rows),
-    }
-    history = metrics_table(spark, metrics_path)
-    history.append(accuracy_and_f1(holdout, labels=labels).withColumns(run))
+    record = _record_metrics(model, comments.where("split = 'test'"), metrics_path, labels)
+    training_history(spark, models_path).append(record)
     logger.info("Trained model %s on %d comments and set %d aside", version, model.counts.total_rows, n_unusable)
-    return history.read()
+    return record
+
+
+def retrain(
+    spark: SparkSession,
+    bronze_path: str,
+    models_path: str,
+    metrics_path: str,
+    version: str,
+    f1_target: float = F1_TARGET,
+) -> DataFrame:
+    """Fit a candidate with the settings of the model in service, test both, and release the candidate if it passes.
+
+    It passes if its F1 on the fixed holdout reaches the target and that of the model in service. The release is the
+    last step, so a refused candidate or a stopped run changes nothing for scoring. Each version's metrics go to
+    ``<metrics_path>/<version>.json``; they are returned from there, with ``is_current``. A version that is in service
+    already is only tested again.
+    """
+    serving = load_model(spark, models_path)
+    train, test = fixed_holdout(read_labelled(spark, bronze_path))
+    if version == serving.version:
+        return _record_metrics(serving, test, f"{metrics_path}/{version}.json").withColumn("is_current", F.lit(True))
+    candidate = fit_model(train, serving.featurizer, version, serving.smoothing)
+    save_model(spark, candidate, models_path)
+    old, new = concurrently(
+        spark,
+        lambda: _record_metrics(serving, test, f"{metrics_path}/{serving.version}.json"),
+        lambda: _record_metrics(candidate, test, f"{metrics_path}/{version}.json"),
+    )
+    training_history(spark, models_path).append(new)
+    old_f1, new_f1 = old.first().f1_score, new.first().f1_score
+    current = version if new_f1 is not None and new_f1 >= max(f1_target, old_f1) else serving.version
+    release(spark, models_path, current)
+    logger.info("F1 of %s is %s against %s; %s is in service", version, new_f1, old_f1, current)
+    return old.union(new).withColumn("is_current", F.col("model_version") == current)
 
 
 def train_on_all(

@@ -80,22 +80,22 @@ def with_delivery_problem(delivery: DataFrame) -> DataFrame:
     return delivery.withColumn("problem", problem)
 
 
-def upsert_delivery(bronze: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Bronze with a delivery of sound dated comments merged in, and each row's ``outcome``.
+def delivery_changes(bronze: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The bronze rows that a delivery of sound dated comments makes or alters, with that ``outcome``.
 
     Of several rows for one id the latest day wins, then the greatest text and label, so that the result
     does not depend on their order. An existing comment keeps its time; a new one gets its day's midnight.
     """
     winners = delivery.groupBy("id").agg(F.max(F.struct("fecha", "texto", "sentimiento")).alias("sent"))
-    differs = F.expr("sent IS NOT NULL AND NOT (sent.texto <=> texto AND sent.sentimiento <=> sentimiento)")
-    changes = {name: F.when(differs, F.col("sent")[name]).otherwise(F.col(name)) for name in ("texto", "sentimiento")}
-    # Unlike one full join, these two let Spark broadcast a small delivery and shuffle only the ids of bronze.
-    corrected = (
-        bronze.join(winners, "id", "left")
-        .withColumns({**changes, "outcome": F.when(differs, "updated").otherwise("unchanged")})
+    # Unlike one outer join, these two let Spark broadcast a small delivery and shuffle only the ids of bronze.
+    updated = (
+        bronze.join(winners, "id")
+        .where("NOT (sent.texto <=> texto AND sent.sentimiento <=> sentimiento)")
+        .withColumns({name: F.col("sent")[name] for name in ("texto", "sentimiento")})
+        .withColumn("outcome", F.lit("updated"))
         .drop("sent")
     )
     inserted = winners.join(bronze, "id", "left_anti").selectExpr(
         "id", "sent.texto", "sent.sentimiento", "sent.fecha || 'T00:00:00' AS ingested_at", "'inserted' AS outcome"
     )
-    return corrected.unionByName(inserted, allowMissingColumns=True)
+    return updated.unionByName(inserted, allowMissingColumns=True)

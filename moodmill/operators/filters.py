@@ -38,6 +38,21 @@ class DayRange:
             raise ValueError(f"a first and a last day in order are needed, got {self.first} and {self.last}")
         return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
 
+    def includes(self, day: str | None) -> bool:
+        """Whether a day written YYYY-MM-DD is in range. No day matches only a fully open range."""
+        return str(self.first or date.min) <= day <= str(self.last or date.max) if day else self == ALL_DAYS
+
+    def select_near(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``ingested_at``, as ISO-8601 text, starts with a day in range or next to it.
+
+        No offset moves a time further than that. Unlike a test of the parsed time, this one reaches the Parquet scan.
+        """
+        if self.first and self.first > date.min:
+            rows = rows.where(f"ingested_at >= '{self.first - timedelta(1)}'")
+        if self.last and self.last < date.max:
+            rows = rows.where(f"ingested_at < '{self.last + timedelta(1)}~'")
+        return rows
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``ingested_at`` is in range. Rows without a time match only a fully open range.
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.functions.text import clean_ad_hoc_text, clean_text, fold_accents
 from moodmill.functions.times import parse_time
@@ -11,11 +12,13 @@ from moodmill.operators.comments import index_labels, labelled_comments, with_ra
 from moodmill.operators.partitioning import spread
 from moodmill.plans import common
 from moodmill.sources.bronze import BRONZE_COLUMNS, read_bronze
-from moodmill.sources.csv_files import restore_comment_files
+from moodmill.sources.csv_layout import csv_record, restore_comment_files, write_sorted_files
 from moodmill.sources.inputs import read_input
 from moodmill.sources.scratch import scratch_folder
 
 INGESTED_UNTIL = datetime(2026, 5, 8, 12, tzinfo=timezone.utc)
+# The headers of the layouts in which comments are delivered.
+LAYOUTS = ("id,texto,sentimiento,fecha", "etiqueta,texto", "texto,etiqueta,fecha", "fecha,etiqueta,id,texto")
 
 
 def ingest_csv_to_bronze(spark: SparkSession, data_dir: str, now: datetime = INGESTED_UNTIL) -> DataFrame:
@@ -30,6 +33,23 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str, now: datetime = ING
     return read_bronze(spark, work / "bronze").withColumn("ingested_at", parse_time("ingested_at"))
 
 
+def ingest_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the dated delivery out by id to CSV files of four layouts, and load them into bronze in one run.
+
+    The job knows each layout only from its header, and ignores every column but the text and the label.
+    """
+    work, file_number = scratch_folder(spark, "ingest"), F.pmod(F.coalesce("id", F.lit(0)), len(LAYOUTS)).cast("int")
+    comments = read_input(spark, data_dir, "dated_comments").withColumn("etiqueta", F.col("sentimiento"))
+    columns = {
+        "file_name": F.concat(file_number, F.lit(".csv")),
+        "header": F.lit(list(LAYOUTS))[file_number],
+        "value": F.array(*(csv_record(*header.split(",")) for header in LAYOUTS))[file_number],
+    }
+    write_sorted_files(comments.withColumns(columns), work / "raw", ["id", "texto", "sentimiento"])
+    ingest_csv(spark, work / "raw", work / "bronze", now=INGESTED_UNTIL)
+    return read_bronze(spark, work / "bronze").drop("ingested_at")
+
+
 def merge_dated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the dated delivery into a copy of bronze, and say what became of each comment.
 

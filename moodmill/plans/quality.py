@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.jobs.reporting import queue_for_review
 from moodmill.operators.calibration import confidence_bands, fit_temperatures
 from moodmill.operators.comments import labelled_comments
 from moodmill.operators.listing import sample_per_class
@@ -14,8 +15,9 @@ from moodmill.operators.versions import (
     confusion_by_version,
     model_cards,
 )
-from moodmill.plans.common import bronze, documents
+from moodmill.plans.common import bronze, bronze_path, documents, predictions_path
 from moodmill.sources.inputs import read_input
+from moodmill.sources.scratch import scratch_folder
 
 
 def stored_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,13 @@ def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     ``weight`` is how many documents each one stands for, so that findings can be scaled up to the store.
     """
     return sample_per_class(documents(spark, data_dir))
+
+
+def route_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept each stored prediction that is confident enough to be 90% right, and queue the others for review.
+
+    One row per document. Its ``threshold`` comes from the hand labels, for each model version and class.
+    """
+    output_path = scratch_folder(spark, "review").path
+    routed = queue_for_review(spark, predictions_path(data_dir), bronze_path(data_dir), output_path)
+    return routed.select("storage_id", "threshold", "route")

@@ -1,0 +1,7 @@
+SELECT row_number() OVER (
+           ORDER BY (coalesce(sent.id, 0) % 4 + 4) % 4,
+                    sent.id NULLS FIRST, sent.texto NULLS FIRST, sent.sentimiento NULLS FIRST
+       ) - 1 AS id,
+       nullif(texto, '') AS texto,
+       nullif(sentimiento, '') AS sentimiento
+FROM dated_comments AS sent

@@ -1,21 +1,22 @@
 """Queries that maintain, check and export the predictions table. They write to copies, never the input."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.concurrency import concurrently
 from moodmill.functions.times import day_text
-from moodmill.jobs.maintenance import BATCH_KEY, append_batches, compact, import_without_copies
+from moodmill.jobs.archive import Archive, archive_before
+from moodmill.jobs.maintenance import BATCH_KEY, append_batches, compact, import_predictions, import_without_copies
 from moodmill.jobs.reporting import DailyCounts, export_json
 from moodmill.operators.audits import coverage_by_day, find_problems
 from moodmill.plans import common
-from moodmill.schemas import PREDICTIONS, RECORD_FIELDS
+from moodmill.schemas import RECORD_FIELDS
 from moodmill.sources.inputs import read_input
 from moodmill.sources.scratch import scratch_folder
 from moodmill.sources.store import PredictionStore
-from moodmill.streaming.feeds import Replay
+
+ARCHIVE_CUTOFFS = (date(2026, 3, 1), date(2026, 4, 8))
 
 
 def append_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +40,16 @@ def drop_retried_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("storage_id", "comment_id", "prediction", "ingested_at", "n_copies")
 
 
-def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8) -> DataFrame:
-    """Load the store in separate appends, one per stretch of storage ids, compact it, and summarise each day.
+def compact_predictions(spark: SparkSession, data_dir: str, documents_per_file: int = 2_000) -> DataFrame:
+    """Copy the store as the small, unsorted files that appends leave, compact it by day, and summarise each day.
 
     The summary, read from the new files, can be checked against the old ones. Documents without a time have the
     day ''.
     """
-    work = scratch_folder(spark, "compact")
-    store, replay = PredictionStore(spark, work / "predictions"), Replay(work, n_appends)
-    replay.stage_in_order(common.documents(spark, data_dir), ["storage_id"])
-    instalments = [spark.read.schema(PREDICTIONS).parquet(f"{replay.inbox}/{number}") for number in replay]
-    concurrently(spark, *(partial(store.append, instalment) for instalment in instalments))
-    if store.exists():
-        compact(spark, work / "predictions")
-    days = store.read().groupBy("day").agg(
+    store_path = scratch_folder(spark, "compact") / "predictions"
+    common.spread_documents(spark, data_dir).write.save(store_path, "parquet", maxRecordsPerFile=documents_per_file)
+    compact(spark, store_path)
+    days = PredictionStore(spark, store_path).read().groupBy("day").agg(
         F.expr("count(*) AS n_docs"),
         F.expr("min(storage_id) AS first_id"),
         F.expr("max(storage_id) AS last_id"),
@@ -61,6 +58,24 @@ def compact_predictions(spark: SparkSession, data_dir: str, n_appends: int = 8)
     return days.withColumn("day", day_text(F.col("day")))
 
 
+def archive_old_predictions(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[date, ...] = ARCHIVE_CUTOFFS
+) -> DataFrame:
+    """Archive a copy of the store up to each cutoff in turn, and list where every document is then.
+
+    ``tier`` is 'archive' or 'store', and ``archived_by`` the cutoff of the run that moved the document.
+    """
+    work = scratch_folder(spark, "archive")
+    import_predictions(common.documents(spark, data_dir), work / "predictions")
+    for cutoff in cutoffs:
+        archive_before(spark, work / "predictions", work / "archive", cutoff)
+    archived = Archive(spark, work / "archive").read().withColumn("tier", F.lit("archive"))
+    stored = PredictionStore(spark, work / "predictions").read().withColumn("tier", F.lit("store"))
+    return archived.unionByName(stored, allowMissingColumns=True).select(
+        "storage_id", "tier", "archived_by", "text_original", "prediction", "ingested_at"
+    )
+
+
 def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule of the prediction record that a stored document breaks.
 

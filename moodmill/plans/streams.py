@@ -6,6 +6,7 @@ taken in by a restart from the checkpoint.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from moodmill.functions.times import parse_time, utc_day
 from moodmill.jobs.backfill import backfill_all
 from moodmill.jobs.end_to_end import run_end_to_end
 from moodmill.jobs.ingest import import_bronze
+from moodmill.jobs.maintenance import compact, import_predictions, withdraw_version
 from moodmill.operators.classifier import DEFAULT_VERSION, fit_model
 from moodmill.plans import common
 from moodmill.schemas import RECORD_FIELDS
-from moodmill.sources.bronze import bronze_table
-from moodmill.sources.csv_files import restore_comment_files
+from moodmill.sources.bronze import BronzeTable
+from moodmill.sources.csv_layout import restore_comment_files
 from moodmill.sources.files import Folder
 from moodmill.sources.inputs import read_input
 from moodmill.sources.models import load_model, save_model
@@ -28,11 +30,12 @@ from moodmill.sources.scratch import scratch_folder
 from moodmill.sources.store import PredictionStore
 from moodmill.streaming.dashboards import ClosedDays, LatestPredictions, LiveWordCloud, RunningStats
 from moodmill.streaming.feeds import INSTALMENT, Replay
+from moodmill.streaming.following import follow_store
 from moodmill.streaming.ingest import start_csv_ingest
 from moodmill.streaming.learning import start_learning
 from moodmill.streaming.monitors import IntakeHealth, NegativeAlerts, ViralBursts
 from moodmill.streaming.runner import StreamRun
-from moodmill.streaming.scoring import start_scoring
+from moodmill.streaming.scoring import start_appending, start_scoring
 
 
 def _play(
@@ -141,10 +144,11 @@ def stream_feed_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     work, lines = scratch_folder(spark, "live"), common.feed_lines(spark, data_dir)
     stats, replay, store_path = RunningStats(spark, work / "stats"), Replay(work), work / "predictions"
     model, feed = concurrently(spark, lambda: common.saved_model(spark, data_dir, work), lambda: replay.stage(lines))
-    following = StreamRun.catch_up(work / "following")
+    store, following = PredictionStore(spark, store_path), StreamRun.catch_up(work / "following")
+    work.create("predictions")
     for _ in replay:
         start_scoring(feed, model, store_path, replay.run).awaitTermination()
-        stats.start(PredictionStore(spark, store_path).follow(), following).awaitTermination()
+        follow_store(store, stats, following)
     return stats.read()
 
 
@@ -181,7 +185,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for _ in replay:
         start_csv_ingest(spark, replay.inbox, work / "bronze", replay.run).awaitTermination()
-    added = bronze_table(spark, work / "bronze").read().where("file_name IS NOT NULL")
+    added = BronzeTable(spark, work / "bronze").read().where("file_name IS NOT NULL")
     return added.select("file_name", "seq", "id", "texto", "sentimiento")
 
 
@@ -208,6 +212,35 @@ def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.read()
 
 
+def stream_dashboard_follows_store(spark: SparkSession, data_dir: str, withdrawn: str = "v0.8.0") -> DataFrame:
+    """Keep the statistics and word clouds equal to a store through an import, appends, a withdrawal and compaction.
+
+    Both panels read only the store, and catch up after each change. The sections are those of ``prediction_stats``
+    and, under each class's name, its 50 most used content words.
+    """
+    work = scratch_folder(spark, "dashboard")
+    store, replay = PredictionStore(spark, work / "predictions"), Replay(work)
+    stats = RunningStats(spark, work / "stats")
+    cloud = LiveWordCloud(spark, work / "words", common.stop_words(spark, data_dir))
+    catch_up = partial(
+        concurrently,
+        spark,
+        lambda: follow_store(store, stats, StreamRun.catch_up(work / "following-stats")),
+        lambda: follow_store(store, cloud, StreamRun.catch_up(work / "following-words")),
+    )
+    import_predictions(common.documents(spark, data_dir), store.path)
+    catch_up()
+    batches = replay.stage(read_input(spark, data_dir, "prediction_batches"))
+    for _ in replay:
+        start_appending(batches, store.path, replay.run).awaitTermination()
+        catch_up()
+    withdraw_version(spark, store.path, withdrawn)
+    catch_up()
+    compact(spark, store.path)
+    catch_up()
+    return stats.read().union(cloud.read().drop("word_rank")).toDF("section", "item", "n")
+
+
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's class counts once, ten minutes after the day's end.
 

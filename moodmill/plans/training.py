@@ -1,10 +1,13 @@
 """Queries that fit, inspect and compare models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.jobs.training import build_silver, train_and_evaluate, train_with_class_report
+from moodmill.functions.times import parse_time, utc_day
+from moodmill.jobs.training import build_silver, retrain, train_and_evaluate, train_with_class_report
 from moodmill.operators.classifier import fit_model
-from moodmill.operators.comments import with_random_split
+from moodmill.operators.comments import fixed_holdout, with_random_split
 from moodmill.operators.comparisons import compare_by_novelty, compare_featurizers, compare_with_regression
 from moodmill.operators.experiments import backtest_by_week, cross_validate
 from moodmill.operators.explanations import explain_texts
@@ -14,7 +17,7 @@ from moodmill.operators.self_training import self_train
 from moodmill.operators.vocabulary import count_collisions, unseen_tokens_per_day, vocabulary
 from moodmill.plans import common
 from moodmill.sources.inputs import small_frame
-from moodmill.sources.models import save_model
+from moodmill.sources.models import release, save_model
 from moodmill.sources.scratch import scratch_folder
 
 
@@ -24,11 +27,25 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     One row, read from the JSON record of the run. ``f1_score`` weights each class by its share of the holdout.
     """
     work, featurizer = scratch_folder(spark, "train"), common.featurizer(spark, data_dir)
-    runs = train_and_evaluate(spark, common.bronze_path(data_dir), work / "models", work / "metrics", featurizer)
+    runs = train_and_evaluate(spark, common.bronze_path(data_dir), work / "models", work / "metrics.json", featurizer)
     sizes = ["train_rows + test_rows AS labelled_rows", "train_rows", "test_rows"]
     return runs.selectExpr("model_version", *sizes, "accuracy", "f1_score")
 
 
+def retrain_and_release(spark: SparkSession, data_dir: str, first_trained_on: date = date(2026, 3, 1)) -> DataFrame:
+    """With a model of the early comments in service, retrain on all of them and release the result if it passes.
+
+    One row for each version, read from its JSON record. ``is_current`` marks the one that scoring then loads.
+    """
+    work = scratch_folder(spark, "release")
+    train, _ = fixed_holdout(common.labelled(spark, data_dir))
+    known_early = train.where(utc_day(parse_time("ingested_at")) < first_trained_on)
+    save_model(spark, fit_model(known_early, common.featurizer(spark, data_dir), "v1.0.0"), work / "models")
+    release(spark, work / "models", "v1.0.0")
+    records = retrain(spark, common.bronze_path(data_dir), work / "models", work / "metrics", "v1.1.0")
+    return records.select("model_version", "train_rows", "test_rows", "accuracy", "f1_score", "is_current")
+
+
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and weight of every bucket, over the labelled comments.
 

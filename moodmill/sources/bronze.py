@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
-from moodmill.sources.table import Table
+from moodmill.functions.times import parse_time, utc_day
+from moodmill.operators.filters import ALL_DAYS, DayRange
+from moodmill.sources.daily import DailyTable
 
 BRONZE_COLUMNS = ("id", "texto", "sentimiento", "ingested_at")
 
 
-def bronze_table(spark: SparkSession, path: str) -> Table:
-    """Bronze for writing. It also records a comment's CSV file and place in it, and the last merge's outcome."""
-    return Table(spark, path, f"{schemas.BRONZE_COMMENTS}, file_name string, seq long, outcome string")
+class BronzeTable(DailyTable):
+    """Bronze for writing. It also records a comment's CSV file and its place in it."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, schemas.BRONZE_COMMENTS, "file_name string, seq long")
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The comments of a bronze table, or of plain Parquet files with its columns."""
-    return bronze_table(spark, path).read_or_plain(schemas.BRONZE_COMMENTS).select(*BRONZE_COLUMNS)
+    def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
+        by_day = self._by_day(rows, utc_day(parse_time("ingested_at")), is_micro_batch)
+        return by_day.sortWithinPartitions("day", "id")
+
+
+def read_bronze(spark: SparkSession, path: str, around: DayRange = ALL_DAYS) -> DataFrame:
+    """The comments of a bronze table, or of any Parquet files with its columns.
+
+    ``around`` skips the folders and row groups that can hold no comment of those days; some others may remain.
+    """
+    return around.select_near(BronzeTable(spark, path).read_days(around)).select(*BRONZE_COLUMNS)

@@ -1,32 +1,52 @@
-"""CSV files of labelled comments, read strictly by RFC 4180."""
+"""CSV files of labelled comments, read strictly by RFC 4180 and by their headers.
 
-from collections.abc import Sequence
+Spark's CSV source reads a file whose fields may hold line breaks in one task, gives all files one layout, and forgives
+broken quoting. So files are read as lines, in splits of any size, and the one grammar below says both where a record
+ends and what its fields are: a field that starts with a quote runs to its closing quote, line breaks included, and no
+other quote opens anything.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodmill.functions.times import matches_whole
+from moodmill.operators.partitioning import lookup_join
 from moodmill.sources.files import EVERY_FILE
+from moodmill.sources.scratch import materialized
+
+# The header names of a comment's text and of its hand label.
+TEXT_NAMES = ("texto",)
+LABEL_NAMES = ("etiqueta", "sentimiento")
+
+_QUOTED = r'(?:"[^"]*+")++'
+_SOUND_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
+# Sound or not, a field after which no quote is open.
+_CLOSED_FIELD = rf'(?:{_QUOTED})?+(?!")[^,\n]*+'
+
+_SPLIT = ["path", "split_start"]
+
 
-# The header of a comment file: the comment's text, then its hand label.
-HEADER = "texto,etiqueta"
+def closes_its_quotes(text: Column | str) -> Column:
+    """Whether text that starts a record ends outside quotes."""
+    return matches_whole(text, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
 
-MIN_PART_RECORDS = 5_000
-MAX_PART_RECORDS = 1_000_000
 
-# Spark's reader forgives broken quoting, and shows a record's raw text only if its number of fields is not
-# the schema's. The surplus column makes that so for every acceptable record, whose quoting is then checked.
-_SCHEMA = "texto string, etiqueta string, surplus string, raw string"
-_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "columnNameOfCorruptRecord": "raw",
-    **EVERY_FILE,
-}
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-# A field after which the reader is surely outside quotes, even if it has stray ones.
-_CLOSED_FIELD = r'(?:(?:"[^"]*+")++[^",\n]*+|(?!")[^,\n]*+)'
+def _fields(record: Column) -> Column:
+    """The fields of a record, still quoted; null if its quoting is broken."""
+    is_sound = matches_whole(record, f"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+")
+    return F.when(is_sound, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_SOUND_FIELD}),")))
+
+
+def _value(field: Column) -> Column:
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+
+
+def _without_return(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
 
 
 def file_name() -> Column:
@@ -40,67 +60,104 @@ def file_name() -> Column:
     return F.when(folder != "", unescape(unescape(folder))).otherwise(unescape(own_name))
 
 
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field."""
-    return matches_whole(line, f'(?:{_CLOSED_FIELD},)*+"(?:[^"]*+"")*+[^"]*+')
-
+def read_lines(spark: SparkSession, path: str, *, streaming: bool = False, **options: str) -> DataFrame:
+    """Each line of the files under a path, with the ``path`` and ``split_start`` of the piece that one task read."""
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.options(**EVERY_FILE, **options).text(path, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value")
 
-def read_comment_files(
-    spark: SparkSession, path: str, *, streaming: bool = False, multi_line: bool = True
-) -> DataFrame:
-    """The non-empty records of the CSV files under a path, in file order within each task.
 
-    Columns: ``path`` and ``split_start``, which name the piece of a file that one task read; ``file_size``;
-    ``texto`` and ``etiqueta``, null if empty or missing; and ``malformed``, the raw text of a record with more
-    than two fields or broken quoting, null for a sound one.
+def _with_starts_inside(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether a quote is open before each line or split.
 
-    Files are split among tasks only with ``multi_line=False``, which promises one record per line. For other
-    very large files see ``csv_splitting``.
+    Each of them flips that state ``n_flips`` times, starting from closed if it ``resets`` whatever came before.
     """
-    reader = spark.readStream if streaming else spark.read
-    parsed = reader.schema(_SCHEMA).options(multiLine=multi_line, **_OPTIONS).csv(path)
-    three_fields = F.to_csv(
-        F.struct("texto", "etiqueta", "surplus"),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forgotten = F.max(F.expr("if(resets, all_flips - n_flips, 0)")).over(so_far)
+    return (
+        rows.withColumn("all_flips", F.sum("n_flips").over(so_far))
+        .withColumn("ends_inside", (F.col("all_flips") - forgotten) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
     )
-    is_sound = matches_whole("raw", rf"[\r\n]*+{_FIELD}(?:,{_FIELD})?\r?")
-    return parsed.select(
-        F.expr("_metadata.file_path AS path"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.expr("_metadata.file_size AS file_size"),
-        F.expr("nullif(texto, '') AS texto"),
-        F.expr("nullif(etiqueta, '') AS etiqueta"),
-        F.when(is_sound, None).otherwise(F.coalesce("raw", three_fields)).alias("malformed"),
+
+
+def _column_among(names: Column, wanted: Sequence[str]) -> Column:
+    return F.coalesce(*(F.nullif(F.array_position(names, name), F.lit(0)) for name in wanted)).cast("int") - 1
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """For each split: its file's layout, whether it ``starts_inside`` a record, and in which split that began."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.expr("max(place) FILTER (WHERE resets) AS last_reset"),
+        F.expr("collect_list(place) FILTER (WHERE n_flips = 1) AS flips"),
+        F.expr("min(place) FILTER (WHERE closes) AS first_close"),
+        F.expr("min_by(value, place) AS first_line"),
+    )
+    n_flips = F.expr("size(filter(flips, place -> place >= coalesce(last_reset, 0)))")
+    in_file = Window.partitionBy("path").orderBy("split_start")
+    splits = _with_starts_inside(splits.withColumns({"resets": F.isnotnull("last_reset"), "n_flips": n_flips}), in_file)
+    may_begin_records = F.expr("if(starts_inside AND first_close IS NULL, NULL, split_start)")
+    names = F.transform(_fields(_without_return(F.col("header"))), lambda name: F.lower(F.trim(_value(name))))
+    named = splits.withColumn("header", F.first("first_line").over(in_file)).withColumn("names", names)
+    return named.select(
+        *_SPLIT,
+        "starts_inside",
+        "first_close",
+        F.max(may_begin_records).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_split"),
+        F.size("names").alias("n_columns"),
+        _column_among(F.col("names"), TEXT_NAMES).alias("text_column"),
+        _column_among(F.col("names"), LABEL_NAMES).alias("label_column"),
     )
 
 
-def write_parts(lines: DataFrame, path: str, order: Sequence[str], group_by: Sequence[str] = ()) -> None:
-    """Write one file for each ``file_name`` and ``part``: its ``header``, then each ``value`` in order."""
-    folders = [*group_by, "file_name", "part"]
-    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy(*order)) == 1
-    (
-        lines.withColumn("value", F.concat_ws("\n", F.when(is_first, F.col("header")), "value"))
-        .sortWithinPartitions(*folders, *order)
-        .select(*folders, "value")
-        .write.partitionBy(*folders)
-        .text(path)
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Bring each record's lines to the split in which it begins, join them, and take its fields."""
+    home = F.expr("if(starts_inside AND coalesce(place <= first_close, true), earlier_split, split_start)")
+    placed = lookup_join(lines, splits, _SPLIT, "place").withColumns(
+        {"line": F.struct("split_start", "place", "value"), "split_start": home}
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line.split_start", "line.place")
+    records = (
+        _with_starts_inside(placed, in_split)
+        .withColumn("number", F.count_if(~F.col("starts_inside")).over(in_split))
+        .where("split_start > 0 OR number > 1")
+        .groupBy(*_SPLIT, "number", "n_columns", "text_column", "label_column")
+        .agg(F.sort_array(F.collect_list("line"))["value"].alias("lines"))
+        .withColumn("record", _without_return(F.array_join("lines", "\n")))
+        .where("record != ''")
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("is_sound", F.expr("(array_size(fields) <= n_columns AND text_column + label_column > 0) IS TRUE"))
+    )
+    return records.select(
+        *_SPLIT,
+        F.count_if("is_sound").over(Window.partitionBy(*_SPLIT).orderBy("number")).alias("place"),
+        _value(F.get("fields", "text_column")).alias("texto"),
+        _value(F.get("fields", "label_column")).alias("sentimiento"),
+        F.expr("if(is_sound, NULL, record) AS malformed"),
+        F.size("lines").cast("long").alias("n_lines"),
     )
 
 
-def restore_comment_files(
-    records: DataFrame, path: str, *, group_by: Sequence[str] = (), records_per_part: int | None = None
-) -> None:
-    """Write archived records (``file_name``, ``record_no``, ``record_text``) back out as CSV files.
+@contextmanager
+def parsed_records(lines: DataFrame, *, require_columns: bool = True) -> Iterator[DataFrame]:
+    """The non-blank records in the rows of ``read_lines``, staged for the length of the block.
 
-    Each file becomes a folder of parts that all start with the header, so that no task writes or reads a
-    large file alone. A record that leaves a quote open gets a part of its own, where it cannot swallow the
-    records after it. ``group_by`` names columns by whose values the files are put in subfolders.
+    Columns: ``path`` and ``split_start`` of where a record begins; its ``place`` among the sound records there;
+    ``texto`` and ``sentimiento``, null if empty or missing; ``n_lines``; and ``malformed``, the raw text of a record
+    with broken quoting or more fields than its header. A file's first line is its header. If that lacks the text or
+    the label, ValueError is raised or, without ``require_columns``, all records of the file are malformed.
     """
-    if records_per_part is None:
-        share_of_a_core = records.count() // records.sparkSession.sparkContext.defaultParallelism
-        records_per_part = min(max(share_of_a_core // 2, MIN_PART_RECORDS), MAX_PART_RECORDS)
-    part_start = F.expr(f"lpad(record_no - pmod(record_no, {records_per_part}), 19, '0')")
-    is_closed = matches_whole("record_text", f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
-    part = F.when(is_closed, part_start).otherwise(F.concat_ws("-", F.lit("broken"), "record_no"))
-    columns = {"part": part, "header": F.lit(HEADER), "value": F.expr("if(record_no = 0, NULL, record_text)")}
-    write_parts(records.withColumns(columns), path, ["record_no"], group_by)
+    opens, closes = ~closes_its_quotes("value"), closes_its_quotes(F.concat(F.lit('"'), "value"))
+    marked = lines.withColumns({"place": F.monotonically_increasing_id(), "opens": opens, "closes": closes})
+    # Both passes must see the same splits. A lost block of the cache is read again from the same split.
+    marked = marked.selectExpr("*", "opens != closes AS resets", "CAST(opens AS int) AS n_flips").persist()
+    try:
+        with materialized(_describe_splits(marked)) as splits:
+            lacking = splits.where("text_column IS NULL OR label_column IS NULL")
+            if require_columns and (file := lacking.select(file_name()).first()):
+                raise ValueError(f"the header of {file[0]} lacks {TEXT_NAMES[0]}, or {' or '.join(LABEL_NAMES)}")
+            with materialized(_records(marked, splits)) as records:
+                marked.unpersist()
+                yield records
+    finally:
+        marked.unpersist()

@@ -1,13 +1,7 @@
-"""Small-file operations on any file system that Spark can reach."""
-
-import threading
-import uuid
+"""Listing, renaming and small text files, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
-# Some file systems let a rename overwrite, so threads of one application take turns to check and rename.
-_RENAME_LOCK = threading.Lock()
-
 # Reader options that take in every file under a folder. By default a stream would skip, without a warning,
 # a file that arrives with a modification time more than a week before the newest it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -53,37 +47,34 @@ class Folder:
         names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes in all files under an entry."""
-        return self._fs.getContentSummary(self._locate(name)).getLength()
-
     def create(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._locate(subfolder))
 
-    def move(self, source: str, target: str) -> bool:
-        """Rename an entry; False if the target is taken."""
-        with _RENAME_LOCK:
-            return not self.exists(target) and self._fs.rename(self._locate(source), self._locate(target))
-
-    def read_text(self, name: str) -> str:
+    def move(self, name: str, target_path: str) -> None:
+        """Rename an entry to a path that is free, on the same file system."""
+        target = self._new_path(target_path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
+            raise OSError(f"could not move {self / name} to {target_path}")
+
+    def read_line(self, name: str) -> str | None:
+        """What ``write_line`` wrote; None if there is no such file or it was not written to its end."""
+        if not self.exists(name):
+            return None
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            data = bytes(stream.readAllBytes())
         finally:
             stream.close()
+        return data[:-1].decode() if data.endswith(b"\n") else None
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear with all of its content at once; False if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._locate(draft), False)
+    def write_line(self, name: str, line: str) -> None:
+        """Make one line the content of a file."""
+        stream = self._fs.create(self._entry(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(f"{line}\n".encode())
         finally:
             stream.close()
-        if self.move(draft, name):
-            return True
-        self.discard(draft)
-        return False
 
     def discard(self, own_name: str) -> None:
         """Delete an entry that the caller itself named and created in this run."""

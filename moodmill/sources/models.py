@@ -1,21 +1,25 @@
 """Saved models and their metrics. A models folder has one subfolder for each version."""
 
+import json
 import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
-from moodmill.operators.classifier import SentimentModel
+from moodmill.operators.classifier import DEFAULT_VERSION, SentimentModel
 from moodmill.operators.features import Featurizer, TrainingCounts
+from moodmill.sources.files import Folder
 from moodmill.sources.inputs import small_frame
-from moodmill.sources.table import Table
+from moodmill.sources.table import RefreshedTable, Table
 
 # A model is one row. Counts are saved in place of weights, so that it can be trained further.
 _MODEL_SCHEMA = (
     "model_version string, smoothing double, stop_words array<string>, folds_accents boolean, "
     "labels array<string>, n_rows array<long>, term_counts array<array<long>>, doc_freq array<long>"
 )
+# The file that names the version in service.
+_CURRENT = "_current"
 
 
 def version_folder(models_path: str, version: str) -> str:
@@ -27,7 +31,7 @@ def version_folder(models_path: str, version: str) -> str:
 
 def model_table(spark: SparkSession, models_path: str, version: str) -> Table:
     """The table that holds one version."""
-    return Table(spark, f"{version_folder(models_path, version)}/model", _MODEL_SCHEMA)
+    return RefreshedTable(spark, f"{version_folder(models_path, version)}/model", _MODEL_SCHEMA)
 
 
 def has_model(spark: SparkSession, models_path: str, version: str) -> bool:
@@ -55,8 +59,21 @@ def save_model(spark: SparkSession, model: SentimentModel, models_path: str) ->
     model_table(spark, models_path, model.version).replace(model_row(spark, model))
 
 
-def load_model(spark: SparkSession, models_path: str, version: str) -> SentimentModel:
-    """Load a version with its labels and text settings; the training data is not needed."""
+def current_version(spark: SparkSession, models_path: str) -> str:
+    """The version in service: the last one released, or the default before any release."""
+    return Folder(spark, models_path).read_line(_CURRENT) or DEFAULT_VERSION
+
+
+def release(spark: SparkSession, models_path: str, version: str) -> None:
+    """Put a saved version in service."""
+    if not has_model(spark, models_path, version):
+        raise FileNotFoundError(f"model version {version} does not exist in {models_path}")
+    Folder(spark, models_path).write_line(_CURRENT, version)
+
+
+def load_model(spark: SparkSession, models_path: str, version: str | None = None) -> SentimentModel:
+    """Load a version, by default the one in service, with its labels and text settings."""
+    version = version or current_version(spark, models_path)
     table = model_table(spark, models_path, version)
     if not table.exists():
         raise FileNotFoundError(f"model version {version} does not exist in {models_path}")
@@ -66,6 +83,14 @@ def load_model(spark: SparkSession, models_path: str, version: str) -> Sentiment
     return SentimentModel(featurizer, counts, saved.model_version, saved.smoothing)
 
 
-def metrics_table(spark: SparkSession, path: str) -> Table:
-    """The history of training runs, as JSON records."""
-    return Table(spark, path, schemas.TRAINING_RUNS, file_format="json")
+def training_history(spark: SparkSession, models_path: str) -> Table:
+    """The metrics records of all training runs, as JSON lines."""
+    return Table(spark, f"{models_path.rstrip('/')}_runs", schemas.TRAINING_RUNS, file_format="json")
+
+
+def write_metrics(record: DataFrame, path: str) -> DataFrame:
+    """Make the one row of a run the content of a JSON file, and return it as read from there."""
+    folder, _, name = (path if "/" in path else f"./{path}").rpartition("/")
+    [row] = record.collect()
+    Folder(record.sparkSession, folder).write_line(name, json.dumps(row.asDict()))
+    return record.sparkSession.read.json(path, schemas.TRAINING_RUNS)

@@ -2,36 +2,73 @@
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.functions.storage_ids import fresh_storage_id
 from moodmill.functions.times import utc_day
-from moodmill.sources.table import Table
+from moodmill.operators.filters import ALL_DAYS, DayRange
+from moodmill.sources.daily import DailyTable
+from moodmill.sources.table import RefreshedTable
 
 
-class PredictionStore(Table):
+class PredictionStore(DailyTable):
     """Prediction documents, partitioned by the UTC ``day`` of ``ingested_at``.
 
     A record that comes without a storage id gets a fresh one. ``batch_id`` and ``row_no`` say which
     micro-batch delivered a document, and are null for backfilled ones.
     """
 
+    EXTRA_COLUMNS = "batch_id long, row_no long"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{schemas.PREDICTIONS}, batch_id long, row_no long, day date"
-        super().__init__(spark, path, schema, partition_by="day")
+        super().__init__(spark, path, schemas.PREDICTIONS, self.EXTRA_COLUMNS)
+
+    def start_afresh(self, documents: DataFrame) -> int:
+        """Replace all documents, and forget which lines of the feed were among them."""
+        n_documents = self.replace(documents)
+        StoredLineIds(self).clear()
+        return n_documents
 
     def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
-        by_day = rows.withColumn("day", utc_day("ingested_at"))
-        # A micro-batch spans few days and is written where it was scored. A bulk load would leave a file for
-        # every task and day; rebalancing gives a quiet day one file and splits a busy day among many tasks.
-        if not is_micro_batch:
-            by_day = by_day.hint("rebalance", "day")
+        by_day = self._by_day(rows, utc_day("ingested_at"), is_micro_batch)
         ordered = by_day.sortWithinPartitions("day", "storage_id", "batch_id", "row_no", "comment_id")
         return ordered.withColumn("storage_id", F.coalesce("storage_id", fresh_storage_id(time.time())))
 
 
+class StoredLineIds(RefreshedTable):
+    """The ids of the feed's lines that a store holds, one bit each, in a table beside it.
+
+    A row covers 64 ids and a partition takes ranges of 2**24, so a micro-batch reads and rewrites only the few small
+    files around its own ids, however many batches came before.
+    """
+
+    _BLOCK = "shiftright(line_id, 6) AS block"
+    _BIT = "shiftleft(1L, CAST(line_id & 63 AS int))"
+    _SHELF = "CAST(shiftright(line_id, 24) & 255 AS int)"
+
+    def __init__(self, store: PredictionStore) -> None:
+        schema = "block long, bits long, shelf int"
+        super().__init__(store.spark, f"{store.path}_line_ids", schema, partition_by="shelf")
+
+    @classmethod
+    def shelves(cls) -> Column:
+        """An aggregate over lines: the partitions that their ids belong to."""
+        return F.collect_set(F.expr(cls._SHELF))
+
+    def unknown(self, lines: DataFrame, shelves: list[int]) -> DataFrame:
+        """Each line once, unless its id is recorded."""
+        marked = lines.distinct().selectExpr("*", self._BLOCK).join(self.read_for_rewrite(shelves), "block", "left")
+        return marked.where(f"coalesce(bits & {self._BIT}, 0) = 0").select(*lines.columns).dropDuplicates(["line_id"])
+
+    def record(self, lines: DataFrame, shelves: list[int]) -> None:
+        """Add the ids of some lines; adding them again changes nothing."""
+        added = lines.where("line_id IS NOT NULL").selectExpr(self._BLOCK, self._BIT, self._SHELF)
+        blocks = self.read_for_rewrite(shelves).union(added).groupBy("shelf", "block")
+        self.replace(blocks.agg(F.bit_or("bits").alias("bits")).hint("rebalance", "shelf"), partitions=shelves)
+
+
 def existing_store(spark: SparkSession, path: str) -> PredictionStore:
     """A store that must have been written before, so that a mistyped path fails."""
     store = PredictionStore(spark, path)
@@ -40,6 +77,6 @@ def existing_store(spark: SparkSession, path: str) -> PredictionStore:
     return store
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a store, or of plain Parquet files with a document's nine columns."""
-    return PredictionStore(spark, path).read_or_plain(schemas.PREDICTIONS)
+def read_predictions(spark: SparkSession, path: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The documents of some days in a store, or in any Parquet files with a document's nine columns."""
+    return days.select(PredictionStore(spark, path).read_days(days))

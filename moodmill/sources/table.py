@@ -1,18 +1,16 @@
-"""Output tables that change all at once or not at all.
+"""Output tables: plain folders of Parquet or JSON files, which any reader can open at their path.
 
-Spark's overwrite mode deletes a table before it writes the new one, and its append mode repeats rows when
-a micro-batch is retried. So every write here goes to a new folder, and takes effect only when a small JSON
-manifest that lists the table's current folders is published. A failed job leaves the table as it was, and
-a DataFrame keeps reading the state that it was made from.
+Spark writes and commits new files in a staging folder beside the table. They are counted there and then renamed into
+place, so a table can be rewritten from its own rows and a failed write leaves it as it was. Files of an earlier run are
+never deleted: those that a rewrite supersedes are kept under ``<table>_work/replaced``, from where it can be undone.
 """
 
 import json
 import time
 import uuid
-from collections import Counter, deque
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +18,9 @@ from pyspark.sql.types import StructType
 
 from moodmill.sources.files import Folder
 
-_MANIFESTS = "_manifests"
-_WRITE_PREFIX = "write-"
-_BATCH_PREFIX = f"{_WRITE_PREFIX}batch-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Lists the name of the latest rewrite, then the files and folders that it supersedes.
+_LAST_REWRITE = "last_rewrite.json"
 
 
 @dataclass(frozen=True)
@@ -33,43 +30,14 @@ class Batch:
     stream_id: str
     number: int
 
-
-@dataclass(frozen=True)
-class State:
-    """Some of a table's rows at one moment, and the folders that hold them."""
-
-    rows: DataFrame
-    folders: list[str]
-
-
-@dataclass(frozen=True)
-class _Written:
-    folders: list[str]
-    n_rows: int
-
-
-def _partition_of(folder: str) -> str | None:
-    value = folder.partition("=")[2]
-    return None if value == _NULL_PARTITION else value
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def file_name(self) -> str:
-        return f"{_MANIFESTS}/{self.version:012d}.json"
+    def __str__(self) -> str:
+        return f"batch-{self.stream_id}-{self.number}"
 
 
 class Table:
-    """A Parquet or JSON table with a declared schema and at most one partition column.
+    """A table with a declared schema and at most one partition column.
 
-    Nothing that an earlier run wrote is ever deleted. What this object both wrote and replaced is deleted
-    after ``grace_seconds``, so that a stream which refreshes a table every few seconds does not pile up
-    copies of it.
+    Any number of jobs may append at once, but only one at a time may replace or rewrite.
     """
 
     def __init__(
@@ -80,16 +48,14 @@ class Table:
         *,
         partition_by: str | None = None,
         file_format: str = "parquet",
-        grace_seconds: float = 3600,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self._root = Folder(spark, path)
+        self._work = Folder(spark, f"{self._root.path}_work")
         self._partition_by = partition_by
         self._format = file_format
-        self._grace_seconds = grace_seconds
-        self._made: set[str] = set()
-        self._retired: deque[tuple[float, str]] = deque()
+        self._own_receipt: str | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, **options) -> "Table":
@@ -97,189 +63,201 @@ class Table:
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         return cls(rows.sparkSession, path, schema, **options)
 
-    def exists(self) -> bool:
-        """Whether any write has taken effect."""
-        return bool(self._root.names(_MANIFESTS))
+    @property
+    def path(self) -> str:
+        return self._root.path
 
-    def version(self) -> int:
-        """The number of writes that have taken effect."""
-        return self._manifest().version
+    def exists(self) -> bool:
+        return self._root.exists()
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
-        return [self._root / name for name in self._manifest().folders]
+    def partitions(self) -> list[str | None]:
+        """The partition values that have a folder, as text."""
+        values = [name.partition("=")[2] for name in self._root.names() if self._is_partition(name)]
+        return [None if value == _NULL_PARTITION else value for value in values]
 
-    def unused_folders(self) -> list[str]:
-        """Folders without current rows: those replaced, those of failed writes and any being written."""
-        current = set(self._manifest().folders)
-        in_use = {name.partition("/")[0] for name in current}
-        whole = [name for name in self._root.names() if name.startswith(_WRITE_PREFIX) and name not in in_use]
-        partitions = {f"{write}/{part}" for write in in_use - current for part in self._root.names(write)}
-        return [self._root / name for name in whole + sorted(partitions - current)]
+    def is_flat(self) -> bool:
+        """Whether the path holds files but no partition folders, as an export from another system may."""
+        names = self._root.names()
+        return bool(names) and not any(map(self._is_partition, names))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, or those with the given partition values; none before the first write."""
-        return self.state(partitions).rows
-
-    def read_or_plain(self, plain_schema: str) -> DataFrame:
-        """The current rows or, if the path is no such table, the plain files there. A missing path fails."""
-        if self.exists():
-            return self.read()
-        if any(name.startswith(_WRITE_PREFIX) for name in self._root.names()):
-            raise FileNotFoundError(f"no write to {self._root.path} has finished")
-        return self.spark.read.load(self._root.path, self._format, plain_schema)
-
-    def state(self, partitions: Iterable | None = None) -> State:
-        """Like ``read``, for a job that goes on to ``swap`` these rows for changed ones."""
-        folders = self._current_folders(partitions)
-        return State(self._scan(folders), folders)
-
-    def fragments(self, settled_bytes: int) -> State:
-        """The rows in files that are worth merging: those of micro-batches, and of small folders in one partition."""
-        folders = self._manifest().folders
-        streamed = {name for name in folders if name.startswith(_BATCH_PREFIX)}
-        small = [name for name in folders if name in streamed or self._root.size(name) < settled_bytes]
-        per_partition = Counter(map(_partition_of, small))
-        chosen = [name for name in small if name in streamed or per_partition[_partition_of(name)] > 1]
-        return State(self._scan(chosen), chosen)
-
-    def added_since(self, earlier: State) -> DataFrame:
-        """The rows that the table has gained since a state of all of it."""
-        return self._scan(sorted(set(self._manifest().folders).difference(earlier.folders)))
+        """All rows, or those with the given partition values, whose folders alone are listed. None before a write."""
+        if partitions is None:
+            return self._scan([""] if self.exists() else [])
+        return self._scan(self._entries(partitions))
+
+    def read_for_rewrite(self, partitions: Iterable | None = None) -> DataFrame:
+        """Like ``read``, after ``complete_rewrite``."""
+        self.complete_rewrite()
+        return self.read(partitions)
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, named as ``_metadata.file_path`` names them."""
+        return self._scan(list(map(self._relative, paths)))
+
+    def generation(self) -> str | None:
+        """A name that appends leave alone and every other write changes; None while one renames its files."""
+        name, *_ = self._last_rewrite()
+        return None if self._work.exists(f"staged/{name}") else name
+
+    def refuse_foreign_files(self) -> None:
+        """Raise FileExistsError if the path holds anything that a write to this table would not have made."""
+        for name in self._root.names():
+            is_part = name.startswith("part-") and name.endswith(f".{self._format}")
+            if not (self._is_partition(name) if self._partition_by else is_part):
+                raise FileExistsError(f"{self.path} holds {name}; a table needs a folder of its own")
 
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> int:
-        """Add rows and return how many. A micro-batch that the table already has adds none."""
-        if not self.exists():
-            self._check_own_folder()
-        written = self._write_batch(rows, batch) if batch else self._write(rows)
-        return written.n_rows if self._publish(written.folders, set(), batch) else 0
-
-    def replace(self, rows: DataFrame, *, partitions: Iterable | None = None) -> int:
-        """Put rows in the place of the whole table, or of the given partitions, and return how many."""
-        old_folders = self._current_folders(partitions)
-        written = self._write(rows)
-        self._publish(written.folders, set(old_folders), None)
-        return written.n_rows
-
-    def swap(
-        self, old: State, rows: DataFrame, *, batch: Batch | None = None, expected_rows: int | None = None
-    ) -> int:
-        """Put rows in the place of a state that was read earlier, and return how many.
-
-        Rows that another job has appended since are kept. If ``expected_rows`` is given, the new files are
-        read back, and take over only if they hold that many. A table that micro-batches update in this way
-        belongs to one stream, since another would add the same input to it again.
+        """Add rows and return how many. A micro-batch that was written before adds none."""
+        self.refuse_foreign_files()
+        # A batch's emptied staging folder stays as its receipt for as long as the stream could repeat the batch.
+        if batch and self._work.exists(f"staged/{batch}"):
+            self._move_in(f"staged/{batch}")
+            return _pass_over(rows)
+        name, n_rows = self._stage(rows, batch)
+        self._root.create()
+        if n_rows:
+            self._move_in(f"staged/{name}")
+        spent, self._own_receipt = (self._own_receipt, name) if batch else (name, self._own_receipt)
+        if spent:
+            self._work.discard(f"staged/{spent}")
+        return n_rows
+
+    def replace(self, rows: DataFrame, *, partitions: Iterable | None = None, batch: Batch | None = None) -> int:
+        """Put rows in the place of the whole table, or of the given partitions, and return how many.
+
+        Rows of other partitions are appended there. With ``batch``, a micro-batch takes effect only once, and the
+        table belongs to its stream, since another would add the same input to it again.
         """
-        if batch and self._manifest().last_batches.keys() - {batch.stream_id}:
-            raise RuntimeError(f"{self._root.path} is kept by a stream with another checkpoint")
-        written = self._write(rows)
-        if expected_rows is not None and (found := self._scan(written.folders).count()) != expected_rows:
-            raise RuntimeError(f"{self._root.path} is unchanged: wrote {found} rows, not {expected_rows}")
-        return written.n_rows if self._publish(written.folders, set(old.folders), batch) else 0
+        self.complete_rewrite()
+        self.refuse_foreign_files()
+        if batch:
+            last = self.generation()
+            if last == str(batch):
+                return _pass_over(rows)
+            if last.startswith("batch-") and batch.stream_id not in last:
+                raise RuntimeError(f"{self.path} is kept by a stream with another checkpoint")
+        name, n_rows = self._stage(rows, batch)
+        self._take_over(name, self._entries(partitions))
+        return n_rows
+
+    def clear(self) -> None:
+        """Replace the rows, if the table was ever written, by none."""
+        if self.exists():
+            self.replace(self._scan([]))
 
-    def follow(self, **options: str) -> DataFrame:
-        """A stream of the rows that micro-batches append; backfills and rewrites are no part of it.
+    def rewrite(self, old: DataFrame, rows: DataFrame, *, expected_rows: int | None = None) -> int:
+        """Put rows in the place of the files that ``old`` reads, and return how many. Files added since are kept.
 
-        A row comes twice only if its writer died while Spark was moving that batch's files into place.
+        If ``expected_rows`` is given, the new files are read back and take over only if they hold that many.
         """
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        stored = StructType([column for column in self.schema if column.name != self._partition_by])
-        return reader.load(self._root / f"{_BATCH_PREFIX}*", self._format, stored)
+        superseded = list(map(self._relative, old.inputFiles()))
+        name, n_rows = self._stage(rows, None, expected_rows)
+        self._take_over(name, superseded)
+        return n_rows
+
+    def complete_rewrite(self) -> None:
+        """Rename the remaining files of a rewrite that was stopped after it had staged and counted them."""
+        name, *superseded = self._last_rewrite()
+        if self._work.exists(f"staged/{name}"):
+            for entry in superseded:
+                if not self._work.exists(f"staged/{name}/old/{entry}"):
+                    self._root.move(entry, self._work / f"staged/{name}/old/{entry}")
+            self._move_in(f"staged/{name}", by_folder=True)
+            self._work.move(f"staged/{name}", self._work / f"replaced/{name}")
 
     def _arrange(self, rows: DataFrame, is_micro_batch: bool) -> DataFrame:
         """Distribute and order rows as they should lie in the files."""
         return rows
 
-    def _manifest(self) -> _Manifest:
-        published = self._root.names(_MANIFESTS)
-        if published:
-            return _Manifest(**json.loads(self._root.read_text(f"{_MANIFESTS}/{published[-1]}")))
-        self._check_own_folder()
-        return _Manifest()
-
-    def _check_own_folder(self) -> None:
-        if any(not name.startswith(_WRITE_PREFIX) for name in self._root.names()):
-            raise FileExistsError(f"{self._root.path} holds other files; a table needs a folder of its own")
+    def _is_partition(self, name: str) -> bool:
+        return name.startswith(f"{self._partition_by}=")
 
-    def _current_folders(self, partitions: Iterable | None) -> list[str]:
-        folders = self._manifest().folders
+    def _entries(self, partitions: Iterable | None) -> list[str]:
         if partitions is None:
-            return folders
-        wanted = {None if value is None else str(value) for value in partitions}
-        return [name for name in folders if _partition_of(name) in wanted]
+            return self._root.names()
+        wanted = {f"{self._partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return sorted(wanted.intersection(self._root.names()))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _relative(self, file_path: str) -> str:
+        *_, folder, name = unquote(file_path).split("/")
+        return f"{folder}/{name}" if self._is_partition(folder) else name
+
+    def _scan(self, entries: list[str]) -> DataFrame:
+        if not entries:
             # The limit lets the optimizer see that there are no rows, so that no task is run.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self._format).schema(self.schema)
-        if self._partition_by:
-            reader = reader.options(basePath=self._root.path, ignoreInvalidPartitionPaths=True)
-        return reader.load([self._root / name for name in folders])
-
-    def _write(self, rows: DataFrame, name: str | None = None) -> _Written:
-        """Write rows to a new folder; columns of the schema that they lack are null."""
-        name = name or f"{_WRITE_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        paths = [self._root / name for name in entries]
+        return self.spark.read.load(paths, self._format, self.schema, basePath=self.path)
+
+    def _stage(self, rows: DataFrame, batch: Batch | None, expected_rows: int | None = None) -> tuple[str, int]:
+        """Write rows to ``staged/<name>/new``; columns of the schema that they lack are null."""
         given = set(rows.columns)
         columns = [
-            f"CAST({column.name if column.name in given else 'NULL'} AS {column.dataType.simpleString()})"
-            f" AS {column.name}"
-            for column in self.schema
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
         ]
         tally = Observation()
-        arranged = self._arrange(rows.selectExpr(*columns), name.startswith(_BATCH_PREFIX))
-        counted = arranged.observe(tally, F.expr("count(*) AS n_rows"))
-        counted.write.save(self._root / name, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
-        n_rows = tally.get["n_rows"]
-        if not n_rows:
-            self._root.discard(name)
-            return _Written([], 0)
-        folders = self._folders_of(name)
-        self._made.update(folders)
-        return _Written(folders, n_rows)
-
-    def _write_batch(self, rows: DataFrame, batch: Batch) -> _Written:
-        """Write a micro-batch, or reuse the files of an earlier attempt that got as far as finishing them."""
-        for attempt in count():
-            name = f"{_BATCH_PREFIX}{batch.stream_id}-{batch.number}-{attempt}"
-            if not self._root.exists(name):
-                return self._write(rows, name)
-            if self._root.exists(f"{name}/_SUCCESS"):
-                # A stateful query saves its state only when all of the batch has been computed.
-                rows.write.format("noop").mode("append").save()
-                folders = self._folders_of(name)
-                return _Written(folders, self._scan(folders).count())
-
-    def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{part}" for part in self._root.names(write)] if self._partition_by else [write]
-
-    def _publish(self, added: list[str], dropped: set[str], batch: Batch | None) -> bool:
-        """Swap folders in the newest manifest, trying again if another job publishes first."""
-        while True:
-            current = self._manifest()
-            if not current.version:
-                self._root.create(_MANIFESTS)
-            if batch and batch.number <= current.last_batches.get(batch.stream_id, -1):
-                self._retire(added)
-                return False
-            if not dropped.issubset(current.folders):
-                raise RuntimeError(f"another job rewrote {self._root.path} meanwhile; run this one again")
-            updated = _Manifest(
-                current.version + 1,
-                [name for name in current.folders if name not in dropped] + added,
-                current.last_batches | ({batch.stream_id: batch.number} if batch else {}),
-            )
-            if self._root.publish_text(updated.file_name, json.dumps(asdict(updated))):
-                self._retire([current.file_name, *dropped])
-                self._made = {updated.file_name, *self._made.intersection(updated.folders)}
-                return True
-            if not self._root.exists(updated.file_name):
-                raise OSError(f"could not publish {self._root / updated.file_name}")
-
-    def _retire(self, names: list[str]) -> None:
-        now = time.monotonic()
-        own = self._made.intersection(names)
-        self._made -= own
-        self._retired.extend((now + self._grace_seconds, name) for name in own)
-        while self._retired and self._retired[0][0] <= now:
-            self._root.discard(self._retired.popleft()[1])
+        counted = self._arrange(rows.selectExpr(*columns), bool(batch)).observe(tally, F.expr("count(*) AS n_rows"))
+        name = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+        new = self._work / f"staged/{name}/new"
+        try:
+            counted.write.save(new, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
+            if expected_rows is not None:
+                found = self.spark.read.load(new, self._format, self.schema).count()
+                if found != expected_rows:
+                    raise RuntimeError(f"{self.path} is unchanged: wrote {found} rows, not {expected_rows}")
+        except Exception:
+            self._work.discard(f"staged/{name}")
+            raise
+        if batch:
+            self._work.move(f"staged/{name}", self._work / f"staged/{batch}")
+        return str(batch or name), tally.get["n_rows"]
+
+    def _move_in(self, staged: str, by_folder: bool = False) -> None:
+        """Rename staged files into the table. A rewrite has no rival, and so may rename new folders whole."""
+        new = f"{staged}/new"
+        if by_folder and not self.exists():
+            self._work.move(new, self.path)
+        taken = set(self._root.names())
+        for entry in self._work.names(new):
+            is_whole = not self._partition_by or (by_folder and entry not in taken)
+            for name in [entry] if is_whole else [f"{entry}/{file}" for file in self._work.names(f"{new}/{entry}")]:
+                self._work.move(f"{new}/{name}", self._root / name)
+
+    def _last_rewrite(self) -> list[str]:
+        return json.loads(self._work.read_line(_LAST_REWRITE) or '["first"]')
+
+    def _take_over(self, name: str, superseded: list[str]) -> None:
+        self._work.write_line(_LAST_REWRITE, json.dumps([name, *superseded]))
+        self.complete_rewrite()
+
+
+class RefreshedTable(Table):
+    """A table that a stream replaces every few seconds. The copies that this object itself wrote are not kept."""
+
+    def __init__(self, *arguments, **options) -> None:
+        super().__init__(*arguments, **options)
+        self._own_files: set[str] = set()
+
+    def _files_under(self, folder: str) -> set[str]:
+        folders = [f"{folder}/{name}" for name in self._work.names(folder)] if self._partition_by else [folder]
+        return {name for inner in folders for name in self._work.names(inner)}
+
+    def _stage(self, rows: DataFrame, batch: Batch | None, expected_rows: int | None = None) -> tuple[str, int]:
+        name, n_rows = super()._stage(rows, batch, expected_rows)
+        self._own_files |= self._files_under(f"staged/{name}/new")
+        return name, n_rows
+
+    def _take_over(self, name: str, superseded: list[str]) -> None:
+        super()._take_over(name, superseded)
+        replaced = self._files_under(f"replaced/{name}/old")
+        if replaced <= self._own_files:
+            self._work.discard(f"replaced/{name}")
+        self._own_files -= replaced
+
+
+def _pass_over(rows: DataFrame) -> int:
+    """Compute a repeated micro-batch without storing it; a stateful query saves its state only then."""
+    rows.write.format("noop").mode("append").save()
+    return 0

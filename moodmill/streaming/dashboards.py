@@ -1,6 +1,7 @@
 """Tables that follow a stream of stored predictions, so that a dashboard need not scan the store.
 
 Each class has ``start``, which keeps its tables current, and ``read``, which any job may call at any time.
+Under a new checkpoint a table is built again from the stream's first document.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from moodmill.operators.partitioning import top_per_group
 from moodmill.operators.records import with_defaults
 from moodmill.operators.stats import N_LATEST, daily_class_counts, stats_sections
 from moodmill.operators.words import CLOUD_SIZE, content_words, count_uses, most_used
-from moodmill.sources.table import Batch, Table
+from moodmill.sources.table import Batch, RefreshedTable, Table
 from moodmill.streaming.runner import StreamRun
 
 
@@ -23,7 +24,7 @@ class RunningStats:
     """The class distribution and daily trend. The state is one count per day and class, so none is late."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, "section string, item string, n_docs long")
+        self._table = RefreshedTable(spark, path, "section string, item string, n_docs long")
 
     def start(self, documents: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.start(daily_class_counts(documents), self._take_in, "complete")
@@ -31,6 +32,9 @@ class RunningStats:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def clear(self) -> None:
+        self._table.clear()
+
     def _take_in(self, counts: DataFrame, batch: Batch) -> None:
         self._table.replace(stats_sections(counts))
 
@@ -38,7 +42,8 @@ class RunningStats:
 class ClosedDays:
     """Each day's class counts, published once and for good when the allowance for lateness has run out.
 
-    The watermark then drops the day's state, along with any document that still arrives for it.
+    The watermark then drops the day's state, along with any document that still arrives for it. A published day
+    stays as it is even when the stream starts again from its first document.
     """
 
     def __init__(self, spark: SparkSession, path: str, allowance: str = "10 minutes") -> None:
@@ -53,11 +58,18 @@ class ClosedDays:
             .agg(F.count("*").alias("n_docs"))
             .withColumn("day", utc_day("window.start"))
         )
-        return run.start(closed, lambda days, batch: self._table.append(days, batch=batch))
+        return run.start(closed, self._take_in)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def clear(self) -> None:
+        """Published days stay."""
+
+    def _take_in(self, closed: DataFrame, batch: Batch) -> None:
+        published = self.read().select("day").distinct()
+        self._table.append(closed.join(published, "day", "left_anti").hint("rebalance"), batch=batch)
+
 
 class LiveWordCloud:
     """Each class's most used content words, and the running count of every word.
@@ -72,8 +84,9 @@ class LiveWordCloud:
     def __init__(
         self, spark: SparkSession, path: str, stop_words: Sequence[str] = (), size: int = CLOUD_SIZE
     ) -> None:
-        self._totals = Table(spark, f"{path}/totals", "prediction string, word string, n_uses long")
-        self._cloud = Table(spark, f"{path}/cloud", "prediction string, word_rank int, word string, n_uses long")
+        uses = "word string, n_uses long"
+        self._totals = RefreshedTable(spark, f"{path}/totals", f"prediction string, {uses}")
+        self._cloud = RefreshedTable(spark, f"{path}/cloud", f"prediction string, word_rank int, {uses}")
         self._stop_words = stop_words
         self._size = size
 
@@ -88,17 +101,24 @@ class LiveWordCloud:
         """The uses so far of every content word, in the cloud or not."""
         return self._newest(self._totals.read())
 
+    def clear(self) -> None:
+        self._totals.clear()
+        self._cloud.clear()
+
     def _take_in(self, changed: DataFrame, batch: Batch) -> None:
         changed.persist()
         try:
-            self._totals.append(changed, batch=batch)
-            candidates = self._newest(changed.unionByName(self.read().drop("word_rank")))
+            if batch.number:
+                self._totals.append(changed, batch=batch)
+                candidates = self._newest(changed.unionByName(self._cloud.read_for_rewrite().drop("word_rank")))
+            else:
+                self._totals.replace(changed)
+                candidates = changed
             self._cloud.replace(most_used(candidates, self._size))
         finally:
             changed.unpersist()
         if (batch.number + 1) % self.BATCHES_PER_COMPACTION == 0:
-            logged = self._totals.state()
-            self._totals.swap(logged, self._newest(logged.rows))
+            self._totals.replace(self._newest(self._totals.read_for_rewrite()))
 
     @staticmethod
     def _newest(totals: DataFrame) -> DataFrame:
@@ -110,7 +130,7 @@ class LatestPredictions:
 
     def __init__(self, spark: SparkSession, path: str, size: int = N_LATEST) -> None:
         shown = "text_original string, prediction string, confidence double, ingested_at timestamp"
-        self._table = Table(spark, path, f"list_name string, pos int, storage_id string, {shown}")
+        self._table = RefreshedTable(spark, path, f"list_name string, pos int, storage_id string, {shown}")
         self._size = size
 
     def start(self, documents: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -122,8 +142,15 @@ class LatestPredictions:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def clear(self) -> None:
+        self._table.clear()
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return top_per_group(entries, ["list_name"], [F.desc("storage_id")], self._size, "pos")
+
     def _take_in(self, entries: DataFrame, batch: Batch) -> None:
-        listed = self._table.state()
-        candidates = entries.unionByName(listed.rows.drop("pos"))
-        latest = top_per_group(candidates, ["list_name"], [F.desc("storage_id")], self._size, "pos")
-        self._table.swap(listed, latest, batch=batch)
+        latest = self._latest(entries)
+        if batch.number:
+            # Taking each entry once makes a repeated batch harmless.
+            latest = self._latest(latest.unionByName(self._table.read_for_rewrite()).drop("pos").distinct())
+        self._table.replace(latest)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.concurrency import concurrently
-from moodmill.jobs.ingest import sort_out
-from moodmill.jobs.quarantine import quarantine_for
-from moodmill.sources.bronze import bronze_table
-from moodmill.sources.csv_files import read_comment_files
+from moodmill.jobs.ingest import as_bronze, quarantine_malformed
+from moodmill.sources.bronze import BronzeTable
+from moodmill.sources.csv_files import parsed_records, read_lines
 from moodmill.sources.table import Batch, Table
 from moodmill.streaming.runner import StreamRun
 
@@ -19,46 +18,45 @@ logger = logging.getLogger(__name__)
 
 
 class _IdCounter:
-    """The next free bronze id. Bronze is searched for it only when another job has written to it."""
+    """The next free bronze id. Bronze is searched for it only at the start and after another job has rewritten it."""
 
     def __init__(self, bronze: Table) -> None:
         self._bronze = bronze
-        self._known_version: int | None = None
+        self._generation: str | None = None
         self._next_id = 0
 
     def next_id(self) -> int:
-        version = self._bronze.version()
-        if version != self._known_version:
-            self._next_id = self._bronze.read().selectExpr("coalesce(max(id) + 1, 0)").first()[0]
-            self._known_version = version
+        if self._generation is None or self._generation != self._bronze.generation():
+            self._next_id = self._bronze.read_for_rewrite().selectExpr("coalesce(max(id) + 1, 0)").first()[0]
+            self._generation = self._bronze.generation()
         return self._next_id
 
     def note_append(self, n_rows: int) -> None:
         self._next_id += n_rows
-        self._known_version = self._known_version + 1 if n_rows else None
+        # A repeated batch reports no rows, though it may have put the files of its first attempt in place.
+        self._generation = self._generation if n_rows else None
 
 
 def start_csv_ingest(
-    spark: SparkSession, raw_path: str, bronze_path: str, run: StreamRun, *, multi_line: bool = True
+    spark: SparkSession, raw_path: str, bronze_path: str, run: StreamRun, **options: str
 ) -> StreamingQuery:
     """Append each CSV file that arrives to bronze exactly once, with ids that continue the table's own.
 
-    Files must appear whole, as by a rename. Malformed records are quarantined.
+    Files must appear whole, as by a rename, and one job at a time may add ids. Malformed records are quarantined, and
+    so is a whole file whose header lacks the text or the label. Options go to Spark's file source.
     """
-    bronze = bronze_table(spark, bronze_path)
+    bronze = BronzeTable(spark, bronze_path)
     ids = _IdCounter(bronze)
 
-    def append_files(arrived: DataFrame, batch: Batch) -> None:
-        with sort_out(arrived) as records:
-            quarantine = quarantine_for(records.malformed, bronze_path, "csv")
-            comments = records.as_bronze(ids.next_id(), F.lit(datetime.now(timezone.utc)))
+    def append_files(lines: DataFrame, batch: Batch) -> None:
+        with parsed_records(lines, require_columns=False) as records:
+            comments = as_bronze(records, ids.next_id(), F.lit(datetime.now(timezone.utc)))
             n_added, _ = concurrently(
                 spark,
                 lambda: bronze.append(comments, batch=batch),
-                lambda: quarantine.append(records.malformed, batch=batch),
+                lambda: quarantine_malformed(records, bronze_path, batch),
             )
         ids.note_append(n_added)
         logger.info("Batch %d: ingested %d comments", batch.number, n_added)
 
-    files = read_comment_files(spark, raw_path, streaming=True, multi_line=multi_line)
-    return run.start(files, append_files)
+    return run.start(read_lines(spark, raw_path, streaming=True, **options), append_files)

@@ -17,7 +17,8 @@ from moodmill.functions.text import clean_text
 from moodmill.functions.times import parse_time, utc_hour
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.records import line_time
-from moodmill.sources.table import Batch, Table
+from moodmill.sources.scratch import materialized
+from moodmill.sources.table import Batch, RefreshedTable
 from moodmill.streaming.runner import StreamRun
 
 TEN_MINUTES = timedelta(minutes=10)
@@ -39,16 +40,17 @@ def _forgetting(lines: DataFrame, horizon: timedelta | None) -> DataFrame:
     return lines if horizon is None else lines.withWatermark("received_at", _interval(horizon))
 
 
-def _track_deliveries(rows: DataFrame) -> DataFrame:
+def _track_deliveries(rows: DataFrame, *carried: str) -> DataFrame:
     """In update mode, a micro-batch's distinct rows, with their ``n_deliveries`` so far and whether each ``is_new``.
 
     Unlike ``dropDuplicates``, an aggregation reduces the copies of a row before they are shuffled, so a feed
     that is stuck on one line overloads no task. A stream's current time is that of its micro-batch, and stays
-    the same when the batch is retried.
+    the same when the batch is retried. ``carried`` columns follow from the others, and are no part of the key.
     """
-    copies = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    copies = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.drop(*carried).columns)
     is_new = F.min("batch_time") == F.max("batch_time")
-    return copies.agg(F.count("*").alias("n_deliveries"), is_new.alias("is_new"))
+    values = (F.first(name).alias(name) for name in carried)
+    return copies.agg(F.count("*").alias("n_deliveries"), is_new.alias("is_new"), *values)
 
 
 class IntakeHealth:
@@ -60,7 +62,7 @@ class IntakeHealth:
         self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES, horizon: timedelta | None = None
     ) -> None:
         counts = "n_rows long, n_lines long, n_no_text long, n_no_time long, n_late long"
-        self._table = Table(spark, path, f"hour_start timestamp, {counts}")
+        self._table = RefreshedTable(spark, path, f"hour_start timestamp, {counts}")
         self._late_after = late_after
         self._horizon = horizon
 
@@ -88,9 +90,9 @@ class IntakeHealth:
             "if(is_line, 0, n_deliveries) AS n_rows",
             *(f"if(is_new AND {flag}, 1L, 0L) AS {count}" for count, flag in self._LINE_COUNTS.items()),
         )
-        known = self._table.state()
+        known = self._table.read_for_rewrite()
         totals = [F.max("n_rows").alias("n_rows"), *(F.sum(count).alias(count) for count in self._LINE_COUNTS)]
-        self._table.swap(known, changes.unionByName(known.rows).groupBy("hour_start").agg(*totals), batch=batch)
+        self._table.replace(changes.unionByName(known).groupBy("hour_start").agg(*totals), batch=batch)
 
 
 class NegativeAlerts:
@@ -104,7 +106,7 @@ class NegativeAlerts:
 
     def __init__(self, spark: SparkSession, path: str, min_lines: int = 10, horizon: timedelta | None = None) -> None:
         schema = "window_start timestamp, n_lines long, n_negativo long, status string"
-        self._table = Table(spark, path, schema, partition_by="status")
+        self._table = RefreshedTable(spark, path, schema, partition_by="status")
         self._min_lines = min_lines
         self._horizon = horizon
 
@@ -124,23 +126,23 @@ class NegativeAlerts:
         added = verdicts.withColumn("hour", F.window("ingested_at", "1 hour", "15 minutes")).selectExpr(
             "hour.start AS window_start", "1L AS n_lines", "CAST(is_negative AS long) AS n_negativo"
         )
-        known = self._table.state()
+        known = self._table.read_for_rewrite()
         is_alert = F.expr(f"n_lines >= {self._min_lines} AND 2 * n_negativo > n_lines")
         hours = (
-            added.union(known.rows.select(*self._HOUR))
+            added.union(known.select(*self._HOUR))
             .groupBy("window_start")
             .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_negativo").alias("n_negativo"))
             .withColumn("status", F.when(is_alert, "alert").otherwise("quiet"))
         )
-        self._table.swap(known, hours, batch=batch)
+        self._table.replace(hours, batch=batch)
 
 
 class ViralBursts:
     """Bursts in which the same cleaned text keeps arriving with no pause longer than ``gap``.
 
-    Lines must come in order of arrival, give or take one gap. Spark's session windows would hide a burst
-    until it is over, so the open bursts are kept in a partition of the table, where they can be read.
-    Finished ones move to a second partition, or are forgotten if they stayed small.
+    Lines must come in order of arrival, give or take one gap; ``await_counting_late`` reports those that are dropped
+    for coming later. Spark's session windows would hide a burst until it is over, so the open bursts are kept in a
+    partition of the table. Finished ones move to a second partition, or are forgotten if they stayed small.
     """
 
     _BURST = ("text_clean", "first_at", "last_at", "n_lines")
@@ -149,13 +151,13 @@ class ViralBursts:
         self, spark: SparkSession, path: str, gap: timedelta = TEN_MINUTES, min_lines: int = 5
     ) -> None:
         schema = "text_clean string, first_at timestamp, last_at timestamp, n_lines long, status string"
-        self._table = Table(spark, path, schema, partition_by="status")
+        self._table = RefreshedTable(spark, path, schema, partition_by="status")
         self._gap = gap
         self._is_viral = F.col("n_lines") >= min_lines
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         cleaned = lines.select("line_id", "received_at", clean_text("value").alias("text_clean"))
-        deliveries = _track_deliveries(_forgetting(cleaned, self._gap))
+        deliveries = _track_deliveries(_forgetting(cleaned, self._gap), "text_clean")
         return run.start(deliveries.where("is_new"), self._take_in, "update", large_state=True)
 
     def read(self) -> DataFrame:
@@ -170,13 +172,13 @@ class ViralBursts:
             .drop("window")
             .toDF(*self._BURST)
         )
-        still_open = self._table.state(["open"])
-        bursts = self._merge(fragments.union(still_open.rows.select(*self._BURST)))
-        # The next line may be up to one gap older than the newest before this batch, and bridge another.
-        newest = still_open.rows.agg(F.max("last_at")).scalar()
-        status = F.when(_further_apart("last_at", newest, 2 * self._gap), "over").otherwise("open")
-        kept = bursts.withColumn("status", status).where((F.col("status") == "open") | self._is_viral)
-        self._table.swap(still_open, kept, batch=batch)
+        bursts = self._merge(fragments.union(self._table.read_for_rewrite(["open"]).select(*self._BURST)))
+        with materialized(bursts) as merged:
+            # The next line may be up to one gap older than the newest so far, and bridge another.
+            is_over = _further_apart("last_at", merged.agg(F.max("last_at")).scalar(), 2 * self._gap)
+            marked = merged.withColumn("status", F.when(is_over, "over").otherwise("open"))
+            kept = marked.where((F.col("status") == "open") | self._is_viral)
+            self._table.replace(kept, partitions=["open"], batch=batch)
 
     def _merge(self, fragments: DataFrame) -> DataFrame:
         """Join the fragments of each text that overlap or lie at most one gap apart."""

@@ -1,5 +1,7 @@
 """Starting a streaming query whose micro-batches are written to tables."""
 
+import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.sources.table import Batch
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "5 seconds"
+POLL_SECONDS = 1
 
 # Spark sets this property on the thread that runs a query's micro-batches.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -19,6 +24,8 @@ _OFF_HEAP_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Queries are started one at a time, since each borrows the session's settings for that moment.
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -43,10 +50,11 @@ def _state_defaults(spark: SparkSession, output_mode: str, large_state: bool) ->
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its progress, and how often it looks for input."""
+    """Where a stream keeps its progress, how often it looks for input, and what must hold for it to go on."""
 
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
+    is_valid: Callable[[], bool] | None = None
 
     @classmethod
     def catch_up(cls, checkpoint: str) -> "StreamRun":
@@ -70,9 +78,24 @@ class StreamRun:
             stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
             if stream_id is None:
                 raise RuntimeError("streams need PySpark's pinned thread mode, which is its default")
+            if self.is_valid and not self.is_valid():
+                raise RuntimeError("the stream's source was rewritten")
             handle(batch_rows, Batch(stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_numbered).trigger(**trigger)
-        with _state_defaults(rows.sparkSession, output_mode, large_state):
+        with _STARTING, _state_defaults(rows.sparkSession, output_mode, large_state):
             return writer.option("checkpointLocation", self.checkpoint).start()
+
+
+def await_counting_late(query: StreamingQuery) -> int:
+    """Wait for a query to end, warn of the rows that its watermark drops meanwhile, and return how many."""
+    n_late, last_batch, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(POLL_SECONDS)
+        for progress in query.recentProgress:
+            n_dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if n_dropped and progress.batchId > last_batch:
+                logger.warning("Batch %d: dropped %d lines that came too late", progress.batchId, n_dropped)
+                n_late, last_batch = n_late + n_dropped, progress.batchId
+    return n_late

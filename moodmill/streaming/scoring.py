@@ -7,62 +7,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.concurrency import concurrently
-from moodmill.functions.times import utc_day
+from moodmill.jobs.maintenance import append_batches
 from moodmill.jobs.quarantine import quarantine_for
 from moodmill.operators.classifier import SentimentModel
 from moodmill.operators.records import lines_as_comments, score_comments
-from moodmill.sources.store import PredictionStore
+from moodmill.sources.store import PredictionStore, StoredLineIds
 from moodmill.sources.table import Batch
 from moodmill.streaming.runner import StreamRun
 
 logger = logging.getLogger(__name__)
 
 
-def _not_yet_stored(comments: DataFrame, store: PredictionStore) -> DataFrame:
-    """The distinct comments of a micro-batch whose id no streamed document has.
-
-    A line that comes again has the same time, so only the batch's own days and span of ids are searched.
-    The store is the memory here, which needs no streaming state and never forgets.
-    """
-    extent = [F.collect_set(utc_day("ingested_at")), F.min("comment_id"), F.max("comment_id")]
-    days, first_id, last_id = comments.agg(*extent).first()
-    streamed = store.read(days).where("batch_id IS NOT NULL AND row_no IS NULL")
-    stored_ids = streamed.where(F.col("comment_id").between(first_id, last_id)).select("comment_id")
-    return comments.dropDuplicates(["comment_id"]).join(stored_ids, "comment_id", "left_anti")
-
-
 def start_scoring(
     lines: DataFrame, model: SentimentModel, store_path: str, run: StreamRun, *, once_per_id: bool = False
 ) -> StreamingQuery:
     """Score a stream of lines and append the records to a store; lines without text are quarantined.
 
     Each micro-batch is stored exactly once. A line that the feed itself delivers twice is stored twice,
-    unless ``once_per_id`` is set, which needs lines with ``line_id`` and ``received_at``. The model is no
+    unless ``once_per_id`` is set, which needs lines with a ``line_id``. The model is no
     part of the checkpoint, so a stopped scorer can be restarted with a newer version.
     """
-    if once_per_id and not {"line_id", "received_at"} <= set(lines.columns):
-        raise ValueError("repeated lines can be recognised only by line_id and received_at")
+    if once_per_id and "line_id" not in lines.columns:
+        raise ValueError("repeated lines can be recognised only by their line_id")
     store = PredictionStore(lines.sparkSession, store_path)
-    quarantine = quarantine_for(lines, store_path, "lines")
-
-    def set_aside(without_text: DataFrame, batch: Batch) -> None:
-        if not without_text.isEmpty():
-            quarantine.append(without_text, batch=batch)
+    line_ids, quarantine = StoredLineIds(store), quarantine_for(lines, store_path, "lines")
+    touched_shelves = StoredLineIds.shelves() if once_per_id else F.lit(None)
 
-    def score(with_text: DataFrame, batch: Batch) -> None:
-        if with_text.isEmpty():
-            return
-        comments = lines_as_comments(with_text)
-        if once_per_id:
-            comments = _not_yet_stored(comments, store)
-        records = score_comments(comments, model).withColumn("batch_id", F.lit(batch.number))
+    def score(with_text: DataFrame, shelves: list[int] | None, batch: Batch) -> None:
+        wanted = line_ids.unknown(with_text, shelves) if once_per_id else with_text
+        records = score_comments(lines_as_comments(wanted), model).withColumn("batch_id", F.lit(batch.number))
         logger.info("Batch %d: stored %d predictions", batch.number, store.append(records, batch=batch))
+        # If the job dies between these two writes, the batch comes again and only the second takes effect.
+        if once_per_id:
+            line_ids.record(with_text, shelves)
 
     def take_in(arrived: DataFrame, batch: Batch) -> None:
-        concurrently(
-            arrived.sparkSession,
-            lambda: score(arrived.where("value IS NOT NULL"), batch),
-            lambda: set_aside(arrived.where("value IS NULL"), batch),
-        )
+        arrived.persist()
+        try:
+            n_lines, n_texts, shelves = arrived.agg(F.count("*"), F.count("value"), touched_shelves).first()
+            concurrently(
+                arrived.sparkSession,
+                lambda: n_texts and score(arrived.where("value IS NOT NULL"), shelves, batch),
+                lambda: n_lines > n_texts and quarantine.append(arrived.where("value IS NULL"), batch=batch),
+            )
+        finally:
+            arrived.unpersist()
 
     return run.start(lines, take_in)
+
+
+def start_appending(batches: DataFrame, store_path: str, run: StreamRun) -> StreamingQuery:
+    """Append a stream of JSON documents that were scored elsewhere, each once however often it is delivered."""
+    return run.start(batches, lambda arrived, _: append_batches(arrived, store_path))

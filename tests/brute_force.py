@@ -98,3 +98,20 @@ def read_record(record):
         return None
     text, label = [*next(csv.reader([record], strict=True)), ""][:2]
     return text or None, label or None
+
+
+def split_records(content):
+    """The records of a CSV file, character by character. Only a quote at the start of a field opens anything."""
+    records, state = [""], "field start"
+    for char in content.removesuffix("\n"):
+        if state == "quoted":
+            state = "after quote" if char == '"' else state
+        elif char == '"' and state in ("field start", "after quote"):
+            state = "quoted"
+        else:
+            state = "field start" if char in ",\n" else "plain"
+        if char == "\n" and state != "quoted":
+            records.append("")
+        else:
+            records[-1] += char
+    return [record.removesuffix("\r") for record in records]

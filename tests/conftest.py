@@ -38,9 +38,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark, tmp_path_factory):
+def samples():
+    """The folder of sample data sets. Tests that need one are skipped if it is not named."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample data")
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark, samples, tmp_path_factory):
     """A copy of a sample data folder with odd rows added. TEST_DATA_SET picks a larger sample."""
-    sample = os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.001"))
+    sample = os.path.join(samples, os.environ.get("TEST_DATA_SET", "sf0.001"))
     folder = str(tmp_path_factory.mktemp("data"))
     for name, schema in INPUT_TABLES.items():
         rows = records(pq.read_table(input_path(sample, name))) + ODD_ROWS[name]

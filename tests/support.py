@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import os
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.schemas import INPUT_TABLES
+from moodmill.sources.files import Folder
 from moodmill.sources.inputs import input_path
 
 TRAINING_COMMENTS = [
@@ -50,10 +53,30 @@ def write_parquet(folder, schema, rows):
     return folder
 
 
-def write_csv(folder, name, lines, line_end="\n"):
+def write_csv(folder, name, lines, line_end="\n", header="texto,etiqueta"):
     """Add a comment file with its header to a folder."""
     os.makedirs(folder, exist_ok=True)
-    Path(folder, name).write_bytes("".join(line + line_end for line in ["texto,etiqueta", *lines]).encode())
+    Path(folder, name).write_bytes("".join(line + line_end for line in [header, *lines]).encode())
+
+
+def data_files(folder):
+    """The paths of all Parquet files under a folder."""
+    return {str(file) for file in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def stopped_at_move(n_moves):
+    """Let so many files or folders be renamed, and fail at the next, as if the job had died."""
+    move, attempts = Folder.move, count()
+
+    def move_or_die(*arguments):
+        if next(attempts) >= n_moves:
+            raise ConnectionError("simulated crash")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "move", move_or_die)
+        yield
 
 
 def document(number, **fields):
@@ -76,7 +99,7 @@ def records(rows):
 
 def tuples(rows, *columns):
     """The given columns, or all, as a list of tuples in the order that they come."""
-    return [tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)]
+    return [tuple(row.values()) for row in records(rows.select(list(columns)) if columns else rows)]
 
 
 def column(rows, name):

@@ -55,7 +55,7 @@ def test_commands_that_maintain_bronze(run, path):
     write_parquet(path("dated"), DATED_COMMENTS, [(7, "slow", "negativo", "2026-05-01")])
     write_csv(path("raw"), "a.csv", ["A parcel,neutral"])
     assert run("import-bronze --input @plain --bronze @bronze") == {"comments": 8}
-    run("watch --raw @raw --bronze @bronze --checkpoint @progress --catch-up")
+    run("watch --raw @raw --bronze @bronze --checkpoint @progress --catch-up --max-bytes 1000")
     assert run("merge --input @dated --bronze @bronze") == {"unchanged": 8, "updated": 1}
     assert run("validate --bronze @bronze --output @checked --strict") == {"accepted": 8, "rejected": 1}
     assert run("features --bronze @bronze --output @silver --fold-accents") == {"comments": 8}
@@ -76,11 +76,14 @@ def test_commands_that_maintain_the_store(run, path):
     run("merge-counts --input @batches --output @counts")
     assert run("append --input @batches --store @store") == {"added": 1}
     assert run("compact --store @store") == {"moved": 4}
-    folders = run("folders @store")
-    assert len(folders["current"]) == 4 and folders["unused"]
-    assert not any(current.startswith(tuple(folders["unused"])) for current in folders["current"])
-    assert len(run("export --store @store --output @export")["folders"]) == 1
-    assert len(run("dashboard --store @store --output @dashboard")["folders"]) == 3
+    run("export --store @store --output @export")
+    run("dashboard --store @store --output @dashboard")
+    assert len(list(Path(path("dashboard")).glob("panel=*"))) == 3 and any(Path(path("export")).glob("*.json"))
+    assert run("review --store @store --bronze @bronze --output @review --share 0.5") == {"review": 9}
+    figures = run("stats --store @store")
+    assert run("archive --store @store --archive @archive --before 2026-04-02") == {"archived": 2}
+    assert run("stats --store @store --with-archive @archive") == figures
+    assert run("withdraw --store @store --withdrawn v1.0.0") == {"removed": 6}
 
 
 def test_documents_travel_to_another_format_and_back(run, path):
@@ -108,7 +111,7 @@ def test_commands_that_watch_streams(spark, run, path):
     assert counts == [{"day": "2026-05-01", "prediction": "negativo", "n_docs": 10}]
     run("viral --source @feed --output @viral --checkpoint @first --catch-up")
     run("alerts --source @feed --models @work/models --output @alerts --checkpoint @second --catch-up")
-    run("follow words --store @work/predictions --output @words --checkpoint @third --catch-up")
+    run("follow words --store @work/predictions --output @words --checkpoint @third --catch-up --max-bytes 1000")
     run("health --source @feed --output @health --horizon 24 --checkpoint @fourth --catch-up")
     readers = {"viral": ViralBursts, "alerts": NegativeAlerts, "words": LiveWordCloud, "health": IntakeHealth}
     assert [reader(spark, path(name)).read().count() for name, reader in readers.items()] == [1, 4, 1, 1]
@@ -122,6 +125,8 @@ def test_commands_that_watch_streams(spark, run, path):
         ("import-bronze --bronze @bronze", "a path, or options"),
         ("export-model --models @none --pipeline @pipeline", "version v1.0.0 does not exist"),
         ("features --bronze @none --output @silver --buckets 0", "buckets, got 0"),
+        ("release --models @none --candidate v2", "version v2 does not exist"),
+        ("retrain --bronze @none --models @none --metrics @metrics --candidate v2", "version v1.0.0 does not exist"),
         ("compact --store @none", "no predictions table"),
         ("list --store @none --limit 0", "at least 1"),
         ("stats --store @none --from yesterday", "YYYY-MM-DD"),

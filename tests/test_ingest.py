@@ -1,22 +1,29 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodmill.jobs.ingest import import_bronze, ingest_csv, merge_delivery, validate_bronze
 from moodmill.schemas import BRONZE_COMMENTS, CSV_RECORDS, DATED_COMMENTS
-from moodmill.sources import csv_splitting
-from moodmill.sources.bronze import bronze_table, read_bronze
-from moodmill.sources.csv_files import restore_comment_files
+from moodmill.sources.bronze import BronzeTable, read_bronze
+from moodmill.sources.csv_layout import restore_comment_files
 from moodmill.sources.table import Table
 from tests import brute_force
-from tests.support import TRAINING_COMMENTS, at, column, frame, tuples, write_csv, write_parquet
+from tests.support import TRAINING_COMMENTS, at, column, data_files, frame, tuples, write_csv, write_parquet
 
 NOW = at("2026-05-08T12:00")
 
 
-def quarantined_records(spark, bronze_path):
-    return sorted(tuples(Table(spark, f"{bronze_path}_quarantine/csv", "file_name string, record_text string").read()))
+def quarantined_records(spark, bronze_path, *more_columns):
+    quarantine = spark.read.parquet(f"{bronze_path}_quarantine/csv")
+    return sorted(tuples(quarantine, "file_name", "record_text", *more_columns))
+
+
+def splitting(spark, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    return session
 
 
 def random_record(draw):
@@ -38,29 +45,58 @@ def test_records_survive_being_restored_in_parts_and_ingested(spark, path):
     ingest_csv(spark, path("raw"), path("bronze"))
 
     read = [(name, brute_force.read_record(text)) for name in files for text in files[name] if text]
-    bronze = bronze_table(spark, path("bronze")).read().orderBy("id")
+    bronze = BronzeTable(spark, path("bronze")).read().orderBy("id")
     assert tuples(bronze, "file_name", "texto", "sentimiento") == [(name, *fields) for name, fields in read if fields]
     assert len(quarantined_records(spark, path("bronze"))) == sum(fields is None for _, fields in read)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_cut_into_parts_reads_as_it_does_whole(spark, path, monkeypatch, line_end):
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 61), ("\r\n", 200), ("\n", 1500), ("\n", 10**8)])
+def test_any_records_read_the_same_at_every_split_size(spark, path, line_end, split_bytes):
     draw = random.Random(4)
-    sound = [text for text in (random_record(draw) for _ in range(500)) if text and brute_force.read_record(text)]
-    lines = [*sound, *['five" screen,neutral', "a,b,c", ""] * 10, '"' + "longer than a split\n" * 30 + '",neutral']
+    # The broken records are made up for the test.
+    lines = [random_record(draw) for _ in range(300)] + ['five" screen,neutral', "a,b,c", ""] * 5
+    lines += ['"a" "b" c,"x\ninner,positivo\nend"', "sound,neutral"] * 25 + ['"' + "longer than a split\n" * 30 + '",x']
     draw.shuffle(lines)
-    write_csv(path("raw"), "large.csv", [*lines, *["no quotes,neutral"] * 30, '"cut off'], line_end)
-    write_csv(path("raw"), "small.csv", ["last,neutral"])
-    ingest_csv(spark, path("raw"), path("whole"), now=NOW)
+    write_csv(path("raw"), "large.csv", [*lines, '"cut off'], line_end)
+    ingest_csv(splitting(spark, split_bytes), path("raw"), path("bronze"))
 
-    monkeypatch.setattr(csv_splitting, "MAX_WHOLE_FILE_BYTES", 1000)
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 100)
-    assert len(set(column(csv_splitting.read_comment_files_in_parallel(splitting, path("raw")), "path"))) > 30
-    ingest_csv(splitting, path("raw"), path("parts"), now=NOW)
-    whole, parts = (sorted(tuples(bronze_table(spark, path(name)).read())) for name in ("whole", "parts"))
-    assert parts == whole and len(whole) == len(sound) + 32
-    assert quarantined_records(spark, path("parts")) == quarantined_records(spark, path("whole"))
+    _, *records = filter(None, brute_force.split_records(Path(path("raw/large.csv")).read_bytes().decode()))
+    sound = [tuple(fields) for fields in map(brute_force.read_record, records) if fields]
+    assert tuples(read_bronze(spark, path("bronze")).orderBy("id"), "texto", "sentimiento") == sound
+    broken = sorted(("large.csv", text) for text in records if not brute_force.read_record(text))
+    assert quarantined_records(spark, path("bronze")) == broken and len(sound) > 100 and len(broken) > 50
+
+
+def test_a_rejected_record_reports_the_lines_that_it_swallowed(spark, path, caplog):
+    write_csv(path("raw"), "a.csv", ["sound,neutral", '"never closed,neutral', *["swallowed,neutral"] * 100])
+    assert ingest_csv(spark, path("raw"), path("bronze")) == 1
+    assert [n_lines for *_, n_lines in quarantined_records(spark, path("bronze"), "n_lines")] == [101]
+    assert "Quarantined 1 malformed records of 101 lines in all" in caplog.messages
+
+
+def test_each_file_is_read_by_its_own_header(spark, path):
+    write_csv(path("raw"), "a.csv", ["positivo,swapped"], header="\ufeffetiqueta,texto")
+    write_csv(path("raw"), "b.csv", ["extra,neutral,2026-05-01", "short", "1,2,3,4"], header='"Texto",etiqueta,fecha')
+    write_csv(path("raw"), "c.csv", ["7,negativo,renamed", ",,"], header="id,sentimiento,texto")
+    ingest_csv(spark, path("raw"), path("bronze"))
+    assert sorted(tuples(read_bronze(spark, path("bronze")), "id", "texto", "sentimiento")) == [
+        (0, "swapped", "positivo"),
+        (1, "extra", "neutral"),
+        (2, "short", None),
+        (3, "renamed", "negativo"),
+        (4, None, None),
+    ]
+
+
+def test_bronze_is_plain_parquet_and_survives_a_file_without_labels(spark, path):
+    write_csv(path("raw"), "a.csv", [f"comment {n},neutral" for n in range(10)])
+    for _ in range(2):
+        ingest_csv(spark, path("raw"), path("bronze"))
+    write_csv(path("raw"), "b.csv", ["a comment,2026-05-01"], header="texto,fecha")
+    with pytest.raises(ValueError, match="header of b.csv"):
+        ingest_csv(spark, path("raw"), path("bronze"))
+    for bronze in (pq.read_table(path("bronze")), spark.read.parquet(path("bronze"))):
+        assert sorted(column(bronze, "id")) == list(range(10))
 
 
 def test_malformed_records_are_quarantined_with_their_file(spark, path):
@@ -82,9 +118,7 @@ def test_windows_line_ends_are_read(spark, path):
 def test_ids_and_times_do_not_depend_on_how_files_are_split(spark, path):
     for index, name in enumerate(["a.csv", "b.csv"]):
         write_csv(path("raw"), name, [f"comment {300 * index + n},neutral" for n in range(300)])
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    ingest_csv(splitting, path("raw"), path("bronze"), now=NOW, multi_line=False)
+    ingest_csv(splitting(spark, 1000), path("raw"), path("bronze"), now=NOW)
     from_splits = sorted(tuples(read_bronze(spark, path("bronze"))))
     assert [row[:2] for row in from_splits] == [(n, f"comment {n}") for n in range(600)]
 
@@ -107,12 +141,20 @@ def test_merging_a_delivery_twice_changes_nothing(spark, path):
     assert tuples(quarantine.read()) == [("lost", "missing_id")]
 
 
+def test_a_one_row_delivery_rewrites_one_file(spark, path):
+    import_bronze(frame(spark, BRONZE_COMMENTS, TRAINING_COMMENTS), path("bronze"))
+    before = data_files(path("bronze"))
+    merge_delivery(frame(spark, DATED_COMMENTS, [(3, "corrected", "neutral", "2026-05-01")]), path("bronze"))
+    changed = before ^ data_files(path("bronze"))
+    assert len(changed) == 2 and all("day=2026-04-02" in file for file in changed)
+    assert sorted(column(read_bronze(spark, path("bronze")), "id")) == list(range(8))
+
+
 def test_rejected_comments_are_written_apart_with_their_reasons(spark, path):
     comments = [(0, " ! ", "Neutral", None), (1, "!!!", "neutral", None), (2, None, "mixto", None)]
     bronze_path = write_parquet(path("bronze"), BRONZE_COMMENTS, comments)
     checked = validate_bronze(spark, bronze_path, path("checked"))
     assert sorted(tuples(checked, "id", "reasons")) == [(0, []), (1, ["no_text"]), (2, ["unknown_label", "no_text"])]
-    [rejected] = Path(path("checked")).glob("*/accepted=false")
-    assert sorted(column(spark.read.parquet(str(rejected)), "id")) == [1, 2]
+    assert sorted(column(spark.read.parquet(path("checked/accepted=false")), "id")) == [1, 2]
     with pytest.raises(ValueError, match="comment 2 has the unknown label 'mixto'"):
         validate_bronze(spark, bronze_path, path("checked"), strict=True)

@@ -12,10 +12,11 @@ from moodmill.operators.stats import range_stats
 from moodmill.operators.vocabulary import vocabulary
 from moodmill.operators.words import word_cloud
 from moodmill.plans import common
-from moodmill.schemas import PREDICTIONS
+from moodmill.schemas import BRONZE_COMMENTS, PREDICTIONS
+from moodmill.sources.bronze import BronzeTable, read_bronze
 from moodmill.sources.inputs import read_input
-from moodmill.sources.store import PredictionStore
-from tests.support import at, document, frame
+from moodmill.sources.store import PredictionStore, read_predictions
+from tests.support import at, column, document, frame, write_parquet
 
 MARCH = DayRange(date(2026, 3, 1), date(2026, 3, 31))
 
@@ -66,6 +67,24 @@ def test_statistics_read_two_columns_of_only_their_days(spark, path, plan_of):
     assert "ReadSchema: struct<prediction:string,ingested_at:timestamp>" in plan
 
 
+def test_a_query_for_one_day_lists_only_that_day(spark, path):
+    stored = [document(day, ingested_at=at(f"2026-03-0{day}")) for day in (1, 2, 3)]
+    PredictionStore(spark, path("store")).append(frame(spark, PREDICTIONS, stored))
+    [listed] = read_predictions(spark, path("store"), DayRange(date(2026, 3, 2), date(2026, 3, 2))).inputFiles()
+    assert "day=2026-03-02" in listed
+
+
+def test_a_range_of_bronze_is_pruned_yet_keeps_times_with_offsets(spark, path, plan_of):
+    times = ["2026-02-28T23:00:00-02:00", "2026-04-01T01:00:00+02:00", "2026-04-01T01:00:00", "2026-01-01T00:00:00"]
+    comments = [(n, "text", None, time) for n, time in enumerate(times)]
+    BronzeTable(spark, path("bronze")).append(frame(spark, BRONZE_COMMENTS, comments))
+    assert len(read_bronze(spark, path("bronze"), MARCH).inputFiles()) == 2
+    for bronze_path in (path("bronze"), write_parquet(path("plain"), BRONZE_COMMENTS, comments)):
+        in_range = MARCH.select(bronze_as_comments(read_bronze(spark, bronze_path, MARCH)))
+        assert "GreaterThanOrEqual(ingested_at,2026-02-28)" in plan_of(in_range)
+        assert sorted(column(in_range, "comment_id")) == [0, 1]
+
+
 def test_words_are_counted_and_cut_down_before_each_shuffle(spark, data_dir, plan_of):
     plan = plan_of(word_cloud(common.documents(spark, data_dir)))
     assert "partial_count" in plan and "row_number(), 50, Partial" in plan

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from moodmill.jobs.answers import statistics
+from moodmill.jobs.archive import Archive, archive_before
 from moodmill.jobs.backfill import backfill_all, backfill_days, backfill_unscored, rescore_version
 from moodmill.jobs.maintenance import append_batches, compact, drop_copies
 from moodmill.jobs.reporting import DailyCounts, export_json
@@ -13,8 +15,19 @@ from moodmill.operators.audits import find_problems
 from moodmill.operators.filters import DayRange
 from moodmill.schemas import BRONZE_COMMENTS, PREDICTION_BATCHES, PREDICTIONS, RECORD_FIELDS
 from moodmill.sources.store import PredictionStore
-from moodmill.sources.table import Table
-from tests.support import TRAINING_COMMENTS, at, column, document, frame, records, tuples, write_parquet
+from moodmill.sources.table import Batch, Table
+from tests.support import (
+    TRAINING_COMMENTS,
+    at,
+    column,
+    data_files,
+    document,
+    frame,
+    records,
+    stopped_at_move,
+    tuples,
+    write_parquet,
+)
 
 STORED = [
     document(1, comment_id=0, text_original="Great service", ingested_at=at("2026-04-01"), model_version="old"),
@@ -57,12 +70,12 @@ def test_a_missing_bronze_table_does_not_empty_the_store(spark, path, store, mod
 
 
 def test_a_range_backfill_empties_its_days_and_rewrites_no_others(spark, path, bronze_path, store, model):
-    untouched = [folder for folder in store.folders() if "2026-04-03" not in folder]
+    untouched = {file for file in data_files(store.path) if "2026-04-03" not in file}
     days = DayRange(date(2026, 4, 2), date(2026, 4, 3))
     assert backfill_days(spark, bronze_path, model, path("store"), days) == 2
     first = contents(store)
     backfill_days(spark, bronze_path, model, path("store"), days)
-    assert contents(store) == first and set(untouched) < set(store.folders())
+    assert contents(store) == first and untouched < data_files(store.path)
     assert sorted(tuples(days.select(store.read()), "comment_id", "model_version")) == [(2, "v1.0.0"), (3, "v1.0.0")]
 
 
@@ -78,14 +91,14 @@ def test_only_comments_whose_id_and_text_are_unknown_are_added(spark, path, bron
 def test_rescoring_updates_the_withdrawn_documents_in_place(spark, path, store, model):
     before = contents(store)
     assert rescore_version(spark, path("store"), "old", model) == 2
-    after, folders = contents(store), store.folders()
+    after, files = contents(store), data_files(store.path)
     assert after[1:3] == before[1:3]
     assert [(row["text_clean"], row["prediction"]) for row in after[::3]] == [
         ("great service", "positivo"),
         ("awful", "negativo"),
     ]
     assert sum(after[0]["probabilities"].values()) == pytest.approx(1)
-    assert rescore_version(spark, path("store"), "old", model) == 0 and store.folders() == folders
+    assert rescore_version(spark, path("store"), "old", model) == 0 and data_files(store.path) == files
 
 
 def test_dropping_copies_keeps_the_first_with_all_its_columns(spark, path, store):
@@ -105,33 +118,55 @@ def test_a_null_probability_is_no_copy_of_zero_and_stays_null(spark, path):
 
 def test_dropping_the_copies_of_some_days_leaves_the_others_alone(spark, path, store):
     store.append(frame(spark, PREDICTIONS, [{**row, "storage_id": None} for row in STORED]))
-    untouched = {folder for folder in store.folders() if "2026-04-01" not in folder}
+    untouched = {file for file in data_files(store.path) if "2026-04-01" not in file}
     assert column(drop_copies(spark, path("store"), DayRange(date(2026, 4, 1), date(2026, 4, 2))), "n_copies") == [2]
-    assert untouched < set(store.folders()) and len(contents(store)) == 2 * len(STORED) - 1
+    assert untouched < data_files(store.path) and len(contents(store)) == 2 * len(STORED) - 1
 
 
-def test_compaction_merges_scattered_days_and_survives_a_stop(spark, path, store, monkeypatch):
+@pytest.mark.parametrize("n_moves", [None, 0, 4, 7])
+def test_compaction_merges_scattered_days_and_survives_a_stop(spark, store, n_moves):
     for number in (10, 20):
         store.append(frame(spark, PREDICTIONS, [document(number), document(number + 1, ingested_at=at("2026-04-01"))]))
-    before, n_files = contents(store), len(store.read().inputFiles())
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "_publish", lambda *_: 1 / 0)
-        compact(spark, path("store"))
-    assert contents(store) == before
-
-    assert compact(spark, path("store")) == 6
-    assert contents(store) == before and (n_files, len(store.read().inputFiles())) == (8, 4)
-    assert compact(spark, path("store")) == 0
+    before, n_files = contents(store), len(data_files(store.path))
+    if n_moves is None:
+        assert compact(spark, store.path) == 6
+    else:
+        with pytest.raises(ConnectionError), stopped_at_move(n_moves):
+            compact(spark, store.path)
+    assert compact(spark, store.path) == 0
+    assert contents(store) == before and (n_files, len(data_files(store.path))) == (8, 4)
 
 
-def test_late_documents_do_not_cause_a_large_day_to_be_rewritten(spark, path):
+def test_a_large_day_has_its_small_files_merged_and_its_large_ones_kept(spark, path):
     store = PredictionStore(spark, path("store"))
     store.append(spark.range(20_000).toDF("comment_id"))
-    [large] = store.folders()
-    for number in (1, 2):
-        store.append(frame(spark, PREDICTIONS, [document(number)]))
-    assert compact(spark, path("store"), settled_bytes=50_000) == 2
-    assert large in store.folders() and len(store.folders()) == 2 and store.read().count() == 20_002
+    [large] = data_files(store.path)
+    store.append(spark.range(0, 30, 1, 30).toDF("comment_id"), batch=Batch("feed", 0))
+    assert compact(spark, path("store"), small_bytes=50_000) == 30
+    assert large in data_files(store.path) and len(data_files(store.path)) == 2 and store.read().count() == 20_030
+
+
+def test_a_folder_of_small_files_is_compacted_into_days(spark, path):
+    for stored in STORED:
+        write_parquet(path("store"), PREDICTIONS, [stored])
+    assert compact(spark, path("store")) == 4
+    assert PredictionStore(spark, path("store")).partitions() == ["2026-04-01", "2026-04-03", "2026-04-05", None]
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2, 3, 5])
+def test_archiving_survives_a_stop_and_changes_no_statistic(spark, path, store, n_moves):
+    store.append(frame(spark, PREDICTIONS, [document(5, ingested_at=at("2026-04-04T23:59:59.999999"))]))
+    before, figures = contents(store), statistics(spark, store.path)
+    untouched = {file for file in data_files(store.path) if "2026-04-05" in file or "DEFAULT" in file}
+    assert archive_before(spark, store.path, path("archive"), date(2026, 4, 2)) == 1
+    with pytest.raises(ConnectionError), stopped_at_move(n_moves):
+        archive_before(spark, store.path, path("archive"), date(2026, 4, 5))
+    archive_before(spark, store.path, path("archive"), date(2026, 4, 5))
+
+    archived = contents(Archive(spark, path("archive")))
+    assert [row.pop("archived_by").day for row in archived] == [2, 5, 5]
+    assert archived == [*before[:2], before[4]] and data_files(store.path) == untouched
+    assert statistics(spark, store.path, archive_path=path("archive")) == figures
 
 
 def delivered(spark, *batch_ids):
@@ -160,7 +195,8 @@ def test_daily_counts_take_each_batch_once_even_if_the_store_had_it(spark, path,
 
 
 def test_the_export_has_all_members_and_replaces_the_last(spark, path, store):
-    export_json(spark, path("store"), path("export"))
-    [folder] = export_json(spark, path("store"), path("export")).folders()
-    items = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    for _ in range(2):
+        export_json(spark, path("store"), path("export"))
+    files = Path(path("export")).rglob("*.json")
+    items = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [list(item) for item in items] == [["id", *RECORD_FIELDS]] * len(STORED)

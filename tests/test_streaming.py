@@ -4,8 +4,10 @@ import logging
 import os
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,16 +16,17 @@ from moodmill.jobs.end_to_end import checked_daily_counts, run_end_to_end
 from moodmill.jobs.maintenance import compact
 from moodmill.operators.features import Featurizer
 from moodmill.schemas import BRONZE_COMMENTS, COMMENT_STREAM, PREDICTIONS
-from moodmill.sources.bronze import bronze_table, read_bronze
+from moodmill.sources.bronze import BronzeTable, read_bronze
 from moodmill.sources.store import PredictionStore
 from moodmill.sources.table import Table
 from moodmill.streaming.dashboards import ClosedDays, LatestPredictions, LiveWordCloud, RunningStats
 from moodmill.streaming.feeds import read_feed
+from moodmill.streaming.following import follow_store
 from moodmill.streaming.ingest import start_csv_ingest
 from moodmill.streaming.monitors import IntakeHealth, NegativeAlerts, ViralBursts
-from moodmill.streaming.runner import StreamRun
+from moodmill.streaming.runner import StreamRun, await_counting_late
 from moodmill.streaming.scoring import start_scoring
-from tests.support import TRAINING_COMMENTS, at, column, document, frame, tuples, write_csv, write_parquet
+from tests.support import TRAINING_COMMENTS, at, column, data_files, document, frame, tuples, write_csv, write_parquet
 
 NOON = at("2026-05-01T12:00")
 
@@ -45,17 +48,16 @@ def send(spark, path):
 
 @contextmanager
 def crash(when):
-    """Kill the stream just 'before' or 'after' its first write of any rows takes effect."""
-    publish = Table._publish
+    """Kill the stream just 'before' or 'after' it first renames staged files into a table."""
+    move_in = Table._move_in
 
-    def publish_and_die(table, added, *arguments):
-        if not added or when == "after":
-            publish(table, added, *arguments)
-        if added:
-            raise ConnectionError("simulated crash")
+    def move_and_die(*arguments, **options):
+        if when == "after":
+            move_in(*arguments, **options)
+        raise ConnectionError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(Table, "_publish", publish_and_die)
+        patch.setattr(Table, "_move_in", move_and_die)
         yield
 
 
@@ -77,7 +79,7 @@ def test_a_crashed_scorer_and_its_followers_neither_lose_nor_repeat(spark, path,
     compact(spark, path("store"))
     assert sorted(column(store.read(), "comment_id")) == [1, 2, 3]
     stats = RunningStats(spark, path("stats"))
-    stats.start(store.follow(), StreamRun.catch_up(path("following"))).awaitTermination()
+    follow_store(store, stats, StreamRun.catch_up(path("following")))
     assert sorted(tuples(stats.read())) == [("distribution", "positivo", 3), ("trend", "2026-05-01", 3)]
 
 
@@ -102,13 +104,40 @@ def test_later_writes_list_first_and_a_new_checkpoint_overwrites_nothing(spark,
     assert in_order == [(0, None, "v1.0.0"), (1, None, "v1.0.0"), (1, 0, "v1.0.0"), (1, 0, "v2")]
 
 
-def test_a_line_delivered_again_after_a_restart_is_stored_once(path, send, store, model):
-    def scorer(feed, run):
-        return start_scoring(feed, model, path("store"), run, once_per_id=True)
+@pytest.fixture
+def once_scorer(path, model):
+    return lambda feed, run: start_scoring(feed, model, path("store"), run, once_per_id=True)
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_a_line_delivered_again_after_a_crash_is_stored_once(send, store, once_scorer, when):
+    ids = [-(2**63), -1, 1, 63, 64, 2**63 - 1]
+    with crash(when):
+        send(once_scorer, [line(1), *map(line, ids)])
+    send(once_scorer, [*map(line, ids), line(3, minutes=100_000)])
+    assert sorted(column(store.read(), "comment_id")) == sorted([*ids, 3])
+
+
+def test_generated_ids_of_text_lines_do_not_shut_out_the_feed(spark, path, send, store, scorer, once_scorer):
+    os.mkdir(path("texts"))
+    Path(path("texts/a.txt")).write_text("one\ntwo\nthree\n")
+    scorer(read_feed(spark, path("texts"), "text"), StreamRun.catch_up(path("text checkpoint"))).awaitTermination()
+    send(once_scorer, [(n, "great", None, datetime.now(timezone.utc)) for n in range(5)])
+    assert sorted(column(store.read(), "comment_id")) == [0, 0, 1, 1, 2, 2, 3, 4]
 
-    send(scorer, [line(1), line(1), line(2)])
-    send(scorer, [line(1), line(3, minutes=100_000)])
-    assert sorted(column(store.read(), "comment_id")) == [1, 2, 3]
+
+def test_remembered_line_ids_do_not_grow_with_the_batches(path, send, once_scorer):
+    for number in range(3):
+        send(once_scorer, [line(number)])
+    [file] = data_files(path("store_line_ids"))
+    assert tuples(pq.ParquetFile(file).read()) == [(0, 0b111)]
+
+
+def test_the_scorer_reads_each_batch_once(spark, path, once_scorer):
+    inbox = write_parquet(path("inbox"), COMMENT_STREAM, [line(1), line(2), line(3, None)])
+    query = once_scorer(read_feed(spark, inbox), StreamRun.catch_up(path("checkpoint")))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
 
 
 def test_a_socket_address_gives_a_stream_of_lines(spark):
@@ -121,11 +150,12 @@ def test_watching_resumes_without_reloading_a_file_or_reusing_an_id(spark, path,
     def catch_up():
         start_csv_ingest(spark, path("raw"), path("bronze"), StreamRun.catch_up(path("checkpoint"))).awaitTermination()
 
-    bronze_table(spark, path("bronze")).append(frame(spark, BRONZE_COMMENTS, [{"id": 40, "texto": "old"}]))
+    BronzeTable(spark, path("bronze")).append(frame(spark, BRONZE_COMMENTS, [{"id": 40, "texto": "old"}]))
     write_csv(path("raw"), "z.csv", ["first,neutral", "second,neutral"])
     with crash(when):
         catch_up()
-    write_csv(path("raw"), "a.csv", ["third,neutral"])
+    write_csv(path("raw"), "a.csv", ["neutral,third"], header="etiqueta,texto")
+    write_csv(path("raw"), "b.csv", ["no label"], header="texto")
     catch_up()
     bronze = sorted(tuples(read_bronze(spark, path("bronze")), "id", "texto"))
     assert bronze == list(enumerate(["old", "first", "second", "third"], 40))
@@ -240,3 +270,17 @@ def test_a_burst_spans_restarts_and_small_finished_ones_are_forgotten(spark, pat
     assert tuples(bursts.read()) == [("wow", NOON, NOON + timedelta(minutes=20), 3)]
     kept = Table(spark, path("bursts"), "text_clean string, status string", partition_by="status").read()
     assert sorted(tuples(kept)) == [("later", "open"), ("wow", "open"), ("wow", "over")]
+
+
+def test_one_catch_up_closes_old_bursts_and_late_lines_are_reported(spark, path):
+    bursts = ViralBursts(spark, path("bursts"), min_lines=2)
+
+    def catch_up(lines):
+        feed = read_feed(spark, write_parquet(path("inbox"), COMMENT_STREAM, lines))
+        return await_counting_late(bursts.start(feed, StreamRun.catch_up(path("checkpoint"))))
+
+    assert catch_up([line(1, "wow"), line(2, "wow"), line(3, "alone", 30), line(4, "newest", 600)]) == 0
+    kept = tuples(spark.read.parquet(path("bursts")), "text_clean", "status")
+    assert sorted(kept) == [("newest", "open"), ("wow", "over")]
+    catch_up([line(5, "newest", 601)])
+    assert catch_up([line(6, "too late", 5), line(7, "newest", 602)]) == 1

@@ -1,13 +1,15 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodmill.sources.scratch import CHECKPOINT_SETTING, materialize
-from moodmill.sources.table import Batch, Table
-from tests.support import column, frame, write_parquet
+from moodmill.sources.table import Batch, RefreshedTable, Table
+from tests.support import column, data_files, frame, stopped_at_move, write_parquet
 
 SCHEMA = "n long, part string"
 
@@ -29,82 +31,101 @@ def numbers(rows):
 def test_a_table_is_empty_until_written_and_may_be_emptied(table, rows):
     assert not table.exists() and numbers(table.read()) == []
     assert table.append(rows((1, "a"))) == 1
-    assert table.replace(rows()) == 0
+    table.clear()
     assert table.exists() and numbers(table.read()) == []
 
 
-def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(table, rows):
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_any_reader_finds_exactly_the_current_rows(spark, path, rows, partition_by):
+    for first in (1, 3):
+        Table(spark, path("table"), SCHEMA, partition_by=partition_by).replace(rows((first, "a"), (first + 1, "b")))
+    Table(spark, path("table"), SCHEMA, partition_by=partition_by).append(rows((5, "a")), batch=Batch("feed", 0))
+    assert numbers(spark.read.parquet(path("table"))) == numbers(pq.read_table(path("table"))) == [3, 4, 5]
+    assert duckdb.sql(f"SELECT sum(n) FROM '{path('table')}/**/*.parquet'").fetchall() == [(12,)]
+
+
+def test_replacing_partitions_leaves_the_files_of_others_alone(table, rows):
     table.append(rows((1, "a"), (2, "b"), (3, None), (4, "c")))
-    before = table.read()
+    untouched = data_files(f"{table.path}/part=c")
     table.replace(rows((5, "a")), partitions=["a", "b", None])
     assert numbers(table.read()) == [4, 5] and numbers(table.read(["a"])) == [5]
-    assert numbers(before) == [1, 2, 3, 4] and len(table.unused_folders()) == 3
+    assert table.partitions() == ["a", "c"] and untouched < data_files(table.path)
 
 
 def test_a_failed_write_changes_nothing(spark, table, rows):
     table.append(rows((1, "a")))
     failing = spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("lost")).alias("n"))
-    with pytest.raises(PySparkException):
-        table.replace(failing)
+    for write in (table.replace, table.append):
+        with pytest.raises(PySparkException):
+            write(failing)
     assert numbers(table.read()) == [1]
 
 
 def test_a_wrong_row_count_keeps_the_old_files(table, rows):
     table.append(rows((1, "a"), (2, "a")))
-    state = table.state()
+    stored = table.read()
     with pytest.raises(RuntimeError, match="wrote 1 rows, not 2"):
-        table.swap(state, state.rows.where("n = 1"), expected_rows=2)
-    assert numbers(table.read()) == [1, 2] and len(table.unused_folders()) == 1
+        table.rewrite(stored, stored.where("n = 1"), expected_rows=2)
+    assert numbers(table.read()) == [1, 2] and not data_files(f"{table.path}_work")
 
 
-def test_each_stream_adds_each_of_its_batches_once(table, rows):
+@pytest.mark.parametrize("n_moves", range(5))
+def test_a_rewrite_stopped_at_any_rename_is_completed_by_the_next(table, rows, n_moves):
+    table.append(rows((1, "a"), (2, "b")))
+    with pytest.raises(ConnectionError), stopped_at_move(n_moves):
+        table.replace(table.read().withColumn("n", F.col("n") * 10))
+    assert table.generation() is None
+    assert numbers(table.read_for_rewrite()) == [10, 20] and table.generation()
+
+
+@pytest.mark.parametrize("n_moves", range(3))
+def test_a_batch_stopped_at_any_rename_is_added_once(table, rows, n_moves):
+    table.append(rows((1, "a")))
+    with pytest.raises(ConnectionError), stopped_at_move(n_moves):
+        table.append(rows((2, "a"), (3, "b")), batch=Batch("feed", 0))
+    table.append(rows((2, "a"), (3, "b")), batch=Batch("feed", 0))
+    assert numbers(table.read()) == [1, 2, 3]
+
+
+def test_each_stream_adds_each_of_its_batches_once(spark, table, rows):
+    def append(n, batch):
+        return Table(spark, table.path, SCHEMA, partition_by="part").append(rows((n, "a")), batch=batch)
+
     batches = [Batch("first", 0), Batch("first", 0), Batch("second", 0), Batch("first", 1)]
-    assert [table.append(rows((n, "a")), batch=batch) for n, batch in enumerate(batches)] == [1, 0, 1, 1]
+    assert [append(n, batch) for n, batch in enumerate(batches)] == [1, 0, 1, 1]
     table.replace(table.read())
-    assert table.append(rows((9, "a")), batch=Batch("first", 1)) == 0
+    assert append(9, Batch("first", 1)) == 0
     assert numbers(table.read()) == [0, 2, 3]
 
 
 def test_running_totals_cannot_be_continued_from_another_checkpoint(table, rows):
-    table.swap(table.state(), rows((1, "a")), batch=Batch("first", 0))
+    table.replace(rows((1, "a")), batch=Batch("first", 0))
     with pytest.raises(RuntimeError, match="another checkpoint"):
-        table.swap(table.state(), rows((2, "a")), batch=Batch("second", 0))
+        table.replace(rows((2, "a")), batch=Batch("second", 0))
     assert numbers(table.read()) == [1]
 
 
-def test_a_half_written_batch_is_never_read_but_written_again(spark, path, rows):
-    write_parquet(path("table/write-batch-feed-0-0"), "n long", [(7,)])
-    table = Table(spark, path("table"), "n long")
-    with pytest.raises(FileNotFoundError):
-        table.read_or_plain("n long")
-    assert table.append(rows((7, "a"), (8, "a")), batch=Batch("feed", 0)) == 2
-    assert numbers(table.read()) == [7, 8]
-
-
-def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(table, rows):
+def test_a_rewrite_keeps_rows_appended_meanwhile(table, rows):
     table.append(rows((1, "a")))
-    state = table.state()
+    stored = table.read()
     table.append(rows((2, "a")))
-    table.swap(state, rows((10, "a")))
-    with pytest.raises(RuntimeError, match="another job"):
-        table.swap(state, rows((11, "a")))
+    table.rewrite(stored, rows((10, "a")))
     assert numbers(table.read()) == [2, 10]
 
 
 def test_concurrent_appends_all_take_effect(table, rows):
     with ThreadPoolExecutor(12) as writers:
-        assert list(writers.map(table.append, [rows((n, "a")) for n in range(24)])) == [1] * 24
+        assert list(writers.map(table.append, [rows((n, str(n % 3))) for n in range(24)])) == [1] * 24
     assert numbers(table.read()) == list(range(24))
 
 
 def test_only_what_the_same_run_wrote_is_ever_deleted(spark, path, rows):
-    earlier_run = Table(spark, path("table"), SCHEMA)
-    earlier_run.replace(rows((1, "a")))
-    kept = earlier_run.folders()
-    this_run = Table(spark, path("table"), SCHEMA, grace_seconds=0)
+    RefreshedTable(spark, path("table"), SCHEMA).replace(rows((1, "a")))
+    this_run = RefreshedTable(spark, path("table"), SCHEMA)
     for n in (2, 3, 4):
         this_run.replace(rows((n, "a")))
-    assert this_run.unused_folders() == kept and numbers(earlier_run.read()) == [4]
+    [kept] = data_files(path("table_work"))
+    assert numbers(pq.read_table(kept)) == [1] and numbers(this_run.read()) == [4]
 
 
 def test_a_folder_with_other_files_is_refused(spark, path, rows):

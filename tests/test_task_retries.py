@@ -4,9 +4,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from moodmill.jobs.ingest import sort_out
+from moodmill.jobs.ingest import as_bronze
 from moodmill.operators.numbering import with_position
-from moodmill.sources.csv_files import read_comment_files
+from moodmill.sources.csv_files import parsed_records, read_lines
 from moodmill.sources.store import PredictionStore
 from moodmill.sources.table import Batch
 from tests.support import column, tuples, write_csv
@@ -40,8 +40,9 @@ def test_each_record_is_stored_and_counted_once_under_its_own_id(spark, path, lo
 def test_csv_records_are_numbered_without_gaps(spark, path, losing_tasks):
     for start in (0, 50):
         write_csv(path("raw"), f"{start}.csv", [f"{n},neutral" for n in range(start, start + 50)])
-    with sort_out(losing_tasks(read_comment_files(spark, path("raw")))) as records:
-        assert sorted(tuples(records.accepted, "position", "texto")) == [(n, str(n)) for n in range(100)]
+    with parsed_records(losing_tasks(read_lines(spark, path("raw")))) as records:
+        comments = as_bronze(records, 0, F.current_timestamp())
+        assert sorted(tuples(comments, "id", "texto")) == [(n, str(n)) for n in range(100)]
 
 
 def test_sorted_rows_are_numbered_without_gaps(spark, losing_tasks):
