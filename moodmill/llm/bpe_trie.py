@@ -26,8 +26,8 @@ class TrieEncoder:
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             token, halves = vocabulary[left + right], (vocabulary[left], vocabulary[right])
-            is_late = any(self._made_at[vocabulary[half]] < 0 and len(self._symbols(half)) > 1 for half in (left, right))
-            if is_late or self._made_at[token] >= 0:
+            unmade = (half for half in (left, right) if self._made_at[vocabulary[half]] < 0)
+            if self._made_at[token] >= 0 or any(len(self._symbols(half)) > 1 for half in unmade):
                 raise ValueError(f"{left + right!r} must be made by one merge, of tokens that were made before")
             if unreachable.intersection(halves) or not self._stay_apart(*halves):
                 unreachable.add(token)

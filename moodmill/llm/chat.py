@@ -53,7 +53,9 @@ def _segments(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """Where each segment starts on an axis whose zero is the end of the system turn, and how that axis is cut."""
     is_system = F.col("role") == SYSTEM
     opening = F.struct(*_ORDER[:-1], F.when(is_system, F.struct("text", "tokens")).alias("system"))
-    segments = turns.groupBy("conversation", "segment").agg(F.sum("tokens").alias("size"), F.min(opening).alias("first"))
+    segments = turns.groupBy("conversation", "segment").agg(
+        F.sum("tokens").alias("size"), F.min(opening).alias("first")
+    )
     ordered = Window.partitionBy("conversation").orderBy("segment")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reserved = F.coalesce("system.tokens", F.lit(0))
@@ -155,8 +157,8 @@ def format_chats(
 
     Returns ``conv_id``, ``window`` (rising, with gaps), the formatted ``text``, ``loss_spans`` (start from 0 and
     length, in code points), ``n_repeated`` (how many leading turns are repeats), ``n_tokens`` and ``over_budget``.
-    A window repeats at most ``history`` tokens besides the system turn. Turns are never cut, so a window is over
-    budget only if the system turn and a single other one are.
+    A window repeats at most ``history`` tokens besides the system turn. Turns are never cut, so one that is too long
+    has a window over budget to itself. A system turn that fills the budget alone is not counted against it.
 
     Turns are ordered by number, null last, then by role and text; a repeated row is another turn. Null roles and
     texts are empty, and rows without an id form one conversation. Other columns are ignored.
@@ -184,7 +186,8 @@ def parse_turns(text: Column) -> Column:
     def parse(turn: Column) -> Column:
         role_end = F.instr(turn, ROLE_END)
         role = F.substr(turn, F.lit(len(TURN_START) + 1), role_end - len(TURN_START) - 1)
-        return F.struct(_unescape(role).alias("role"), _unescape(F.substr(turn, role_end + len(ROLE_END))).alias("text"))
+        body = F.substr(turn, role_end + len(ROLE_END))
+        return F.struct(_unescape(role).alias("role"), _unescape(body).alias("text"))
 
     return F.transform(F.array_remove(F.split(text, TURN_END), ""), parse)
 

@@ -129,8 +129,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_ve
     usable = F.when(_is_usable(F.col("embedding")) & F.isnotnull("vec_id"), F.col("embedding"))
     vectors = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
     vectors = stage(vectors.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))))
-    classes = vectors.where("vector IS NOT NULL").groupBy("digest")
-    distinct = classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = vectors.where("vector IS NOT NULL").groupBy("digest").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    )
     distinct = stage(distinct.withColumn("width", F.size("vector")))
 
     tile_counts = stage(distinct.groupBy("width").agg(F.ceil(F.count("*") / tile_vectors).alias("tiles")))

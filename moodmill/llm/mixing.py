@@ -110,7 +110,9 @@ def _last_ranks(measures: DataFrame, sources: DataFrame) -> DataFrame:
     scaled = F.col("rank") * _odds(F.col("fraction"))
     ranked = ranked.where("rank >= 0").withColumn("band", F.floor(scaled / (1 + scaled) * F.col("bands")))
 
-    bands = ranked.groupBy("source_key", "band", "missing").agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
+    bands = ranked.groupBy("source_key", "band", "missing").agg(
+        F.sum("size").alias("words"), F.max("rank").alias("top")
+    )
     previous_top = F.lag("top").over(Window.partitionBy("source_key").orderBy("band"))
     final_bands = materialize(
         bands.withColumns({"before": _words_before("band"), "previous_top": previous_top})

@@ -122,7 +122,9 @@ def _failed_rules(statistics: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(verdicts.cast("array<string>"))
 
 
-def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] | None = None) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] | None = None
+) -> DataFrame:
     """For each row: ``doc_id``, the ``text_statistics``, ``failed_rules`` in table order, and ``kept`` if none.
 
     Rows are judged alone and whole, without a shuffle, so repeated rows and null ids come back as they are.
