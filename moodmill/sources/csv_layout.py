@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.sources.csv_files import closes_its_quotes
-from moodmill.sources.scratch import materialize
 
 # The header of an archived comment file: the comment's text, then its hand label.
 HEADER = "texto,etiqueta"
@@ -15,17 +14,7 @@ MIN_PART_RECORDS = 5_000
 MAX_PART_RECORDS = 1_000_000
 
 
-def csv_record(*columns: str) -> Column:
-    """Columns as one RFC 4180 record, in which null is an empty field."""
-
-    def field(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
-
-    return F.concat_ws(",", *(field(F.col(name).cast("string")) for name in columns))
-
-
-def _write_parts(records: DataFrame, path: str, order: Sequence[str], group_by: Sequence[str] = ()) -> None:
+def write_parts(records: DataFrame, path: str, order: Sequence[str], group_by: Sequence[str] = ()) -> None:
     """Write one file for each ``file_name`` and ``part``: its ``header``, then each ``value`` in order."""
     folders = [*group_by, "file_name", "part"]
     is_first = F.row_number().over(Window.partitionBy(*folders).orderBy(*order)) == 1
@@ -38,13 +27,6 @@ def _write_parts(records: DataFrame, path: str, order: Sequence[str], group_by:
     )
 
 
-def write_sorted_files(records: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write the record in each row's ``value`` to its ``file_name``, below that file's ``header``."""
-    ranges = records.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
-    places = ["lpad(spark_partition_id(), 10, '0') AS part", "monotonically_increasing_id() AS place"]
-    _write_parts(materialize(ranges.selectExpr("file_name", "header", "value", *places)), path, ["place"])
-
-
 def restore_comment_files(
     records: DataFrame, path: str, *, group_by: Sequence[str] = (), records_per_part: int | None = None
 ) -> None:
@@ -59,4 +41,4 @@ def restore_comment_files(
     part_start = F.expr(f"lpad(record_no - pmod(record_no, {records_per_part}), 19, '0')")
     part = F.when(closes_its_quotes("record_text"), part_start).otherwise(F.expr("'broken-' || record_no"))
     columns = {"part": part, "header": F.lit(HEADER), "value": F.expr("if(record_no = 0, NULL, record_text)")}
-    _write_parts(records.withColumns(columns), path, ["record_no"], group_by)
+    write_parts(records.withColumns(columns), path, ["record_no"], group_by)

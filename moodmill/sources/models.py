@@ -18,8 +18,8 @@ _MODEL_SCHEMA = (
     "model_version string, smoothing double, stop_words array<string>, folds_accents boolean, "
     "labels array<string>, n_rows array<long>, term_counts array<array<long>>, doc_freq array<long>"
 )
-# The file that names the version in service.
-_CURRENT = "_current"
+# Each release adds a numbered file that names its version, so one that is cut short leaves the last in force.
+_RELEASES = "_releases"
 
 
 def version_folder(models_path: str, version: str) -> str:
@@ -61,14 +61,16 @@ def save_model(spark: SparkSession, model: SentimentModel, models_path: str) ->
 
 def current_version(spark: SparkSession, models_path: str) -> str:
     """The version in service: the last one released, or the default before any release."""
-    return Folder(spark, models_path).read_line(_CURRENT) or DEFAULT_VERSION
+    releases = Folder(spark, f"{models_path}/{_RELEASES}")
+    return next(filter(None, map(releases.read_line, reversed(releases.names()))), DEFAULT_VERSION)
 
 
 def release(spark: SparkSession, models_path: str, version: str) -> None:
     """Put a saved version in service."""
     if not has_model(spark, models_path, version):
         raise FileNotFoundError(f"model version {version} does not exist in {models_path}")
-    Folder(spark, models_path).write_line(_CURRENT, version)
+    releases = Folder(spark, f"{models_path}/{_RELEASES}")
+    releases.write_line(f"{max(map(int, releases.names()), default=0) + 1:08d}", version)
 
 
 def load_model(spark: SparkSession, models_path: str, version: str | None = None) -> SentimentModel:

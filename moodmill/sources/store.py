@@ -59,8 +59,9 @@ class StoredLineIds(RefreshedTable):
 
     def unknown(self, lines: DataFrame, shelves: list[int]) -> DataFrame:
         """Each line once, unless its id is recorded."""
-        marked = lines.distinct().selectExpr("*", self._BLOCK).join(self.read_for_rewrite(shelves), "block", "left")
-        return marked.where(f"coalesce(bits & {self._BIT}, 0) = 0").select(*lines.columns).dropDuplicates(["line_id"])
+        distinct = lines.dropDuplicates(["line_id"]).selectExpr("*", self._BLOCK)
+        marked = distinct.join(self.read_for_rewrite(shelves), "block", "left")
+        return marked.where(f"coalesce(bits & {self._BIT}, 0) = 0").select(*lines.columns)
 
     def record(self, lines: DataFrame, shelves: list[int]) -> None:
         """Add the ids of some lines; adding them again changes nothing."""

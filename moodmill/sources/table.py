@@ -226,7 +226,10 @@ class Table:
                 self._work.move(f"{new}/{name}", self._root / name)
 
     def _last_rewrite(self) -> list[str]:
-        return json.loads(self._work.read_line(_LAST_REWRITE) or '["first"]')
+        if record := self._work.read_line(_LAST_REWRITE):
+            return json.loads(record)
+        # A record that was cut short belongs to a rewrite that had renamed nothing yet.
+        return ["interrupted" if self._work.exists(_LAST_REWRITE) else "first"]
 
     def _take_over(self, name: str, superseded: list[str]) -> None:
         self._work.write_line(_LAST_REWRITE, json.dumps([name, *superseded]))
