@@ -57,6 +57,6 @@ def count_pairs(codes: np.ndarray, indices: np.ndarray) -> np.ndarray:
 def merge_pairs(pairs: np.ndarray) -> np.ndarray:
     """Add up the counts of equal pairs, and list those of a context together."""
     contexts, words = (pd.factorize(codes)[0] for codes in pairs[:2])
-    pairs = pairs[:, np.argsort(contexts * len(words) + words)]
+    pairs = pairs.take(np.argsort(contexts * len(words) + words), axis=1)
     starts = run_starts(pairs[0], pairs[1])
     return np.vstack([pairs[:2, starts], np.add.reduceat(pairs[2], starts)])

@@ -11,9 +11,10 @@ are broadcast, and a shard receives the others that it needs through a join.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,9 @@ TOKENS_PER_SHARD = 1_500_000
 # Added to every count in the unigram model that scores are reported beside.
 BASE_SMOOTHING = 0.1
 
-_SCORED_BYTES = 2**20
+# Log probabilities are added as integers of this unit, in a high and a low part, so that any order gives one sum.
+_SCORE_UNIT, _LOW_BITS = -(2.0**-34), 24
+_SCORED_BYTES = 2**18
 _BATCHES_AT_ONCE = 32
 _REQUESTS = "shard long, word long"
 _TOTALS = "row long, n_tokens long, n_known long, base_score double, score double"
@@ -80,13 +83,12 @@ class _WordTotals:
         rare = unpack_all(received, common.shape[1] + 1)
         rare = rare[:, ~pd.Index(rare[0]).duplicated()]
         self._common, self._rare_places = common, pd.Index(rare[0])
-        self._rare = np.vstack([rare[1:].T, np.zeros(common.shape[1], np.int64)])
+        self._rare = np.pad(rare[1:].T, [(0, 1), (0, 0)]).astype(common.dtype)
 
     def __getitem__(self, codes: np.ndarray) -> np.ndarray:
-        totals, is_rare = np.empty((len(codes), self._common.shape[1])), codes < 0
-        totals[~is_rare] = self._common.take(codes[~is_rare], axis=0)
-        totals[is_rare] = self._rare[self._rare_places.get_indexer(codes[is_rare])]
-        return totals.T
+        totals, rare = self._common.take(codes, axis=0, mode="clip"), np.flatnonzero(codes < 0)
+        totals[rare] = self._rare[self._rare_places.get_indexer(codes[rare])]
+        return totals.T.astype(float, order="C")
 
 
 def _by_shard(**kinds: DataFrame) -> GroupedData:
@@ -108,16 +110,24 @@ def _requests(shards: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> pa
 class LanguageModel:
     """A fitted model; see ``fit_language_model``. Its tables last as long as the Spark application.
 
-    ``words`` has (word, count) and the seating columns of each of the ``sweeps``. The dishes are parcels of
-    (context, word) where they have a ``single`` customer, and else of (context, word, count, tables of each sweep).
+    What occurs once has only one seating and takes no part in sweeps. So words are ``lone`` or ``recurring``. Dishes
+    are parcels of (context, word) where they are ``single``, and of (context, word, count, tables of each of the
+    ``sweeps``) where they are ``repeated``.
     """
 
     setting: _Setting
     sweeps: tuple[int, ...]
-    words: DataFrame
+    lone: DataFrame
+    recurring: DataFrame
     single: DataFrame
     repeated: DataFrame
 
+    @property
+    def words(self) -> DataFrame:
+        """Every word with its count and the seating columns of each sweep."""
+        columns = self._total_columns()
+        return self.recurring.select("word", *columns).union(self.lone.selectExpr("word", *["1L"] * len(columns)))
+
     def _total_columns(self) -> list[str]:
         return ["count", *(name for sweep in self.sweeps for name in _seating_columns(sweep))]
 
@@ -128,20 +138,20 @@ class LanguageModel:
         common = _common_words(self.words, self.setting.common_above)
         kind = np.min_scalar_type(self.setting.n_tokens)
         totals = np.stack([common[name].to_numpy().astype(kind) for name in self._total_columns()], axis=1)
-        return self.words.sparkSession.sparkContext.broadcast(totals)
+        return self.lone.sparkSession.sparkContext.broadcast(np.pad(totals, [(0, 1), (0, 0)]))
 
-    def _rare_totals(self, requests: DataFrame) -> DataFrame:
+    def _rare_totals(self, words: DataFrame, requests: DataFrame) -> DataFrame:
         shards, columns = self.setting.shards, ["word", *self._total_columns()]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
                 yield shards.send(rows["shard"].to_numpy(), np.stack([rows[name].to_numpy() for name in columns]))
 
-        rare = self.words.where(F.col("count") <= self.setting.common_above)
+        rare = words.where(F.col("count") <= self.setting.common_above)
         wanted = requests.repartition("word").join(rare, "word").select("shard", *columns)
         return shards.delivered(wanted.mapInArrow(send, PARCELS))
 
-    def _reseated(self, kept: int) -> "LanguageModel":
+    def _reseated(self, kept: int, until: ExitStack | None) -> "LanguageModel":
         """The model after one more sweep, with the ``kept`` latest of the earlier seatings."""
         setting, sweep, fields = self.setting, self.sweeps[-1] + 1, 3 + len(self.sweeps)
         common, (*_, all_served, all_parent_tables) = self._common_totals(), self._grand_totals()
@@ -164,14 +174,15 @@ class LanguageModel:
             reseated = np.vstack([dishes[:3], dishes[fields - kept :], tables])
             return pa.table({"shard": parcels["shard"][:1], "parcel": [pack(reseated)]})
 
-        totals = self._rare_totals(self.repeated.mapInArrow(request, _REQUESTS))
-        repeated = stage(_by_shard(dishes=self.repeated, totals=totals).applyInArrow(reseat, PARCELS))
+        totals = self._rare_totals(self.recurring, self.repeated.mapInArrow(request, _REQUESTS))
+        repeated = stage(_by_shard(dishes=self.repeated, totals=totals).applyInArrow(reseat, PARCELS), until)
         sweeps = (*self.sweeps[len(self.sweeps) - kept :], sweep)
         forgotten = [name for old in self.sweeps if old and old not in sweeps for name in _seating_columns(old)]
         opened, served, _ = _seating_columns(sweep)
-        first_tables = self.words.drop(*forgotten).withColumns({opened: F.col("opened_0"), served: F.col("served_0")})
-        words = _seat_parent(first_tables, repeated, all_parent_tables, setting, sweep)
-        return replace(self, sweeps=sweeps, words=words, repeated=repeated)
+        first_tables = {opened: F.col("opened_0"), served: F.col("served_0")}
+        words = self.recurring.drop(*forgotten).withColumns(first_tables)
+        recurring = stage(_seat_parent(words, repeated, all_parent_tables, setting, sweep), until)
+        return replace(self, sweeps=sweeps, recurring=recurring, repeated=repeated)
 
     def _common_dishes(self) -> np.ndarray:
         """The dishes ordered so often that their occurrences must not all go to one shard."""
@@ -192,20 +203,21 @@ class LanguageModel:
         common, grand_totals = self._common_totals(), self._grand_totals()
         everywhere = texts.sparkSession.sparkContext.broadcast(self._common_dishes())
 
-        def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        def occurrences(batches: Iterator[pa.RecordBatch], only_rare: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             codes, common_keys = setting.codes(), pd.Index(pair_keys(*everywhere.value[:2].copy()))
             for rows in text_slices(batches):
                 distinct, indices, lengths = tokens_of(rows["text"])
-                words, row = codes.encode(distinct)[indices], np.repeat(rows["row"].to_numpy(), lengths)
-                keys = pair_keys(np.roll(words, 1), words)
-                keys ^= np.where(common_keys.get_indexer(keys) >= 0, row, 0)
-                yield shards.of(keys), np.stack([np.roll(words, 1), words, row])
+                words = codes.encode(distinct)[indices]
+                tokens = np.stack([np.roll(words, 1), words, np.repeat(rows["row"].to_numpy(), lengths)])
+                tokens = tokens.compress(tokens[0] | tokens[1] < 0, axis=1) if only_rare else tokens
+                keys = pair_keys(tokens[0], tokens[1])
+                yield shards.of(keys ^ tokens[2] * (common_keys.get_indexer(keys) >= 0)), tokens
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_requests(places, *tokens[:2]) for places, tokens in occurrences(batches))
+            return (_requests(places, *tokens[:2]) for places, tokens in occurrences(batches, only_rare=True))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (shards.send(places, tokens) for places, tokens in occurrences(batches))
+            return (shards.send(places, tokens) for places, tokens in occurrences(batches, only_rare=False))
 
         def score(parcels: pa.Table) -> pa.Table:
             repeated = np.hstack([everywhere.value, unpack_all(_of_kind(parcels, "repeated"), fields)])
@@ -215,19 +227,20 @@ class LanguageModel:
                 _sum_by_row(_token_scores(unpack_all(tokens[start:stop], 3), menu, totals, grand_totals, setting))
                 for start, stop in spans(pc.binary_length(tokens["parcel"]).to_numpy(), _SCORED_BYTES)
             ]
-            summed = _sum_by_row(np.hstack([np.empty((6, 0), np.int64), *parts]))
+            summed = _sum_by_row(np.hstack([np.empty((8, 0), np.int64), *parts]))
             return pa.table(shards.send(shards.of(summed[0]), summed))
 
         def add_up(parcels: pa.Table) -> pa.Table:
-            row, ends, n_tokens, n_known, *scores = _sum_by_row(unpack_all(parcels, 6))
+            row, ends, *sums = _sum_by_row(unpack_all(parcels, 8))
             # Equal rows have one key, and each of them brought one end.
-            base_score, score = (total.view(np.float64) / ends for total in scores)
-            counts = {"n_tokens": n_tokens // ends, "n_known": n_known // ends}
+            n_tokens, n_unknown = np.array(sums[:2]) // ends
+            base_score, score = (np.ldexp(sums[2:4], _LOW_BITS) + sums[4:]) * _SCORE_UNIT / ends
+            counts = {"n_tokens": n_tokens, "n_known": n_tokens - n_unknown}
             return pa.table({"row": row, **counts, "base_score": base_score, "score": score})
 
         gathered = _by_shard(
             tokens=shards.delivered(texts.mapInArrow(send, PARCELS)),
-            totals=self._rare_totals(texts.mapInArrow(request, _REQUESTS)),
+            totals=stage(self._rare_totals(self.words, texts.mapInArrow(request, _REQUESTS))),
             single=self.single,
             repeated=self.repeated,
         )
@@ -251,17 +264,19 @@ class _Menu:
 
     def __init__(self, single: np.ndarray, repeated: np.ndarray) -> None:
         keys, first = np.unique(pair_keys(repeated[0], repeated[1]), return_index=True)
-        self._places = pd.Index(np.concatenate([keys, pair_keys(single[0], single[1])])).unique()
+        self._places = pd.Index(np.concatenate([keys, pair_keys(single[0], single[1])]))
+        self._places = self._places if self._places.is_unique else self._places.unique()
         self._seatings = np.vstack([repeated[2:, first].T, np.ones(len(repeated) - 2), np.zeros(len(repeated) - 2)])
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._seatings[np.minimum(self._places.get_indexer(keys), len(self._seatings) - 2)].T
+        places = np.minimum(self._places.get_indexer(keys), len(self._seatings) - 2)
+        return self._seatings.take(places, axis=0).T.copy()
 
 
 def _token_scores(
     tokens: np.ndarray, menu: _Menu, totals: _WordTotals, grand_totals: np.ndarray, setting: _Setting
 ) -> np.ndarray:
-    """For tokens of (context, word, row): (row, is the end, 1, is known, base score, score), the last two as bits."""
+    """For tokens of (context, word, row): (row, is the end, 1, is unknown, the high and low parts of both scores)."""
     contexts, words, row = tokens
     (customers, *seatings), of_context, of_word = menu[pair_keys(contexts, words)], totals[contexts], totals[words]
     probability = np.zeros(len(row))
@@ -270,15 +285,21 @@ def _token_scores(
         parent = setting.parent.predict(*of_word[in_parent], *grand_totals[in_parent], setting.uniform)
         probability += setting.contexts.predict(customers, tables, of_context[0], of_context[opened], parent)
     base = (of_word[0] + BASE_SMOOTHING) / (setting.n_tokens + BASE_SMOOTHING * (setting.n_words + 1))
-    scores = np.log10([base, probability / len(seatings)]).view(np.int64)
-    return np.vstack([row, words == setting.end_code, np.ones_like(row), of_word[0] > 0, scores])
+    scores = np.rint(np.log10([base, probability / len(seatings)]) / _SCORE_UNIT).astype(np.int64)
+    counts = [words == setting.end_code, np.ones_like(row), of_word[0] == 0]
+    return np.vstack([row, *counts, scores >> _LOW_BITS, scores & 2**_LOW_BITS - 1])
 
 
 def _sum_by_row(scores: np.ndarray) -> np.ndarray:
-    scores = scores.take(np.argsort(scores[0], kind="stable"), axis=1)
-    starts = run_starts(scores[0])
-    counts, logs = (np.add.reduceat(part, starts, axis=1) for part in (scores[1:4], scores[4:].view(np.float64)))
-    return np.vstack([scores[0, starts], counts, logs.view(np.int64)])
+    """Add up ``_token_scores``: first those of adjoining tokens, which leaves few to sort."""
+
+    def summed_runs(records: np.ndarray) -> np.ndarray:
+        starts = run_starts(records[0])
+        return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
+
+    runs = summed_runs(scores)
+    sums = summed_runs(runs.take(np.argsort(runs[0]), axis=1))
+    return np.vstack([sums[:4], sums[4:6] + (sums[6:] >> _LOW_BITS), sums[6:] & 2**_LOW_BITS - 1])
 
 
 def _common_words(words: DataFrame, above: int) -> pa.Table:
@@ -334,7 +355,7 @@ def _seat_parent(words: DataFrame, dishes: DataFrame, n_tables: float, setting:
 
     stacked = words.unionByName(_table_counts(dishes, setting, sweep), allowMissingColumns=True)
     totals = stacked.groupBy("word").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))
-    return stage(totals.mapInArrow(seat, ", ".join(f"{name} long" for name in [*totals.columns, parent_tables])))
+    return totals.mapInArrow(seat, ", ".join(f"{name} long" for name in [*totals.columns, parent_tables]))
 
 
 def fit_language_model(
@@ -366,8 +387,12 @@ def fit_language_model(
     )
 
     dishes = stage(_dishes(texts, setting))
-    words = _seat_parent(counts, dishes, n_words, setting, 0)
-    model = LanguageModel(setting, (0,), words, dishes.where("is_single"), dishes.where("NOT is_single"))
-    for sweep in range(burn_in + samples):
-        model = model._reseated(kept=max(sweep - burn_in, 0))
+    words = stage(_seat_parent(counts, dishes, n_words, setting, 0))
+    lone, recurring = words.where("count = 1"), words.where("count > 1")
+    model = LanguageModel(setting, (0,), lone, recurring, dishes.where("is_single"), dishes.where("NOT is_single"))
+    # The tables of a sweep are removed as soon as the next has written its own.
+    lifetimes = [ExitStack() for _ in range(burn_in + samples)]
+    for sweep, (before, until) in enumerate(pairwise([*lifetimes, None])):
+        with before:
+            model = model._reseated(max(sweep - burn_in, 0), until)
     return model

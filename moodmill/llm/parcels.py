@@ -62,7 +62,7 @@ def unpack_all(rows: pa.Table, fields: int) -> np.ndarray:
 def _parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     starts = run_starts(addresses[order])
-    packed = [pack(records[:, chosen]) for chosen in np.split(order, starts)[1:]]
+    packed = list(map(pack, np.split(records.take(order, axis=1), starts, axis=1)[1:]))
     return pa.record_batch({"shard": addresses[order[starts]], "parcel": pa.array(packed, pa.binary())})
 
 

@@ -1,11 +1,11 @@
 """Intermediate tables for jobs whose shuffles are about as large as the corpus."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.sources.scratch import materialize
+from moodmill.sources.scratch import materialize, materialized
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,7 +20,10 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and scan them from there; Spark frees the shuffles behind them at once."""
+def stage(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
+    """Write rows to shared scratch space and scan them from there; Spark frees the shuffles behind them at once.
+
+    The files last as long as the application, or only ``until`` the given stack is closed.
+    """
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return until.enter_context(materialized(rows)) if until else materialize(rows)
