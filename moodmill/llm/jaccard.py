@@ -1,7 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
 
-Documents that could be similar are gathered in neighbourhoods, which are cut into blocks of a bounded size. A task
-takes a tile of one or two blocks, builds their signature trees and traverses them; every link is found there.
+Documents that could be similar are gathered in neighbourhoods. A first traversal, of signatures alone, drops the many
+that share a phrase by chance, so that their shingles are never shuffled. What remains is cut into blocks of a bounded
+size. A task takes a tile of one or two blocks, traverses their trees and verifies the leaf pairs that survive.
 
 To find components, each block is first searched alone and against the most central document of its neighbourhood.
 Blocks are then paired only for the documents which that left outside the centre's component. So a group of copies, of
@@ -9,16 +10,18 @@ any size, costs time in proportion to it, and no link that could join two compon
 """
 
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm import signature_trees as trees
 from moodmill.llm.batches import text_slices
 from moodmill.llm.components import connected_components, with_component
-from moodmill.llm.shingles import neighbourhoods, shingle_sets
-from moodmill.llm.signature_trees import Member, Traversal, bitmap_width, build_tree
+from moodmill.llm.shingles import MEMBERS, each_once, neighbourhoods, shingle_sets
 from moodmill.llm.staging import stage
 from moodmill.operators.partitioning import lookup_join
 
@@ -26,18 +29,53 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2**19
+# A task screens the signatures of at most so many blocks. A larger neighbourhood goes straight to the tiles.
+SCREENED_BLOCKS = 4
 
 _CENTRE = -1
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
 
-def _set_sizes(texts: DataFrame, words: int) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(texts: DataFrame, words: int) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            _, offsets = shingle_sets(rows["text"], words)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_shingles": np.diff(offsets)})
-
-    return texts.mapInArrow(measure, "doc_id long, n_shingles long")
+            hashes, offsets = shingle_sets(rows["text"], words)
+            signatures = [
+                trees.signature(tokens, trees.bitmap_width(trees.STORED_BITS_PER_TOKEN * len(tokens)))
+                for tokens in np.split(hashes, offsets[1:-1])
+            ]
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_shingles": np.diff(offsets), "signature": signatures})
+
+    return texts.mapInArrow(sign, "doc_id long, n_shingles long, signature binary")
+
+
+def _plausible_members(rows: list[tuple], percent: int) -> list[tuple[int, int, int, int]]:
+    """Of one neighbourhood, the groups that the signatures cannot tell apart, each under its smallest id."""
+    traversal = trees.Traversal(percent, spanning=True)
+    largest_by_width = dict(sorted((8 * len(stored), size) for _, _, size, _, stored in rows))
+    for width, largest in largest_by_width.items():
+        comparable = [
+            trees.Member(doc_id, size, reach, trees.folded(stored, width))
+            for _, doc_id, size, reach, stored in rows
+            if 8 * len(stored) >= width and percent * size <= 100 * largest
+        ]
+        traversal.within(trees.build_tree(comparable))
+    linked = {label for link in traversal.links for label in link[:2]}
+    return [(traversal.root(doc_id), doc_id, size, reach) for _, doc_id, size, reach, _ in rows if doc_id in linked]
+
+
+def _screened(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        kept = (row for _, group in groupby(rows, itemgetter(0)) for row in _plausible_members(list(group), percent))
+        for chunk in batched(kept, 10_000):
+            yield pa.record_batch(list(map(list, zip(*chunk))), ["anchor", "doc_id", "size", "reach"])
+
+    is_small = F.col("blocks") <= SCREENED_BLOCKS
+    signed = members.where(is_small).join(signatures.distinct(), "doc_id")
+    gathered = signed.select("anchor", "doc_id", "n_shingles", "reach", "signature").repartition("anchor")
+    kept = gathered.sortWithinPartitions("anchor").mapInArrow(screen, MEMBERS)
+    return each_once(kept.union(members.where(~is_small).select(*kept.columns)))
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -61,20 +99,33 @@ def _block_among(blocks: str) -> Column:
 
 
 def _search_tile(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
-    blocks: dict[int, list[Member]] = {}
-    for block, label, tokens, reach in zip(*tile.select(["block", "label", "tokens", "reach"]).to_pydict().values()):
-        blocks.setdefault(block, []).append(Member(label, np.frombuffer(tokens, np.int64), reach))
-    width = bitmap_width([member for members in blocks.values() for member in members])
-    trees = [build_tree(members, width) for members in blocks.values()]
-    traversal = Traversal(percent, spanning)
-    if len(trees) == 2:
-        traversal.between(*trees)
+    sets = [np.frombuffer(tokens, np.int64) for tokens in tile["tokens"].to_pylist()]
+    width = trees.bitmap_width(trees.BITS_PER_TOKEN * sum(map(len, sets)) // len(sets))
+    blocks: dict[int, list[trees.Member]] = {}
+    for block, label, reach, tokens in zip(*tile.select(["block", "label", "reach"]).to_pydict().values(), sets):
+        bitmap = int.from_bytes(trees.signature(tokens, width))
+        blocks.setdefault(block, []).append(trees.Member(label, len(tokens), reach, bitmap, tokens))
+    roots, traversal = list(map(trees.build_tree, blocks.values())), trees.Traversal(percent, spanning)
+    if len(roots) == 2:
+        traversal.between(*roots)
     if tile["left"][0].as_py() in (_CENTRE, tile["right"][0].as_py()):
-        for tree in trees:
-            traversal.within(tree)
+        for root in roots:
+            traversal.within(root)
     return pa.table(list(zip(*traversal.links)) or [[], [], []], _LINKS)
 
 
+def _with_layout(members: DataFrame) -> DataFrame:
+    """The members that are not alone, with their neighbourhood's number of ``blocks`` and its ``centre``.
+
+    That is the member with the smallest share of shingles that it cannot have in common with the others.
+    """
+    centre = F.min_by("doc_id", F.struct(-F.col("reach") / F.col("size"), "doc_id"))
+    layouts = members.groupBy("anchor").agg(
+        F.count("*").alias("count"), centre.alias("centre"), _blocks_for(F.lit(True)).alias("blocks")
+    )
+    return members.join(stage(layouts.where("count > 1").drop("count")), "anchor")
+
+
 class _Join:
     """The tables that both kinds of result start from."""
 
@@ -83,29 +134,28 @@ class _Join:
             raise ValueError(f"cannot join on shingles of {words} words at {percent}%")
         self._percent = percent
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        self.sizes = stage(_set_sizes(texts, words))
+        signatures = stage(_signatures(texts, words))
+        self.sizes = signatures.drop("signature")
         texts = texts.where("doc_id IS NOT NULL")
         n_shingles = self.sizes.agg(F.sum("n_shingles")).first()[0] or 0
-        self.members = stage(self._within_reach(stage(neighbourhoods(texts, n_shingles, words, percent))))
+        members = stage(self._within_reach(stage(neighbourhoods(texts, n_shingles, words, percent))))
+        self.members = stage(_with_layout(stage(_screened(members, signatures, percent))))
         wanted = lookup_join(texts, stage(self.members.select("doc_id").distinct()), ["doc_id"], "text")
         self._sets = stage(_sets(wanted.distinct(), words))
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that could be similar to their smallest neighbour, with their ``centre`` and ``blocks``."""
+        """The members that could be similar to their smallest neighbour."""
         smallest = stage(members.groupBy("anchor").agg(F.min("size").alias("smallest")))
         needed = self._percent * (F.col("size") + F.col("smallest"))
-        members = members.join(smallest, "anchor").where(F.col("reach") * (100 + self._percent) >= needed)
-        centre = F.min_by("doc_id", F.struct(-F.col("reach") / F.col("size"), "doc_id"))
-        layouts = members.groupBy("anchor").agg(
-            F.count("*").alias("count"), centre.alias("centre"), _blocks_for(F.lit(True)).alias("blocks")
-        )
-        return members.join(stage(layouts.where("count > 1")), "anchor").drop("smallest", "count")
+        reaching = members.join(smallest, "anchor").where(F.col("reach") * (100 + self._percent) >= needed)
+        return _with_layout(reaching.drop("smallest"))
 
     def search(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         percent = self._percent
         filled = tiles.select("anchor", "left", "right", "block", "doc_id", "label", "reach").join(self._sets, "doc_id")
-        grouped = filled.drop("doc_id").groupBy("anchor", "left", "right")
-        return grouped.applyInArrow(lambda tile: _search_tile(tile, percent, spanning), "a long, b long, similarity double")
+        return filled.groupBy("anchor", "left", "right").applyInArrow(
+            lambda tile: _search_tile(tile, percent, spanning), "a long, b long, similarity double"
+        )
 
 
 def _tiles_around_centres(members: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from moodmill.llm.staging import stage
 
 COMMON_SHINGLES = 2**19
 POSTINGS_PER_SHARD = 500_000
+MEMBERS = "anchor long, doc_id long, size long, reach long"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,16 +85,16 @@ def _prefix_postings(rows: pa.RecordBatch, words: int, percent: int, common: pd.
     return postings[:, run_starts(keys, is_anchor, text)]
 
 
-def _anchored(parcels: pa.Table) -> pa.Table:
+def _anchored(parcels: pa.Table, percent: int) -> pa.Table:
     postings = unpack_all(parcels, 5)
-    keys, is_anchor, doc_id, size, reach = postings[:, np.argsort(postings[0])]
-    starts = run_starts(keys)
+    postings = postings[:, pd.Index(postings[0]).duplicated(keep=False) | (postings[1] > 0)]
+    keys, is_anchor, doc_id, size, reach = postings[:, np.lexsort([postings[3], postings[0]])]
+    # No link can span a wide gap between the sizes of a shingle's holders, so each side gets its own anchor.
+    starts = run_starts(keys, np.cumsum(100 * np.roll(size, 1) < percent * size))
     holders = np.diff(starts, append=len(keys))
     anchor = np.where(is_anchor, keys, np.repeat(np.minimum.reduceat(doc_id, starts), holders))
     members = pa.table({"anchor": anchor, "doc_id": doc_id, "size": size, "reach": reach})
-    shared = members.filter((is_anchor > 0) | np.repeat(holders > 1, holders))
-    merged = shared.group_by(["anchor", "doc_id"], use_threads=False).aggregate([("size", "min"), ("reach", "max")])
-    return merged.rename_columns({"size_min": "size", "reach_max": "reach"})
+    return members.filter((is_anchor > 0) | np.repeat(holders > 1, holders))
 
 
 def neighbourhoods(texts: DataFrame, n_shingles: int, words: int, percent: int) -> DataFrame:
@@ -114,5 +115,9 @@ def neighbourhoods(texts: DataFrame, n_shingles: int, words: int, percent: int)
             yield shards.send(shards.of(np.where(is_anchor, doc_id, keys)), postings)
 
     posted = shards.delivered(texts.mapInArrow(post, PARCELS))
-    members = posted.groupBy("shard").applyInArrow(_anchored, "anchor long, doc_id long, size long, reach long")
+    return each_once(posted.groupBy("shard").applyInArrow(lambda parcels: _anchored(parcels, percent), MEMBERS))
+
+
+def each_once(members: DataFrame) -> DataFrame:
+    """One row for each member of a neighbourhood, with its most permissive bounds."""
     return members.groupBy("anchor", "doc_id").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))

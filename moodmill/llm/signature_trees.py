@@ -10,18 +10,43 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The least bitmap widths: for signatures that are stored and shuffled, and for those made within a task.
+STORED_BITS_PER_TOKEN = 4
 BITS_PER_TOKEN = 16
 
 
 class Member(NamedTuple):
-    """A set of sorted, distinct 64-bit hashes, of which at most ``reach`` can be shared with a set it is compared to.
+    """A set of ``size`` tokens, of which at most ``reach`` can be shared with a set that it is compared to.
 
-    Members with the same ``label`` are known to be connected.
+    Members with the same ``label`` are known to be connected. Without ``tokens``, only the bitmap can be compared.
     """
 
     label: int
-    tokens: np.ndarray
+    size: int
     reach: int
+    bitmap: int
+    tokens: np.ndarray | None = None
+
+
+def bitmap_width(n_bits: int) -> int:
+    """The power of two that holds so many bits, and at least a byte."""
+    return max(1 << (n_bits - 1).bit_length(), 8)
+
+
+def signature(tokens: np.ndarray, width: int) -> bytes:
+    """A bitmap of the low bits of some 64-bit hashes."""
+    bits = np.zeros(width, bool)
+    bits[tokens & (width - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def folded(stored: bytes, width: int) -> int:
+    """The bitmap that the same tokens have at a narrower width."""
+    bitmap, own_width = int.from_bytes(stored), 8 * len(stored)
+    while own_width > width:
+        own_width //= 2
+        bitmap = bitmap >> own_width | bitmap & ((1 << own_width) - 1)
+    return bitmap
 
 
 class Node:
@@ -30,12 +55,10 @@ class Node:
     __slots__ = ("bitmap", "smallest", "largest", "hidden", "reach", "leaves", "children", "member", "united")
 
     @classmethod
-    def leaf(cls, member: Member, width: int) -> "Node":
-        node, bits = cls(), np.zeros(width, bool)
-        bits[member.tokens & (width - 1)] = True
-        node.bitmap = int.from_bytes(np.packbits(bits))
-        node.smallest = node.largest = len(member.tokens)
-        node.hidden = len(member.tokens) - node.bitmap.bit_count()
+    def leaf(cls, member: Member) -> "Node":
+        node = cls()
+        node.bitmap, node.hidden = member.bitmap, member.size - member.bitmap.bit_count()
+        node.smallest = node.largest = member.size
         node.reach, node.leaves, node.children, node.member, node.united = member.reach, 1, (), member, True
         return node
 
@@ -51,15 +74,9 @@ class Node:
         return node
 
 
-def bitmap_width(members: Sequence[Member]) -> int:
-    """A power of two; trees must have the same width to be compared."""
-    return 1 << (BITS_PER_TOKEN * sum(len(member.tokens) for member in members) // len(members) - 1).bit_length()
-
-
-def build_tree(members: Sequence[Member], width: int) -> Node:
-    """Sets of like size become neighbours, and among them those with the same smallest hash."""
-    alike = sorted(members, key=lambda member: ((len(member.tokens) ** 4).bit_length(), member.tokens[0]))
-    level = [Node.leaf(member, width) for member in alike]
+def build_tree(members: Sequence[Member]) -> Node:
+    """Sets of like size become neighbours, and among them those whose bitmaps, all of one width, start alike."""
+    level = list(map(Node.leaf, sorted(members, key=lambda member: ((member.size**4).bit_length(), member.bitmap))))
     while len(level) > 1:
         level = [*map(Node.above, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]]
     return level[0]
@@ -74,7 +91,7 @@ class Traversal:
     """Collects ``links`` (label, label, similarity) between sets whose similarity is at least ``percent``.
 
     If ``spanning``, node pairs that are connected already are skipped too. The links then form a spanning forest, and
-    a group of copies takes linear time.
+    a group of copies takes linear time. Members without tokens link whenever their bitmaps allow it.
     """
 
     def __init__(self, percent: int, spanning: bool) -> None:
@@ -83,15 +100,16 @@ class Traversal:
         self.links: list[tuple[int, int, float]] = []
         self.compared = 0
 
-    def _root(self, node: Node) -> int:
-        parents, label = self._parents, node.member.label
-        while label in parents:
-            parent = parents[label]
-            parents[label] = label = parents.get(parent, parent)
+    def root(self, label: int) -> int:
+        """The smallest label that a spanning traversal has connected with this one."""
+        while label in self._parents:
+            parent = self._parents[label]
+            self._parents[label] = self._parents.get(parent, parent)
+            label = parent
         return label
 
     def _are_connected(self, first: Node, second: Node) -> bool:
-        return first.united and second.united and self._root(first) == self._root(second)
+        return first.united and second.united and self.root(first.member.label) == self.root(second.member.label)
 
     def _may_link(self, first: Node, second: Node) -> bool:
         # A similarity of p means that overlap * (1 + p) >= p * (both sizes together).
@@ -100,14 +118,15 @@ class Traversal:
             return False
         return (first.bitmap & second.bitmap).bit_count() + min(first.hidden, second.hidden) >= needed
 
-    def _compare(self, first: Node, second: Node) -> None:
+    def _compare(self, first: Member, second: Member) -> None:
         self.compared += 1
-        overlap = _overlap(first.member.tokens, second.member.tokens)
-        union = first.largest + second.largest - overlap
+        overlap = min(first.size, second.size) if first.tokens is None else _overlap(first.tokens, second.tokens)
+        union = first.size + second.size - overlap
         if 100 * overlap >= self._percent * union:
-            self.links.append((first.member.label, second.member.label, overlap / union))
+            self.links.append((first.label, second.label, overlap / union))
             if self._spanning:
-                self._parents[self._root(second)] = self._root(first)
+                smaller, larger = sorted([self.root(first.label), self.root(second.label)])
+                self._parents[larger] = smaller
 
     def between(self, first: Node, second: Node) -> None:
         """Find the links from the sets of one tree to those of another."""
@@ -115,7 +134,7 @@ class Traversal:
             return
         larger, smaller = (first, second) if first.leaves >= second.leaves else (second, first)
         if not larger.children:
-            self._compare(first, second)
+            self._compare(first.member, second.member)
             return
         for child in larger.children:
             self.between(child, smaller)
