@@ -27,10 +27,12 @@ from moodmill.operators.partitioning import lookup_join
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-BLOCK_DOCUMENTS = 512
+# The capacity of blocks. Pairing them repeats their documents, so those that are paired are the larger.
 BLOCK_SHINGLES = 2**19
+BLOCK_DOCUMENTS = 64
+PAIRED_BLOCK_DOCUMENTS = 256
 # A task screens the signatures of at most so many blocks. A larger neighbourhood goes straight to the tiles.
-SCREENED_BLOCKS = 4
+SCREENED_BLOCKS = 6
 
 _CENTRE = -1
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
@@ -88,9 +90,9 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id long, tokens binary")
 
 
-def _blocks_for(chosen: Column) -> Column:
+def _blocks_for(chosen: Column, documents: int) -> Column:
     """How many blocks the chosen members of a neighbourhood fill."""
-    load = F.when(chosen, F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).otherwise(0)
+    load = F.when(chosen, F.greatest("size", F.lit(BLOCK_SHINGLES // documents))).otherwise(0)
     return F.ceil(F.sum(load) / BLOCK_SHINGLES)
 
 
@@ -121,7 +123,7 @@ def _with_layout(members: DataFrame) -> DataFrame:
     """
     centre = F.min_by("doc_id", F.struct(-F.col("reach") / F.col("size"), "doc_id"))
     layouts = members.groupBy("anchor").agg(
-        F.count("*").alias("count"), centre.alias("centre"), _blocks_for(F.lit(True)).alias("blocks")
+        F.count("*").alias("count"), centre.alias("centre"), _blocks_for(F.lit(True), BLOCK_DOCUMENTS).alias("blocks")
     )
     return members.join(stage(layouts.where("count > 1").drop("count")), "anchor")
 
@@ -168,7 +170,10 @@ def _tiles_around_centres(members: DataFrame) -> DataFrame:
 def _tiles_of_open_members(members: DataFrame) -> DataFrame:
     """Pair each block of members marked ``is_open`` with every block of its neighbourhood, itself included."""
     is_open = F.col("is_open")
-    layouts = members.groupBy("anchor").agg(_blocks_for(is_open).alias("open"), _blocks_for(~is_open).alias("settled"))
+    layouts = members.groupBy("anchor").agg(
+        _blocks_for(is_open, PAIRED_BLOCK_DOCUMENTS).alias("open"),
+        _blocks_for(~is_open, PAIRED_BLOCK_DOCUMENTS).alias("settled"),
+    )
     block = F.when(is_open, _block_among("open")).otherwise(F.col("open") + _block_among("settled"))
     partners = F.sequence(F.lit(0), F.col("open") + F.when(is_open, F.col("settled")).otherwise(0) - 1)
     placed = members.join(stage(layouts.where("open > 0")), "anchor").withColumn("block", block)
@@ -181,7 +186,7 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
     A document's set holds the distinct runs of so many ``words`` of its whole text, with A to Z in lower case; a
     shorter text is one shingle. Two documents link if they share at least ``percent`` of their union. Shingles are
-    compared by 64-bit hashes. A null text or one without words has an empty set and links with nothing. Rows that share
+    compared by 58-bit hashes. A null text or one without words has an empty set and links with nothing. Rows that share
     an id share its links; a row without an id has none, and no component. Other columns are ignored.
     """
     join = _Join(docs, words, percent)

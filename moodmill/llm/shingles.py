@@ -1,8 +1,9 @@
 """Word shingles, and the neighbourhoods of documents outside which no two can be similar.
 
-Shingles are put in one order, the common ones last. Two sets with a similarity of ``p`` must share a shingle within
-the first ``1 - p`` of each. Every shared shingle of those prefixes is assigned to an anchor, its first holder, and the
-holders of all shingles of an anchor form a neighbourhood. Copies share hundreds of shingles but only a few anchors.
+Shingles are put in one order: long ones, which are seldom shared by chance, first, and known common ones last. Two sets
+with a similarity of ``p`` must share a shingle within the first ``1 - p`` of each. Every shared shingle of those
+prefixes is assigned to an anchor, its first holder, and the holders of all shingles of an anchor form a neighbourhood.
+Copies share hundreds of shingles but only a few anchors.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +26,27 @@ MEMBERS = "anchor long, doc_id long, size long, reach long"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, end to end, and their offsets.
+    """The sorted, distinct hashes of each text's shingles, end to end, and their offsets.
 
-    A text with fewer words has the whole sequence as its one shingle, and a text without words has none.
+    A hash has 58 bits below five that put longer shingles first. A text with fewer words has the whole sequence as its
+    one shingle, and a text without words has none.
     """
     pieces = lowered_words(texts)
     lengths = np.diff(pieces.offsets)
     sizes = np.where(lengths > 0, np.maximum(lengths - words + 1, 1), 0)
-    # Texts are laid out with zeros between them, which fill up the shingle of a short one.
-    gaps = np.arange(len(lengths)) * words
-    laid_out = np.zeros(len(pieces.indices) + (len(lengths) + 1) * words, np.uint64)
-    laid_out[np.arange(len(pieces.indices)) + np.repeat(gaps, lengths)] = fingerprints(pieces.distinct)[pieces.indices]
-    factors = scramble(np.arange(1, words + 1, dtype=np.uint64)) | 1
-    rolled = sum(laid_out[step : step - words] * factor for step, factor in enumerate(factors))
-
     offsets = offsets_of(sizes)
-    starts = np.arange(offsets[-1]) + np.repeat(pieces.offsets[:-1] + gaps - offsets[:-1], sizes)
-    hashes = scramble(rolled[starts]).view(np.int64)
+    # Each text is followed by blanks, which fill up the shingle of a short one.
+    blank = len(pieces.distinct)
+    laid_out = np.insert(pieces.indices, np.repeat(pieces.offsets[1:], words), blank)
+    starts = np.arange(offsets[-1]) + np.repeat((offsets_of(lengths + words) - offsets)[:-1], sizes)
+
+    def rolling_sum(of_words: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        values = np.pad(of_words, (0, 1))[laid_out]
+        return sum(values[step : step - words] * factor for step, factor in enumerate(factors))[starts]
+
+    mixed = scramble(rolling_sum(fingerprints(pieces.distinct), scramble(np.arange(1, words + 1, dtype=np.uint64)) | 1))
+    n_bytes = rolling_sum(pc.binary_length(pieces.distinct).to_numpy(), np.ones(words, np.int32))
+    hashes = np.maximum(31 - n_bytes // 2, 0).astype(np.int64) << 58 | (mixed >> 6).view(np.int64)
     for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
         hashes[start:stop].sort()
     distinct = run_starts(hashes, owners(offsets))
@@ -69,7 +75,9 @@ def _common_shingles(texts: DataFrame, words: int) -> pa.Table:
     return common.sort_by([("count", "ascending"), ("anchor", "ascending"), ("shingle", "ascending")])
 
 
-def _prefix_postings(rows: pa.RecordBatch, words: int, percent: int, common: pd.Index, anchors: np.ndarray) -> np.ndarray:
+def _prefix_postings(
+    rows: pa.RecordBatch, words: int, percent: int, common: pd.Index, anchors: np.ndarray
+) -> np.ndarray:
     """(key, is_anchor, doc_id, size, reach) for each prefix shingle; ``reach`` counts it and those after it.
 
     The key of a common shingle is its anchor already, and only its first posting in a row is needed.
