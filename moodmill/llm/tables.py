@@ -3,12 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.partitioning import spread
 from moodmill.sources.inputs import input_path
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-LABELS = "doc_id long, quality int, toxic int"
-EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 
@@ -17,9 +13,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def spread_scan(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a table whose few row groups would keep most idle. Any other is left unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) > cores or 2 * rows.select(F.spark_partition_id()).distinct().count() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions to keep every core busy."""
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread_scan(read_table(spark, data_dir, "documents"))
 
 
 def held_out(folds: int) -> Column:
