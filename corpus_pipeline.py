@@ -12,33 +12,32 @@ from moodmill.llm import bpe, jaccard, mixing, quality, toxicity
 from moodmill.llm.pretokens import read_tokenizer
 from moodmill.llm.queries import ENCODING_TOKENIZER, SOURCE_WEIGHTS, toxicity_model
 from moodmill.llm.staging import stage
-from moodmill.llm.tables import read_table
-from moodmill.operators.partitioning import spread
+from moodmill.llm.tables import read_table, spread_scan
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule; null and empty texts are too short."""
-    return quality.keep_quality(spread(docs))
+    return quality.keep_quality(spread_scan(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from the folder's labels finds toxic; a null text is empty."""
-    return toxicity.drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
+    return toxicity.drop_toxic(spread_scan(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of similar documents; texts without words are alone."""
-    return jaccard.drop_near_duplicates(spread(docs))
+    return jaccard.drop_near_duplicates(spread_scan(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 1, 2, 3 in turn; texts without words are left out."""
-    return mixing.apply_mix(mixing.plan_mix(spread(docs), SOURCE_WEIGHTS))
+    return mixing.apply_mix(mixing.plan_mix(spread_scan(docs), SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens) for every row, repeats included; a null text has no tokens."""
-    encoded = bpe.encode_texts(spread(docs), read_tokenizer(ENCODING_TOKENIZER))
+    encoded = bpe.encode_texts(spread_scan(docs), read_tokenizer(ENCODING_TOKENIZER))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
