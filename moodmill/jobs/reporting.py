@@ -61,15 +61,15 @@ def queue_for_review(
 class DailyCounts:
     """Documents per day and class, kept current from new micro-batches without reading the store again.
 
-    The keys of the merged documents are kept in a second partition of the same table, so that they and the
-    counts change together and no document is ever counted twice.
+    Each merged document is remembered as one bit in a second partition of the same table, so that this memory and
+    the counts change together and no document is ever counted twice.
     """
 
     _COLUMNS = ("day", "prediction", "n_docs", "n_added")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts = "day string, prediction string, n_docs long, n_added long"
-        schema = f"{counts}, batch_id long, row_no long, content string"
+        schema = f"{counts}, batch_id long, block long, bits long, content string"
         self._table = Table(spark, path, schema, partition_by="content")
 
     def read(self) -> DataFrame:
@@ -86,7 +86,7 @@ class DailyCounts:
     def merge(self, batches: DataFrame) -> None:
         """Add the documents of micro-batches that are not counted yet, however old their day."""
         counts = self._table.read_for_rewrite(["counts"])
-        parsed = parse_documents(undelivered(batches, self._table.read(["keys"])))
+        parsed = parse_documents(undelivered(batches, self._merged_keys()))
         new = materialize(parsed.select(*BATCH_KEY, "prediction", "ingested_at", "malformed")).where("NOT malformed")
         added = daily_class_counts(new).withColumn("n_added", F.col("n_docs"))
         merged = (
@@ -96,7 +96,12 @@ class DailyCounts:
         )
         self._table.replace(self._with_keys(merged.withColumn("content", F.lit("counts")), new), partitions=["counts"])
 
+    def _merged_keys(self) -> DataFrame:
+        bits = self._table.read(["keys"]).selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        return bits.where("getbit(bits, bit) = 1").selectExpr("batch_id", "shiftleft(block, 6) + bit AS row_no")
+
     @staticmethod
     def _with_keys(counts: DataFrame, documents: DataFrame) -> DataFrame:
-        keys = documents.selectExpr(*BATCH_KEY, "'keys' AS content")
-        return counts.unionByName(keys, allowMissingColumns=True)
+        blocks = documents.groupBy("batch_id", F.expr("shiftright(row_no, 6) AS block"))
+        keys = blocks.agg(F.expr("bit_or(shiftleft(1L, CAST(row_no & 63 AS int))) AS bits"))
+        return counts.unionByName(keys.withColumn("content", F.lit("keys")), allowMissingColumns=True)
