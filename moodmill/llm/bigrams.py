@@ -31,17 +31,12 @@ class WordCodes:
     """A common word's code is its rank, which compresses well; any other word's is its hash, which is negative."""
 
     def __init__(self, common: np.ndarray) -> None:
-        self._common, self._ranks = common, pd.Index(common)
+        self._ranks = pd.Index(common)
 
     def encode(self, words: np.ndarray) -> np.ndarray:
         ranks = self._ranks.get_indexer(words)
         return np.where(ranks >= 0, ranks, words)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        words = codes.copy()
-        words[codes >= 0] = self._common[codes[codes >= 0]]
-        return words
-
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One 64-bit hash for two."""
@@ -55,8 +50,8 @@ def count_pairs(codes: np.ndarray, indices: np.ndarray) -> np.ndarray:
 
 
 def merge_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Add up the counts of equal pairs, and list those of a context together."""
-    contexts, words = (pd.factorize(codes)[0] for codes in pairs[:2])
+    """Add up the counts of equal pairs, and order them by context, which packs best."""
+    contexts, words = pd.factorize(pairs[0], sort=True)[0], pd.factorize(pairs[1])[0]
     pairs = pairs.take(np.argsort(contexts * len(words) + words), axis=1)
     starts = run_starts(pairs[0], pairs[1])
     return np.vstack([pairs[:2, starts], np.add.reduceat(pairs[2], starts)])

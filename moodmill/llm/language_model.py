@@ -1,312 +1,45 @@
-"""A hierarchical Pitman-Yor bigram language model, fitted by Gibbs sampling and used to score texts.
+"""Fitting a hierarchical Pitman-Yor bigram model by Gibbs sampling; ``restaurants`` describes the model.
 
-Every word is the context of a Chinese restaurant, whose customers are the tokens after it and whose dishes are their
-words. Each table sends a customer to the one parent restaurant that all contexts share, and the parent's base is
-uniform over the vocabulary and one unknown word. A sweep reseats every dish of every restaurant. A token's probability
-is the mean of its predictive probabilities under the seatings of the last few sweeps.
-
-No word or pair is pruned, and the model is never in one place. Dishes are sharded by a hash of context and word, which
-spreads a hot context over all shards. The totals of each word are a table; those of a fixed number of common words
-are broadcast, and a shard receives the others that it needs through a join.
+A sweep reseats the customers of every dish in every context, given the totals of the sweep before. The changed table
+counts then go to their words, where the customers that they send to the parent restaurant are reseated in turn.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import batched, pairwise
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED
-from moodmill.llm.batches import run_starts, spans, text_slices
-from moodmill.llm.bigrams import WordCodes, count_pairs, count_words, merge_pairs, pair_keys, tokens_of
+from moodmill.llm.batches import text_slices
+from moodmill.llm.bigrams import count_pairs, count_words, merge_pairs, pair_keys, tokens_of
 from moodmill.llm.frequent import head_threshold
 from moodmill.llm.parcels import PARCELS, Shards, pack, unpack_all, unpack_each
-from moodmill.llm.seating import Draws, PitmanYor
+from moodmill.llm.restaurants import LanguageModel, Setting, WordTotals, by_shard, of_kind, request_totals
+from moodmill.llm.seating import PitmanYor
 from moodmill.llm.staging import stage
 
-COMMON_WORDS = 2**19
-COMMON_DISHES = 2**16
-TOKENS_PER_SHARD = 1_500_000
-# Added to every count in the unigram model that scores are reported beside.
-BASE_SMOOTHING = 0.1
-
-# Log probabilities are added as integers of this unit, in a high and a low part, so that any order gives one sum.
-_SCORE_UNIT, _LOW_BITS = -(2.0**-34), 24
-_SCORED_BYTES = 2**18
-_BATCHES_AT_ONCE = 32
-_REQUESTS = "shard long, word long"
-_TOTALS = "row long, n_tokens long, n_known long, base_score double, score double"
-
-
-def _seating_columns(sweep: int) -> list[str]:
-    """For a word: the tables in its own restaurant, those that serve it in all contexts, and those in the parent."""
-    return [f"opened_{sweep}", f"served_{sweep}", f"parent_tables_{sweep}"]
-
-
-@dataclass(frozen=True)
-class _Setting:
-    """What every task knows about a model, whatever its seating."""
-
-    contexts: PitmanYor
-    parent: PitmanYor
-    seed: int
-    n_tokens: int
-    n_words: int
-    common_above: int
-    common_words: Broadcast
-    end_code: int
-    shards: Shards
-
-    @property
-    def uniform(self) -> float:
-        return 1 / (self.n_words + 1)
-
-    def draws(self, keys: np.ndarray, *purpose: object) -> Draws:
-        return Draws(keys, self.seed, *purpose)
-
-    def codes(self) -> WordCodes:
-        return WordCodes(self.common_words.value)
-
-
-class _WordTotals:
-    """In a shard: looks up the count and seating columns of words by their codes. Unknown words have zeros."""
-
-    def __init__(self, common: np.ndarray, received: pa.Table) -> None:
-        rare = unpack_all(received, common.shape[1] + 1)
-        rare = rare[:, ~pd.Index(rare[0]).duplicated()]
-        self._common, self._rare_places = common, pd.Index(rare[0])
-        self._rare = np.pad(rare[1:].T, [(0, 1), (0, 0)]).astype(common.dtype)
-
-    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
-        totals, rare = self._common.take(codes, axis=0, mode="clip"), np.flatnonzero(codes < 0)
-        totals[rare] = self._rare[self._rare_places.get_indexer(codes[rare])]
-        return totals.T.astype(float, order="C")
-
-
-def _by_shard(**kinds: DataFrame) -> GroupedData:
-    marked = (rows.select("shard", "parcel", F.lit(kind).alias("kind")) for kind, rows in kinds.items())
-    return reduce(DataFrame.union, marked).groupBy("shard")
-
-
-def _of_kind(parcels: pa.Table, kind: str) -> pa.Table:
-    return parcels.filter(pc.equal(parcels["kind"], kind))
-
-
-def _requests(shards: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-    """The rare words whose totals each shard needs."""
-    codes = np.concatenate([contexts, words])
-    return pa.record_batch({"shard": np.tile(shards, 2)[codes < 0], "word": codes[codes < 0]})
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A fitted model; see ``fit_language_model``. Its tables last as long as the Spark application.
-
-    What occurs once has only one seating and takes no part in sweeps. So words are ``lone`` or ``recurring``. Dishes
-    are parcels of (context, word) where they are ``single``, and of (context, word, count, tables of each of the
-    ``sweeps``) where they are ``repeated``.
-    """
-
-    setting: _Setting
-    sweeps: tuple[int, ...]
-    lone: DataFrame
-    recurring: DataFrame
-    single: DataFrame
-    repeated: DataFrame
-
-    @property
-    def words(self) -> DataFrame:
-        """Every word with its count and the seating columns of each sweep."""
-        columns = self._total_columns()
-        return self.recurring.select("word", *columns).union(self.lone.selectExpr("word", *["1L"] * len(columns)))
-
-    def _total_columns(self) -> list[str]:
-        return ["count", *(name for sweep in self.sweeps for name in _seating_columns(sweep))]
-
-    def _grand_totals(self) -> np.ndarray:
-        return np.array([total or 0 for total in self.words.groupBy().sum(*self._total_columns()).first()], float)
-
-    def _common_totals(self) -> Broadcast:
-        common = _common_words(self.words, self.setting.common_above)
-        kind = np.min_scalar_type(self.setting.n_tokens)
-        totals = np.stack([common[name].to_numpy().astype(kind) for name in self._total_columns()], axis=1)
-        return self.lone.sparkSession.sparkContext.broadcast(np.pad(totals, [(0, 1), (0, 0)]))
-
-    def _rare_totals(self, words: DataFrame, requests: DataFrame) -> DataFrame:
-        shards, columns = self.setting.shards, ["word", *self._total_columns()]
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
-                yield shards.send(rows["shard"].to_numpy(), np.stack([rows[name].to_numpy() for name in columns]))
-
-        rare = words.where(F.col("count") <= self.setting.common_above)
-        wanted = requests.repartition("word").join(rare, "word").select("shard", *columns)
-        return shards.delivered(wanted.mapInArrow(send, PARCELS))
-
-    def _reseated(self, kept: int, until: ExitStack | None) -> "LanguageModel":
-        """The model after one more sweep, with the ``kept`` latest of the earlier seatings."""
-        setting, sweep, fields = self.setting, self.sweeps[-1] + 1, 3 + len(self.sweeps)
-        common, (*_, all_served, all_parent_tables) = self._common_totals(), self._grand_totals()
-
-        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                for shard, dishes in zip(rows["shard"].tolist(), unpack_each(rows)):
-                    yield _requests(np.full(dishes.shape[1], shard), dishes[0], dishes[1])
-
-        def reseat(parcels: pa.Table) -> pa.Table:
-            dishes = unpack_all(_of_kind(parcels, "dishes"), fields)
-            totals = _WordTotals(common.value, _of_kind(parcels, "totals"))
-            (context_of, contexts), (word_of, words) = pd.factorize(dishes[0]), pd.factorize(dishes[1])
-            opening = setting.contexts.draw_opening_rates(totals[contexts][-3], setting.draws(contexts, sweep, "open"))
-            in_parent = setting.parent.draw_probabilities(
-                *totals[words][-2:], all_served, all_parent_tables, setting.uniform, setting.draws(words, sweep, "menu")
-            )
-            draws = setting.draws(pair_keys(dishes[0], dishes[1]), sweep, "seat")
-            tables = setting.contexts.draw_tables(dishes[2], opening[context_of] * in_parent[word_of], draws)
-            reseated = np.vstack([dishes[:3], dishes[fields - kept :], tables])
-            return pa.table({"shard": parcels["shard"][:1], "parcel": [pack(reseated)]})
+COMMON_WORDS = 2**20
+TOKENS_PER_SHARD = 2_500_000
 
-        totals = self._rare_totals(self.recurring, self.repeated.mapInArrow(request, _REQUESTS))
-        repeated = stage(_by_shard(dishes=self.repeated, totals=totals).applyInArrow(reseat, PARCELS), until)
-        sweeps = (*self.sweeps[len(self.sweeps) - kept :], sweep)
-        forgotten = [name for old in self.sweeps if old and old not in sweeps for name in _seating_columns(old)]
-        opened, served, _ = _seating_columns(sweep)
-        first_tables = {opened: F.col("opened_0"), served: F.col("served_0")}
-        words = self.recurring.drop(*forgotten).withColumns(first_tables)
-        recurring = stage(_seat_parent(words, repeated, all_parent_tables, setting, sweep), until)
-        return replace(self, sweeps=sweeps, recurring=recurring, repeated=repeated)
 
-    def _common_dishes(self) -> np.ndarray:
-        """The dishes ordered so often that their occurrences must not all go to one shard."""
-
-        def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                for dishes in unpack_each(rows):
-                    chosen = dishes[:, dishes[2] > TOKENS_PER_SHARD // 1000].T.tolist()
-                    yield pa.record_batch({"dish": pa.array(chosen, pa.list_(pa.int64()))})
-
-        candidates = self.repeated.mapInArrow(crowded, "dish array<long>")
-        top = candidates.orderBy(F.col("dish")[2].desc(), "dish").limit(COMMON_DISHES).collect()
-        return np.array([row.dish for row in top], np.int64).reshape(-1, 3 + len(self.sweeps)).T
-
-    def _totals_by_row(self, texts: DataFrame) -> DataFrame:
-        """For rows of (row, text): each shard scores the tokens whose dishes it holds, and their sums are added up."""
-        setting, shards, fields = self.setting, self.setting.shards, 3 + len(self.sweeps)
-        common, grand_totals = self._common_totals(), self._grand_totals()
-        everywhere = texts.sparkSession.sparkContext.broadcast(self._common_dishes())
-
-        def occurrences(batches: Iterator[pa.RecordBatch], only_rare: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            codes, common_keys = setting.codes(), pd.Index(pair_keys(*everywhere.value[:2].copy()))
-            for rows in text_slices(batches):
-                distinct, indices, lengths = tokens_of(rows["text"])
-                words = codes.encode(distinct)[indices]
-                tokens = np.stack([np.roll(words, 1), words, np.repeat(rows["row"].to_numpy(), lengths)])
-                tokens = tokens.compress(tokens[0] | tokens[1] < 0, axis=1) if only_rare else tokens
-                keys = pair_keys(tokens[0], tokens[1])
-                yield shards.of(keys ^ tokens[2] * (common_keys.get_indexer(keys) >= 0)), tokens
-
-        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_requests(places, *tokens[:2]) for places, tokens in occurrences(batches, only_rare=True))
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (shards.send(places, tokens) for places, tokens in occurrences(batches, only_rare=False))
-
-        def score(parcels: pa.Table) -> pa.Table:
-            repeated = np.hstack([everywhere.value, unpack_all(_of_kind(parcels, "repeated"), fields)])
-            menu = _Menu(unpack_all(_of_kind(parcels, "single"), 2), repeated)
-            totals, tokens = _WordTotals(common.value, _of_kind(parcels, "totals")), _of_kind(parcels, "tokens")
-            parts = [
-                _sum_by_row(_token_scores(unpack_all(tokens[start:stop], 3), menu, totals, grand_totals, setting))
-                for start, stop in spans(pc.binary_length(tokens["parcel"]).to_numpy(), _SCORED_BYTES)
-            ]
-            summed = _sum_by_row(np.hstack([np.empty((8, 0), np.int64), *parts]))
-            return pa.table(shards.send(shards.of(summed[0]), summed))
-
-        def add_up(parcels: pa.Table) -> pa.Table:
-            row, ends, *sums = _sum_by_row(unpack_all(parcels, 8))
-            # Equal rows have one key, and each of them brought one end.
-            n_tokens, n_unknown = np.array(sums[:2]) // ends
-            base_score, score = (np.ldexp(sums[2:4], _LOW_BITS) + sums[4:]) * _SCORE_UNIT / ends
-            counts = {"n_tokens": n_tokens, "n_known": n_tokens - n_unknown}
-            return pa.table({"row": row, **counts, "base_score": base_score, "score": score})
-
-        gathered = _by_shard(
-            tokens=shards.delivered(texts.mapInArrow(send, PARCELS)),
-            totals=stage(self._rare_totals(self.words, texts.mapInArrow(request, _REQUESTS))),
-            single=self.single,
-            repeated=self.repeated,
-        )
-        return shards.delivered(gathered.applyInArrow(score, PARCELS)).groupBy("shard").applyInArrow(add_up, _TOTALS)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
-
-        ``score`` is the log10 probability of the whole text and ``base_score`` that under smoothed unigram counts.
-        ``n_known`` counts the tokens seen in training. A null text is empty, so its only token is the end. Repeated
-        rows and null ids come back as they are. Other columns are ignored.
-        """
-        key = F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("row")
-        totals = stage(self._totals_by_row(docs.select(key, "text")))
-        scored = docs.select("doc_id", key).join(totals, "row").drop("row")
-        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-
-class _Menu:
-    """In a shard: looks up the customers, and the tables in each seating, of pairs. Unseen pairs have zeros."""
-
-    def __init__(self, single: np.ndarray, repeated: np.ndarray) -> None:
-        keys, first = np.unique(pair_keys(repeated[0], repeated[1]), return_index=True)
-        self._places = pd.Index(np.concatenate([keys, pair_keys(single[0], single[1])]))
-        self._places = self._places if self._places.is_unique else self._places.unique()
-        self._seatings = np.vstack([repeated[2:, first].T, np.ones(len(repeated) - 2), np.zeros(len(repeated) - 2)])
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = np.minimum(self._places.get_indexer(keys), len(self._seatings) - 2)
-        return self._seatings.take(places, axis=0).T.copy()
-
-
-def _token_scores(
-    tokens: np.ndarray, menu: _Menu, totals: _WordTotals, grand_totals: np.ndarray, setting: _Setting
-) -> np.ndarray:
-    """For tokens of (context, word, row): (row, is the end, 1, is unknown, the high and low parts of both scores)."""
-    contexts, words, row = tokens
-    (customers, *seatings), of_context, of_word = menu[pair_keys(contexts, words)], totals[contexts], totals[words]
-    probability = np.zeros(len(row))
-    for number, tables in enumerate(seatings):
-        opened, in_parent = 3 * number + 1, slice(3 * number + 2, 3 * number + 4)
-        parent = setting.parent.predict(*of_word[in_parent], *grand_totals[in_parent], setting.uniform)
-        probability += setting.contexts.predict(customers, tables, of_context[0], of_context[opened], parent)
-    base = (of_word[0] + BASE_SMOOTHING) / (setting.n_tokens + BASE_SMOOTHING * (setting.n_words + 1))
-    scores = np.rint(np.log10([base, probability / len(seatings)]) / _SCORE_UNIT).astype(np.int64)
-    counts = [words == setting.end_code, np.ones_like(row), of_word[0] == 0]
-    return np.vstack([row, *counts, scores >> _LOW_BITS, scores & 2**_LOW_BITS - 1])
-
-
-def _sum_by_row(scores: np.ndarray) -> np.ndarray:
-    """Add up ``_token_scores``: first those of adjoining tokens, which leaves few to sort."""
-
-    def summed_runs(records: np.ndarray) -> np.ndarray:
-        starts = run_starts(records[0])
-        return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
-
-    runs = summed_runs(scores)
-    sums = summed_runs(runs.take(np.argsort(runs[0]), axis=1))
-    return np.vstack([sums[:4], sums[4:6] + (sums[6:] >> _LOW_BITS), sums[6:] & 2**_LOW_BITS - 1])
-
-
-def _common_words(words: DataFrame, above: int) -> pa.Table:
-    return words.where(F.col("count") > above).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+def _setting(texts: DataFrame, contexts: PitmanYor, parent: PitmanYor, seed: int) -> Setting:
+    spark, counted = texts.sparkSession, texts.mapInArrow(count_words, "word long, count long")
+    with ExitStack() as needed:
+        counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), until=needed)
+        n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        common = counts.where(F.col("count") > head_threshold(counts, COMMON_WORDS)).toArrow()
+    ranked = common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    shards = Shards.for_records(spark, n_tokens, TOKENS_PER_SHARD)
+    return Setting(contexts, parent, seed, n_tokens, n_words, spark.sparkContext.broadcast(ranked), shards)
 
 
-def _dishes(texts: DataFrame, setting: _Setting) -> DataFrame:
+def _dishes(texts: DataFrame, setting: Setting) -> DataFrame:
     """Two parcels for each shard: its pairs that occur once, ``is_single``, and the others, each at one table."""
     shards = setting.shards
 
@@ -319,7 +52,7 @@ def _dishes(texts: DataFrame, setting: _Setting) -> DataFrame:
 
     def merge(parcels: pa.Table) -> pa.Table:
         pairs = merge_pairs(unpack_all(parcels, 3))
-        single, repeated = pairs[:2, pairs[2] == 1], pairs[:, pairs[2] > 1]
+        single, repeated = pairs[:2].compress(pairs[2] == 1, axis=1), pairs.compress(pairs[2] > 1, axis=1)
         packed = [pack(single), pack(np.vstack([repeated, np.ones_like(repeated[0])]))]
         return pa.table({"shard": [parcels["shard"][0].as_py()] * 2, "parcel": packed, "is_single": [True, False]})
 
@@ -327,35 +60,72 @@ def _dishes(texts: DataFrame, setting: _Setting) -> DataFrame:
     return counted.groupBy("shard").applyInArrow(merge, f"{PARCELS}, is_single boolean")
 
 
-def _table_counts(dishes: DataFrame, setting: _Setting, sweep: int) -> DataFrame:
-    """Each shard's tables by context and by word: in sweep 0 the first of every dish, later the further ones."""
-    opened, served, _ = _seating_columns(sweep)
+def _sum_by_word(codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    places, words = pd.factorize(codes)
+    return np.vstack([words, *(np.bincount(places, amount, len(words)).astype(np.int64) for amount in amounts)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = setting.codes()
+
+def _gains(dishes: np.ndarray) -> np.ndarray:
+    """(code, count, tables opened, tables served) from (context, word, customers, tables), both 1 if left out."""
+    customers, tables = dishes[2:] if len(dishes) > 2 else np.ones_like(dishes)
+    nothing = np.zeros_like(tables)
+    return _sum_by_word(dishes[:2].ravel(), np.block([[nothing, customers], [tables, nothing], [nothing, tables]]))
+
+
+def _updated_words(model: LanguageModel, dishes: DataFrame, n_parent_tables: int, sweep: int, kept: int) -> DataFrame:
+    """The model's words with ``kept`` of their seatings, and a new one from the gains of the dishes."""
+    setting, shards, fields = model.setting, model.setting.shards, model.word_fields
+    draws = setting.draws(np.zeros(1, np.int64), sweep, "parent")
+    rate = setting.parent.draw_opening_rates(np.array([n_parent_tables]), draws) * setting.uniform
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for pairs in unpack_each(rows):
-                tables = pairs[-1] - 1 if sweep else np.ones_like(pairs[0])
-                places, words = pd.factorize(pairs[:2, tables > 0].ravel())
-                totals = [np.bincount(role, tables[tables > 0], len(words)).astype(int) for role in np.split(places, 2)]
-                yield pa.record_batch([codes.decode(words), *totals], ["word", opened, served])
+            for gains in map(_gains, unpack_each(rows)):
+                yield shards.send(shards.of(gains[0]), gains)
 
-    return dishes.select("parcel").mapInArrow(count, f"word long, {opened} long, {served} long")
+    def seat_parent(parcels: pa.Table) -> pa.Table:
+        before = of_kind(parcels, "words", fields)
+        amounts = np.hstack([before[[0, 1, -3, -2]], of_kind(parcels, "gains", 4)])
+        codes, counts, opened, served = _sum_by_word(amounts[0], amounts[1:])
+        in_parent = setting.parent.draw_tables(served, np.full(len(codes), rate), setting.draws(codes, sweep))
+        words = np.vstack([codes, counts, *before[fields - 3 * kept :], opened, served, in_parent])
+        return pa.table({"shard": parcels["shard"][:1], "parcel": [pack(words)]})
 
+    gains = shards.delivered(dishes.select("parcel").mapInArrow(send, PARCELS))
+    return by_shard(words=model.words, gains=gains).applyInArrow(seat_parent, PARCELS)
 
-def _seat_parent(words: DataFrame, dishes: DataFrame, n_tables: float, setting: _Setting, sweep: int) -> DataFrame:
-    """Add the dishes' tables to the totals of each word, and reseat the parent, which had ``n_tables`` so far."""
-    _, served, parent_tables = _seating_columns(sweep)
-    opening = setting.parent.draw_opening_rates(np.array([n_tables]), setting.draws(np.zeros(1, int), sweep, "parent"))
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
-            rates, draws = np.full(len(rows), opening * setting.uniform), setting.draws(rows["word"].to_numpy(), sweep)
-            yield rows.append_column(parent_tables, setting.parent.draw_tables(rows[served].to_numpy(), rates, draws))
+def _swept(model: LanguageModel, sweep: int, kept: int, until: ExitStack | None) -> LanguageModel:
+    """The model after one more sweep, with the ``kept`` latest of its earlier seatings."""
+    setting, fields = model.setting, model.dish_fields
+    common, (*_, n_served, n_parent_tables) = model.common_totals(), model.grand_totals()
 
-    stacked = words.unionByName(_table_counts(dishes, setting, sweep), allowMissingColumns=True)
-    totals = stacked.groupBy("word").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))
-    return totals.mapInArrow(seat, ", ".join(f"{name} long" for name in [*totals.columns, parent_tables]))
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for shard, dishes in zip(rows["shard"].tolist(), unpack_each(rows)):
+                yield request_totals(setting.shards, shard, dishes[:2])
+
+    def reseat(parcels: pa.Table) -> pa.Table:
+        dishes, totals = of_kind(parcels, "dishes", fields), WordTotals(common.value, parcels)
+        (context_of, contexts), (word_of, words) = pd.factorize(dishes[0]), pd.factorize(dishes[1])
+        opening = setting.contexts.draw_opening_rates(totals[contexts][-3], setting.draws(contexts, sweep, "open"))
+        in_parent = setting.parent.draw_probabilities(
+            *totals[words][-2:], n_served, n_parent_tables, setting.uniform, setting.draws(words, sweep, "menu")
+        )
+        draws = setting.draws(pair_keys(dishes[0], dishes[1]), sweep, "seat")
+        tables = setting.contexts.draw_tables(dishes[2], opening[context_of] * in_parent[word_of], draws)
+        reseated = np.vstack([dishes[:3], dishes[fields - kept :], tables])
+        changes = np.vstack([dishes[:2], np.zeros_like(tables), tables - dishes[-1]])
+        packed = {"parcel": [pack(reseated)], "changes": [pack(changes.compress(changes[3], axis=1))]}
+        return pa.table({"shard": parcels["shard"][:1], **packed})
+
+    answers = model.rare_totals(model.repeated.select("shard", "parcel").mapInArrow(request, PARCELS))
+    gathered = by_shard(dishes=model.repeated, totals=answers)
+    repeated = stage(gathered.applyInArrow(reseat, f"{PARCELS}, changes binary"), until)
+    changes = repeated.select(F.col("changes").alias("parcel"))
+    words = stage(_updated_words(model, changes, n_parent_tables, sweep, kept), until)
+    common.destroy()
+    return replace(model, n_seatings=kept + 1, words=words, repeated=repeated)
 
 
 def fit_language_model(
@@ -374,25 +144,13 @@ def fit_language_model(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError(f"cannot keep {samples} sweeps after {burn_in}")
-    spark, texts = docs.sparkSession, docs.select("text")
-    counted = texts.mapInArrow(count_words, "word long, count long")
-    counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    above = head_threshold(counts, COMMON_WORDS)
-    common = _common_words(counts, above)["word"].to_numpy()
-    shards = Shards.for_records(spark, n_tokens, TOKENS_PER_SHARD)
-    end_code = WordCodes(common).encode(tokens_of(pa.array([""]))[0]).item()
-    setting = _Setting(
-        contexts, parent, seed, n_tokens, n_words, above, spark.sparkContext.broadcast(common), end_code, shards
-    )
-
-    dishes = stage(_dishes(texts, setting))
-    words = stage(_seat_parent(counts, dishes, n_words, setting, 0))
-    lone, recurring = words.where("count = 1"), words.where("count > 1")
-    model = LanguageModel(setting, (0,), lone, recurring, dishes.where("is_single"), dishes.where("NOT is_single"))
+    setting = _setting(docs.select("text"), contexts, parent, seed)
+    dishes = stage(_dishes(docs.select("text"), setting))
+    model = LanguageModel(setting, 1, dishes.limit(0), dishes.where("is_single"), dishes.where("NOT is_single"))
     # The tables of a sweep are removed as soon as the next has written its own.
     lifetimes = [ExitStack() for _ in range(burn_in + samples)]
-    for sweep, (before, until) in enumerate(pairwise([*lifetimes, None])):
+    model = replace(model, words=stage(_updated_words(model, dishes, setting.n_words, 0, 0), lifetimes[0]))
+    for done, (before, until) in enumerate(pairwise([*lifetimes, None])):
         with before:
-            model = model._reseated(max(sweep - burn_in, 0), until)
+            model = _swept(model, done + 1, max(done - burn_in, 0), until)
     return model

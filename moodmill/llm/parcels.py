@@ -6,6 +6,7 @@ of an int64 matrix.
 """
 
 import math
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,11 +24,18 @@ FAN_OUT = 512
 
 # Values are stored in three bytes. These two codes stand for a wider value, and for the same wider value again.
 _WIDE, _WIDE_AGAIN = 2**24 - 2, 2**24 - 1
+_HEADER = "<iii?"
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix. Each byte position of each field is a block of its own, as they differ in entropy."""
-    values = np.ascontiguousarray(records, np.int64).view(np.uint64).ravel()
+    """Compress a matrix. Each byte position of each field is a block of its own, as they differ in entropy.
+
+    A first field that is in order is stored as differences.
+    """
+    stored, is_sorted = np.array(records, np.int64, order="C"), (records[0, 1:] >= records[0, :-1]).all()
+    if is_sorted:
+        stored[0, 1:] -= records[0, :-1]
+    values = stored.view(np.uint64).ravel()
     codes = np.minimum(values, _WIDE).astype("<u4")
     codes[1:] += (codes[1:] == _WIDE) & (values[1:] == values[:-1])
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=3 * len(codes))
@@ -38,15 +46,20 @@ def pack(records: np.ndarray) -> bytes:
         for plane in field
     ]
     wide = values[codes == _WIDE]
-    return b"".join([np.array([*records.shape, len(wide)], "<i4").tobytes(), wide.tobytes(), *blocks, stream.flush()])
+    header = struct.pack(_HEADER, *records.shape, len(wide), is_sorted)
+    return b"".join([header, wide.tobytes(), *blocks, stream.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    fields, count, n_wide = np.frombuffer(parcel, "<i4", 3).tolist()
-    planes = np.frombuffer(zstandard.decompress(parcel[12 + 8 * n_wide :]), np.uint8).reshape(fields, 3, count)
+    fields, count, n_wide, is_sorted = struct.unpack_from(_HEADER, parcel)
+    wide = np.frombuffer(parcel, "<i8", n_wide, struct.calcsize(_HEADER))
+    planes = np.frombuffer(zstandard.decompress(parcel[struct.calcsize(_HEADER) + wide.nbytes :]), np.uint8)
+    planes = planes.reshape(fields, 3, count)
     values = (planes[:, 0] | planes[:, 1].astype(np.int32) << 8 | planes[:, 2].astype(np.int32) << 16).astype(np.int64)
     is_wide = values >= _WIDE
-    values[is_wide] = np.frombuffer(parcel, "<i8", n_wide, 12)[np.cumsum(values[is_wide] == _WIDE) - 1]
+    values[is_wide] = wide[np.cumsum(values[is_wide] == _WIDE) - 1]
+    if is_sorted:
+        values[0] = values[0].cumsum()
     return values
 
 
@@ -79,14 +92,18 @@ class Shards:
         digits = math.ceil(math.log(wanted, FAN_OUT))
         return cls(math.ceil(wanted ** (1 / digits)), digits)
 
+    @property
+    def count(self) -> int:
+        return self.base**self.digits
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each 64-bit key."""
-        return (scramble(keys.view(np.uint64)) % self.base**self.digits).view(np.int64)
+        return (scramble(keys.view(np.uint64)) % self.count).view(np.int64)
 
     def _forward(self, origin: int, shards: np.ndarray, records: np.ndarray, digit: int) -> pa.RecordBatch:
         """Send records to the address that has their shard's last digits and the first digits of their origin."""
         settled = self.base**digit
-        addresses = origin % self.base**self.digits // settled * settled + shards % settled
+        addresses = origin % self.count // settled * settled + shards % settled
         return _parcels(addresses, records if digit == self.digits else np.vstack([shards, records]))
 
     def send(self, shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:

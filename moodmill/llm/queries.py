@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodmill.llm import bpe, chat, embeddings, jaccard, licenses, mixing, quality, token_counts, toxicity
 from moodmill.llm.language_model import fit_language_model
 from moodmill.llm.license_templates import BASE_TEMPLATES
+from moodmill.llm.perplexity import score_texts
 from moodmill.llm.pretokens import read_tokenizer
 from moodmill.llm.tables import held_out, read_documents, read_table
 
@@ -44,7 +45,7 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability and perplexity under a language model of nine tenths of the corpus."""
     docs, is_held_out = read_documents(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS)
     model = fit_language_model(docs.where(~is_held_out))
-    return model.score(docs).select(
+    return score_texts(docs, model).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

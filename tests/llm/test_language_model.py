@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from moodmill.llm import language_model, parcels
+from moodmill.llm import language_model, parcels, perplexity
 from moodmill.llm.batches import fingerprints
 from moodmill.llm.language_model import fit_language_model
+from moodmill.llm.perplexity import score_texts
 from moodmill.llm.seating import Draws, PitmanYor
 from tests.llm.support import ODD_TEXTS, corpus, lowered, prose, words_of
-from tests.support import assert_same_rows, column, records, tuples
+from tests.support import assert_same_rows, column, tuples
 
 
 def tokens(text):
@@ -43,13 +44,14 @@ def seatings(model):
     """For each kept sweep, the tables of every (context, word) and the parent's tables of every word."""
     words = sorted({word for text in TRAINING for word in tokens(text)})
     hashes = (fingerprints(pa.array(words)) | np.uint64(2**63)).view(np.int64)
-    by_hash, by_code = dict(zip(hashes, words)), dict(zip(model.setting.codes().encode(hashes), words))
+    by_code = dict(zip(model.setting.codes().encode(hashes), words))
+    totals = parcels.unpack_all(model.words.toArrow(), model.word_fields).T
     single = parcels.unpack_all(model.single.toArrow(), 2).T
-    repeated = parcels.unpack_all(model.repeated.toArrow(), 5).T
-    for number, sweep in enumerate(model.sweeps):
+    repeated = parcels.unpack_all(model.repeated.toArrow(), model.dish_fields).T
+    for number in range(model.n_seatings):
         tables = Counter({(by_code[context], by_code[word]): 1 for context, word in single})
         tables.update({(by_code[dish[0]], by_code[dish[1]]): dish[3 + number] for dish in repeated})
-        yield tables, Counter({by_hash[row["word"]]: row[f"parent_tables_{sweep}"] for row in records(model.words)})
+        yield tables, Counter({by_code[word[0]]: word[4 + 3 * number] for word in totals})
 
 
 def predictor(model, tables, parent_tables):
@@ -74,7 +76,8 @@ def predictor(model, tables, parent_tables):
     return probability
 
 
-def test_scores_equal_the_textbook_formulas(spark, fitted):
+def test_scores_equal_the_textbook_formulas(spark, fitted, monkeypatch):
+    monkeypatch.setattr(perplexity, "HOT_DISHES", 200)
     predictors = [predictor(fitted, *seating) for seating in seatings(fitted)]
     counts = Counter(word for text in TRAINING for word in tokens(text))
     n_tokens = counts.total()
@@ -88,20 +91,28 @@ def test_scores_equal_the_textbook_formulas(spark, fitted):
     texts = [*TRAINING, prose(1, 20_000), "never seen", "twice W1", "twice W1", "no id"]
     ids = [*range(len(texts) - 3), -1, -1, None]
     assert fitted.setting.n_tokens == n_tokens and len(predictors) == 2
-    assert_same_rows(tuples(fitted.score(corpus(spark, texts, ids))), [(n, *expected(t)) for n, t in zip(ids, texts)])
+    scored = score_texts(corpus(spark, texts, ids), fitted)
+    assert_same_rows(tuples(scored), [(key, *expected(text)) for key, text in zip(ids, texts)])
 
 
 def test_held_out_text_is_far_likelier_than_its_shuffle(spark, fitted):
     words = chained(1000, 500).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
-    natural, shuffled = column(fitted.score(corpus(spark, texts)).orderBy("doc_id"), "perplexity")
+    natural, shuffled = column(score_texts(corpus(spark, texts), fitted).orderBy("doc_id"), "perplexity")
     assert natural < 6 and shuffled > 50
 
 
+def test_scoring_shuffles_the_tokens_once(spark, fitted, capsys):
+    totals = perplexity._totals_by_row(corpus(spark, ["w1 w8"]).selectExpr("doc_id AS row", "text"), fitted)
+    totals.collect()
+    totals.explain()
+    assert "ReusedExchange [shard" in capsys.readouterr().out
+
+
 def test_without_training_rows_everything_is_unknown(spark):
     model = fit_language_model(corpus(spark, []), burn_in=0, samples=1)
-    assert tuples(model.score(corpus(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0, 1.0)]
-    assert model.score(corpus(spark, [])).count() == 0
+    assert tuples(score_texts(corpus(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0, 1.0)]
+    assert score_texts(corpus(spark, []), model).count() == 0
 
 
 def log_stirling(customers, discount):
