@@ -74,7 +74,8 @@ def _screened(members: DataFrame, signatures: DataFrame, percent: int) -> DataFr
             yield pa.record_batch(list(map(list, zip(*chunk))), ["anchor", "doc_id", "size", "reach"])
 
     is_small = F.col("blocks") <= SCREENED_BLOCKS
-    signed = members.where(is_small).join(signatures.distinct(), "doc_id")
+    places = members.where(is_small).select("doc_id", "anchor", "reach")
+    signed = lookup_join(signatures, places, ["doc_id"], "signature")
     gathered = signed.select("anchor", "doc_id", "n_shingles", "reach", "signature").repartition("anchor")
     kept = gathered.sortWithinPartitions("anchor").mapInArrow(screen, MEMBERS)
     return each_once(kept.union(members.where(~is_small).select(*kept.columns)))
@@ -139,11 +140,14 @@ class _Join:
         signatures = stage(_signatures(texts, words))
         self.sizes = signatures.drop("signature")
         texts = texts.where("doc_id IS NOT NULL")
-        n_shingles = self.sizes.agg(F.sum("n_shingles")).first()[0] or 0
+        totals = ["coalesce(sum(n_shingles), 0)", "count(doc_id) > count(DISTINCT doc_id)"]
+        n_shingles, has_repeated_ids = self.sizes.selectExpr(*totals).first()
+        if has_repeated_ids:
+            texts, signatures = stage(texts.distinct()), signatures.distinct()
         members = stage(self._within_reach(stage(neighbourhoods(texts, n_shingles, words, percent))))
         self.members = stage(_with_layout(stage(_screened(members, signatures, percent))))
         wanted = lookup_join(texts, stage(self.members.select("doc_id").distinct()), ["doc_id"], "text")
-        self._sets = stage(_sets(wanted.distinct(), words))
+        self._sets = stage(_sets(wanted, words))
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """The members that could be similar to their smallest neighbour."""
@@ -154,7 +158,8 @@ class _Join:
 
     def search(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         percent = self._percent
-        filled = tiles.select("anchor", "left", "right", "block", "doc_id", "label", "reach").join(self._sets, "doc_id")
+        places = stage(tiles.select("anchor", "left", "right", "block", "doc_id", "label", "reach"))
+        filled = lookup_join(self._sets, places, ["doc_id"], "tokens")
         return filled.groupBy("anchor", "left", "right").applyInArrow(
             lambda tile: _search_tile(tile, percent, spanning), "a long, b long, similarity double"
         )
