@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "one",
-    "a\xa0b c\x85d\x1ce\0f",
-    "ÉCOLE École école İstanbul K ΟΔΟΣ 👩‍👩‍👧 漢字",
+    "a\xa0b\u2003c\x85d\x1ce\0f",
+    "ÉCOLE École e\u0301cole İstanbul \u212a ΟΔΟΣ 👩\u200d👩\u200d👧 漢字",
     "same same same same same same same",
     "line\nline\n\n \nline \nline\r\nline",
 ]

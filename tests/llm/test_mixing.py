@@ -22,7 +22,7 @@ def targets_by_hand(sizes, weights):
 
 def test_sources_meet_their_targets_however_rows_are_divided(spark):
     draw = random.Random(7)
-    counts = {"B": 900, "a": 5, "b": 120, "c": 300, "é": 40, "￿": 200, "😀": 150, None: 100}
+    counts = {"B": 900, "a": 5, "b": 120, "c": 300, "é": 40, "\uffff": 200, "😀": 150, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
     texts = ["word " * draw.randint(1, 60) for _ in sources]
     docs = corpus(spark, texts + ODD_TEXTS + [None], sources=sources + ["B"] * len(ODD_TEXTS) + [""])

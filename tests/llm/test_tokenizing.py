@@ -17,7 +17,8 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, tokenizer_file
 from tests.support import assert_same_rows, frame, tuples
 
 PIECES = [
-    *"aAsté×ßÿµªº1½.,!'\" \t\n\r\x0b\x1c\x85\xa0 ᠎ ​ 　̸́Σİ漢😀\0<|>",
+    *"aAsté×ßÿµªº1½.,!'\" \t\n\r\x0b\x1c\x85\xa0",
+    *"\u1680\u180e\u2003\u200b\u2028\u3000\u0301\u0338Σİ漢😀\0<|>",
     *["  ", " the", "'ll", "'S", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "...", "aaaaaaa", "2026"],
 ]
 
