@@ -112,7 +112,7 @@ def test_each_training_run_adds_a_json_record_and_sets_unusable_comments_aside(s
     bronze_path = write_parquet(path("bronze"), BRONZE_COMMENTS, TRAINING_COMMENTS)
     for fraction in (0.5, 1.0):
         train_and_evaluate(spark, bronze_path, path("models"), path("metrics"), Featurizer(), train_fraction=fraction)
-    runs = [json.loads(file.read_text()) for file in Path(path("metrics")).glob("write-*/*.json")]
+    runs = [json.loads(file.read_text()) for file in Path(path("models_runs")).glob("*.json")]
     members = {"model_version", "f1_score", "accuracy", "trained_at", "train_rows", "test_rows"}
     assert [(set(run), run["train_rows"] + run["test_rows"]) for run in runs] == [(members, 6)] * 2
     set_aside = Table(spark, path("models/v1.0.0/model_quarantine/bronze"), BRONZE_COMMENTS)
