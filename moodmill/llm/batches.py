@@ -19,11 +19,17 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(bounds, bounds[1:])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of the column ``text``. No text is cut."""
+def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``SLICE_BYTES`` of a column. No value is cut."""
     for batch in batches:
-        for start, stop in spans(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
+        for start, stop in spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
             yield batch.slice(start, stop - start)
+        # Arrow would keep freed memory from NumPy and from the worker's next task.
+        pa.default_memory_pool().release_unused()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return slices(batches, "text")
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED
-from moodmill.llm.batches import text_slices
+from moodmill.llm.batches import slices, text_slices
 from moodmill.llm.bigrams import count_pairs, count_words, merge_pairs, pair_keys, tokens_of
 from moodmill.llm.frequent import head_threshold
 from moodmill.llm.parcels import PARCELS, Shards, pack, unpack_all, unpack_each
@@ -25,7 +25,7 @@ from moodmill.llm.seating import PitmanYor
 from moodmill.llm.staging import stage
 
 COMMON_WORDS = 2**20
-TOKENS_PER_SHARD = 2_500_000
+TOKENS_PER_SHARD = 1_600_000
 
 
 def _setting(texts: DataFrame, contexts: PitmanYor, parent: PitmanYor, seed: int) -> Setting:
@@ -60,16 +60,16 @@ def _dishes(texts: DataFrame, setting: Setting) -> DataFrame:
     return counted.groupBy("shard").applyInArrow(merge, f"{PARCELS}, is_single boolean")
 
 
-def _sum_by_word(codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    places, words = pd.factorize(codes)
-    return np.vstack([words, *(np.bincount(places, amount, len(words)).astype(np.int64) for amount in amounts)])
+def _sum_by_word(records: np.ndarray) -> np.ndarray:
+    places, words = pd.factorize(records[0])
+    return np.vstack([words, *(np.bincount(places, amount, len(words)).astype(np.int64) for amount in records[1:])])
 
 
 def _gains(dishes: np.ndarray) -> np.ndarray:
     """(code, count, tables opened, tables served) from (context, word, customers, tables), both 1 if left out."""
     customers, tables = dishes[2:] if len(dishes) > 2 else np.ones_like(dishes)
     nothing = np.zeros_like(tables)
-    return _sum_by_word(dishes[:2].ravel(), np.block([[nothing, customers], [tables, nothing], [nothing, tables]]))
+    return _sum_by_word(np.block([list(dishes[:2]), [nothing, customers], [tables, nothing], [nothing, tables]]))
 
 
 def _updated_words(model: LanguageModel, dishes: DataFrame, n_parent_tables: int, sweep: int, kept: int) -> DataFrame:
@@ -79,14 +79,14 @@ def _updated_words(model: LanguageModel, dishes: DataFrame, n_parent_tables: int
     rate = setting.parent.draw_opening_rates(np.array([n_parent_tables]), draws) * setting.uniform
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for gains in map(_gains, unpack_each(rows)):
-                yield shards.send(shards.of(gains[0]), gains)
+        for rows in slices(batches, "parcel"):
+            gains = _sum_by_word(np.hstack(list(map(_gains, unpack_each(rows)))))
+            yield shards.send(shards.of(gains[0]), gains)
 
     def seat_parent(parcels: pa.Table) -> pa.Table:
         before = of_kind(parcels, "words", fields)
         amounts = np.hstack([before[[0, 1, -3, -2]], of_kind(parcels, "gains", 4)])
-        codes, counts, opened, served = _sum_by_word(amounts[0], amounts[1:])
+        codes, counts, opened, served = _sum_by_word(amounts)
         in_parent = setting.parent.draw_tables(served, np.full(len(codes), rate), setting.draws(codes, sweep))
         words = np.vstack([codes, counts, *before[fields - 3 * kept :], opened, served, in_parent])
         return pa.table({"shard": parcels["shard"][:1], "parcel": [pack(words)]})
@@ -101,9 +101,7 @@ def _swept(model: LanguageModel, sweep: int, kept: int, until: ExitStack | None)
     common, (*_, n_served, n_parent_tables) = model.common_totals(), model.grand_totals()
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for shard, dishes in zip(rows["shard"].tolist(), unpack_each(rows)):
-                yield request_totals(setting.shards, shard, dishes[:2])
+        return (request_totals(setting.shards, rows) for rows in slices(batches, "parcel"))
 
     def reseat(parcels: pa.Table) -> pa.Table:
         dishes, totals = of_kind(parcels, "dishes", fields), WordTotals(common.value, parcels)

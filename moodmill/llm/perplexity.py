@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.batches import run_starts, spans, text_slices
 from moodmill.llm.bigrams import pair_keys, tokens_of
-from moodmill.llm.parcels import PARCELS, unpack_all, unpack_each
+from moodmill.llm.parcels import PARCELS, unpack_all
 from moodmill.llm.restaurants import LanguageModel, Setting, WordTotals, by_shard, of_kind, request_totals
 from moodmill.llm.staging import stage
 
@@ -95,10 +95,6 @@ def _totals_by_row(texts: DataFrame, model: LanguageModel) -> DataFrame:
             keys = pair_keys(tokens[0], words)
             yield shards.send(shards.of(keys ^ row * (hot_keys.get_indexer(keys) >= 0)), tokens)
 
-    def request(tokens: pa.Table) -> pa.Table:
-        rare = np.concatenate([pairs[:2][pairs[:2] < 0] for pairs in unpack_each(tokens)])
-        return pa.table(request_totals(shards, tokens["shard"][0].as_py(), rare))
-
     def score(tokens: pa.Table, parcels: pa.Table) -> pa.Table:
         menu = _Menu(of_kind(parcels, "single", 2), np.hstack([hot.value, of_kind(parcels, "repeated", fields)]))
         totals, sums = WordTotals(common.value, parcels), [np.empty((_SUM_FIELDS, 0), np.int64)]
@@ -114,7 +110,7 @@ def _totals_by_row(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     # The texts are read once: Spark reuses their shuffle for the requests and for the scores.
     sent = shards.delivered(texts.mapInArrow(send, PARCELS)).groupBy("shard")
-    answers = model.rare_totals(sent.applyInArrow(request, PARCELS))
+    answers = model.rare_totals(sent.applyInArrow(lambda tokens: pa.table(request_totals(shards, tokens)), PARCELS))
     known = by_shard(single=model.single, repeated=model.repeated, totals=answers)
     partial = shards.delivered(sent.cogroup(known).applyInArrow(score, PARCELS))
     return partial.groupBy("shard").applyInArrow(_add_up, _TOTALS)

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from moodmill.llm.bigrams import WordCodes
+from moodmill.llm.bigrams import WordCodes, pair_keys
 from moodmill.llm.parcels import PARCELS, Shards, pack, unpack_all, unpack_each
 from moodmill.llm.seating import Draws, PitmanYor
 
@@ -70,10 +70,13 @@ def _collect(parcels: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) ->
     return parcels.select("parcel").mapInArrow(chosen, "parcel binary").toArrow()
 
 
-def request_totals(shards: Shards, asking: int, codes: np.ndarray) -> pa.RecordBatch:
-    """In the shard ``asking``: the parcels that ask for the totals of the rare ones among some words."""
-    rare = pd.unique(codes[codes < 0])
-    return shards.send(shards.of(rare), np.stack([rare, np.full_like(rare, asking)]))
+def request_totals(shards: Shards, parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    """Ask for the totals of the rare words in all parcels of some shards, whose records begin (context, word)."""
+    rare = [pairs[:2][pairs[:2] < 0] for pairs in unpack_each(parcels)]
+    asking = np.repeat(parcels["shard"].to_numpy(), list(map(len, rare)))
+    requests = np.stack([np.concatenate(rare), asking])
+    requests = requests.compress(~pd.Index(pair_keys(*requests)).duplicated(), axis=1)
+    return shards.send(shards.of(requests[0]), requests)
 
 
 class WordTotals:
