@@ -56,8 +56,7 @@ class Replay:
         staged = f"staging/{INSTALMENT}={number}"
         if not self._folder.exists(staged):
             return False
-        if not self._folder.move(staged, f"inbox/{number}"):
-            raise OSError(f"could not deliver {self._folder / staged}")
+        self._folder.move(staged, f"{self.inbox}/{number}")
         return True
 
     def instalment_of(self, key: Column | str) -> Column:
