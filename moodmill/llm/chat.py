@@ -7,19 +7,26 @@ Prefix sums place each turn on its conversation's token axis, which is divided i
 in a cell are the new turns of one window; a last one that would overrun the budget gets the next window for itself.
 What is left of the budget repeats the turns just before, and an opening system turn leads every window. Only new
 assistant turns are under the loss mask, so each is learnt once.
+
+A conversation is shuffled once, to the task that sums, cuts and formats it. One that is too large for a task is summed
+in segments and then spread by window, with the same result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodmill.llm.expressions import count_matches, text_or_empty
+from moodmill.llm.staging import stage
+from moodmill.operators.partitioning import lookup_join
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 # Without a tokenizer, a word or a punctuation mark counts as one token.
 TOKEN_ESTIMATE = r"[\p{L}\p{M}\p{N}]+|\S"
 MARKUP_TOKENS = 4
-# A long conversation is summed in segments of so many turn numbers, each in a task of its own.
+BUDGET, HISTORY = 1024, 256
+# A conversation of more bytes is oversized: it is summed in segments of so many turn numbers, in many tasks.
+TASK_BYTES = 2**24
 SEGMENT_TURNS = 1024
 
 _TO_ESCAPE = r"\\|(?<=##)#|(?<=<)/(?=turn>)"
@@ -36,101 +43,99 @@ def _unescape(text: Column) -> Column:
 
 
 def _turns(conversations: DataFrame, tokens: Column | None) -> DataFrame:
+    """The turns with their ``tokens``; ``bytes`` is the size of an oversized conversation, and null for any other."""
     counted = count_matches(text_or_empty(), TOKEN_ESTIMATE) if tokens is None else F.greatest(tokens, F.lit(0))
-    return conversations.select(
-        # A struct equals itself even around a null id.
+    turns = conversations.select(
+        "conv_id",
+        # The key for joins: a struct equals itself even around a null id.
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.expr(f"turn div {SEGMENT_TURNS}"), F.lit(2**63 - 1)).alias("segment"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
         (counted.cast("long") + MARKUP_TOKENS).alias("tokens"),
     )
+    written = F.octet_length("role") + F.octet_length("text") + len(TURN_START + ROLE_END + TURN_END)
+    oversized = turns.groupBy("conversation").agg(F.sum(written).alias("bytes")).where(F.col("bytes") > TASK_BYTES)
+    return lookup_join(turns, stage(oversized), ["conversation"], "turn", "left")
 
 
-def _segments(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Where each segment starts on an axis whose zero is the end of the system turn, and how that axis is cut."""
-    is_system = F.col("role") == SYSTEM
-    opening = F.struct(*_ORDER[:-1], F.when(is_system, F.struct("text", "tokens")).alias("system"))
-    segments = turns.groupBy("conversation", "segment").agg(
-        F.sum("tokens").alias("size"), F.min(opening).alias("first")
-    )
-    ordered = Window.partitionBy("conversation").orderBy("segment")
+def _tokens_before(ordered: WindowSpec) -> Column:
+    return F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("tokens")
+
+
+def _placed(rows: DataFrame, ordered: WindowSpec, system: Column) -> DataFrame:
+    """Add the tokens ``passed`` before each row, the conversation's ``total`` and its opening ``system`` turn."""
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reserved = F.coalesce("system.tokens", F.lit(0))
-    room = F.when(reserved < budget, budget - reserved).otherwise(budget)
-    return segments.withColumn("system", F.first("first.system").over(ordered)).select(
-        "conversation",
-        "segment",
-        "size",
-        "system",
-        (F.sum("size").over(ordered) - F.col("size") - reserved).alias("offset"),
-        (F.sum("size").over(whole) - reserved > room).alias("is_cut"),
-        room.alias("room"),
-        F.greatest(room - history, F.ceil(room / 2)).alias("cell_size"),
+    return rows.withColumns(
+        {"passed": _tokens_before(ordered), "total": F.sum("tokens").over(whole), "system": F.first(system).over(whole)}
+    )
+
+
+def _if_system() -> Column:
+    return F.when(F.col("role") == SYSTEM, F.struct("text", "tokens"))
+
+
+def _placed_at_once(turns: DataFrame) -> DataFrame:
+    return _placed(turns, Window.partitionBy("conv_id").orderBy(*_ORDER, "tokens"), _if_system())
+
+
+def _placed_by_segments(turns: DataFrame) -> DataFrame:
+    key = ["conversation", "segment"]
+    turns = turns.withColumn("segment", F.coalesce(F.expr(f"turn div {SEGMENT_TURNS}"), F.lit(2**63 - 1)))
+    opening = F.struct(*_ORDER[:-1], _if_system().alias("system"))
+    segments = turns.groupBy(*key).agg(F.sum("tokens").alias("tokens"), F.min(opening).alias("first"))
+    segments = _placed(segments, Window.partitionBy("conversation").orderBy("segment"), F.col("first.system"))
+    return (
+        turns.withColumn("within", _tokens_before(Window.partitionBy(*key).orderBy(*_ORDER, "tokens")))
+        .join(segments.drop("tokens", "first"), key)
+        .withColumn("passed", F.col("passed") + F.col("within"))
     )
 
 
 def _entry(start: Column, tokens: Column, role: Column, text: Column, is_new: Column) -> Column:
     fields = {"start": start, "tokens": tokens, "role": role, "text": text, "is_new": is_new}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("entry")
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _dealt_turns(turns: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each turn in the window where it is new, and in the later ones that might repeat it."""
-    before = Window.partitionBy("conversation", "segment").orderBy(*_ORDER, "tokens")
-    passed = F.sum("tokens").over(before.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
-    placed = turns.withColumn("passed", passed).join(segments.drop("system"), ["conversation", "segment"])
-    placed = placed.withColumn("start", F.col("offset") + F.col("passed")).where("start >= 0")
+def _dealt(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Each turn in the window where it is new, and in the later ones that might repeat it.
 
+    The token axis has its zero at the end of the opening system turn, which is new in window 0.
+    """
     start, tokens, room, cell_size = map(F.col, ("start", "tokens", "room", "cell_size"))
+    reserved = F.coalesce("system.tokens", F.lit(0))
+    on_axis = (
+        placed.withColumn("start", F.col("passed") - reserved)
+        .withColumn("room", F.when(reserved < budget, budget - reserved).otherwise(budget))
+        .withColumn("cell_size", F.greatest(room - history, F.ceil(room / 2)))
+    )
+    is_cut = (start >= 0) & (F.col("total") - reserved > room)
     cell = F.expr("start div cell_size")
     overruns = start + tokens > cell * cell_size + room
     near_next_cell = start + room - cell_size >= (cell + 1) * cell_size
-    home = F.when(F.col("is_cut"), 2 * cell + overruns.cast("long")).otherwise(0)
-    last = F.when(F.col("is_cut"), 2 * cell + F.when(near_next_cell, 3).otherwise(1)).otherwise(0)
-    return placed.withColumn("window", F.explode(F.sequence(home, last))).select(
-        "conversation",
-        "window",
-        "room",
-        "cell_size",
-        _entry(start, tokens, F.col("role"), F.col("text"), F.col("window") == home),
-    )
-
-
-def _dealt_system_turns(segments: DataFrame) -> DataFrame:
-    """The system turn for both windows of each cell; a segment serves the cells that begin in it."""
-    first = F.expr("(greatest(offset, 0) + cell_size - 1) div cell_size")
-    last = F.when(F.col("is_cut"), F.expr("(offset + size - 1) div cell_size")).otherwise(-1)
-    later_windows = F.when(first <= last, F.sequence(2 * first, 2 * last + 1)).otherwise(F.array())
-    served = F.filter(later_windows, lambda window: (window > 0) & (F.col("offset") + F.col("size") > 0))
-    windows = F.when(F.col("offset") < 0, F.array_prepend(served, F.lit(0).cast("long"))).otherwise(served)
-    tokens = F.col("system.tokens")
-    return (
-        segments.where("system IS NOT NULL")
-        .withColumn("window", F.explode(windows))
-        .select(
-            "conversation",
-            "window",
-            "room",
-            "cell_size",
-            _entry(-tokens, tokens, F.lit(SYSTEM), F.col("system.text"), F.col("window") == 0),
-        )
-    )
+    home = F.when(is_cut, 2 * cell + overruns.cast("long")).otherwise(0)
+    last = F.when(is_cut, 2 * cell + F.when(near_next_cell, 3).otherwise(1)).otherwise(0)
+    entry = _entry(start, tokens, F.col("role"), F.col("text"), F.col("window") == home)
+    dealt = on_axis.withColumn("window", F.explode(F.sequence(home, last)))
+    return dealt.select("conv_id", "window", "room", "cell_size", "system", entry.alias("entry"))
 
 
 def _windows(dealt: DataFrame) -> DataFrame:
-    """The turns of each window that has new ones, less the history that does not fit."""
+    """The turns of each window that has new ones, led by the system turn and less the history that does not fit."""
     is_new, start = F.col("entry.is_new"), F.col("entry.start")
-    gathered = dealt.groupBy("conversation", "window", "room", "cell_size").agg(
+    gathered = dealt.groupBy("conv_id", "window", "room", "cell_size").agg(
         F.sort_array(F.collect_list("entry")).alias("offered"),
+        F.first("system").alias("system"),
         F.min(F.when(is_new, start)).alias("new_start"),
         F.max(F.when(is_new, start + F.col("entry.tokens"))).alias("new_end"),
     )
     earliest = F.expr("greatest(new_start - (room - cell_size), new_end - room)")
-    chosen = F.filter("offered", lambda turn: turn["is_new"] | (turn["start"] < 0) | (turn["start"] >= earliest))
-    return gathered.where("new_start IS NOT NULL").select("conversation.conv_id", "window", chosen.alias("turns"))
+    chosen = F.filter("offered", lambda turn: turn["is_new"] | (turn["start"] >= earliest))
+    reserved = F.col("system.tokens")
+    reminder = _entry(-reserved, reserved, F.lit(SYSTEM), F.col("system.text"), F.lit(False))
+    turns = F.when(F.isnotnull("system") & (F.col("window") > 0), F.array_prepend(chosen, reminder)).otherwise(chosen)
+    return gathered.where("new_start IS NOT NULL").select("conv_id", "window", turns.alias("turns"))
 
 
 def _marked_up(turn: Column) -> Column:
@@ -150,8 +155,37 @@ def _loss_spans(parts: Column) -> Column:
     return F.aggregate(parts, F.struct(F.lit(0).alias("written"), no_spans.alias("spans")), advance)["spans"]
 
 
+def _formatted(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    windows = _windows(_dealt(placed, budget, history))
+    written = F.transform("parts", lambda part: F.concat(part["head"], part["body"], F.lit(TURN_END)))
+    formatted = windows.withColumn("parts", F.transform("turns", _marked_up)).select(
+        "conv_id",
+        "window",
+        F.array_join(written, "").alias("text"),
+        _loss_spans(F.col("parts")).alias("loss_spans"),
+        F.size(F.filter("turns", lambda turn: ~turn["is_new"])).alias("n_repeated"),
+        F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, count: total + count).alias("n_tokens"),
+    )
+    return formatted.withColumn("over_budget", F.col("n_tokens") > budget)
+
+
+def format_chats_apart(
+    conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of ``format_chats`` as two tables: those of ordinary and those of oversized conversations.
+
+    The first is still partitioned by ``conv_id``, so grouping it by conversation costs no further shuffle.
+    """
+    if not 0 <= 2 * history <= budget or budget < 1:
+        raise ValueError(f"the history must be at most half of a positive budget, got {history} of {budget}")
+    turns = _turns(conversations, tokens)
+    ordinary = _placed_at_once(turns.where("bytes IS NULL"))
+    oversized = _placed_by_segments(turns.where("bytes IS NOT NULL"))
+    return _formatted(ordinary, budget, history), _formatted(oversized, budget, history)
+
+
 def format_chats(
-    conversations: DataFrame, budget: int = 1024, history: int = 256, tokens: Column | None = None
+    conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None
 ) -> DataFrame:
     """Training windows for rows of (conv_id, turn, role, text); ``tokens`` may give each text's true token count.
 
@@ -163,21 +197,8 @@ def format_chats(
     Turns are ordered by number, null last, then by role and text; a repeated row is another turn. Null roles and
     texts are empty, and rows without an id form one conversation. Other columns are ignored.
     """
-    if not 0 <= 2 * history <= budget or budget < 1:
-        raise ValueError(f"the history must be at most half of a positive budget, got {history} of {budget}")
-    turns = _turns(conversations, tokens)
-    segments = _segments(turns, budget, history)
-    windows = _windows(_dealt_turns(turns, segments).unionByName(_dealt_system_turns(segments)))
-    written = F.transform("parts", lambda part: F.concat(part["head"], part["body"], F.lit(TURN_END)))
-    formatted = windows.withColumn("parts", F.transform("turns", _marked_up)).select(
-        "conv_id",
-        "window",
-        F.array_join(written, "").alias("text"),
-        _loss_spans(F.col("parts")).alias("loss_spans"),
-        F.size(F.filter("turns", lambda turn: ~turn["is_new"])).alias("n_repeated"),
-        F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, count: total + count).alias("n_tokens"),
-    )
-    return formatted.withColumn("over_budget", F.col("n_tokens") > budget)
+    ordinary, oversized = format_chats_apart(conversations, budget, history, tokens)
+    return ordinary.unionByName(oversized)
 
 
 def parse_turns(text: Column) -> Column:

@@ -111,12 +111,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, then read their turns and masked text back from the windows and digest them.
-
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds each conversation in one row.
-    """
-
+def _digests_of(windows: DataFrame) -> DataFrame:
     def joined(field: str) -> Column:
         return F.array_join(F.col("windows")[field], "")
 
@@ -125,8 +120,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     loss = chat.masked_text(F.col("text"), F.col("loss_spans"))
     read_back = F.struct("window", F.array_join(lines, "").alias("lines"), loss.alias("loss"))
     gathered = (
-        chat.format_chats(conversations)
-        .withColumn("turns", turns)
+        windows.withColumn("turns", turns)
         .select("conv_id", read_back.alias("window"), F.size("turns").alias("n"), F.length("text").alias("chars"))
         .groupBy("conv_id")
         .agg(
@@ -144,3 +138,12 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "formatted_chars",
         F.size("windows").cast("long").alias("n_windows"),
     )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, then read their turns and masked text back from the windows and digest them.
+
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds each conversation in one row.
+    """
+    ordinary, oversized = chat.format_chats_apart(conversations)
+    return _digests_of(ordinary).unionByName(_digests_of(oversized))

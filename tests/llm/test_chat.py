@@ -38,6 +38,7 @@ def in_order(turns):
 
 @pytest.mark.parametrize(("budget", "history"), [(60, 20), (100, 50), (30, 0)])
 def test_windows_keep_the_budget_and_teach_each_answer_once(spark, turns, monkeypatch, budget, history):
+    monkeypatch.setattr(chat, "TASK_BYTES", 2000)
     monkeypatch.setattr(chat, "SEGMENT_TURNS", 7)
     given = frame(spark, CONVERSATIONS, turns).withColumns({"tokens": F.lit("x"), "window": F.lit(1)}).repartition(3)
     windows = chat.format_chats(given, budget, history, tokens=F.length("text") / 2).withColumns(
@@ -64,7 +65,25 @@ def test_windows_keep_the_budget_and_teach_each_answer_once(spark, turns, monkey
     assert seen == expected and (n_with_history > 50) == bool(history)
 
 
-def test_digests_read_back_equal_those_of_the_input(spark, turns):
+def test_oversized_conversations_get_the_same_windows(spark, turns, monkeypatch):
+    given = frame(spark, CONVERSATIONS, turns)
+    ordinary, none_oversized = chat.format_chats_apart(given, 60, 20)
+    monkeypatch.setattr(chat, "TASK_BYTES", 0)
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", 5)
+    none_ordinary, oversized = chat.format_chats_apart(given, 60, 20)
+    assert none_oversized.isEmpty() and none_ordinary.isEmpty()
+    assert records(ordinary.orderBy("conv_id", "window")) == records(oversized.orderBy("conv_id", "window"))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, turns, capsys):
+    ordinary, _ = chat.format_chats_apart(frame(spark, CONVERSATIONS, turns))
+    ordinary.groupBy("conv_id").agg(F.collect_list("text")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_digests_read_back_equal_those_of_the_input(spark, turns, monkeypatch):
+    monkeypatch.setattr(chat, "TASK_BYTES", 2000)
+
     def digests(conversation):
         lines = "".join(f"{role}\n{text}\n" for role, text in conversation)
         loss = "".join(text for role, text in conversation if role == "assistant")
