@@ -1,6 +1,6 @@
 """Connected components of a table of links, by joins alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.staging import stage
@@ -9,21 +9,23 @@ from moodmill.llm.staging import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the links (a, b): the smallest id that each node reaches, unless that is its own.
 
-    Edges point from larger ids to smaller. In each round a node hands its other neighbours to its lowest one, and
-    every edge then skips one node ahead, so paths halve until only stars remain. Every round is written to shared
-    storage. The centre of a large star is a hot key of one join, which adaptive execution splits.
+    Edges point from larger ids to smaller. In each pass a node hands its other neighbours to its lowest one, and
+    every edge then skips one node ahead, so paths halve until only stars remain. Every pass is written to shared
+    storage. No task gathers a node's edges: its lowest neighbour comes from a partial aggregation, and it is a hot key
+    only of joins between written tables, which adaptive execution splits.
     """
     ends = links.where(F.col("a") != F.col("b"))
-    edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour"))
+    edges = stage(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour")).distinct())
     while True:
-        state = stage(edges.distinct().withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node"))))
-        state = state.withColumn("is_kept", F.col("neighbour") == F.col("lowest"))
-        handed = state.selectExpr("if(is_kept, node, neighbour) AS node", "lowest", "is_kept")
-        onward = state.where("is_kept").selectExpr("node AS lowest", "lowest AS next")
-        skipping = handed.join(onward, "lowest", "left")
-        if not skipping.where("NOT is_kept OR next IS NOT NULL").count():
-            return state.select("node", F.col("lowest").alias("component"))
-        edges = skipping.select("node", F.coalesce("next", "lowest").alias("neighbour"))
+        lowest = stage(edges.groupBy("node").agg(F.min("neighbour").alias("lowest")))
+        handed = edges.join(lowest, "node").selectExpr(
+            "if(neighbour = lowest, node, neighbour) AS node", "lowest", "neighbour != lowest AS is_handed"
+        )
+        skipping = handed.join(lowest.toDF("lowest", "next"), "lowest", "left")
+        has_moved = F.bool_or(F.col("is_handed") | F.isnotnull("next")).alias("has_moved")
+        edges = stage(skipping.groupBy("node", F.coalesce("next", "lowest").alias("neighbour")).agg(has_moved))
+        if edges.where("has_moved").isEmpty():
+            return lowest.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str = "component_id") -> DataFrame:

@@ -102,3 +102,8 @@ def test_components_of_long_paths_and_random_graphs(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = tuples(connected_components(frame(spark, "a long, b long", links)))
     assert sorted(found) == sorted((node, origin) for node, origin in expected.items() if node != origin)
+
+
+def test_a_hub_with_the_greatest_id_joins_all_its_neighbours(spark):
+    spokes = spark.range(5, 20_000, numPartitions=4).selectExpr("20000L AS a", "id AS b")
+    assert tuples(connected_components(spokes).groupBy("component").count()) == [(5, 19_995)]
