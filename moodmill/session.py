@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few months of day folders are listed sooner than a job that lists them is scheduled.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Parsing text and opening a file for each day cost much for each byte, so even a small shuffle is shared out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Streams run the same few plans over and over; their generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression would slow the planning of each micro-batch.
