@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.concurrency import concurrently
 from moodmill.jobs.quarantine import quarantine_new
 from moodmill.operators.filters import ALL_DAYS, DayRange
-from moodmill.operators.records import first_copies, parse_documents
+from moodmill.operators.records import document_fingerprint, first_copies, parse_documents
 from moodmill.sources.scratch import materialize
 from moodmill.sources.store import PredictionStore, existing_store
 
@@ -56,16 +56,30 @@ def import_without_copies(documents: DataFrame, store_path: str) -> DataFrame:
     return kept
 
 
+def _files_with_copies(stored: DataFrame) -> list[str]:
+    """The files with a fingerprint that occurs again. No text is shuffled, and a file reports a fingerprint once."""
+    located = stored.select(document_fingerprint().alias("fingerprint"), F.input_file_name().alias("file"))
+    in_all_files = F.sum("count").over(Window.partitionBy("fingerprint"))
+    repeated = located.groupBy("fingerprint", "file").count().withColumn("count", in_all_files).where("count > 1")
+    return [row.file for row in repeated.select("file").distinct().collect()]
+
+
 def drop_copies(spark: SparkSession, store_path: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Like ``import_without_copies``, but in place.
+    """Like ``import_without_copies``, but in place. Only the files that may hold copies are rewritten.
 
-    Copies share their time, so cleaning some days needs no other day's files.
+    Copies share their time, so cleaning some days needs no other day's files. A folder of Parquet files that is not
+    yet divided by day is rewritten whole.
     """
     store = existing_store(spark, store_path)
     stored = store.read_for_rewrite(None if days == ALL_DAYS else days.days())
-    kept = materialize(first_copies(stored))
-    logger.info("Kept %d documents", store.rewrite(stored, kept))
-    return kept
+    affected = stored if store.is_flat() else store.read_files(_files_with_copies(stored))
+    affected_files = set(affected.inputFiles())
+    lone = store.read_files(set(stored.inputFiles()) - affected_files).withColumn("n_copies", F.lit(1).cast("long"))
+    if not affected_files:
+        return lone
+    kept = materialize(first_copies(affected))
+    logger.info("Kept %d documents of %d files with copies", store.rewrite(affected, kept), len(affected_files))
+    return kept.unionByName(lone)
 
 
 def withdraw_version(spark: SparkSession, store_path: str, version: str) -> int:

@@ -101,6 +101,11 @@ def as_listed(documents: DataFrame) -> DataFrame:
     return listed.selectExpr("storage_id AS id", *RECORD_FIELDS)
 
 
+def document_fingerprint() -> Column:
+    """A hash that equal documents share, and others seldom do."""
+    return F.xxhash64("comment_id", "text_original", "confidence", "ingested_at")
+
+
 def first_copies(documents: DataFrame) -> DataFrame:
     """Of documents equal in all eight fields, the first stored, with the number of them as ``n_copies``.
 
@@ -109,7 +114,7 @@ def first_copies(documents: DataFrame) -> DataFrame:
     other_columns = [name for name in documents.columns if name not in (*RECORD_FIELDS, "storage_id")]
     first = F.min(F.struct("storage_id", *other_columns)).alias("first")
     # The grouping sorts, and a hash as its first key settles nearly every comparison without reading the texts.
-    sort_key = F.xxhash64("comment_id", "text_original", "confidence", "ingested_at")
+    sort_key = document_fingerprint()
     # Grouping by a map would turn its null values into arbitrary numbers, so its sorted entries stand in.
     comparable = documents.withColumn("probabilities", F.sort_array(F.map_entries("probabilities")))
     groups = comparable.groupBy(sort_key, *RECORD_FIELDS).agg(first, F.count("*").alias("n_copies"))

@@ -109,6 +109,17 @@ def test_dropping_copies_keeps_the_first_with_all_its_columns(spark, path, store
     assert contents(store) == before
 
 
+def test_dropping_copies_rewrites_only_the_files_that_hold_them(spark, store):
+    before = contents(store)
+    store.append(frame(spark, PREDICTIONS, [{**STORED[0], "storage_id": None}]))
+    untouched = {file for file in data_files(store.path) if "2026-04-01" not in file}
+    assert column(drop_copies(spark, store.path).orderBy("storage_id"), "n_copies") == [2, 1, 1, 1]
+    cleaned, generation = data_files(store.path), store.generation()
+    assert untouched and untouched < cleaned and contents(store) == before
+    assert drop_copies(spark, store.path).count() == len(STORED)
+    assert (data_files(store.path), store.generation()) == (cleaned, generation)
+
+
 def test_a_null_probability_is_no_copy_of_zero_and_stays_null(spark, path):
     stored = [document(n, probabilities={"neutral": value}) for n, value in enumerate([None, 0.0, None])]
     PredictionStore(spark, path("store")).append(frame(spark, PREDICTIONS, stored))
