Match stored predictions to hand labels with one shuffle

Symptom: stored_accuracy wrote and read 96 MB of shuffle for 0.07 GB of input.
Evidence: Prediction texts were shuffled twice, 38 MB each time: for a count that only took 700,000 rows down to 636,607, and again for the join with the labels.
Fix: judged_documents matches frequent comment ids where they are read, against a size-checked broadcast of the comments of at most 10,000 ids, and sends the other documents straight to the join; whole texts are still compared.
Effect: at 1 GB of input CPU 195 -> 166 s, shuffle 0.97 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 80 MB; at 6 GB of input CPU 490 -> 328 s, shuffle 5.70 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 193 MB; with hot keys, at 1 GB of input CPU 208 -> 177 s, shuffle 0.97 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 80 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import has_known_class
 from moodmill.functions.times import utc_day
+from moodmill.operators.partitioning import MAX_HOT_KEYS
 from moodmill.operators.words import content_words
 
 _LANES = 256
@@ -44,6 +45,19 @@ def frequent_words(documents: DataFrame, stop_words: Sequence[str], min_share: f
     return estimates.where(F.col("est_uses") >= min_share * F.col("n_uses")).drop("n_uses")
 
 
+def frequent_keys(rows: DataFrame, key: str, min_rows: int = 100) -> list:
+    """The commonest values of a key that are estimated to have ``min_rows`` rows: ``MAX_HOT_KEYS`` at most, no null.
+
+    Such a value can be missed only if it holds less than 0.0005 of all rows.
+    """
+    sketch = F.expr(f"approx_top_k_accumulate({key}, {MAX_HOT_KEYS}) AS sketch")
+    lanes = rows.dropna(subset=key).groupBy(_lane()).agg(sketch)
+    # Combining no sketches at all is an error; with a constant key, an empty table has no group to combine.
+    merged = lanes.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {MAX_HOT_KEYS}) AS sketch"))
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {MAX_HOT_KEYS})) AS (value, est_rows)")
+    return [row.value for row in estimates.where(F.col("est_rows") >= min_rows).collect()]
+
+
 def distinct_per_day(documents: DataFrame) -> DataFrame:
     """For each UTC day and for 'all': the documents, and estimates of their distinct texts and words."""
     dated = documents.where("ingested_at IS NOT NULL").select(

@@ -7,7 +7,10 @@ from moodmill.functions.labels import LABELS, has_known_class
 from moodmill.functions.times import parse_time
 from moodmill.operators.comments import labelled_comments
 from moodmill.operators.evaluation import accuracy_and_f1, roc_auc
+from moodmill.operators.partitioning import lookup_join
 from moodmill.operators.records import COMMENT_KEY
+from moodmill.operators.sketches import frequent_keys
+from moodmill.sources.scratch import materialize
 
 F1_TARGET = 0.6
 
@@ -15,11 +18,19 @@ F1_TARGET = 0.6
 def judged_documents(documents: DataFrame, bronze: DataFrame, *columns: Column | str) -> DataFrame:
     """The chosen columns of stored documents whose comment has a hand ``label``, counted in ``n_docs``.
 
-    Equal documents are counted before the join, so that a viral comment is no hot key.
+    Documents with a frequent id, be it a viral comment's or one that streams reuse, are matched and counted where
+    they are read, so they make no hot key. All others are shuffled once, and count one each. Either way a document
+    is judged only if its id and its whole text are the comment's.
     """
-    counted = documents.dropna(subset=COMMENT_KEY).groupBy(*COMMENT_KEY, *columns).agg(F.count("*").alias("n_docs"))
     labels = labelled_comments(bronze).selectExpr("id AS comment_id", "texto AS text_original", "label")
-    return counted.join(labels, COMMENT_KEY).drop(*COMMENT_KEY)
+    is_hot = F.col("comment_id").isin(frequent_keys(documents, "comment_id"))
+
+    hot_labels = materialize(labels.where(is_hot))
+    hot = lookup_join(documents.where(is_hot), hot_labels, COMMENT_KEY, "storage_id")
+    counted = hot.groupBy(*columns, hot_labels["label"]).agg(F.count("*").alias("n_docs"))
+
+    others = documents.where(~is_hot).select(*COMMENT_KEY, *columns, F.lit(1).alias("n_docs"))
+    return others.join(labels, COMMENT_KEY).drop(*COMMENT_KEY).unionByName(counted)
 
 
 def _judged_by_version(documents: DataFrame, bronze: DataFrame) -> DataFrame:
