@@ -6,7 +6,7 @@ import pytest
 
 from moodmill.operators import partitioning, sketches
 from moodmill.operators.sketches import frequent_keys
-from moodmill.operators.versions import accuracy_by_version, judged_documents
+from moodmill.operators.versions import accuracy_by_version, confusion_by_version, judged_documents
 from moodmill.schemas import BRONZE_COMMENTS, PREDICTIONS
 from tests.support import assert_same_rows, document, frame, tuples, write_parquet
 
@@ -80,6 +80,22 @@ def test_accuracy_with_nulls_and_repeated_ids(inputs, any_hot_join):
     assert_same_rows(tuples(accuracy_by_version(*inputs)), expected)
 
 
+def test_the_confusion_matrix_shuffles_the_texts_of_each_table_once(inputs, capsys):
+    assert shuffles_of_texts(confusion_by_version(*inputs), capsys) == 2
+
+
+def test_the_confusion_matrix_with_nulls_and_repeated_ids(inputs, any_hot_join):
+    expected = [
+        ("v1", "negativo", "negativo", 300, 0.75),
+        ("v1", "negativo", "neutral", 100, 0.25),
+        ("v2", "positivo", "positivo", 5, 5 / 7),
+        ("v2", "positivo", "POSITIVO", 2, 2 / 7),
+        ("v2", "neutral", "positivo", 1, 1.0),
+        ("", "neutral", "", 1, 1.0),
+    ]
+    assert_same_rows(tuples(confusion_by_version(*inputs)), expected)
+
+
 def test_a_viral_comment_is_counted_apart_from_the_shuffle_join(inputs):
     judged = judged_documents(*inputs, "model_version", "prediction").where("model_version = 'v1'")
     assert_same_rows(tuples(judged), [("v1", "negativo", 300, "negativo"), ("v1", "neutral", 100, "negativo")])
